@@ -1,0 +1,91 @@
+"""A separate tier classifier for every group, such as every market, all fitted in the same Spark job.
+
+An MLlib fit per group would cost dozens of jobs for each of possibly thousands of groups, and a
+group's rows may be too many for one task. So Spark first condenses each group to weighted points on
+a logarithmic grid, whose number is bounded by the features' ranges. A multinomial logistic
+regression is then solved on each group's points. The models are rows of a table, applied by a join.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tiercast.models.stages import largest
+from tiercast.operators.cleaning import drop_missing
+from tiercast.operators.features import FEATURES, LABEL
+from tiercast.operators.joins import attach
+from tiercast.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Grid points lie 13% apart, fine enough to keep the scores 0 to 9 nearly all distinct.
+_GRID_STEPS = 8
+_MAX_STEPS = 100
+_MODEL = "tiers array<int>, coefficients array<double>, train_rows bigint"
+
+
+def fit_group_models(
+    train: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES, label: str = LABEL
+) -> DataFrame:
+    """Return one model per group: its ``tiers`` and, tier after tier, the intercept and feature ``coefficients``."""
+    inputs = [f"_x{position}" for position in range(len(features))]
+    on_grid = (F.expr(f"{_on_grid(name)} AS {column}") for name, column in zip(features, inputs, strict=True))
+    points = drop_missing(train, *by, *features, label).groupBy(*by, *on_grid, label).agg(F.expr("count(*) AS _weight"))
+
+    def fit(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values([*inputs, label])
+        tiers, positions = np.unique(own[label], return_inverse=True)
+        design = np.column_stack([np.ones(len(own)), own[inputs]])
+        coefficients = _softmax_regression(design, np.eye(len(tiers))[positions], own["_weight"].to_numpy())
+        return pd.DataFrame([(*key, tiers.tolist(), coefficients.ravel().tolist(), own["_weight"].sum())])
+
+    return points.groupBy(*by).applyInPandas(fit, StructType([*train.select(*by).schema, *StructType.fromDDL(_MODEL)]))
+
+
+def predict_by_group(
+    df: DataFrame, models: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Add the ``prediction`` of each row's own group's model, or null if the group has none."""
+    terms = ["1D", *map(_on_grid, features)]
+    score = " + ".join(f"_coefficients[_i * {len(terms)} + {n}] * {term}" for n, term in enumerate(terms))
+    lookup = models.select(*by, F.expr("tiers AS _tiers"), F.expr("coefficients AS _coefficients"))
+    return (
+        attach(df, lookup, by)
+        .withColumn("_scores", F.expr(f"transform(_tiers, (_tier, _i) -> {score})"))
+        .withColumn("prediction", F.expr(f"get(_tiers, {largest('_scores')})"))
+        .drop("_tiers", "_coefficients", "_scores")
+    )
+
+
+def _on_grid(feature: str) -> str:
+    return f"rint(signum(`{feature}`) * log1p(abs(`{feature}`)) * {_GRID_STEPS}) / {_GRID_STEPS}"
+
+
+def _softmax_regression(design: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Minimise the weighted log loss plus half the squared coefficients, intercepts aside, by Newton's method."""
+    tiers, width = targets.shape[1], design.shape[1]
+    penalty = np.tile(np.arange(width) > 0, (tiers, 1))
+
+    def evaluate(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
+        scores = design @ coefficients.T
+        log_chances = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+        loss = np.sum(penalty * coefficients**2) / 2 - weights @ np.sum(targets * log_chances, axis=1)
+        return loss, np.exp(log_chances)
+
+    coefficients = np.zeros((tiers, width))
+    for _ in range(_MAX_STEPS):
+        loss, chances = evaluate(coefficients)
+        gradient = (chances - targets).T * weights @ design + penalty * coefficients
+        curvature = weights[:, None, None] * chances[:, :, None] * (np.eye(tiers) - chances[:, None, :])
+        hessian = np.block([[design.T * curvature[:, a, b] @ design for b in range(tiers)] for a in range(tiers)])
+        step = np.linalg.lstsq(hessian + np.diag(penalty.ravel()), gradient.ravel())[0].reshape(tiers, width)
+        if np.sum(gradient * step) <= 1e-10 * weights.sum():
+            break
+        while evaluate(coefficients - step)[0] > loss:
+            step /= 2
+        coefficients = coefficients - step
+    return coefficients
