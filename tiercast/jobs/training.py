@@ -64,7 +64,12 @@ def store_comparison(
 
 
 def analyse_workbooks(
-    spark: SparkSession, source: str, output: str, market: str | None, label_period: Period, xlsx_files: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    label_period: Period,
+    market: str | None = None,
+    xlsx_files: bool = False,
 ) -> DataFrame:
     """Run the whole analysis on the orders in each path's newest usable workbook.
 

@@ -71,7 +71,7 @@ class NeighbourVote(Transformer, HasInputCols, MLReadable, MLWritable):
                 F.expr(f"sqrt(max(squared)) / {_UNITS} AS farthest"),
             )
         )
-        return rows.join(votes, "_probe", "left").drop("_probe")
+        return rows.join(votes, "_probe", "left").drop("_probe").fillna({"voters": 0})
 
     def write(self) -> DefaultParamsWriter:
         return _Writer(self)

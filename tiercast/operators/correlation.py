@@ -26,16 +26,16 @@ def _correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Correlate all pairs of columns in one pass that shuffles a few numbers per pair and task."""
     names = dict.fromkeys(name for pair in pairs for name in pair)
     rows = ", ".join(f"{number}, `{a}`, `{b}`" for number, (a, b) in enumerate(pairs))
-    labels = ", ".join(f"struct('{a}' AS column_a, '{b}' AS column_b)" for a, b in pairs)
+    labels = ", ".join(f"({number}, '{a}', '{b}')" for number, (a, b) in enumerate(pairs))
     # The built-in corr fails on a constant column, and a variance that is merely tiny cannot tell one.
     varies = "min(a) < max(a) AND min(b) < max(b)"
     r = "try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b)))"
-    return (
+    found = (
         df.selectExpr(*(f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in names))
         .selectExpr(f"stack({len(pairs)}, {rows}) AS (pair, a, b)")
         .where("a IS NOT NULL AND b IS NOT NULL")
         .groupBy("pair")
         .agg(F.expr(f"if({varies}, {r}, NULL) AS r"))
-        .selectExpr(f"array({labels})[pair] AS names", "if(abs(r) > 1, signum(r), r) AS r")
-        .select("names.*", "r")
     )
+    every_pair = df.sparkSession.sql(f"VALUES {labels} AS pairs(pair, column_a, column_b)")
+    return every_pair.join(found, "pair", "left").selectExpr("column_a", "column_b", "if(abs(r) > 1, sign(r), r) AS r")

@@ -56,7 +56,7 @@ def _cells_at(values: DataFrame, series: Sequence[str], positions: str, parts: i
 
     def locate(cells: DataFrame) -> DataFrame:
         running = F.sum("weight").over(Window.partitionBy(*series, "before").orderBy("low"))
-        placed = cells.withColumn("before", running + F.expr("before - weight"))
+        placed = cells.drop("total", "scatter").withColumn("before", running + F.expr("before - weight"))
         return placed.where(f"exists({positions}, at -> ceil(at) >= before AND floor(at) < before + weight)")
 
     size = F.sum("weight").over(Window.partitionBy(*series))

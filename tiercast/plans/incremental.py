@@ -34,14 +34,14 @@ def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each order's last purchase time, line count and revenue current as its lines arrive."""
     output = scratch_folder(spark, "stream")
     line_streams.start_order_totals(spark, stream_path(data_dir), output, f"{output}/checkpoint").awaitTermination()
-    return line_streams.order_totals(spark, output).read()
+    return line_streams.order_totals(spark, output)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue per market and month current as lines arrive, late lines correcting past months."""
     output = scratch_folder(spark, "stream")
     line_streams.start_monthly_revenue(spark, stream_path(data_dir), output, f"{output}/checkpoint").awaitTermination()
-    return line_streams.monthly_revenue(spark, output).read()
+    return line_streams.monthly_revenue(spark, output)
 
 
 def stream_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

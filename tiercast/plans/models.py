@@ -111,7 +111,7 @@ def tier_models_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbooks_to_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis: from uploaded workbooks through segments, tiers and ten models to a saved one."""
     source, output = table_path(data_dir, "order_workbooks"), scratch_folder(spark, "analysis")
-    predicted = training.analyse_workbooks(spark, source, output, HOME_MARKET, LABEL_PERIOD)
+    predicted = training.analyse_workbooks(spark, source, output, LABEL_PERIOD, HOME_MARKET)
     return predicted.select(ORDER, *TRAINING_COLUMNS, "data_split", "prediction")
 
 

@@ -20,7 +20,7 @@ from tiercast.plans.inputs import CUSTOMER, FEATURE_PERIOD, customer_training, o
 from tiercast.runtime import scratch_folder
 from tiercast.sources.schemas import SCORE_REQUESTS
 from tiercast.sources.tables import read_table, write_result
-from tiercast.streaming.requests import answers, start_scoring
+from tiercast.streaming.requests import start_scoring, streamed_answers
 
 LATEST_QUARTER = Period(date(2018, 9, 1), date(2018, 12, 1))
 
@@ -49,7 +49,7 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the posts as a stream, each one once."""
     source, output = stream_path(data_dir, "score_requests"), scratch_folder(spark, "answers")
     start_scoring(spark, source, _saved_model(spark, data_dir), output, f"{output}/checkpoint").awaitTermination()
-    return answers(spark, output).read()
+    return streamed_answers(spark, output)
 
 
 def forecast_customer_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ _JSON_UP_TO_SCALAR = rf'(?:[^":]++|"{_JSON_TEXT}"|:(?!\s*+["0-9-]))*+:\s*+'
 _JSON_NEXT_SCALAR = rf'\G({_JSON_UP_TO_SCALAR})(?:"({_JSON_TEXT})"|({_JSON_NUMBER}))'
 _SCALAR_MARK = "="
 _CLOSING_ID = "end"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": False, "allowNonNumericNumbers": False, "columnNameOfCorruptRecord": "_corrupt"}
 
 
 def parse_csv_records(records: DataFrame) -> DataFrame:
@@ -47,27 +47,28 @@ def _unquoted(field: Column) -> Column:
 
 def parse_json_records(records: DataFrame) -> DataFrame:
     """Parse the records of ``.jsonl`` files: one object each, keyed by the export names."""
+    is_complete = f"json._corrupt IS NULL AND get(json.objects, 1).order_id = '{_CLOSING_ID}'"
     values = F.array(*(f"object.`{name}`" for name in EXPORT_NAMES.values()))
     fault = F.when(F.isnull("object"), "not_a_json_object").when(
         F.exists(values, lambda value: ~value.startswith(_SCALAR_MARK)), "neither_text_nor_number"
     )
     split = (
         records.where(F.col("file_name").endswith(".jsonl"))
-        .withColumn("documents", _json_documents(F.col("body")))
-        .withColumn("object", F.when(F.get("documents", 1)["order_id"] == _CLOSING_ID, F.get("documents", 0)))
+        .withColumn("json", _parse_json(F.col("body")))
+        .withColumn("object", F.expr(f"if({is_complete}, get(json.objects, 0), NULL)"))
         .withColumns({"fields": F.transform(values, lambda value: F.substr(value, F.lit(2))), "reason": fault})
     )
     return type_lines(split, keep=RECORD_COLUMNS)
 
 
-def _json_documents(body: Column) -> Column:
-    """Parse the record and a closing object as one array.
+def _parse_json(body: Column) -> Column:
+    """Parse the record and a closing object as the array ``objects``.
 
     ``from_json`` passes numbers through a double and renders ``true`` like ``"true"``, so every string
     and number is first rewritten as a marked string that keeps the text as written. It also ignores
     whatever follows the first value: the unmarked closing object comes second only if nothing does.
     """
     marked = F.regexp_replace(body, _JSON_NEXT_SCALAR, f'$1"{_SCALAR_MARK}$2$3"')
-    documents = F.concat(F.lit("["), marked, F.lit(f',{{"order_id":"{_CLOSING_ID}"}}]'))
+    document = F.concat(F.lit('{"objects":['), marked, F.lit(f',{{"order_id":"{_CLOSING_ID}"}}]}}'))
     members = ", ".join(f"`{name}`: string" for name in EXPORT_NAMES.values())
-    return F.from_json(documents, f"array<struct<{members}>>", _STRICT_JSON)
+    return F.from_json(document, f"objects array<struct<{members}>>, _corrupt string", _STRICT_JSON)

@@ -22,6 +22,9 @@ class Pace:
     max_bytes: int = 256 * 1024**3
 
 
+UNTIL_DONE = Pace()
+
+
 def read_stream(spark: SparkSession, source: str, schema: str, pace: Pace) -> DataFrame:
     """Watch a folder or glob for Parquet files with a declared schema."""
     limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}

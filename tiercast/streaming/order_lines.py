@@ -10,10 +10,12 @@ from tiercast.operators.rfm import combined_totals, purchase_totals
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.sources.schemas import LINE_COLUMNS, ORDER_LINES
 from tiercast.sources.tables import read_table
-from tiercast.streaming.files import Pace, paced_writer, read_stream, start_upserts
+from tiercast.streaming.files import UNTIL_DONE, Pace, paced_writer, read_stream, start_upserts
 
 
-def start_cleaning(spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_cleaning(
+    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_DONE
+) -> StreamingQuery:
     """Append each arriving line that counts to ``clean_lines``, once; the file sink's log hides unfinished batches."""
     writer = paced_writer(clean_lines(read_stream(spark, source, ORDER_LINES, pace)), checkpoint, pace)
     return writer.format("parquet").partitionBy("year_month").start(f"{output}/clean_lines")
@@ -25,17 +27,11 @@ def cleaned_lines(spark: SparkSession, output: str) -> DataFrame:
     return stored.select(*LINE_COLUMNS, "loaded_at", "year_month", "line_revenue")
 
 
-def order_totals(spark: SparkSession, output: str) -> KeyedTable:
-    """Open the table that ``start_order_totals`` maintains."""
-    schema = f"order_id bigint, last_purchase timestamp_ntz, frequency bigint, revenue {MONEY}"
-    return KeyedTable(spark, f"{output}/order_totals", schema, ["order_id"])
-
-
 def start_order_totals(
-    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_DONE
 ) -> StreamingQuery:
     """Keep each order's last purchase, line count and revenue current in ``order_totals``."""
-    table = order_totals(spark, output)
+    table = _order_table(spark, output)
 
     def apply_batch(lines: DataFrame, version: int) -> None:
         table.accumulate(lines.groupBy(*table.keys).agg(*purchase_totals()), combined_totals(), version)
@@ -45,18 +41,21 @@ def start_order_totals(
     return start_upserts(needed, table, apply_batch, checkpoint, pace)
 
 
-def monthly_revenue(spark: SparkSession, output: str) -> KeyedTable:
-    """Open the table that ``start_monthly_revenue`` maintains."""
-    schema = f"market string, year_month int, n_lines bigint, revenue {MONEY}, last_loaded timestamp_ntz"
-    return KeyedTable(spark, f"{output}/running_monthly_revenue", schema, ["market", "year_month"])
+def order_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Read what ``start_order_totals`` has stored."""
+    return _order_table(spark, output).read()
 
 
 def start_monthly_revenue(
-    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_DONE
 ) -> StreamingQuery:
     """Keep revenue per market and month current in ``running_monthly_revenue``; late lines correct past months."""
-    table = monthly_revenue(spark, output)
-    combine = [F.expr("sum(n_lines) AS n_lines"), total("revenue").alias("revenue"), F.expr("max(last_loaded) AS last_loaded")]
+    table = _month_table(spark, output)
+    combine = [
+        F.sum("n_lines").alias("n_lines"),
+        total("revenue").alias("revenue"),
+        F.max("last_loaded").alias("last_loaded"),
+    ]
 
     def apply_batch(lines: DataFrame, version: int) -> None:
         table.accumulate(lines.groupBy(*table.keys).agg(*combine), combine, version)
@@ -64,3 +63,18 @@ def start_monthly_revenue(
     stream = clean_lines(read_stream(spark, source, ORDER_LINES, pace), "market", "created")
     needed = stream.selectExpr(*table.keys, "1 AS n_lines", "line_revenue AS revenue", "loaded_at AS last_loaded")
     return start_upserts(needed, table, apply_batch, checkpoint, pace)
+
+
+def monthly_revenue(spark: SparkSession, output: str) -> DataFrame:
+    """Read what ``start_monthly_revenue`` has stored."""
+    return _month_table(spark, output).read()
+
+
+def _order_table(spark: SparkSession, output: str) -> KeyedTable:
+    schema = f"order_id bigint, last_purchase timestamp_ntz, frequency bigint, revenue {MONEY}"
+    return KeyedTable(spark, f"{output}/order_totals", schema, ["order_id"])
+
+
+def _month_table(spark: SparkSession, output: str) -> KeyedTable:
+    schema = f"market string, year_month int, n_lines bigint, revenue {MONEY}, last_loaded timestamp_ntz"
+    return KeyedTable(spark, f"{output}/running_monthly_revenue", schema, ["market", "year_month"])

@@ -9,22 +9,15 @@ from tiercast.operators.requests import complete_features, parse_requests
 from tiercast.runtime import materialise
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.sources.schemas import SCORE_REQUESTS
-from tiercast.streaming.files import Pace, read_stream, start_upserts
-
-
-def answers(spark: SparkSession, output: str, is_regression: bool = False) -> KeyedTable:
-    """Open the table that ``start_scoring`` maintains; a regression's predictions are fractional."""
-    prediction_type = "double" if is_regression else "int"
-    schema = f"request_id bigint, received_at timestamp_ntz, error string, prediction {prediction_type}, message string"
-    return KeyedTable(spark, f"{output}/streamed_answers", schema, ["request_id"])
+from tiercast.streaming.files import UNTIL_DONE, Pace, read_stream, start_upserts
 
 
 def start_scoring(
-    spark: SparkSession, source: str, model_folder: str, output: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession, source: str, model_folder: str, output: str, checkpoint: str, pace: Pace = UNTIL_DONE
 ) -> StreamingQuery:
     """Answer each post once in ``streamed_answers``, however late or often it is logged again."""
     bundle = load_model(spark, model_folder)
-    table = answers(spark, output, model_kind(bundle.name).is_regression)
+    table = _table(spark, output, model_kind(bundle.name).is_regression)
 
     def apply_batch(requests: DataFrame, version: int) -> None:
         parsed = materialise(parse_requests(requests))
@@ -32,3 +25,14 @@ def start_scoring(
         table.upsert(bundle.predict(complete_features(unanswered, bundle.centres)), version)
 
     return start_upserts(read_stream(spark, source, SCORE_REQUESTS, pace), table, apply_batch, checkpoint, pace)
+
+
+def streamed_answers(spark: SparkSession, output: str, is_regression: bool = False) -> DataFrame:
+    """Read what ``start_scoring`` has stored; a regression's predictions are fractional."""
+    return _table(spark, output, is_regression).read()
+
+
+def _table(spark: SparkSession, output: str, is_regression: bool) -> KeyedTable:
+    prediction_type = "double" if is_regression else "int"
+    schema = f"request_id bigint, received_at timestamp_ntz, error string, prediction {prediction_type}, message string"
+    return KeyedTable(spark, f"{output}/streamed_answers", schema, ["request_id"])

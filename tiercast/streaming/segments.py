@@ -24,7 +24,7 @@ from tiercast.operators.rfm import (
 from tiercast.runtime import materialise
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.sources.schemas import ORDER_LINES
-from tiercast.streaming.files import Pace, read_stream, start_upserts
+from tiercast.streaming.files import UNTIL_DONE, Pace, read_stream, start_upserts
 
 _KEY = "customer_id"
 _SCHEMA = (
@@ -34,7 +34,7 @@ _SCHEMA = (
 
 
 def start_customer_segments(
-    spark: SparkSession, source: str, centres: str, output: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession, source: str, centres: str, output: str, checkpoint: str, pace: Pace = UNTIL_DONE
 ) -> StreamingQuery:
     """Keep ``customer_segments`` current, scoring by the stored table of ``centres``."""
     table = _table(spark, output)

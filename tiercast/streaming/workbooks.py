@@ -7,14 +7,14 @@ from tiercast.runtime import materialise
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.sources.schemas import LINE_COLUMNS, LINE_SCHEMA, ORDER_WORKBOOKS
 from tiercast.sources.workbooks import FILE_COLUMNS, newest_versions, parse_workbooks, quarantined, usable_files
-from tiercast.streaming.files import Pace, read_stream, start_upserts
+from tiercast.streaming.files import UNTIL_DONE, Pace, read_stream, start_upserts
 
 
 def start_workbook_upserts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_DONE
 ) -> StreamingQuery:
     """Keep in ``current_lines`` the rows of each path's newest usable workbook, whatever the order of arrival."""
-    table, set_aside = _lines_table(spark, output), workbook_quarantine(spark, output)
+    table, set_aside = _lines_table(spark, output), _quarantine_table(spark, output)
 
     def apply_batch(workbooks: DataFrame, version: int) -> None:
         parsed = materialise(parse_workbooks(workbooks))
@@ -33,8 +33,12 @@ def workbook_lines(spark: SparkSession, output: str) -> DataFrame:
     return stored.where("row_no IS NOT NULL").select("file_path", "row_no", "file_id", *LINE_COLUMNS)
 
 
-def workbook_quarantine(spark: SparkSession, output: str) -> KeyedTable:
-    """Open the table of unusable files and bad rows."""
+def workbook_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Read the unusable files and the bad rows, each with its reason."""
+    return _quarantine_table(spark, output).read()
+
+
+def _quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = "file_id bigint, file_path string, row_no int, reason string"
     return KeyedTable(spark, f"{output}/workbook_quarantine", schema, ["file_id"])
 
