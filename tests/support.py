@@ -1,16 +1,25 @@
 """Helpers for building inputs and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
-from datetime import datetime
+import os
+import time
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tiercast.sources.schemas import ORDER_LINES
+from tiercast.streaming.files import Pace
 
 TABLES = ("order_lines", "order_workbooks", "export_records", "score_requests", "past_predictions")
 
@@ -63,10 +72,73 @@ def line(
 ) -> tuple:
     """Build one order line."""
     amounts = (None if amount is None else Decimal(str(amount)) for amount in (quantity, price))
-    time = created and datetime.fromisoformat(created)
-    return (order, customer, time, product, *amounts, market, datetime.fromisoformat(loaded))
+    ordered = created and datetime.fromisoformat(created)
+    return (order, customer, ordered, product, *amounts, market, datetime.fromisoformat(loaded))
 
 
 def lines_frame(spark: SparkSession, lines: Iterable[tuple]) -> DataFrame:
     """Build a table of order lines."""
     return spark.createDataFrame(list(lines), ORDER_LINES)
+
+
+def random_lines(n: int, seed: int = 0, customers: int = 60) -> list[tuple]:
+    """Make up a year of untidy order lines, in order of arrival; customer 0 holds a third of them."""
+    random = Random(seed)
+
+    def sometimes_missing(value: object) -> object:
+        return None if random.random() < 0.04 else value
+
+    lines = []
+    for _ in range(n):
+        created = datetime(2018, 1, 1) + timedelta(seconds=random.randrange(350 * 86_400))
+        loaded = created.date() + timedelta(days=random.choice([1, 1, 1, 40]))
+        customer = 0 if random.random() < 1 / 3 else int(random.triangular(1, customers, 1))
+        market = random.choice(["Karnovel", "Karnovel", "Imbrath", "Sulvane-West ", "Sulvane-West", ""])
+        quantity, price = random.choice([-1, 0, 0.25, 1, 1, 2, 3, 12]), round(random.lognormvariate(3, 1) - 3, 4)
+        fields = (customer, random.randrange(n // 2), created.isoformat(), quantity, price, 7, market)
+        lines += [line(*map(sometimes_missing, fields), loaded.isoformat())] * random.choice([1] * 20 + [2])
+    return sorted(lines, key=lambda row: row[-1])
+
+
+def write_rows(path: Path, rows: Iterable[Sequence], schema: str = ORDER_LINES) -> str:
+    """Store rows as one Parquet file and return its path."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, arrow_schema), path)
+    return str(path)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """List the Parquet files under a folder."""
+    return set(folder.rglob("*.parquet"))
+
+
+def physical_plan(df: DataFrame) -> str:
+    """Return the plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def feed(
+    spark: SparkSession, start: Callable, folder: Path, deliveries: Sequence, schema: str = ORDER_LINES, **arguments
+) -> str:
+    """Run a streaming job over one file per delivery, with a crash on the way, and return its output folder.
+
+    The crash comes at the worst moment: after the second batch is stored, but before the checkpoint says so.
+    """
+    folders = {"source": folder / "arrivals", "output": folder / "output", "checkpoint": folder / "checkpoint"}
+
+    def deliver_and_run(numbers: range) -> None:
+        for number in numbers:
+            arrival = time.time() - 100 + number
+            os.utime(write_rows(folders["source"] / f"{number}.parquet", deliveries[number], schema), (arrival,) * 2)
+        paths = {name: str(path) for name, path in folders.items()}
+        start(spark, **paths, **arguments, pace=Pace(max_files=1)).awaitTermination()
+
+    deliver_and_run(range(2))
+    for name in ("1", ".1.crc"):
+        (folders["checkpoint"] / "commits" / name).unlink()
+    deliver_and_run(range(2, len(deliveries)))
+    return str(folders["output"])
