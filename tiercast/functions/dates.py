@@ -1,5 +1,6 @@
 """Calendar expressions. Times have no zone, so no result depends on the session's time zone."""
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -22,6 +23,12 @@ def elapsed_days(start: Column, end: Column) -> Column:
     return F.date_part(F.lit("DAY"), end - start).cast("bigint")
 
 
+def add_months(day: date, months: int) -> date:
+    """Move a date by calendar months, to the last day of the month if that one is shorter."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
+
+
 @dataclass(frozen=True)
 class Period:
     """The time from midnight of ``start`` up to, but excluding, midnight of ``end``."""

@@ -1,5 +1,7 @@
 """A model together with all that later jobs need to use it: its features and its cluster centres."""
 
+import time
+import uuid
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.segments import format_prediction
 
 _CENTRES = "measure string, cluster_id int, centre double"
-_MANIFEST = "model_name string, features array<string>"
+_MANIFEST = "model_name string, features array<string>, version string, saved_ns bigint"
 
 
 class ModelBundle(NamedTuple):
@@ -31,19 +33,25 @@ class ModelBundle(NamedTuple):
 
 
 def save_model(bundle: ModelBundle, folder: str) -> None:
-    """Store the bundle under ``folder`` as ``stages``, ``centres`` and, last, ``manifest``."""
-    bundle.model.write().overwrite().save(f"{folder}/stages")
-    bundle.centres.select("measure", "cluster_id", "centre").write.mode("overwrite").parquet(f"{folder}/centres")
+    """Store the bundle as a new version under ``folder`` and only then enter it in the ``manifest``.
+
+    So a save that is stopped, or one made while a job is scoring, never mixes the parts of two models.
+    """
+    version = f"versions/{uuid.uuid4().hex}"
+    bundle.model.save(f"{folder}/{version}/model")
+    bundle.centres.select("measure", "cluster_id", "centre").write.parquet(f"{folder}/{version}/centres")
+    entry = {"model_name": bundle.name, "features": bundle.features, "version": version, "saved_ns": time.time_ns()}
     one_row = bundle.centres.sparkSession.range(1, numPartitions=1)
-    manifest = one_row.select(F.lit(bundle.name).alias("model_name"), F.lit(bundle.features).alias("features"))
-    manifest.write.mode("overwrite").json(f"{folder}/manifest")
+    manifest = one_row.select(*(F.lit(value).alias(name) for name, value in entry.items()))
+    manifest.write.mode("append").json(f"{folder}/manifest")
 
 
 def load_model(spark: SparkSession, folder: str) -> ModelBundle:
-    """Restore a bundle from its folder alone."""
-    manifest = spark.read.schema(_MANIFEST).json(f"{folder}/manifest").first()
-    model = PipelineModel.load(f"{folder}/stages")
-    return ModelBundle(manifest.model_name, model, manifest.features, load_centres(spark, f"{folder}/centres"))
+    """Restore the bundle that was saved last, from its folder alone."""
+    entry = spark.read.schema(_MANIFEST).json(f"{folder}/manifest").orderBy(F.desc("saved_ns")).first()
+    model = PipelineModel.load(f"{folder}/{entry.version}/model")
+    centres = load_centres(spark, f"{folder}/{entry.version}/centres")
+    return ModelBundle(entry.model_name, model, entry.features, centres)
 
 
 def load_centres(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tiercast.models.catalogue import MODELS, ModelKind, fit_model, model_kind
 from tiercast.models.examples import prepare_examples
+from tiercast.models.per_group import fit_group_models, predict_by_group
 from tiercast.operators.evaluation import accuracy, classification_report, r_squared
 from tiercast.operators.features import LABEL, TEST, split_bucket, train_rows
 from tiercast.operators.joins import attach
@@ -50,15 +51,24 @@ def compare_models(split: DataFrame, key: str, models: Mapping[str, ModelKind |
     return Comparison(dict(zip(models, fitted, strict=True)), reduce(DataFrame.unionByName, scores))
 
 
-def cross_validate(labelled: DataFrame, key: str, model: str | ModelKind | Estimator, folds: int = 5) -> DataFrame:
-    """Add each row's ``fold``, the ``prediction`` of a classifier fitted on the other folds, and ``fold_accuracy``."""
+def cross_validate(
+    labelled: DataFrame, key: str, model: str | ModelKind | Estimator | None = None, folds: int = 5
+) -> DataFrame:
+    """Add each row's ``fold``, the ``prediction`` of a classifier fitted on the other folds, and ``fold_accuracy``.
+
+    Without a ``model`` it is a logistic regression, for which a single pass serves all folds.
+    """
     folded = labelled.withColumn("fold", split_bucket(key) % folds)
 
     def predict_fold(fold: int) -> DataFrame:
         fitted = fit_model(model, prepare_examples(folded.where(f"fold != {fold}"), key))
         return fitted.transform(folded.where(f"fold = {fold}")).select(*folded.columns, "prediction")
 
-    parts = concurrently(labelled.sparkSession, predict_fold, range(folds))
-    predicted = materialise(reduce(DataFrame.unionByName, parts))
+    if model is None:
+        taught = folded.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {folds - 1}), fold))"))
+        predicted = predict_by_group(folded, fit_group_models(taught, ["fold"]), ["fold"])
+    else:
+        predicted = reduce(DataFrame.unionByName, concurrently(labelled.sparkSession, predict_fold, range(folds)))
+    predicted = materialise(predicted)
     scores = accuracy(predicted, LABEL, "prediction", ["fold"]).selectExpr("fold", "accuracy AS fold_accuracy")
     return attach(predicted, scores, ["fold"])

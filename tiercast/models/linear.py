@@ -45,14 +45,14 @@ def linear_regression(examples: Examples) -> PipelineModel:
     return Pipeline(stages=[assemble(examples.features), estimator, finish]).fit(examples.rows)
 
 
-def linear_svm(examples: Examples, c: float = 1.0, max_iter: int = 100) -> PipelineModel:
+def linear_svm(examples: Examples, c: float = 1.0, max_iter: int = 50) -> PipelineModel:
     """One linear support vector machine per tier against the rest, on scaled features."""
     scaling = Pipeline(stages=scaled_features(examples.features)).fit(examples.rows)
     return _one_against_rest(examples, scaling.stages, c, max_iter)
 
 
 def rbf_svm(
-    examples: Examples, c: float = 1.0, frequencies: int = 64, max_iter: int = 100, seed: int = 0
+    examples: Examples, c: float = 1.0, frequencies: int = 64, max_iter: int = 50, seed: int = 0
 ) -> PipelineModel:
     """Support vector machines with a Gaussian kernel, approximated by random Fourier features.
 
@@ -93,8 +93,11 @@ def _one_against_rest(examples: Examples, preparation: list, c: float, max_iter:
     return PipelineModel([*preparation, *machines, *finish])
 
 
-def neural_network(examples: Examples, hidden_units: int = 100, max_iter: int = 200, seed: int = 0) -> PipelineModel:
-    """A feed-forward network with one hidden layer of sigmoid units, on scaled features."""
+def neural_network(examples: Examples, hidden_units: int = 100, max_iter: int = 50, seed: int = 0) -> PipelineModel:
+    """A feed-forward network with one hidden layer of sigmoid units, on scaled features.
+
+    Each L-BFGS iteration is a pass over all rows, and held-out accuracy levels off after about thirty.
+    """
     estimator = MultilayerPerceptronClassifier(
         layers=[len(examples.features), hidden_units, len(examples.tiers)],
         maxIter=max_iter,

@@ -1,20 +1,22 @@
-"""A separate tier classifier for every group, such as every market, all fitted in the same Spark job.
+"""A separate tier classifier for every group, such as every market, all fitted from one pass over the rows.
 
-An MLlib fit per group would cost dozens of jobs for each of possibly thousands of groups, and a
-group's rows may be too many for one task. So Spark first condenses each group to weighted points on
-a logarithmic grid, whose number is bounded by the features' ranges. A multinomial logistic
-regression is then solved on each group's points. The models are rows of a table, applied by a join.
+An MLlib fit per group would cost a hundred jobs for each of possibly thousands of groups, and a
+group's rows may be too many for one task. So Spark first merges the rows of a tier that share a cell
+of a logarithmic grid into one weighted point at their mean. The number of points is bounded by the
+features' ranges, and a multinomial logistic regression is solved on each group's points. The
+models are rows of a table, applied by a join.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiercast.models.stages import largest
+from tiercast.operators.cells import signed_log
 from tiercast.operators.cleaning import drop_missing
 from tiercast.operators.features import FEATURES, LABEL
 from tiercast.operators.joins import attach
@@ -22,8 +24,8 @@ from tiercast.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Grid points lie 13% apart, fine enough to keep the scores 0 to 9 nearly all distinct.
-_GRID_STEPS = 8
+# Grid cells are 10% wide, so that the scores 0 to 9 each have their own.
+_GRID_STEPS = 10
 _MAX_STEPS = 100
 _MODEL = "tiers array<int>, coefficients array<double>, train_rows bigint"
 
@@ -32,25 +34,37 @@ def fit_group_models(
     train: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> DataFrame:
     """Return one model per group: its ``tiers`` and, tier after tier, the intercept and feature ``coefficients``."""
-    inputs = [f"_x{position}" for position in range(len(features))]
-    on_grid = (F.expr(f"{_on_grid(name)} AS {column}") for name, column in zip(features, inputs, strict=True))
-    points = drop_missing(train, *by, *features, label).groupBy(*by, *on_grid, label).agg(F.expr("count(*) AS _weight"))
+    cell = (F.expr(f"floor({signed_log(name)} * {_GRID_STEPS}) AS `_{name}_cell`") for name in features)
+    means = (F.expr(f"double(sum(`{name}`)) / count(*) AS `{name}`") for name in features)
+    points = (
+        drop_missing(train, *by, *features, label)
+        .groupBy(*by, label, *cell)
+        .agg(F.expr("count(*) AS _weight"), *means)
+        .select(*by, label, "_weight", *features)
+    )
 
-    def fit(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
-        own = own.sort_values([*inputs, label])
+    def fit(own: pa.Table) -> pa.Table:
+        own = own.sort_by([(name, "ascending") for name in (label, *features)])
         tiers, positions = np.unique(own[label], return_inverse=True)
-        design = np.column_stack([np.ones(len(own)), own[inputs]])
-        coefficients = _softmax_regression(design, np.eye(len(tiers))[positions], own["_weight"].to_numpy())
-        return pd.DataFrame([(*key, tiers.tolist(), coefficients.ravel().tolist(), own["_weight"].sum())])
+        weights = own["_weight"].to_numpy()
+        design = np.column_stack([np.ones(len(own)), *(own[name].to_numpy() for name in features)])
+        coefficients = _softmax_regression(design, np.eye(len(tiers))[positions], weights)
+        return (
+            own.select(list(by))
+            .slice(0, 1)
+            .append_column("tiers", pa.array([tiers.tolist()], pa.list_(pa.int32())))
+            .append_column("coefficients", pa.array([coefficients.ravel()]))
+            .append_column("train_rows", pa.array([weights.sum()]))
+        )
 
-    return points.groupBy(*by).applyInPandas(fit, StructType([*train.select(*by).schema, *StructType.fromDDL(_MODEL)]))
+    return points.groupBy(*by).applyInArrow(fit, StructType([*train.select(*by).schema, *StructType.fromDDL(_MODEL)]))
 
 
 def predict_by_group(
     df: DataFrame, models: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Add the ``prediction`` of each row's own group's model, or null if the group has none."""
-    terms = ["1D", *map(_on_grid, features)]
+    terms = ["1D", *(f"`{name}`" for name in features)]
     score = " + ".join(f"_coefficients[_i * {len(terms)} + {n}] * {term}" for n, term in enumerate(terms))
     lookup = models.select(*by, F.expr("tiers AS _tiers"), F.expr("coefficients AS _coefficients"))
     return (
@@ -61,10 +75,6 @@ def predict_by_group(
     )
 
 
-def _on_grid(feature: str) -> str:
-    return f"rint(signum(`{feature}`) * log1p(abs(`{feature}`)) * {_GRID_STEPS}) / {_GRID_STEPS}"
-
-
 def _softmax_regression(design: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Minimise the weighted log loss plus half the squared coefficients, intercepts aside, by Newton's method."""
     tiers, width = targets.shape[1], design.shape[1]
@@ -82,10 +92,16 @@ def _softmax_regression(design: np.ndarray, targets: np.ndarray, weights: np.nda
         gradient = (chances - targets).T * weights @ design + penalty * coefficients
         curvature = weights[:, None, None] * chances[:, :, None] * (np.eye(tiers) - chances[:, None, :])
         hessian = np.block([[design.T * curvature[:, a, b] @ design for b in range(tiers)] for a in range(tiers)])
-        step = np.linalg.lstsq(hessian + np.diag(penalty.ravel()), gradient.ravel())[0].reshape(tiers, width)
-        if np.sum(gradient * step) <= 1e-10 * weights.sum():
+        step = _solve_balanced(hessian + np.diag(penalty.ravel()), gradient.ravel()).reshape(tiers, width)
+        if np.sum(gradient * step) <= 1e-13 * weights.sum():
             break
         while evaluate(coefficients - step)[0] > loss:
             step /= 2
         coefficients = coefficients - step
     return coefficients
+
+
+def _solve_balanced(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Solve a singular system whose unknowns differ vastly in scale, as revenue and a score do."""
+    scale = np.sqrt(np.maximum(np.diag(matrix), 1))
+    return np.linalg.lstsq(matrix / np.outer(scale, scale), vector / scale, rcond=1e-13)[0] / scale

@@ -9,6 +9,8 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
+from tiercast.operators.cells import signed_log
+
 VECTOR = "_features"
 
 
@@ -50,7 +52,7 @@ def scaled_features(features: Sequence[str]) -> list:
     Without the logarithm, one huge account would set the standard deviation and squeeze everybody else
     onto a single point. The last stage is the scaler, and ``_logs`` is left for the caller to drop.
     """
-    logs = ", ".join(f"signum(`{name}`) * log1p(abs(`{name}`))" for name in features)
+    logs = ", ".join(map(signed_log, features))
     return [
         project({"_logs": f"array({logs})"}),
         ArraysToVectors(["_logs"]),

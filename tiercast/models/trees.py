@@ -2,8 +2,8 @@
 
 A tree only ever compares a feature with a few thresholds, so rows that fall in the same bins are
 interchangeable. Boosting makes a pass per tree level, hundreds in all. It therefore trains on the
-distinct binned rows, weighted by their counts: the same trees, from a table whose size is set by
-the number of bins and no longer by the number of customers.
+distinct binned rows, weighted by their counts: a table whose size is set by the number of bins and
+no longer by the number of customers.
 """
 
 from math import ceil, inf

@@ -19,11 +19,12 @@ from tiercast.operators.cleaning import drop_missing
 from tiercast.operators.joins import attach
 
 CELL_BUDGET_SETTING = "spark.tiercast.cellBudget"
-DEFAULT_CELL_BUDGET = 100_000
+DEFAULT_CELL_BUDGET = 250_000
 
 # Grid cells are 0.1% wide: about 21,000 cover 0 to a billion, and 132,000 any sum of money.
 _GRID_STEPS = 1024
-_TOTAL = "cast(value * weight AS decimal(38,10))"
+_EXACT_AMOUNT = "cast(value * weight AS decimal(38,10))"
+_EXACT_TOTAL, _QUICK_TOTAL = f"sum({_EXACT_AMOUNT})", "cast(sum(value * weight) AS decimal(38,10))"
 
 # Aggregates over weighted values. Spark has no weighted variance, and its running covariances keep
 # the digits that subtracting two sums of squares would lose.
@@ -53,13 +54,13 @@ def count_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 def single_value_cells(values: DataFrame, series: Sequence[str]) -> DataFrame:
     """Make every distinct value a cell of its own."""
-    figures = ("value AS low", "value AS high", "1L AS distinct", "weight", f"{_TOTAL} AS total", "0D AS scatter")
-    return values.select(*series, *map(F.expr, figures))
+    figures = ("1L AS distinct", "weight", f"{_EXACT_AMOUNT} AS total", "0D AS scatter")
+    return values.select(*series, *map(F.expr, ("value AS low", "value AS high", *figures)))
 
 
-def grid_cells(values: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Summarise each series on the logarithmic grid."""
-    return _summarise(values, series, _grid_step("value"))
+def grid_cells(values: DataFrame, series: Sequence[str], exact: bool = True) -> DataFrame:
+    """Summarise each series on the logarithmic grid. Without ``exact``, totals are summed as doubles, much faster."""
+    return _summarise(values, series, _grid_step("value"), _EXACT_TOTAL if exact else _QUICK_TOTAL)
 
 
 def split_cells(values: DataFrame, cells: DataFrame, series: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -73,20 +74,25 @@ def split_cells(values: DataFrame, cells: DataFrame, series: Sequence[str], carr
     stepped = values.withColumn("step", F.expr(_grid_step("value")))
     inside = attach(stepped, parents, [*series, "step"], how="inner").where("value BETWEEN start AND end")
     part = "if(is_last, value, floor((value - start) / (end - start) * parts))"
-    return _summarise(inside, [*series, *carry, "start"], part).drop("start")
+    return _summarise(inside, [*series, *carry, "start"], part, _EXACT_TOTAL).drop("start")
+
+
+def signed_log(column: str) -> str:
+    """Return SQL for a logarithm that keeps the order of all numbers, zero and the negative ones included."""
+    return f"signum(`{column}`) * log1p(abs(`{column}`))"
 
 
 def _grid_step(column: str) -> str:
-    return f"floor(signum({column}) * log1p(abs({column})) * {_GRID_STEPS})"
+    return f"floor({signed_log(column)} * {_GRID_STEPS})"
 
 
-def _summarise(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
+def _summarise(values: DataFrame, keys: Sequence[str], cell: str, total: str) -> DataFrame:
     figures = (
         "min(value) AS low",
         "max(value) AS high",
         "if(min(value) = max(value), 1, count(*)) AS distinct",
         "sum(weight) AS weight",
-        f"sum({_TOTAL}) AS total",
+        f"{total} AS total",
         f"{WEIGHTED_SCATTER} AS scatter",
     )
     return values.groupBy(*keys, F.expr(f"{cell} AS cell")).agg(*map(F.expr, figures)).drop("cell")

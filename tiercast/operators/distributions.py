@@ -13,7 +13,7 @@ from tiercast.operators.cells import WEIGHTED_MEAN, WEIGHTED_SCATTER, count_valu
 from tiercast.operators.cleaning import drop_missing
 from tiercast.operators.joins import attach
 from tiercast.operators.outliers import FENCE_FOLD
-from tiercast.operators.quantiles import QUARTILES, weighted_quantiles
+from tiercast.operators.quantiles import QUARTILES, sketched_quantiles, weighted_quantiles
 from tiercast.runtime import materialise
 
 STATISTICS = ("mean", "std", "min_value", "q1", "median", "q3", "max_value")
@@ -43,16 +43,16 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
 
 
 def describe_approximately(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), accuracy: int = 1000
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), sketch_size: int = 4096
 ) -> DataFrame:
-    """Like ``describe`` in one aggregation, with each quartile's rank off by at most 1 / ``accuracy``."""
+    """Like ``describe`` in one aggregation, with quartiles within about 3 / ``sketch_size`` of their rank."""
 
     def figures(name: str) -> str:
         value = f"if(abs(double(`{name}`)) < double('Infinity'), double(`{name}`), NULL)"
         return (
             f"struct('{name}' AS measure, count({value}) AS n_values, avg({value}) AS mean, "
             f"stddev_samp({value}) AS std, min({value}) AS min_value, max({value}) AS max_value, "
-            f"percentile_approx({value}, array{QUARTILES}, {accuracy}) AS quantiles)"
+            f"{sketched_quantiles(value, QUARTILES, sketch_size)} AS quantiles)"
         )
 
     wide = drop_missing(df, *by).groupBy(*by).agg(F.expr(f"array({', '.join(map(figures, columns))}) AS figures"))

@@ -42,7 +42,7 @@ def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str] = (), how: str
     """
     if not by:
         only = figures.first()
-        return rows.withColumns({field.name: _constant(only and only[field.name], field) for field in figures.schema})
+        return rows.withColumns({field.name: constant(only and only[field.name], field) for field in figures.schema})
     figures = materialise(figures)
     if fits_broadcast(figures):
         return rows.join(F.broadcast(figures), list(by), how)
@@ -51,6 +51,6 @@ def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str] = (), how: str
     return salted.join(copies.hint("merge"), [*by, "_salt"], how).drop("_salt")
 
 
-def _constant(value: object, field: StructField) -> Column:
-    # As text, a time is not shifted by the zone of this machine.
+def constant(value: object, field: StructField) -> Column:
+    """Turn a collected value back into a literal of its field's type; as text, a time keeps clear of zones."""
     return F.lit(value.isoformat() if isinstance(value, datetime) else value).cast(field.dataType)

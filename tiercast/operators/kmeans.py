@@ -10,12 +10,15 @@ The fitting functions return a *clusters* table, with one row per group, ``measu
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tiercast.operators import lloyd
 from tiercast.operators.cells import (
@@ -31,14 +34,10 @@ from tiercast.runtime import materialise, ship_with_tasks
 
 ship_with_tasks(lloyd.__name__)
 
-Solver = Callable[[pd.DataFrame, int], lloyd.Outcome]
+Solver = Callable[[pa.Table, int], lloyd.Outcome]
 
 _MIN_PARTS = 32
-_OUTCOME = (
-    "clusters array<struct<k: int, cluster_id: int, centre: double, members: bigint, "
-    "min_value: double, max_value: double, sse: double>>, "
-    "too_coarse array<struct<low: double, high: double, distinct: bigint>>"
-)
+_CLUSTER_SCHEMA = "k int, cluster_id int, centre double, members bigint, min_value double, max_value double, sse double"
 
 
 def fit_kmeans(
@@ -58,7 +57,7 @@ def fit_kmeans(
     series = [*by, "measure"]
     values = materialise(count_values(df, list(k_by_column), by))
     is_small = values.count() <= cell_budget(values)
-    cells = single_value_cells(values, series) if is_small else materialise(grid_cells(values, series))
+    cells = single_value_cells(values, series) if is_small else grid_cells(values, series)
     ks = {column: [k] for column, k in k_by_column.items()}
     return _fit(values, cells, series, ks, descending, partial(lloyd.from_quantiles, max_iter=max_iter))
 
@@ -82,7 +81,7 @@ def search_kmeans(
     series = [*by, "measure"]
     values = stack_values(df, columns, by).withColumn("weight", F.expr("1L"))
     solver = partial(lloyd.best_of_restarts, max_iter=max_iter, restarts=restarts, seed=seed)
-    cells = materialise(grid_cells(values, series))
+    cells = grid_cells(values, series, exact=False)
     return _fit(values, cells, series, dict.fromkeys(columns, list(ks)), descending, solver)
 
 
@@ -95,33 +94,35 @@ def _fit(
     solver: Solver,
 ) -> DataFrame:
     """Solve every series on its cells; split the cells that were too coarse and solve those series again."""
-
-    def solve(key: tuple, own_cells: pd.DataFrame) -> pd.DataFrame:
-        own_cells, measure = own_cells.sort_values("low"), key[-1]
-        clusters, too_coarse = [], set()
-        for k in ks[measure]:
-            outcome = solver(own_cells, k)
-            ranked = outcome.clusters[::-1] if measure in descending else outcome.clusters
-            clusters += [{"k": k, "cluster_id": rank, **cluster._asdict()} for rank, cluster in enumerate(ranked)]
-            too_coarse |= outcome.too_coarse
-        to_split = own_cells.iloc[sorted(too_coarse)][["low", "high", "distinct"]].to_dict("records")
-        return pd.DataFrame([(*key, [] if to_split else clusters, to_split)])
-
     if min(map(min, ks.values())) < 1:
         raise ValueError("The number of clusters must be at least 1.")
-    schema = StructType([*cells.select(*series).schema, *StructType.fromDDL(_OUTCOME)])
-    parts = F.expr(f"greatest({_MIN_PARTS}, {cell_budget(values)} DIV size(too_coarse)) AS parts")
-    clusters = None
+    cluster_fields = StructType.fromDDL(_CLUSTER_SCHEMA)
+    schema = StructType([*cells.schema, StructField("parts", LongType()), *cluster_fields]).toNullable()
+    no_rows, budget = to_arrow_schema(schema).empty_table(), cell_budget(values)
+
+    def solve(own: pa.Table) -> pa.Table:
+        """Return the series' clusters, or else its cells with the ``parts`` that each must be split into."""
+        own, key = own.sort_by("low"), {name: own[name][0].as_py() for name in series}
+        found, too_coarse = [], set()
+        for k in ks[key["measure"]]:
+            outcome = solver(own, k)
+            ranked = outcome.clusters[::-1] if key["measure"] in descending else outcome.clusters
+            found += [{**key, "k": k, "cluster_id": rank, **cluster._asdict()} for rank, cluster in enumerate(ranked)]
+            too_coarse |= outcome.too_coarse
+        if not too_coarse:
+            return pa.Table.from_pylist(found, no_rows.schema)
+        parts = np.ones(len(own), dtype=np.int64)
+        parts[list(too_coarse)] = max(_MIN_PARTS, budget // len(too_coarse))
+        return pa.concat_tables([no_rows, own.append_column("parts", [parts])], promote_options="default")
+
+    clusters = []
     while True:
-        outcomes = materialise(cells.groupBy(*series).applyInPandas(solve, schema))
-        solved = outcomes.select(*series, F.inline("clusters"))
-        clusters = solved if clusters is None else clusters.unionByName(solved)
-        unsolved = outcomes.where("size(too_coarse) > 0")
-        if unsolved.isEmpty():
-            return clusters
-        coarse = unsolved.select(*series, parts, F.inline("too_coarse"))
-        kept = cells.join(unsolved.select(*series), series, "left_semi").join(coarse, [*series, "low"], "left_anti")
-        cells = materialise(kept.unionByName(split_cells(values, coarse, series)))
+        outcomes = materialise(cells.groupBy(*series).applyInArrow(solve, schema))
+        clusters.append(outcomes.where("parts IS NULL").select(*series, *cluster_fields.names))
+        coarse = outcomes.where("parts > 1")
+        if coarse.isEmpty():
+            return reduce(DataFrame.unionByName, clusters)
+        cells = outcomes.where("parts = 1").select(cells.columns).unionByName(split_cells(values, coarse, series))
 
 
 def cluster_columns(centres: DataFrame, measures: Sequence[str]) -> dict[str, Column]:
@@ -133,13 +134,8 @@ def cluster_columns(centres: DataFrame, measures: Sequence[str]) -> dict[str, Co
     rows = sorted(centres.select("centre", "cluster_id", "measure").collect())
     columns = {}
     for measure in measures:
-        own = [row for row in rows if row.measure == measure]
-        cuts = [*lloyd.midpoints([row.centre for row in own]), "Infinity"]
-        cases = [
-            f"WHEN double(`{measure}`) <= double('{cut}') THEN {row.cluster_id}"
-            for row, cut in zip(own, cuts, strict=False)
-        ]
-        columns[f"{measure}_cluster"] = F.expr(f"CASE {' '.join(cases)} END" if cases else "int(NULL)")
+        own = [(f"{row.centre!r}D", str(row.cluster_id)) for row in rows if row.measure == measure]
+        columns[f"{measure}_cluster"] = _nearest(measure, own)
     return columns
 
 
@@ -147,12 +143,21 @@ def assign_clusters(df: DataFrame, centres: DataFrame, measures: Sequence[str],
     """Add ``<measure>_cluster`` for each measure, from the nearest centre of the row's own group."""
     if not by:
         return df.withColumns(cluster_columns(centres, measures))
+    most = centres.selectExpr("coalesce(max(cluster_id) + 1, 0)").first()[0]
     lists, nearest = {}, {}
     for measure in measures:
         own = f"sort_array(collect_list(struct(centre, cluster_id)) FILTER (WHERE measure = '{measure}'))"
         at, ids = f"_{measure}_centres", f"_{measure}_ids"
         lists |= {at: f"{own}.centre", ids: f"{own}.cluster_id"}
-        cuts_below = f"size(filter(`{at}`, (_centre, _i) -> (_centre + get(`{at}`, _i + 1)) / 2 < double(`{measure}`)))"
-        nearest[f"{measure}_cluster"] = F.expr(f"nvl2(`{measure}`, get(`{ids}`, {cuts_below}), NULL)")
+        elements = [(f"get(`{at}`, {i})", f"get(`{ids}`, {i})") for i in range(most)]
+        nearest[f"{measure}_cluster"] = _nearest(measure, elements)
     figures = centres.groupBy(*by).agg(*(F.expr(f"{value} AS `{name}`") for name, value in lists.items()))
     return attach(df, figures, by).withColumns(nearest).drop(*lists)
+
+
+def _nearest(measure: str, clusters: Sequence[tuple[str, str]]) -> Column:
+    """Choose among clusters given as SQL for centre and id, by ascending centre; the last may be null."""
+    cuts = (f"({lower} + {upper}) / 2" for (lower, _), (upper, _) in pairwise(clusters))
+    passed = "".join(f" + if(double(`{measure}`) > {cut}, 1, 0)" for cut in cuts)
+    ids = ", ".join(cluster_id for _, cluster_id in clusters)
+    return F.expr(f"int(get(array({ids}), if(`{measure}` IS NULL, NULL, 0){passed}))")

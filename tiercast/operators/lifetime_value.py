@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.functions.dates import Period, moment
+from tiercast.functions.dates import Period, add_months, moment
 from tiercast.functions.money import line_revenue, total
 from tiercast.functions.segments import encode_segment
 from tiercast.operators.cleaning import filter_period, keep_sales
@@ -52,7 +52,9 @@ def ltv_training_set(
     in_features, in_label = feature_period and feature_period.contains(), label_period.contains()
     if feature_period:
         sales = sales.where(in_features | in_label)
-    labelled = _measures_with_ltv(sales, key, by, in_features, in_label)
+    # Features and label share one aggregation, which spares a second scan and a join of two entity tables.
+    label_revenue = F.when(F.bool_or(in_label), total(F.when(in_label, line_revenue()))).alias("label_revenue")
+    labelled = _add_recency_and_ltv(sales.groupBy(*by, key).agg(*purchase_totals(in_features), label_revenue), by)
     k_by_column = {**dict.fromkeys(MEASURES, CLUSTERS_PER_MEASURE), "ltv_revenue": tiers}
     centres = fit_kmeans(labelled, k_by_column, by, LOWER_IS_BETTER)
     table = (
@@ -66,31 +68,39 @@ def ltv_training_set(
 def rolling_ltv_windows(
     lines: DataFrame, key: str, cutoffs: Sequence[date], feature_months: int = 3, label_months: int = 6
 ) -> DataFrame:
-    """Return the measures before, and the LTV after, each of several cut-off dates, from a single scan."""
-    before, after = F.expr(f"INTERVAL {feature_months} MONTHS"), F.expr(f"INTERVAL {label_months} MONTHS")
-    created, cutoff = F.col("created"), F.expr("cast(cutoff AS timestamp_ntz)")
-    windows = (
-        keep_sales(lines, key)
-        .where((created >= moment(min(cutoffs)) - before) & (created < moment(max(cutoffs)) + after))
-        .withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs)))))
-        .where((created >= cutoff - before) & (created < cutoff + after))
+    """Return the measures before, and the LTV after, each of several cut-off dates.
+
+    The lines are read once and summed over the stretches between any two window bounds. The
+    overlapping windows are then put together from those few rows per entity.
+    """
+    windows = {(add_months(day, -feature_months), day, add_months(day, label_months)) for day in cutoffs}
+    bounds = sorted({day for window in windows for day in window}, reverse=True)
+    stretch = F.coalesce(*(F.when(F.col("created") >= moment(day), F.lit(day)) for day in bounds[1:]))
+    rows = ", ".join(f"DATE '{day}'" for window in sorted(windows) for day in window)
+    parts = (
+        filter_period(keep_sales(lines, key), Period(bounds[-1], bounds[0]))
+        .groupBy(key, stretch.alias("stretch"))
+        .agg(*purchase_totals())
+        .select("*", F.expr(f"stack({len(windows)}, {rows}) AS (start, cutoff, end)"))
+        .where("stretch >= start AND stretch < end")
     )
-    labelled = _measures_with_ltv(windows, key, ["cutoff"], created < cutoff, created >= cutoff)
-    return labelled.select("cutoff", key, *MEASURES, "ltv_revenue")
+    totals = parts.groupBy("cutoff", key).agg(
+        F.expr("max(last_purchase) FILTER (WHERE stretch < cutoff) AS last_purchase"),
+        F.expr("sum(frequency) FILTER (WHERE stretch < cutoff) AS frequency"),
+        F.expr("sum(revenue) FILTER (WHERE stretch < cutoff) AS revenue"),
+        F.expr("sum(revenue) FILTER (WHERE stretch >= cutoff) AS label_revenue"),
+    )
+    return _add_recency_and_ltv(totals, ["cutoff"]).select("cutoff", key, *MEASURES, "ltv_revenue")
 
 
-def _measures_with_ltv(
-    sales: DataFrame, key: str, by: Sequence[str], in_features: Column | None, in_label: Column
-) -> DataFrame:
-    """Aggregate features and label together, which spares a second scan and a join of two entity tables.
+def _add_recency_and_ltv(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Keep the entities that have features, and turn their ``label_revenue``, null if inactive, into ``ltv_revenue``.
 
     The order matters: the cap comes from all entities active in the label period, with features or
     without, and only then do the inactive ones get their 0.
     """
-    label_revenue = F.when(F.bool_or(in_label), total(F.when(in_label, line_revenue()))).alias("label_revenue")
-    totals = materialise(sales.groupBy(*by, key).agg(*purchase_totals(in_features), label_revenue))
-    labelled = winsorize(totals, "label_revenue", "ltv_revenue", by).where("last_purchase IS NOT NULL")
-    return add_recency(labelled.fillna({"ltv_revenue": 0.0}), by)
+    capped = winsorize(materialise(totals), "label_revenue", "ltv_revenue", by)
+    return add_recency(capped.where("last_purchase IS NOT NULL").fillna({"ltv_revenue": 0.0}), by)
 
 
 def segment_scatter(training: DataFrame, limit: float, bin_width: float) -> DataFrame:

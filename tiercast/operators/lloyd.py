@@ -7,7 +7,7 @@ from math import ceil, floor, log
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 # An estimated cut is a little off, so the cells within this many distinct values are split with it.
 _MARGIN = 32
@@ -31,7 +31,7 @@ class Outcome(NamedTuple):
     too_coarse: set[int]
 
 
-def from_quantiles(cells: pd.DataFrame, k: int, max_iter: int) -> Outcome:
+def from_quantiles(cells: pa.Table, k: int, max_iter: int) -> Outcome:
     """Follow the iterations from the quantile start, exactly.
 
     Where a cut falls inside a cell, this goes on with an estimate and notes the cell, so that one
@@ -42,14 +42,14 @@ def from_quantiles(cells: pd.DataFrame, k: int, max_iter: int) -> Outcome:
     return Outcome(series.clusters(centres), series.too_coarse)
 
 
-def best_of_restarts(cells: pd.DataFrame, k: int, max_iter: int, restarts: int, seed: int) -> Outcome:
+def best_of_restarts(cells: pa.Table, k: int, max_iter: int, restarts: int, seed: int) -> Outcome:
     """Run from the quantile start and from spread-out ones, cutting only between cells; keep the best."""
     series = _Series(cells, whole_cells=True)
     random = np.random.default_rng(seed)
     starts = [series.quantile_start(k), *(series.spread_start(k, random) for _ in range(restarts - 1))]
     runs = [series.clusters(series.settle(start, max_iter), at_means=True) for start in starts]
     error, best = min((sum(cluster.sse for cluster in run), run) for run in runs)
-    widths = (cells["high"] - cells["low"]).to_numpy()
+    widths = np.subtract(series.high, series.low)
     is_sharp = np.sum(series.weight * widths**2 / 4) <= _TOLERATED_SPREAD * error
     return Outcome(best, set() if is_sharp else set(np.flatnonzero(widths).tolist()))
 
@@ -62,16 +62,17 @@ def midpoints(centres: list[float]) -> list[float]:
 class _Series:
     """Running totals over cells in ascending order. With ``whole_cells``, each cell counts at its mean."""
 
-    def __init__(self, cells: pd.DataFrame, whole_cells: bool):
+    def __init__(self, cells: pa.Table, whole_cells: bool):
         low, high = cells["low"].to_numpy(), cells["high"].to_numpy()
         self.low, self.high = low.tolist(), high.tolist()
         self.weight, self.scatter = cells["weight"].to_numpy(), cells["scatter"].to_numpy()
-        self.mean = np.clip(cells["total"].to_numpy(float) / self.weight, low, high)
+        totals = cells["total"].to_numpy()
+        self.mean = np.clip(totals.astype(float) / self.weight, low, high)
         self.divisible = (low < high) & (not whole_cells)
         self.passed_at = np.where(self.divisible, high, self.mean).tolist()
-        self.distinct_before = [0, *accumulate(cells["distinct"].tolist())]
+        self.distinct_before = [0, *accumulate(cells["distinct"].to_numpy().tolist())]
         self.weight_before = [0, *accumulate(self.weight.tolist())]
-        self.total_before = list(accumulate(cells["total"].tolist(), _EXACT_SUMS.add, initial=Decimal(0)))
+        self.total_before = list(accumulate(totals, _EXACT_SUMS.add, initial=Decimal(0)))
         self.too_coarse: set[int] = set()
 
     def quantile_start(self, k: int) -> list[float]:

@@ -1,12 +1,14 @@
 """A first look at a table: missing values, counts, time ranges and both ends of an order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import ge, le
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.dates import year_month
 from tiercast.operators.cleaning import drop_missing
+from tiercast.operators.joins import constant
 from tiercast.operators.ranking import number_rows, top_rows
 
 # 2 ** 14 registers keep a distinct count's standard error below 1%.
@@ -23,13 +25,15 @@ def null_counts(df: DataFrame) -> DataFrame:
 def describe_timestamp(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Count a time column's values and distinct values, and find the commonest (earliest on ties) and both ends."""
     times = drop_missing(df, column, *by).groupBy(*by, F.col(column).alias("time")).agg(F.count("*").alias("n"))
-    return times.groupBy(*by).agg(
-        F.expr("coalesce(sum(n), 0) AS n_values"),
-        F.expr("count(*) AS distinct_values"),
-        F.expr("min(struct(-n, time)).time AS commonest"),
+    # One row per count settles ties without sorting the times.
+    by_count = times.groupBy(*by, "n").agg(*map(F.expr, ["count(*) AS times", "min(time) AS low", "max(time) AS high"]))
+    return by_count.groupBy(*by).agg(
+        F.expr("coalesce(sum(n * times), 0) AS n_values"),
+        F.expr("coalesce(sum(times), 0) AS distinct_values"),
+        F.expr("max_by(low, n) AS commonest"),
         F.expr("max(n) AS commonest_lines"),
-        F.expr(f"min(time) AS `first_{column}`"),
-        F.expr(f"max(time) AS `last_{column}`"),
+        F.expr(f"min(low) AS `first_{column}`"),
+        F.expr(f"max(high) AS `last_{column}`"),
     )
 
 
@@ -75,7 +79,18 @@ def top_values(df: DataFrame, column: str, key: str, n: int = 10) -> DataFrame:
 
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
-    """Return the first and last ``n`` rows of an order with nulls last, each ``side`` counted from its end."""
-    first = top_rows(df, [F.asc_nulls_last(name) for name in order_by], n).withColumn("side", F.lit("first"))
-    last = top_rows(df, [F.desc_nulls_first(name) for name in order_by], n).withColumn("side", F.lit("last"))
-    return first.unionByName(last).select("side", "place", *df.columns)
+    """Return the first and last ``n`` rows of an order with nulls last, each ``side`` counted from its end.
+
+    The leading column is scanned alone to see how far each side reaches. As a filter, that lets the
+    scan of whole rows skip nearly all of the table.
+    """
+    leading = order_by[0]
+
+    def side(name: str, direction: Callable[[str], Column], is_within: Callable[[Column, Column], Column]) -> DataFrame:
+        ends = df.select(leading).orderBy(direction(leading)).head(n)
+        rows = df
+        if ends and ends[-1][0] is not None:
+            rows = df.where(F.isnull(leading) | is_within(df[leading], constant(ends[-1][0], df.schema[leading])))
+        return top_rows(rows, list(map(direction, order_by)), n).select(F.lit(name).alias("side"), "place", *df.columns)
+
+    return side("first", F.asc_nulls_last, le).unionByName(side("last", F.desc_nulls_first, ge))

@@ -15,8 +15,8 @@ from tiercast.runtime import materialise
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# An approximate quantile's rank is off by at most the number of values divided by this.
-SKETCH_ACCURACY = 10_000
+# A KLL sketch (Karnin et al., 2016) of size k puts a quantile within 3 / k of its rank, 99 times in 100.
+_SKETCH_SIZE = 16_384
 
 
 def quantiles(
@@ -30,8 +30,14 @@ def quantiles(
     series = [*by, "measure"]
     if exact:
         return weighted_quantiles(materialise(count_values(df, columns, by)), series, fractions)
-    sketch = F.percentile_approx("value", list(fractions), SKETCH_ACCURACY)
-    return stack_values(df, columns, by).groupBy(*series).agg(sketch.alias("quantiles"))
+    sketched = F.expr(f"{sketched_quantiles('value', fractions, _SKETCH_SIZE)} AS quantiles")
+    return stack_values(df, columns, by).groupBy(*series).agg(sketched)
+
+
+def sketched_quantiles(value: str, fractions: Sequence[float], sketch_size: int) -> str:
+    """Return the SQL aggregate for approximate quantiles of a double; it is null without values."""
+    sketch = f"kll_sketch_agg_double({value}, {sketch_size})"
+    return f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, {_array(fractions)}), NULL)"
 
 
 def weighted_quantiles(values: DataFrame, series: Sequence[str], fractions: Sequence[float]) -> DataFrame:
@@ -39,7 +45,7 @@ def weighted_quantiles(values: DataFrame, series: Sequence[str], fractions: Sequ
     budget = cell_budget(values)
     if values.count() <= budget:
         return values.groupBy(*series).agg(F.percentile("value", list(fractions), F.col("weight")).alias("quantiles"))
-    positions = f"transform(array({', '.join(f'{fraction!r}D' for fraction in fractions)}), p -> p * (n - 1))"
+    positions = f"transform({_array(fractions)}, p -> p * (n - 1))"
     found = _cells_at(values, series, positions, parts=max(2, budget // len(fractions)))
     value_at = "array_max(filter(cells, cell -> cell.before <= {})).low".format
     below, above = value_at("floor(at)"), value_at("ceil(at)")
@@ -51,6 +57,10 @@ def weighted_quantiles(values: DataFrame, series: Sequence[str], fractions: Sequ
     )
 
 
+def _array(fractions: Sequence[float]) -> str:
+    return f"array({', '.join(f'{float(fraction)!r}D' for fraction in fractions)})"
+
+
 def _cells_at(values: DataFrame, series: Sequence[str], positions: str, parts: int) -> DataFrame:
     """Return the at most two single-value cells around each position, and how many rows are ``before`` them."""
 

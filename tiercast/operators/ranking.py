@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiercast.operators.joins import attach
 from tiercast.runtime import materialise
 
 
@@ -24,3 +25,11 @@ def number_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     shifts = {part: start - first for (part, first, _), start in zip(parts, starts, strict=False)}
     shift = F.expr(f"map({', '.join(f'{part}, {by}L' for part, by in shifts.items())})[_part]")
     return ordered.withColumn("place", F.col("_serial") + shift).drop("_part", "_serial")
+
+
+def order_clusters(df: DataFrame, cluster: str, value: str, ascending: bool = True) -> DataFrame:
+    """Renumber arbitrary cluster ids from 0 by their mean ``value``, ties by the old id, so that they rank."""
+    means = df.where(df[cluster].isNotNull()).groupBy(cluster).agg(F.avg(value).alias("_mean"))
+    places = number_rows(means, [F.asc("_mean") if ascending else F.desc("_mean"), cluster])
+    ranked = attach(df, places.select(cluster, F.expr("int(place - 1) AS _rank")), [cluster])
+    return ranked.withColumn(cluster, F.col("_rank")).select(df.columns)

@@ -7,6 +7,9 @@ from tiercast.jobs import ingestion
 from tiercast.operators.cleaning import clean_lines, filter_market, label_periods
 from tiercast.plans.inputs import FEATURE_PERIOD, HOME_MARKET, LABEL_PERIOD, MAIN_MARKETS, order_lines, table_path
 from tiercast.runtime import scratch_folder
+from tiercast.sources.schemas import EXPORT_RECORDS
+from tiercast.sources.tables import read_table
+from tiercast.sources.text_lines import rejection_counts
 from tiercast.sources.workbooks import parse_workbooks, workbook_report
 
 
@@ -48,4 +51,17 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for every workbook whether it is usable, and how many of its rows load and survive cleaning."""
-    return workbook_report(parse_workbooks(ingestion.read_workbooks(spark, table_path(data_dir, "order_workbooks"))))
+    return workbook_report(_parsed_workbooks(spark, data_dir))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each export format and reason, what is set aside and from how many files: what to fix upstream."""
+    records = read_table(spark, table_path(data_dir, "export_records"), EXPORT_RECORDS)
+    summary = rejection_counts(_parsed_workbooks(spark, data_dir), "xlsx", "file_id")
+    for export_format, parse in ingestion.EXPORT_PARSERS.items():
+        summary = summary.unionByName(rejection_counts(parse(records), export_format, "file_name"))
+    return summary
+
+
+def _parsed_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_workbooks(ingestion.read_workbooks(spark, table_path(data_dir, "order_workbooks")))

@@ -102,6 +102,12 @@ def one_hot_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.one_hot(training.drop("segment_code"), "segment", SEGMENT_INDICATORS)
 
 
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give exactly what the models see: each customer's split, eight features and tier."""
+    split = features.split_train_test(customer_training(spark, data_dir).table, CUSTOMER)
+    return split.select(CUSTOMER, "data_split", *features.FEATURES, features.LABEL)
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of numeric columns in the training table."""
     return correlation.correlation_matrix(customer_training(spark, data_dir).table, NUMERIC_COLUMNS)

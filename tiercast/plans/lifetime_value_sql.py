@@ -17,13 +17,17 @@ SELECT entity AS customer_id, {_SCORES}, (segment = 'Low-Value')::INT AS segment
        (segment = 'Mid-Value')::INT AS segment_mid, (segment = 'High-Value')::INT AS segment_high,
        ltv_revenue, ltv_cluster
 FROM training"""
+_NUMERIC = [*_SCORES.split(", "), "segment_low", "segment_mid", "segment_high", "ltv_revenue", "ltv_cluster"]
 _WITH_CORRELATIONS = f"""{with_training()},
     numbers AS (UNPIVOT (SELECT customer_id, COLUMNS(* EXCLUDE (customer_id))::DOUBLE FROM ({_ONE_HOT}))
                 ON COLUMNS(* EXCLUDE (customer_id)) INTO NAME name VALUE v),
+    found AS (
+        SELECT a.name AS column_a, b.name AS column_b, corr(a.v, b.v) AS r
+        FROM numbers a JOIN numbers b USING (customer_id)
+        GROUP BY ALL HAVING min(a.v) < max(a.v) AND min(b.v) < max(b.v)),
     correlations AS (
-        SELECT a.name AS column_a, b.name AS column_b,
-               if(min(a.v) < max(a.v) AND min(b.v) < max(b.v), corr(a.v, b.v), NULL) AS r
-        FROM numbers a JOIN numbers b USING (customer_id) GROUP BY ALL)"""
+        SELECT * FROM (SELECT column_a, unnest({_NUMERIC}) AS column_b FROM unnest({_NUMERIC}) t(column_a))
+        LEFT JOIN found USING (column_a, column_b))"""
 
 PERIOD_REVENUE = f"SELECT entity AS customer_id, frequency AS n_lines, revenue FROM {measures(where=IN_LABEL_PERIOD)}"
 
@@ -99,3 +103,7 @@ SPLIT_TRAIN_TEST = f"""
 SELECT entity AS customer_id, (('0x' || md5('56:' || entity)[:8])::BIGINT % 10000)::INT AS bucket,
        if(bucket < 500, 'test', 'train') AS data_split
 FROM {measures(where=IN_FEATURE_PERIOD)}"""
+
+FEATURE_TABLE = f"""{with_training()}
+SELECT customer_id, data_split, {_SCORES}, segment_code, ltv_cluster
+FROM training JOIN ({SPLIT_TRAIN_TEST}) ON entity = customer_id"""

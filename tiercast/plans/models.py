@@ -83,7 +83,7 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate logistic regression's accuracy on unseen customers by five-fold cross-validation."""
-    predicted = comparison.cross_validate(customer_training(spark, data_dir).table, CUSTOMER, "logistic_regression")
+    predicted = comparison.cross_validate(customer_training(spark, data_dir).table, CUSTOMER)
     return predicted.select(CUSTOMER, "fold", LABEL, "prediction", "fold_accuracy")
 
 

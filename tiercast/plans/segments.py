@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiercast.jobs.segmentation import store_centres, store_segments
 from tiercast.operators import distributions, elbow, repeat_purchase, rfm
+from tiercast.operators.mllib_clusters import mllib_segments
 from tiercast.plans.inputs import CUSTOMER, HOME_MARKET, OBSERVATION_END, ORDER, order_lines, table_path
 from tiercast.runtime import scratch_folder
 
@@ -48,6 +49,12 @@ def approx_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_segments(order_lines(spark, data_dir), ORDER, exact=False).table
 
 
+def mllib_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment the customers by MLlib's k-means from random starts, to see how much the start matters."""
+    measures = rfm.rfm_measures(order_lines(spark, data_dir), CUSTOMER)
+    return mllib_segments(measures).select(CUSTOMER, *rfm.SEGMENT_COLUMNS)
+
+
 def rfm_cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit repeatable centres for the three measures, ranked from worst to best, and store them for later scoring."""
     centres = store_centres(spark, table_path(data_dir), scratch_folder(spark, "centres"), CUSTOMER)

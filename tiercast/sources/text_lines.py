@@ -47,3 +47,12 @@ def type_lines(records: DataFrame, keep: Sequence[str], strict: bool = False) ->
     typed = records.withColumns({name: typed_field(name, text, strict) for name, text in texts.items()})
     faults = [F.when(is_untypable(text, typed[name]), f"untypable_{name}") for name, text in texts.items()]
     return typed.select(*keep, *texts, market.alias("market"), F.coalesce("reason", *faults).alias("reason"))
+
+
+def rejection_counts(parsed: DataFrame, export_format: str, file_column: str) -> DataFrame:
+    """Count a parsed table's ``rejections`` and the ``files`` they come from, by reason."""
+    # A filter on the reason would be pushed below the parser and repeat it for every field it mentions.
+    counts = parsed.groupBy("reason").agg(
+        F.count("reason").alias("rejections"), F.count_distinct(file_column).alias("files")
+    )
+    return counts.where("rejections > 0").select(F.lit(export_format).alias("export_format"), "*")
