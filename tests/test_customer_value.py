@@ -92,7 +92,8 @@ def test_the_cap_comes_from_all_active_customers_and_no_inactive_ones(spark):
     earned = {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 100}
     label_lines = [line(customer, created="2018-07-01", price=amount) for customer, amount in earned.items()]
     feature_lines = [line(customer, created="2018-04-01") for customer in (1, 6, 7, 8, 9)]
-    training = ltv_training_set(lines_frame(spark, feature_lines + label_lines), "customer_id", FEATURE_PERIOD, LABEL_PERIOD)
+    lines = lines_frame(spark, feature_lines + label_lines)
+    training = ltv_training_set(lines, "customer_id", FEATURE_PERIOD, LABEL_PERIOD)
     labels = training.table.select("customer_id", "ltv_revenue", "ltv_cluster")
     assert rows_of(labels) == [(1, 1, 1), (6, 8.5, 2), (7, 0, 0), (8, 0, 0), (9, 0, 0)]
 
@@ -136,6 +137,17 @@ def test_the_commonest_time_is_the_earliest_of_the_tied_ones(lines):
     assert profile[:4] == (13, 11, datetime(2018, 3, 1), 2)
 
 
+def test_previews_put_nulls_last_and_give_equal_rows_a_place_each(spark):
+    table = spark.createDataFrame([(1, None), (1, 2), (1, 2), (3, 0), (None, 1)], "a int, b int")
+    assert rows_of(profiling.preview(table, ["a", "b"], n=2)) == [
+        ("first", 1, 1, 2),
+        ("first", 2, 1, 2),
+        ("last", 1, None, 1),
+        ("last", 2, 3, 0),
+    ]
+    assert profiling.preview(table, ["a", "b"], n=9).count() == 10
+
+
 def test_the_split_depends_on_the_key_alone(spark):
     ids = spark.range(1, 1001)
     assert [row[0] for row in ids.select(split_bucket("id")).head(5)] == [2510, 7495, 4832, 1035, 2472]

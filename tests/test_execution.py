@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
 from tiercast.cli import JOBS, build_parser, main
 from tiercast.operators.joins import BROADCAST_SETTING, attach
 from tiercast.operators.ranking import number_rows
-from tiercast.plans import incremental_sql, ingestion, lifetime_value, profiling, segments_sql
+from tiercast.plans import incremental_sql, ingestion, lifetime_value, profiling, profiling_sql, segments_sql
 from tiercast.plans.inputs import stream_path, table_path
 from tiercast.runtime import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tiercast.streaming.order_lines import order_totals
@@ -52,7 +52,7 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_tables, configure
     configure("spark.sql.maxMetadataStringLength", 1000)
     plan = physical_plan(lifetime_value.period_revenue(spark, small_tables))
     pushed, read = (re.search(f"{title}: (.*)", plan)[1] for title in ("PushedFilters", "ReadSchema"))
-    for condition in ("IsNotNull(product_id)", "GreaterThan(quantity", "GreaterThanOrEqual(created", "LessThan(created"):
+    for condition in ("IsNotNull(product_id", "GreaterThan(quantity", "GreaterThanOrEqual(created", "LessThan(created"):
         assert condition in pushed
     assert "market" not in read
     assert "EqualTo(market,Karnovel)" in physical_plan(ingestion.split_periods(spark, small_tables))
@@ -68,7 +68,7 @@ def test_previews_do_not_sort_the_table(spark, small_tables):
 def test_every_job_explains_its_options(job, capsys):
     with pytest.raises(SystemExit, match="0"):
         build_parser().parse_args([job, "--help"])
-    assert "--source" in capsys.readouterr().out
+    assert re.search("--source|--data-dir", capsys.readouterr().out)
 
 
 def test_a_batch_job_from_the_command_line(spark, small_tables, tmp_path):
@@ -78,6 +78,12 @@ def test_a_batch_job_from_the_command_line(spark, small_tables, tmp_path):
     assert_same_rows(stored, run_sql(small_tables, segments_sql.RFM_SEGMENTS_BY_ORDER))
 
 
+def test_a_named_query_from_the_command_line(spark, small_tables, tmp_path):
+    options = ["--data-dir", small_tables, "--output", str(tmp_path), "--file-format", "json"]
+    main(["query", "--name", "top_markets", *options], spark)
+    assert_same_rows(spark.read.json(str(tmp_path / "top_markets")), run_sql(small_tables, profiling_sql.TOP_MARKETS))
+
+
 def test_a_stream_from_the_command_line(spark, small_tables, tmp_path):
     options = ["--output", str(tmp_path), "--checkpoint", str(tmp_path / "checkpoint"), "--max-files", "2"]
     main(["stream-order-totals", "--source", stream_path(small_tables), *options], spark)

@@ -1,6 +1,7 @@
 """CSV and JSON-lines exports. All damaged records here are made up for the tests."""
 
 import json
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from random import Random
@@ -23,7 +24,10 @@ ODD_TEXTS = [
     *["2018-01-01 10:00", "2018-1-1", "2018", "0000-01-01", "0001-01-01", "2018-01-01T10:00:00Z", "1582-10-10"],
     *['say "hi"', "a,b", " padded ", "=marked", "back\\slash", "true", '":1', "$1", "Велмора"],
 ]
-JSON_VALUES = ["null", "true", "[]", '{"group":"x"}', '[1,"a",{"b":2}]', "NaN", "1e2", "12.0", "012", "-", "'x'", "1.50"]
+JSON_VALUES = [
+    *["null", "true", "[]", '{"group":"x"}', '[1,"a",{"b":2}]'],
+    *["NaN", "1e2", "12.0", "012", "-", "'x'", "1.50"],
+]
 
 
 def load(spark, folder, bodies, export_format):
@@ -101,3 +105,16 @@ def test_sample_exports(spark, medium_tables, query, suffix, parse):
     records = rows_of(pq.read_table(f"{medium_tables}/export_records.parquet"))
     parsed = [(record_id, parse(body)) for record_id, name, _, body in records if name.endswith(suffix)]
     assert_same_rows(query(spark, medium_tables), [(record_id, *line) for record_id, line in parsed if line])
+
+
+def test_the_quarantine_summary_accounts_for_everything_left_out(spark, small_tables):
+    left_out = Counter()
+    for _, name, line_no, body in rows_of(pq.read_table(f"{small_tables}/export_records.parquet")):
+        if name.endswith(".jsonl"):
+            left_out["jsonl"] += not brute_force.json_line(body)
+        elif line_no > 1:
+            left_out["csv"] += not brute_force.csv_line(body)
+    for file in ingestion.validate_workbooks(spark, small_tables).collect():
+        left_out["xlsx"] += file.bad_rows + (file.status != "ok")
+    summary = ingestion.quarantine_summary(spark, small_tables)
+    assert_same_rows(summary.groupBy("export_format").sum("rejections"), (+left_out).items())

@@ -10,6 +10,8 @@ from tiercast.operators.cells import CELL_BUDGET_SETTING
 from tiercast.operators.elbow import choose_cluster_count, elbow_curve
 from tiercast.operators.joins import BROADCAST_SETTING
 from tiercast.operators.kmeans import assign_clusters, fit_kmeans, search_kmeans
+from tiercast.operators.mllib_clusters import mllib_segments
+from tiercast.operators.ranking import order_clusters
 
 FIGURES = ("centre", "members", "min_value", "max_value", "sse")
 FOUR_GROUPS = [0, 1, 2, 10, 11, 12, 20, 21, 22, 30, 31, 32]
@@ -52,7 +54,8 @@ def test_four_groups_in_both_directions(spark):
 @pytest.mark.parametrize(("k", "max_iter"), [(3, 300), (4, 300), (4, 2)])
 def test_summarised_values_give_exactly_the_same_clusters_as_single_ones(shapes, configure, k, max_iter):
     def fit(df):
-        return rows_of(fit_kmeans(df, {"x": k}, ["shape"], max_iter=max_iter).select("shape", "cluster_id", *FIGURES[:-1]))
+        clusters = fit_kmeans(df, {"x": k}, ["shape"], max_iter=max_iter)
+        return rows_of(clusters.select("shape", "cluster_id", *FIGURES[:-1]))
 
     direct = fit(shapes)
     assert_same_rows(direct, expected_clusters(k, max_iter))
@@ -111,3 +114,18 @@ def test_elbow_curve_and_its_recommendation(spark):
     assert [sse["two", k][0] for k in range(1, 10)] == [pytest.approx(8 / 3), *[0] * 8]
     chosen = choose_cluster_count(curve).select("measure", "recommended_k", "explained_share")
     assert_same_rows(chosen, [("one", 1, 1), ("two", 2, 1), ("x", 4, 1500 / 1508)])
+
+
+def test_arbitrary_cluster_ids_are_ranked_by_mean_with_ties_by_id(spark):
+    table = spark.createDataFrame([(7, 1), (7, 9), (3, 20), (8, 5), (None, 0)], "cluster int, x int")
+    assert rows_of(order_clusters(table, "cluster", "x")) == [(0, 1), (0, 9), (1, 5), (2, 20), (None, 0)]
+    assert rows_of(order_clusters(table, "cluster", "x", False)) == [(0, 20), (1, 1), (1, 9), (2, 5), (None, 0)]
+
+
+def test_mllib_finds_and_ranks_clusters_that_are_beyond_doubt(spark):
+    names = ("recency", "frequency", "revenue")
+    measures = spark.range(120).selectExpr("id % 4 AS level", *(f"level * 10000 + id % 3 AS {name}" for name in names))
+    scores = mllib_segments(measures).select("level", *(f"{name}_cluster" for name in names), "segment")
+    expected = [(n, 3 - n, n, n, "High-Value" if n > 1 else "Mid-Value") for n in range(4)]
+    assert rows_of(scores.distinct()) == expected
+    assert mllib_segments(measures.limit(0)).isEmpty()

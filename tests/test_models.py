@@ -13,7 +13,7 @@ from tiercast.models.catalogue import MODELS, fit_model
 from tiercast.models.comparison import compare_models, cross_validate
 from tiercast.models.examples import prepare_examples
 from tiercast.models.per_group import fit_group_models, predict_by_group
-from tiercast.operators.features import FEATURES, split_train_test, train_rows
+from tiercast.operators.features import FEATURES, split_bucket, split_train_test, train_rows
 from tiercast.plans.inputs import customer_training
 from tiercast.runtime import concurrently, materialise
 
@@ -105,8 +105,8 @@ def test_a_tier_missing_from_training_is_never_predicted(spark, separable, const
 
 
 def test_an_unknown_model_is_refused(separable):
-    with pytest.raises(ValueError, match="Unknown model 'oracle'"):
-        fit_model("oracle", prepare_examples(separable, "id"))
+    with pytest.raises(ValueError, match="Unknown model 'crystal_ball'"):
+        fit_model("crystal_ball", prepare_examples(separable, "id"))
 
 
 def test_linear_regression_gives_the_least_squares_values_despite_collinear_features(sample):
@@ -144,7 +144,8 @@ def test_the_full_tree_fits_its_training_rows_at_least_as_well_as_the_score_rule
 
 
 def test_cross_validation_never_lets_a_row_see_its_own_label(separable):
-    noise = separable.selectExpr("id", "abs(hash(id)) % 3 AS ltv_cluster", *(f"hash(id, {n}) AS {f}" for n, f in enumerate(FEATURES)))
+    features = (f"hash(id, {n}) AS {name}" for n, name in enumerate(FEATURES))
+    noise = separable.selectExpr("id", "abs(hash(id)) % 3 AS ltv_cluster", *features)
     predicted = cross_validate(noise.where("id <= 300"), "id", "decision_tree", folds=3).toPandas()
     assert sorted(predicted["id"]) == list(range(1, 301))
     assert hit_rate(predicted) < 0.45
@@ -152,6 +153,20 @@ def test_cross_validation_never_lets_a_row_see_its_own_label(separable):
         assert fold["fold_accuracy"].to_numpy() == pytest.approx(hit_rate(fold))
 
 
+def test_one_pass_cross_validation_learns_from_the_other_folds_only(separable):
+    assert hit_rate(cross_validate(separable, "id").toPandas()) == 1
+    fold_as_label = separable.withColumn("ltv_cluster", split_bucket("id") % 3)
+    assert hit_rate(cross_validate(fold_as_label, "id", folds=3).toPandas()) == 0
+
+
+def test_the_model_saved_last_is_loaded(spark, separable, tmp_path):
+    centres = spark.createDataFrame([], "measure string, cluster_id int, centre double")
+    for tier in (2, 1):
+        model = fit_model("decision_tree", prepare_examples(separable.where(f"ltv_cluster = {tier}"), "id"))
+        save_model(ModelBundle("decision_tree", model, list(FEATURES), centres), str(tmp_path))
+    assert load_model(spark, str(tmp_path)).predict(separable).first().message == "LTV is 1"
+
+
 def test_each_group_learns_from_its_own_rows_only(separable):
     tiers = {"plain": "ltv_cluster", "reversed": "2 - ltv_cluster", "two": "ltv_cluster DIV 2 * 2", "": "1", "new": "0"}
     pairs = ", ".join(f"'{market}', int({tier})" for market, tier in tiers.items())

@@ -1,28 +1,48 @@
 """Every named query that has a DuckDB statement must return what that statement returns."""
 
 from importlib import import_module
-from pkgutil import iter_modules
 
 import pytest
 
-from tests.support import assert_same_rows, physical_plan, run_sql
-from tiercast import plans
+from tests.support import assert_same_rows, physical_plan, random_lines, run_sql, write_rows
+from tiercast.operators.cells import CELL_BUDGET_SETTING
+from tiercast.operators.joins import BROADCAST_SETTING
+from tiercast.plans.catalogue import QUERIES
 
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
-def stated_queries():
-    for module in iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
-            statements, queries = import_module(module.name), import_module(module.name.removesuffix("_sql"))
-            for name, query in vars(queries).items():
-                if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
-
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_sql(spark, small_tables, query, statement):
-    result, expected = query(spark, small_tables), run_sql(small_tables, statement)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_the_sample_tables(spark, small_tables, name):
+    result, expected = QUERIES[name](spark, small_tables), run_sql(small_tables, STATEMENTS[name])
     assert result.columns == expected.column_names
     assert len(expected) > 0
     assert_same_rows(result, expected)
     plan = physical_plan(result)
     assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+
+
+@pytest.mark.parametrize("name", ["ltv_training_set_per_market", "ltv_box_stats", "upsert_customer_totals"])
+def test_on_the_paths_that_huge_tables_take(spark, tmp_path, configure, name):
+    configure(CELL_BUDGET_SETTING, 20)
+    configure(BROADCAST_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    write_rows(tmp_path / "order_lines.parquet", random_lines(20_000, customers=3000))
+    assert_same_rows(QUERIES[name](spark, str(tmp_path)), run_sql(str(tmp_path), STATEMENTS[name]))
+
+
+@pytest.mark.parametrize("name", ["describe_numeric", "count_entities", "preview_lines", "correlation_matrix"])
+def test_on_an_empty_table(spark, tmp_path, name):
+    write_rows(tmp_path / "order_lines.parquet", [])
+    assert_same_rows(QUERIES[name](spark, str(tmp_path)), run_sql(str(tmp_path), STATEMENTS[name]))
+
+
+def test_a_streamed_table_may_be_a_folder_of_files(spark, tmp_path):
+    for part in range(3):
+        write_rows(tmp_path / "order_lines.parquet" / f"part-{part}.parquet", random_lines(100, seed=part))
+    name = "stream_monthly_revenue"
+    assert_same_rows(QUERIES[name](spark, str(tmp_path)), run_sql(str(tmp_path), STATEMENTS[name]))

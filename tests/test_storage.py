@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, data_files, line, lines_frame, random_lines, rows_of, write_rows
 from tiercast.functions.dates import Period
-from tiercast.jobs.ingestion import store_clean_lines, store_market_slices
+from tiercast.jobs.ingestion import import_order_lines, store_clean_lines, store_market_slices
 from tiercast.jobs.segmentation import store_monthly_report, store_snapshots
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.sources.schemas import EXPORT_NAMES
@@ -22,11 +22,13 @@ def test_lines_survive_writing_and_loading_under_export_names(spark, tmp_path, f
     lines = lines_frame(spark, [*random_lines(100), odd]).drop("loaded_at").where("market IS DISTINCT FROM ''")
     stored = write_result(lines.withColumnsRenamed(EXPORT_NAMES), str(tmp_path / "lines"), fmt)
     assert_same_rows(stored, lines)
-    assert_same_rows(load_order_lines(spark, str(tmp_path / "lines"), fmt, EXPORT_NAMES), lines)
+    imported = import_order_lines(spark, str(tmp_path / "lines"), str(tmp_path), fmt)
+    assert_same_rows(imported.where("loaded_at IS NOT NULL").drop("loaded_at"), lines)
 
 
 def test_loading_turns_nan_into_null_and_refuses_words_for_numbers(spark, tmp_path):
-    source = write_rows(tmp_path / "in.parquet", [(1, float("nan"), 0.1, "two")], "id int, q double, p double, w string")
+    rows = [(1, float("nan"), 0.1, "two")]
+    source = write_rows(tmp_path / "in.parquet", rows, "id int, q double, p double, w string")
     loaded = load_order_lines(spark, source, columns={"order_id": "id", "quantity": "q", "unit_price": "p"})
     assert rows_of(loaded) == [(1, None, None, None, None, Decimal("0.1"), None)]
     with pytest.raises(PySparkException, match="Unreadable quantity: two"):

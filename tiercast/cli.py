@@ -11,11 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tiercast.functions.dates import Period
 from tiercast.jobs import incremental, ingestion, scoring, segmentation, training
 from tiercast.models.catalogue import MODELS
+from tiercast.plans.catalogue import QUERIES, store_query
 from tiercast.runtime import session_builder
 from tiercast.streaming import order_lines, requests, segments, workbooks
 from tiercast.streaming.files import Pace
 
 JOBS: dict[str, Callable] = {
+    "query": store_query,
+    "import-lines": ingestion.import_order_lines,
     "load-exports": ingestion.load_exports,
     "ingest-workbooks": ingestion.ingest_workbooks,
     "clean": ingestion.store_clean_lines,
@@ -42,7 +45,10 @@ JOBS: dict[str, Callable] = {
 
 _PERIOD = {"type": Period.parse, "metavar": "START/END"}
 _OPTIONS = {
-    "source": {"help": "the input: a Parquet file, folder or glob"},
+    "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "data_dir": {"help": "the folder with order_lines.parquet and the other input tables"},
+    "source": {"help": "the input file, folder or glob"},
+    "file_format": {"choices": ["parquet", "orc", "csv", "json"], "help": "the format of the files"},
     "output": {"help": "the folder that gets the job's tables"},
     "checkpoint": {"help": "the stream's own folder, from which it resumes"},
     "model_folder": {"help": "the folder of the saved model"},

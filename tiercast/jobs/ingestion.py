@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from tiercast.operators.cleaning import clean_lines, keep_sales
 from tiercast.sources import workbooks
 from tiercast.sources.exports import RECORD_COLUMNS, parse_csv_records, parse_json_records
-from tiercast.sources.schemas import EXPORT_RECORDS, LINE_COLUMNS, ORDER_WORKBOOKS
-from tiercast.sources.tables import read_order_lines, read_table, replace_partitions, write_result
+from tiercast.sources.schemas import EXPORT_NAMES, EXPORT_RECORDS, LINE_COLUMNS, ORDER_WORKBOOKS
+from tiercast.sources.tables import load_order_lines, read_order_lines, read_table, replace_partitions, write_result
 from tiercast.sources.text_lines import Loaded
 
 EXPORT_PARSERS = {"csv": parse_csv_records, "jsonl": parse_json_records}
 
 
+def import_order_lines(spark: SparkSession, source: str, output: str, file_format: str) -> DataFrame:
+    """Convert well-formed files that use the export names into the table ``order_lines``, as loaded now."""
+    lines = load_order_lines(spark, source, file_format, EXPORT_NAMES)
+    return write_result(lines.withColumn("loaded_at", F.localtimestamp()), f"{output}/order_lines")
+
+
 def store_clean_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Clean the order lines and store them by month as ``clean_lines``; a rerun replaces the table."""
     lines = clean_lines(read_order_lines(spark, source).select(*LINE_COLUMNS))

@@ -6,10 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.operators.cells import signed_log
 from tiercast.operators.cleaning import drop_missing
 from tiercast.operators.features import FEATURES, LABEL
 from tiercast.runtime import materialise
 
+# Grid cells are 10% wide, so that the scores 0 to 9 each have their own.
+_GRID_STEPS = 10
+
 
 class Examples(NamedTuple):
     """Materialised ``rows`` of ``key``, the features and ``label``, with their number and the tiers among them."""
@@ -26,3 +30,15 @@ def prepare_examples(train: DataFrame, key: str, features: Sequence[str] = FEATU
     rows = materialise(complete.select(F.expr(f"`{key}` AS key"), *features, F.expr(f"int(`{label}`) AS label")))
     counts = dict(rows.groupBy("label").count().collect())
     return Examples(rows, list(features), sorted(counts), sum(counts.values()))
+
+
+def condense(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Merge the rows that agree in ``by`` and share a cell of a logarithmic grid into one point at their mean.
+
+    Every row counts, through the point's ``weight``. A smooth loss hardly notices the difference, but
+    the number of points is bounded by the features' ranges, so an optimiser's hundreds of iterations
+    no longer each cost a pass over all customers.
+    """
+    cell = (F.expr(f"floor({signed_log(name)} * {_GRID_STEPS}) AS `_{name}_cell`") for name in features)
+    means = (F.expr(f"double(sum(`{name}`)) / count(*) AS `{name}`") for name in features)
+    return rows.groupBy(*by, *cell).agg(F.expr("count(*) AS weight"), *means).select(*by, "weight", *features)

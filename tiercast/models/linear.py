@@ -1,11 +1,12 @@
-"""Models fitted by distributed gradient passes: regressions, support vector machines and a neural network."""
+"""Regressions and support vector machines on MLlib."""
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 
-from tiercast.models.examples import Examples
+from tiercast.models.examples import Examples, condense
 from tiercast.models.stages import (
     VECTOR,
     ArraysToVectors,
@@ -15,7 +16,7 @@ from tiercast.models.stages import (
     project,
     scaled_features,
 )
-from tiercast.runtime import concurrently, materialise, spread
+from tiercast.runtime import concurrently, materialise
 
 
 def logistic_regression(examples: Examples, c: float = 1.0, max_iter: int = 500) -> PipelineModel:
@@ -26,12 +27,13 @@ def logistic_regression(examples: Examples, c: float = 1.0, max_iter: int = 500)
         standardization=False,
         maxIter=max_iter,
         featuresCol=VECTOR,
+        weightCol="weight",
         probabilityCol="probabilities",
         rawPredictionCol="_margins",
         predictionCol="_tier",
     )
     finish = [VectorsToArrays(["probabilities"]), project({"prediction": "int(_tier)"}, [VECTOR, "_margins", "_tier"])]
-    return Pipeline(stages=[assemble(examples.features), estimator, *finish]).fit(examples.rows)
+    return Pipeline(stages=[assemble(examples.features), estimator, *finish]).fit(materialise(_points(examples)))
 
 
 def linear_regression(examples: Examples) -> PipelineModel:
@@ -78,12 +80,12 @@ def rbf_svm(
 
 def _one_against_rest(examples: Examples, preparation: list, c: float, max_iter: int) -> PipelineModel:
     """Fit the machines side by side and let the largest margin win; MLlib's wrapper would score in Python."""
-    prepared = materialise(PipelineModel(preparation).transform(examples.rows).select(VECTOR, "label"))
+    prepared = materialise(PipelineModel(preparation).transform(_points(examples)).select(VECTOR, "label", "weight"))
 
     def fit(tier: int):
         machine = LinearSVC(regParam=1 / (c * examples.size), standardization=False, maxIter=max_iter, tol=1e-4)
-        machine.setParams(featuresCol=VECTOR, rawPredictionCol=f"_margin_{tier}", predictionCol="")
-        return machine.fit(prepared.selectExpr(VECTOR, f"double(label = {tier}) AS label"))
+        machine.setParams(featuresCol=VECTOR, weightCol="weight", rawPredictionCol=f"_margin_{tier}", predictionCol="")
+        return machine.fit(prepared.selectExpr(VECTOR, "weight", f"double(label = {tier}) AS label"))
 
     machines = concurrently(prepared.sparkSession, fit, examples.tiers)
     margins = [machine.getRawPredictionCol() for machine in machines]
@@ -93,22 +95,5 @@ def _one_against_rest(examples: Examples, preparation: list, c: float, max_iter:
     return PipelineModel([*preparation, *machines, *finish])
 
 
-def neural_network(examples: Examples, hidden_units: int = 100, max_iter: int = 50, seed: int = 0) -> PipelineModel:
-    """A feed-forward network with one hidden layer of sigmoid units, on scaled features.
-
-    Each L-BFGS iteration is a pass over all rows, and held-out accuracy levels off after about thirty.
-    """
-    estimator = MultilayerPerceptronClassifier(
-        layers=[len(examples.features), hidden_units, len(examples.tiers)],
-        maxIter=max_iter,
-        tol=1e-4,
-        seed=seed,
-        featuresCol=VECTOR,
-        rawPredictionCol="",
-        probabilityCol="",
-        predictionCol="_position",
-    )
-    tiers = f"array({', '.join(map(str, examples.tiers))})"
-    rows = examples.rows.selectExpr(*examples.features, f"array_position({tiers}, label) - 1 AS label")
-    finish = project({"prediction": f"{tiers}[int(_position)]"}, ["_logs", VECTOR, "_position"])
-    return Pipeline(stages=[*scaled_features(examples.features), estimator, finish]).fit(spread(rows))
+def _points(examples: Examples) -> DataFrame:
+    return condense(examples.rows, examples.features, ["label"])

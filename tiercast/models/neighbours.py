@@ -121,35 +121,34 @@ def _tile_borders(points: DataFrame, k: int, tile_rows: int) -> Broadcast:
 
 
 def _search(probes: DataFrame, points: DataFrame, k: int, borders: Broadcast | None = None) -> DataFrame:
-    """Search every probe in its ``tile``; given ``borders``, also list the other tiles it must visit."""
-
-    def search_tile(own_probes: pa.Table, own_points: pa.Table) -> pa.Table:
-        own_points = own_points.sort_by("key")
-        places = _matrix(own_probes["point"])
-        squared, positions = np.empty((len(places), 0)), np.empty((len(places), 0), dtype=np.int64)
-        rows = tiles = np.empty(0, dtype=np.int64)
-        if len(own_points) and len(own_probes):
-            squared, positions = tiling.nearest(_matrix(own_points["point"]), places, k)
-            if borders:
-                rows, tiles = tiling.Tiling(*borders.value).others_within(places, squared[:, -1])
-        voters = own_points.select(["key", "label"]).take(positions.ravel()).append_column("squared", [squared.ravel()])
-        probe_numbers, order = np.arange(len(places) + 1), np.argsort(rows)
-        neighbours = pa.StructArray.from_arrays([column.combine_chunks() for column in voters], voters.column_names)
-        return (
-            own_probes.select(["_probe", "point"])
-            .append_column("neighbours", pa.ListArray.from_arrays(probe_numbers * squared.shape[1], neighbours))
-            .append_column("other_tiles", pa.ListArray.from_arrays(rows[order].searchsorted(probe_numbers), tiles[order]))
-        )
-
+    """Search every probe in its ``tile``; given ``borders``, also list the ``other_tiles`` it must visit."""
     # One row per tile, and the bounded sample bounds the tiles.
     shares = F.broadcast(probes.groupBy("tile").agg(F.expr(f"ceil(count(*) / {_PROBES_PER_TASK}) AS shares")))
-    shared_probes = probes.join(shares, "tile").selectExpr(*probes.columns, "pmod(xxhash64(_probe), shares) AS share")
-    every_share = "explode(sequence(0L, shares - 1)) AS share"
+    own_share, every_share = "pmod(xxhash64(_probe), shares) AS share", "explode(sequence(0L, shares - 1)) AS share"
+    shared_probes = probes.join(shares, "tile").selectExpr(*probes.columns, own_share)
     copied_points = points.join(shares, "tile").selectExpr(*points.columns, every_share)
     neighbour = f"struct<key: {dict(points.dtypes)['key']}, label: int, squared: double>"
     schema = f"_probe bigint, point array<double>, neighbours array<{neighbour}>, other_tiles array<bigint>"
     tasks = shared_probes.groupBy("tile", "share").cogroup(copied_points.groupBy("tile", "share"))
-    return tasks.applyInArrow(search_tile, schema)
+    return tasks.applyInArrow(lambda own_probes, own_points: _search_tile(own_probes, own_points, k, borders), schema)
+
+
+def _search_tile(probes: pa.Table, points: pa.Table, k: int, borders: Broadcast | None) -> pa.Table:
+    points, places = points.sort_by("key"), _matrix(probes["point"])
+    squared, positions = np.empty((len(places), 0)), np.empty(0, dtype=np.int64)
+    visitors = tiles = np.empty(0, dtype=np.int64)
+    if len(points):
+        squared, positions = tiling.nearest(_matrix(points["point"]), places, k)
+        if borders:
+            visitors, tiles = tiling.Tiling(*borders.value).others_within(places, squared[:, -1])
+    voters = points.select(["key", "label"]).take(positions.ravel()).append_column("squared", [squared.ravel()])
+    voters = pa.StructArray.from_arrays([column.combine_chunks() for column in voters], voters.column_names)
+    row_starts = np.arange(len(places) + 1)
+    return (
+        probes.select(["_probe", "point"])
+        .append_column("neighbours", pa.ListArray.from_arrays(row_starts * squared.shape[1], voters))
+        .append_column("other_tiles", pa.ListArray.from_arrays(visitors.searchsorted(row_starts), tiles))
+    )
 
 
 def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -1,10 +1,9 @@
 """A separate tier classifier for every group, such as every market, all fitted from one pass over the rows.
 
 An MLlib fit per group would cost a hundred jobs for each of possibly thousands of groups, and a
-group's rows may be too many for one task. So Spark first merges the rows of a tier that share a cell
-of a logarithmic grid into one weighted point at their mean. The number of points is bounded by the
-features' ranges, and a multinomial logistic regression is solved on each group's points. The
-models are rows of a table, applied by a join.
+group's rows may be too many for one task. So Spark first condenses each group to a bounded number of
+weighted points, and a multinomial logistic regression is solved on each group's points. The models
+are rows of a table, applied by a join.
 """
 
 from collections.abc import Sequence
@@ -15,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiercast.models.examples import condense
 from tiercast.models.stages import largest
-from tiercast.operators.cells import signed_log
 from tiercast.operators.cleaning import drop_missing
 from tiercast.operators.features import FEATURES, LABEL
 from tiercast.operators.joins import attach
@@ -24,8 +23,6 @@ from tiercast.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Grid cells are 10% wide, so that the scores 0 to 9 each have their own.
-_GRID_STEPS = 10
 _MAX_STEPS = 100
 _MODEL = "tiers array<int>, coefficients array<double>, train_rows bigint"
 
@@ -34,19 +31,12 @@ def fit_group_models(
     train: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> DataFrame:
     """Return one model per group: its ``tiers`` and, tier after tier, the intercept and feature ``coefficients``."""
-    cell = (F.expr(f"floor({signed_log(name)} * {_GRID_STEPS}) AS `_{name}_cell`") for name in features)
-    means = (F.expr(f"double(sum(`{name}`)) / count(*) AS `{name}`") for name in features)
-    points = (
-        drop_missing(train, *by, *features, label)
-        .groupBy(*by, label, *cell)
-        .agg(F.expr("count(*) AS _weight"), *means)
-        .select(*by, label, "_weight", *features)
-    )
+    points = condense(drop_missing(train, *by, *features, label), features, [*by, label])
 
     def fit(own: pa.Table) -> pa.Table:
         own = own.sort_by([(name, "ascending") for name in (label, *features)])
         tiers, positions = np.unique(own[label], return_inverse=True)
-        weights = own["_weight"].to_numpy()
+        weights = own["weight"].to_numpy()
         design = np.column_stack([np.ones(len(own)), *(own[name].to_numpy() for name in features)])
         coefficients = _softmax_regression(design, np.eye(len(tiers))[positions], weights)
         return (

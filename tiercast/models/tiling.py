@@ -37,7 +37,7 @@ class Tiling(NamedTuple):
         return node
 
     def others_within(self, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the pairs of row and tile, home excepted, where the tile may lie within the row's radius."""
+        """Return by row the pairs of row and tile, home excepted, where the tile may lie within the row's radius."""
         rows, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
         pairs = [np.empty((2, 0), dtype=np.int64)]
         while len(rows):
@@ -49,7 +49,8 @@ class Tiling(NamedTuple):
             near, far = self.child[node] + (offset > 0), self.child[node] + (offset <= 0)
             rows, node = np.concatenate([rows, rows[crosses]]), np.concatenate([near, far[crosses]])
         rows, tiles = np.hstack(pairs)
-        away = tiles != self.home(points)[rows]
+        away = np.flatnonzero(tiles != self.home(points)[rows])
+        away = away[np.argsort(rows[away])]
         return rows[away], tiles[away]
 
 

@@ -23,7 +23,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     parts = sorted(ordered.groupBy("_part").agg(F.min("_serial"), F.count("*")).collect()) or [(0, 0, 0)]
     starts = accumulate((size for _, _, size in parts), initial=1)
     shifts = {part: start - first for (part, first, _), start in zip(parts, starts, strict=False)}
-    shift = F.expr(f"map({', '.join(f'{part}, {by}L' for part, by in shifts.items())})[_part]")
+    shift = F.expr(f"array({', '.join(f'{shifts.get(part, 0)}L' for part in range(max(shifts) + 1))})[_part]")
     return ordered.withColumn("place", F.col("_serial") + shift).drop("_part", "_serial")
 
 

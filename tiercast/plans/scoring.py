@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiercast.functions.dates import Period
 from tiercast.jobs.scoring import forecast_tiers, score_requests
 from tiercast.jobs.training import fit_and_save
+from tiercast.models.bundle import load_centres
 from tiercast.models.catalogue import SAVED_MODEL
 from tiercast.operators import requests
 from tiercast.operators.cleaning import filter_period
@@ -34,9 +35,10 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_request_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each valid post to the model's eight features, using the feature period's saved centres."""
     measures = rfm_measures(filter_period(order_lines(spark, data_dir), FEATURE_PERIOD), CUSTOMER)
-    saved_centres = write_result(fit_centres(measures), scratch_folder(spark, "centres"))
+    folder = scratch_folder(spark, "centres")
+    write_result(fit_centres(measures), folder)
     valid = parse_requests(spark, data_dir).where("error IS NULL")
-    return requests.complete_features(valid, saved_centres).select("request_id", *FEATURES)
+    return requests.complete_features(valid, load_centres(spark, folder)).select("request_id", *FEATURES)
 
 
 def score_request_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tiercast.operators.joins import broadcast_if_small
+from tiercast.operators.joins import broadcast_if_small, constant
 from tiercast.runtime import materialise
 
 _MARKER = "_COMMITTED"
@@ -54,13 +54,18 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, where: str = "true") -> DataFrame:
         """Return the current rows of the keys in ``wanted``, filtering the table before it is shuffled.
 
-        ``where`` narrows the scan further. It must hold for some row of a key in each of its versions.
+        The range of the wanted keys is pushed into the scan, so where keys rise with time, as order
+        numbers do, old files are skipped. ``where`` narrows the scan further; it must hold for some row
+        of a key in each of its versions. ``wanted`` is read several times and should be materialised.
         """
         live = self._live_commits()
         if not live:
             return self.read()
-        keys = broadcast_if_small(wanted.select(self.keys))
-        return self._newest(self._scan(live).where(where).join(keys, self.keys, "left_semi"))
+        rows, keys = self._scan(live).where(where), wanted.select(self.keys)
+        ranges = keys.select(*(F.array(F.min(key), F.max(key)) for key in self.keys)).first()
+        for key, bounds in zip(self.keys, ranges, strict=True):
+            rows = rows.where(rows[key].between(*(constant(bound, self._schema[key]) for bound in bounds)))
+        return self._newest(rows.join(broadcast_if_small(keys), self.keys, "left_semi"))
 
     def unmerged(self) -> DataFrame:
         """Return the current rows along with some replaced ones: a plain scan, without a shuffle."""

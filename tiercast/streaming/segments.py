@@ -5,6 +5,8 @@ table on every batch, so the table keeps ``last_purchase`` and readers derive th
 rewritten only on a new line, or on ageing into another recency cluster.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,11 +43,12 @@ def start_customer_segments(
     clusters = cluster_columns(load_centres(spark, centres), MEASURES)
 
     def apply_batch(lines: DataFrame, version: int) -> None:
-        arrived, stored = materialise(lines.groupBy(_KEY).agg(*purchase_totals())), table.unmerged()
-        origin = stored.select(arrived.columns).unionByName(arrived).agg(F.max("last_purchase")).first()[0]
-        aged = add_recency(stored, as_of=origin).where(clusters["recency_cluster"] != F.col("recency_cluster"))
-        known = table.lookup(aged.select(_KEY).unionByName(arrived.select(_KEY)))
-        totals = known.select(arrived.columns).unionByName(arrived).groupBy(_KEY).agg(*combined_totals())
+        totals, stored = materialise(lines.groupBy(_KEY).agg(*purchase_totals())), table.unmerged()
+        origin = _latest_purchase(stored.select(totals.columns).unionByName(totals))
+        if version > 0:
+            aged = add_recency(stored, as_of=origin).where(clusters["recency_cluster"] != F.col("recency_cluster"))
+            known = table.lookup(materialise(aged.select(_KEY).unionByName(totals.select(_KEY))))
+            totals = known.select(totals.columns).unionByName(totals).groupBy(_KEY).agg(*combined_totals())
         table.upsert(add_segments(add_recency(totals, as_of=origin).withColumns(clusters)), version)
 
     stream = keep_sales(read_stream(spark, source, ORDER_LINES, pace), _KEY)
@@ -55,9 +58,13 @@ def start_customer_segments(
 def customer_segments(spark: SparkSession, output: str) -> DataFrame:
     """Read the current segments of the customers that have a dated line, with their recency."""
     table = _table(spark, output)
-    origin = table.unmerged().agg(F.max("last_purchase")).first()[0]
+    origin = _latest_purchase(table.unmerged())
     return add_recency(table.read().where("last_purchase IS NOT NULL"), as_of=origin).select(_KEY, *SEGMENT_COLUMNS)
 
 
+def _latest_purchase(totals: DataFrame) -> datetime | None:
+    return totals.agg(F.max("last_purchase")).first()[0]
+
+
 def _table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/customer_segments", _SCHEMA, [_KEY])
