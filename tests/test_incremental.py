@@ -52,12 +52,19 @@ def test_customers_age_into_other_segments_without_new_lines(spark, tmp_path, ta
     assert_same_rows(customer_segments(spark, output), run_sql(tables, incremental_sql.STREAM_CUSTOMER_SEGMENTS))
 
 
-def test_a_fresh_checkpoint_cannot_count_a_table_twice(spark, tmp_path):
+def test_a_table_and_its_checkpoint_only_work_together(spark, tmp_path):
+    def run(output, checkpoint):
+        folders = (str(tmp_path / name) for name in ("arrivals", output, checkpoint))
+        order_lines.start_order_totals(spark, *folders).awaitTermination()
+
     output = feed(spark, order_lines.start_order_totals, tmp_path, [[line()], [line()]])
-    restarted = order_lines.start_order_totals(spark, str(tmp_path / "arrivals"), output, str(tmp_path / "fresh"))
-    with pytest.raises(StreamingQueryException, match="does not follow version 1"):
-        restarted.awaitTermination()
-    assert rows_of(order_lines.order_totals(spark, output).select("frequency")) == [(2,)]
+    write_rows(tmp_path / "arrivals" / "next.parquet", [line()])
+    with pytest.raises(ValueError, match="needs the checkpoint"):
+        run("output", "fresh checkpoint")
+    with pytest.raises(StreamingQueryException, match="does not follow version None"):
+        run("fresh output", "checkpoint")
+    run("output", "checkpoint")
+    assert rows_of(order_lines.order_totals(spark, output).select("frequency")) == [(3,)]
 
 
 @pytest.mark.parametrize("seed", [1, 2])

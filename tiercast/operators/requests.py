@@ -32,7 +32,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         for field, (column, form, data_type) in _FIELDS.items()
     )
     error = F.coalesce(*(F.when(F.isnull(column), field) for field, (column, _, _) in _FIELDS.items()))
-    return requests.select(*others, *numbers).distinct().withColumn("error", error)
+    return requests.select(*others, *numbers).dropDuplicates(["request_id"]).withColumn("error", error)
 
 
 def complete_features(parsed: DataFrame, centres: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tiercast.operators.joins import broadcast_if_small, constant
-from tiercast.runtime import materialise
+from tiercast.runtime import hadoop_path, materialise
 
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(changes|snapshot)_(-?[0-9]+)_[0-9a-f]+")
@@ -83,7 +83,7 @@ class KeyedTable:
             rows = self._newest(self._scan(live).unionByName(rows.withColumn("_version", stamp)))
         folder = f"{self.path}/{kind}_{version}_{uuid.uuid4().hex}"
         rows.withColumn("_version", stamp).write.parquet(folder)
-        file_system, marker = self._hadoop_path(f"{folder}/{_MARKER}")
+        file_system, marker = hadoop_path(self.spark, f"{folder}/{_MARKER}")
         file_system.create(marker).close()
 
     def accumulate(self, additions: DataFrame, combine: Sequence[Column], version: int) -> None:
@@ -114,7 +114,7 @@ class KeyedTable:
         return commits[_last_snapshot(commits) :]
 
     def _commits(self) -> list[_Commit]:
-        file_system, markers = self._hadoop_path(f"{self.path}/*/{_MARKER}")
+        file_system, markers = hadoop_path(self.spark, f"{self.path}/*/{_MARKER}")
         commits = []
         for marker in file_system.globStatus(markers) or ():
             folder = marker.getPath().getParent()
@@ -122,10 +122,6 @@ class KeyedTable:
                 commits.append(_Commit(int(match[2]), match[1] == "snapshot", folder.toString()))
         return sorted(commits)
 
-    def _hadoop_path(self, path: str) -> tuple:
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()), hadoop_path
-
 
 def _last_snapshot(commits: Sequence[_Commit]) -> int:
     return max((position for position, commit in enumerate(commits) if commit.is_snapshot), default=0)

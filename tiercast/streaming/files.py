@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tiercast.runtime import hadoop_path
 from tiercast.sources.keyed_table import KeyedTable
 
 
@@ -46,6 +47,9 @@ def start_upserts(
     Spark repeats the last batch after a stop; if the table already has it, it is skipped. The stored
     table is the only state, so nothing grows in executor memory and no row is too late.
     """
+    file_system, location = hadoop_path(stream.sparkSession, checkpoint)
+    if table.version() is not None and not file_system.exists(location):
+        raise ValueError(f"{table.path} already has data, so the stream needs the checkpoint that produced it.")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         version = table.version()

@@ -43,13 +43,18 @@ def start_customer_segments(
     clusters = cluster_columns(load_centres(spark, centres), MEASURES)
 
     def apply_batch(lines: DataFrame, version: int) -> None:
-        totals, stored = materialise(lines.groupBy(_KEY).agg(*purchase_totals())), table.unmerged()
-        origin = _latest_purchase(stored.select(totals.columns).unionByName(totals))
+        arrived, stored = materialise(lines.groupBy(_KEY).agg(*purchase_totals())), table.unmerged()
+        origin = _latest_purchase(stored.select(arrived.columns).unionByName(arrived))
         if version > 0:
             aged = add_recency(stored, as_of=origin).where(clusters["recency_cluster"] != F.col("recency_cluster"))
-            known = table.lookup(materialise(aged.select(_KEY).unionByName(totals.select(_KEY))))
-            totals = known.select(totals.columns).unionByName(totals).groupBy(_KEY).agg(*combined_totals())
-        table.upsert(add_segments(add_recency(totals, as_of=origin).withColumns(clusters)), version)
+            stored = table.lookup(materialise(aged.select(_KEY).unionByName(arrived.select(_KEY))))
+        totals = (
+            stored.unionByName(arrived.withColumn("has_news", F.lit(True)), allowMissingColumns=True)
+            .groupBy(_KEY)
+            .agg(*combined_totals(), F.expr("any(has_news) AS has_news"), F.expr("max(recency_cluster) AS earlier"))
+        )
+        scored = add_segments(add_recency(totals, as_of=origin).withColumns(clusters))
+        table.upsert(scored.where("has_news OR recency_cluster != earlier"), version)
 
     stream = keep_sales(read_stream(spark, source, ORDER_LINES, pace), _KEY)
     return start_upserts(stream.select(_KEY, "created", "quantity", "unit_price"), table, apply_batch, checkpoint, pace)
