@@ -1,8 +1,10 @@
 """Jobs that turn exports into typed order lines, and order lines into cleaned tables."""
 
+import hashlib
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.operators.cleaning import clean_lines, keep_sales
@@ -30,13 +32,14 @@ def store_clean_lines(spark: SparkSession, source: str, output: str) -> DataFram
 def store_market_slices(spark: SparkSession, source: str, output: str, markets: Sequence[str]) -> DataFrame:
     """Store each market's cleaned lines in its own folder of ``market_slices``, leaving other markets' alone."""
     lines = keep_sales(read_order_lines(spark, source)).where(F.col("market").isin(*markets))
-    sliced = lines.select(*LINE_COLUMNS, _folder_name("market").alias("market_folder"))
+    folders = F.create_map(*(F.lit(text) for market in set(markets) for text in (market, _folder_name(market))))
+    sliced = lines.select(*LINE_COLUMNS, folders[lines["market"]].alias("market_folder"))
     return replace_partitions(sliced, f"{output}/market_slices", ["market_folder"]).drop("market_folder")
 
 
-def _folder_name(column: str) -> Column:
+def _folder_name(market: str) -> str:
     """Name a folder readably, with a hash that keeps apart what file systems confuse: case, spaces, Unicode form."""
-    return F.expr(f"left(regexp_replace({column}, '[^A-Za-z0-9-]', '_'), 40) || '-' || left(md5({column}), 16)")
+    return f"{re.sub('[^A-Za-z0-9-]', '_', market)[:40]}-{hashlib.sha256(market.encode()).hexdigest()[:16]}"
 
 
 def load_exports(spark: SparkSession, source: str, output: str, export_format: str) -> Loaded:

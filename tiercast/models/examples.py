@@ -1,6 +1,7 @@
 """Training rows, prepared once for any number of models."""
 
 from collections.abc import Sequence
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -42,3 +43,10 @@ def condense(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> Dat
     cell = (F.expr(f"floor({signed_log(name)} * {_GRID_STEPS}) AS `_{name}_cell`") for name in features)
     means = (F.expr(f"double(sum(`{name}`)) / count(*) AS `{name}`") for name in features)
     return rows.groupBy(*by, *cell).agg(F.expr("count(*) AS weight"), *means).select(*by, "weight", *features)
+
+
+def lay_out(summary: DataFrame, rows_per_task: int) -> DataFrame:
+    """Materialise a weighted summary for many short passes: in even tasks, in an order that makes fits repeat."""
+    summary = materialise(summary)
+    tasks = max(1, ceil(summary.count() / rows_per_task))
+    return materialise(summary.repartition(tasks, *summary.columns).sortWithinPartitions(summary.columns))

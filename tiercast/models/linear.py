@@ -6,7 +6,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from tiercast.models.examples import Examples, condense
+from tiercast.models.examples import Examples, condense, lay_out
 from tiercast.models.stages import (
     VECTOR,
     ArraysToVectors,
@@ -18,6 +18,8 @@ from tiercast.models.stages import (
 )
 from tiercast.runtime import concurrently, materialise
 
+_POINTS_PER_TASK = 4_000
+
 
 def logistic_regression(examples: Examples, c: float = 1.0, max_iter: int = 500) -> PipelineModel:
     """Multinomial logistic regression: ``c`` times the summed log loss plus half the squared unscaled weights."""
@@ -33,7 +35,7 @@ def logistic_regression(examples: Examples, c: float = 1.0, max_iter: int = 500)
         predictionCol="_tier",
     )
     finish = [VectorsToArrays(["probabilities"]), project({"prediction": "int(_tier)"}, [VECTOR, "_margins", "_tier"])]
-    return Pipeline(stages=[assemble(examples.features), estimator, *finish]).fit(materialise(_points(examples)))
+    return Pipeline(stages=[assemble(examples.features), estimator, *finish]).fit(_points(examples))
 
 
 def linear_regression(examples: Examples) -> PipelineModel:
@@ -96,4 +98,4 @@ def _one_against_rest(examples: Examples, preparation: list, c: float, max_iter:
 
 
 def _points(examples: Examples) -> DataFrame:
-    return condense(examples.rows, examples.features, ["label"])
+    return lay_out(condense(examples.rows, examples.features, ["label"]), _POINTS_PER_TASK)

@@ -6,7 +6,7 @@ distinct binned rows, weighted by their counts: a table whose size is set by the
 no longer by the number of customers.
 """
 
-from math import ceil, inf
+from math import inf
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,13 +15,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.models.examples import Examples
+from tiercast.models.examples import Examples, lay_out
 from tiercast.models.stages import VECTOR, VectorsToArrays, assemble, largest, project
 from tiercast.operators.cells import count_values
 from tiercast.operators.quantiles import weighted_quantiles
 from tiercast.runtime import concurrently, materialise, spread
 
-_ROWS_PER_TASK = 25_000
+_ROWS_PER_TASK = 50_000
 _TIER_ONLY = {"featuresCol": VECTOR, "rawPredictionCol": "", "probabilityCol": "", "predictionCol": "_tier"}
 
 
@@ -87,9 +87,8 @@ def _bin(examples: Examples, bins: int) -> _Binned:
     # Bucketizer tags its output as categories, which trees would treat as unordered. Casting drops the tag.
     untag = project({name: f"int(`{name}`)" for name in columns}, drop=columns)
     in_bins = untag.transform(bucketizer.transform(examples.rows))
-    counts = materialise(in_bins.groupBy(*columns, "label").agg(F.expr("double(count(*)) AS weight")))
-    ordered = counts.repartition(ceil(counts.count() / _ROWS_PER_TASK), *columns).sortWithinPartitions(counts.columns)
-    rows = materialise(assemble(columns).transform(ordered).select(VECTOR, "label", "weight"))
+    counts = lay_out(in_bins.groupBy(*columns, "label").agg(F.expr("count(*) AS weight")), _ROWS_PER_TASK)
+    rows = assemble(columns).transform(counts).select(VECTOR, "label", "weight")
     return _Binned(rows, [bucketizer, untag, assemble(columns)], [*columns, VECTOR])
 
 

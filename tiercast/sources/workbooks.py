@@ -5,9 +5,10 @@ versions of a file are DataFrame operations. One task holds at most one sheet at
 file format limits to about a million rows.
 """
 
+import re
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from decimal import ROUND_HALF_UP
+from decimal import ROUND_HALF_UP, Context
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,8 @@ QUARANTINE_COLUMNS = ("file_id", "file_path", "row_no", "reason")
 
 _REQUIRED_HEADERS = frozenset(EXPORT_NAMES.values()) - {"customer_id"}
 _DAY_ZERO = datetime(1899, 12, 30)
+_PLAIN_NUMBER = re.compile(r"-?[0-9]+(?:\.[0-9]*[1-9])?")
+_CELL_NUMBERS = Context(prec=60, Emin=-400, Emax=400)
 _ROWS_PER_BATCH = 20_000
 _UNPACKED = (
     "file_id bigint, file_path string, modified_at timestamp_ntz, status string, row_no int, fields array<string>"
@@ -123,7 +126,8 @@ def _as_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
 
 def _read_workbook(content: bytes) -> tuple[str, list[SheetRow]]:
     """Read a sheet to its end before giving any row, so that a file damaged halfway gives none."""
-    headers: dict[xlsx.Cell, int] = {}
+    headers: dict[str, int] = {}
+    columns: list[tuple[str, int | None]] = []
     rows = []
     try:
         for row_no, cells in xlsx.first_sheet_rows(content):
@@ -131,22 +135,22 @@ def _read_workbook(content: bytes) -> tuple[str, list[SheetRow]]:
                 return UNREADABLE, []
             if row_no == 1:
                 headers = {cells[column]: column for column in sorted(cells, reverse=True)}
+                columns = [(name, headers.get(header)) for name, header in EXPORT_NAMES.items()]
             else:
-                fields = [_as_field(name, cells.get(headers.get(header))) for name, header in EXPORT_NAMES.items()]
-                rows.append((row_no, fields))
+                rows.append((row_no, [_as_field(name, cells.get(column)) for name, column in columns]))
     except xlsx.UNREADABLE:
         return UNREADABLE, []
     return (OK, rows) if _REQUIRED_HEADERS <= headers.keys() else (MISSING_COLUMNS, [])
 
 
-def _as_field(name: str, cell: xlsx.Cell | None) -> str | None:
+def _as_field(name: str, cell: str | None) -> str | None:
     """Write a numeric cell the way a text export would; a numeric time is a day number."""
-    if cell is None or isinstance(cell, str):
+    if not isinstance(cell, xlsx.Number) or (name != "created" and _PLAIN_NUMBER.fullmatch(cell)):
+        return cell
+    try:
+        number = _CELL_NUMBERS.create_decimal(cell.strip())
+        if name == "created":
+            return (_DAY_ZERO + timedelta(seconds=int((number * 86_400).to_integral_value(ROUND_HALF_UP)))).isoformat()
+        return format(_CELL_NUMBERS.normalize(number), "f")
+    except (ArithmeticError, ValueError):
         return cell
-    if name == "created":
-        try:
-            return (_DAY_ZERO + timedelta(seconds=int((cell * 86_400).to_integral_value(ROUND_HALF_UP)))).isoformat()
-        except OverflowError:
-            return str(cell)
-    whole = cell.to_integral_value()
-    return format(whole if cell == whole else cell, "f")

@@ -6,18 +6,14 @@ import string
 import zipfile
 import zlib
 from collections.abc import Iterator
-from decimal import Decimal
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-Cell = str | Decimal
-
 # What reading a damaged, encrypted or foreign file can raise.
 UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
-    ArithmeticError,
     EOFError,
     LookupError,
     OSError,
@@ -26,13 +22,17 @@ UNREADABLE = (
 )
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
+class Number(str):
+    """The text in which a numeric cell is stored. It may have an exponent or needless zeros."""
+
+
+def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     """Yield each row's number and its cells by column number, leaving out empty and error cells."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = _linked_parts(archive, "")["officeDocument"]
         parts = _linked_parts(archive, workbook)
         first_tab = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
-        link = {_local_name(name): value for name, value in first_tab.items()}["id"]
+        link = {name.rpartition("}")[2]: value for name, value in first_tab.items()}["id"]
         shared = []
         if "sharedStrings" in parts:
             shared = [_rich_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
@@ -64,19 +64,18 @@ def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Elemen
                 element.clear()
 
 
-def _row_cells(row: Element, shared: list[str]) -> dict[int, Cell]:
+def _row_cells(row: Element, shared: list[str]) -> dict[int, str]:
     namespace = row.tag.removesuffix("row")
     cells = {}
     column = 0
     for cell in row.findall(namespace + "c"):
         column = _column_number(cell.get("r", "")) or column + 1
-        value = _cell_value(cell, namespace, shared)
-        if value != "":
+        if value := _cell_value(cell, namespace, shared):
             cells[column] = value
     return cells
 
 
-def _cell_value(cell: Element, namespace: str, shared: list[str]) -> Cell:
+def _cell_value(cell: Element, namespace: str, shared: list[str]) -> str:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         return "".join(map(_rich_text, cell.findall(namespace + "is")))
@@ -87,22 +86,18 @@ def _cell_value(cell: Element, namespace: str, shared: list[str]) -> Cell:
         return shared[int(stored)]
     if kind == "b":
         return "FALSE" if stored == "0" else "TRUE"
-    return _number(stored) if kind == "n" else stored
-
-
-def _number(stored: str) -> Cell:
-    """Read a numeric cell exactly. What no spreadsheet could hold as a number is passed on as text."""
-    try:
-        number = Decimal(stored)
-    except ArithmeticError:
-        return stored
-    return number if number.is_finite() and abs(number.adjusted()) <= 324 else stored
+    return Number(stored) if kind == "n" else stored
 
 
 def _rich_text(item: Element) -> str:
     """Join a string's formatted runs; phonetic hints are not part of the text."""
-    runs = [item, *(child for child in item if _local_name(child.tag) == "r")]
-    return "".join(part.text or "" for run in runs for part in run if _local_name(part.tag) == "t")
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t"):
+            text += child.text or ""
+        elif child.tag.endswith("}r"):
+            text += _rich_text(child)
+    return text
 
 
 def _column_number(address: str) -> int:
@@ -110,7 +105,3 @@ def _column_number(address: str) -> int:
     for letter in address.rstrip(string.digits):
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
-
-
-def _local_name(name: str) -> str:
-    return name.rpartition("}")[2]
