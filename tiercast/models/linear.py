@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tiercast.models.examples import Examples, condense, lay_out
 from tiercast.models.stages import (
     VECTOR,
-    ArraysToVectors,
+    FourierFeatures,
     VectorsToArrays,
     assemble,
     largest,
@@ -61,23 +61,13 @@ def rbf_svm(
     """Support vector machines with a Gaussian kernel, approximated by random Fourier features.
 
     An exact kernel machine needs all pairs of rows. The cosines and sines of ``frequencies`` random
-    projections (Rahimi and Recht, 2007) make it a linear machine instead. Gamma is one over the
-    number of features times the variance of the scaled feature values.
+    projections make it a linear machine instead. Gamma is one over the number of features times the
+    variance of the scaled feature values.
     """
     scaling = Pipeline(stages=scaled_features(examples.features)).fit(examples.rows)
     summed_variance = np.count_nonzero(scaling.stages[-1].std.toArray()) * (1 - 1 / examples.size)
     gamma = 1 / summed_variance if summed_variance else 1.0
-    directions = np.random.default_rng(seed).normal(0, np.sqrt(2 * gamma), (frequencies, len(examples.features)))
-    matrix = ", ".join(f"array({', '.join(f'{weight!r}D' for weight in row)})" for row in directions.tolist())
-    angle = " + ".join(f"_w[{i}] * {VECTOR}[{i}]" for i in range(len(examples.features)))
-    waves = (f"transform(_angles, _a -> {wave}(_a) / sqrt({frequencies}))" for wave in ("cos", "sin"))
-    fourier = [
-        VectorsToArrays([VECTOR]),
-        project({"_angles": f"transform(array({matrix}), _w -> {angle})"}, [VECTOR]),
-        project({VECTOR: f"concat({', '.join(waves)})"}, ["_angles"]),
-        ArraysToVectors([VECTOR]),
-    ]
-    return _one_against_rest(examples, [*scaling.stages, *fourier], c, max_iter)
+    return _one_against_rest(examples, [*scaling.stages, FourierFeatures(gamma, frequencies, seed)], c, max_iter)
 
 
 def _one_against_rest(examples: Examples, preparation: list, c: float, max_iter: int) -> PipelineModel:

@@ -1,13 +1,17 @@
-"""Pipeline stages that the models share. All of them run in the JVM and can be saved."""
+"""Pipeline stages that the models share. All of them can be saved with a model."""
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCols, HasSeed
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiercast.operators.cells import signed_log
 
@@ -34,6 +38,34 @@ class ArraysToVectors(_Conversion):
         return dataset.withColumns({name: array_to_vector(dataset[name]) for name in self.getInputCols()})
 
 
+class FourierFeatures(Transformer, HasSeed, DefaultParamsReadable, DefaultParamsWritable):
+    """Replace the feature vector by one whose dot products approximate a Gaussian kernel (Rahimi and Recht, 2007).
+
+    The matrix product runs in NumPy on Arrow batches, several times faster than SQL's array functions.
+    """
+
+    gamma = Param(Params._dummy(), "gamma", "how fast the kernel falls with squared distance", TypeConverters.toFloat)
+    frequencies = Param(Params._dummy(), "frequencies", "the number of random projections", TypeConverters.toInt)
+
+    def __init__(self, gamma: float = 1.0, frequencies: int = 64, seed: int = 0):
+        super().__init__()
+        self._set(gamma=gamma, frequencies=frequencies, seed=seed)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        gamma, frequencies, seed = map(self.getOrDefault, (self.gamma, self.frequencies, self.seed))
+
+        @F.arrow_udf("array<double>")
+        def waves(vectors: pa.Array) -> pa.Array:
+            points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+            # RandomState, unlike the newer generators, draws the same numbers in every NumPy version.
+            directions = np.random.RandomState(seed).normal(0, np.sqrt(2 * gamma), (points.shape[1], frequencies))
+            angles = points @ directions
+            values = np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(frequencies)
+            return pa.ListArray.from_arrays(np.arange(len(points) + 1) * 2 * frequencies, values.ravel())
+
+        return dataset.withColumn(VECTOR, array_to_vector(waves(vector_to_array(dataset[VECTOR]))))
+
+
 def project(add: Mapping[str, str], drop: Sequence[str] = ()) -> SQLTransformer:
     """Return a stage that adds SQL expressions by name and drops working columns."""
     kept = f"* EXCEPT ({', '.join(f'`{name}`' for name in drop)})" if drop else "*"
