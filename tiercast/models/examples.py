@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.operators.cells import signed_log
+from tiercast.functions.sql_text import signed_log
 from tiercast.operators.cleaning import drop_missing
 from tiercast.operators.features import FEATURES, LABEL
 from tiercast.runtime import materialise

@@ -2,20 +2,13 @@
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from tiercast.functions.sql_text import largest, sql_array
 from tiercast.models.examples import Examples, condense, lay_out
-from tiercast.models.stages import (
-    VECTOR,
-    FourierFeatures,
-    VectorsToArrays,
-    assemble,
-    largest,
-    project,
-    scaled_features,
-)
+from tiercast.models.stages import VECTOR, FourierFeatures, VectorsToArrays, assemble, project, scaled_features
 from tiercast.runtime import concurrently, materialise
 
 _POINTS_PER_TASK = 4_000
@@ -74,15 +67,15 @@ def _one_against_rest(examples: Examples, preparation: list, c: float, max_iter:
     """Fit the machines side by side and let the largest margin win; MLlib's wrapper would score in Python."""
     prepared = materialise(PipelineModel(preparation).transform(_points(examples)).select(VECTOR, "label", "weight"))
 
-    def fit(tier: int):
+    def fit(tier: int) -> LinearSVCModel:
         machine = LinearSVC(regParam=1 / (c * examples.size), standardization=False, maxIter=max_iter, tol=1e-4)
         machine.setParams(featuresCol=VECTOR, weightCol="weight", rawPredictionCol=f"_margin_{tier}", predictionCol="")
         return machine.fit(prepared.selectExpr(VECTOR, "weight", f"double(label = {tier}) AS label"))
 
     machines = concurrently(prepared.sparkSession, fit, examples.tiers)
     margins = [machine.getRawPredictionCol() for machine in machines]
-    winner = largest(f"array({', '.join(f'{margin}[1]' for margin in margins)})")
-    prediction = f"array({', '.join(map(str, examples.tiers))})[{winner}]"
+    winner = largest(sql_array(f"{margin}[1]" for margin in margins))
+    prediction = f"{sql_array(examples.tiers)}[{winner}]"
     finish = [VectorsToArrays(margins), project({"prediction": prediction}, ["_logs", VECTOR, *margins])]
     return PipelineModel([*preparation, *machines, *finish])
 

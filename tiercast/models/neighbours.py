@@ -18,6 +18,7 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiercast.functions.sql_text import sql_array
 from tiercast.models import tiling
 from tiercast.models.examples import Examples
 from tiercast.runtime import materialise, ship_with_tasks
@@ -95,8 +96,8 @@ class _Reader(DefaultParamsReader):
 
 
 def _point(features: Sequence[str]) -> Column:
-    units = ", ".join(f"rint(double(`{name}`) * {_UNITS})" for name in features)
-    return F.expr(f"array({units}) AS point")
+    units = sql_array(f"rint(double(`{name}`) * {_UNITS})" for name in features)
+    return F.expr(f"{units} AS point")
 
 
 def _candidates(probes: DataFrame, points: DataFrame, k: int, exact: bool, tile_rows: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
+from tiercast.functions.sql_text import sql_array
 from tiercast.models.examples import Examples
 from tiercast.models.stages import VECTOR, project, scaled_features
 from tiercast.runtime import spread
@@ -23,7 +24,7 @@ def neural_network(examples: Examples, hidden_units: int = 100, max_iter: int =
         probabilityCol="",
         predictionCol="_position",
     )
-    tiers = f"array({', '.join(map(str, examples.tiers))})"
+    tiers = sql_array(examples.tiers)
     rows = examples.rows.selectExpr(*examples.features, f"array_position({tiers}, label) - 1 AS label")
     finish = project({"prediction": f"{tiers}[int(_position)]"}, ["_logs", VECTOR, "_position"])
     return Pipeline(stages=[*scaled_features(examples.features), estimator, finish]).fit(spread(rows))

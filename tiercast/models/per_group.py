@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiercast.functions.sql_text import largest
 from tiercast.models.examples import condense
-from tiercast.models.stages import largest
 from tiercast.operators.cleaning import drop_missing
 from tiercast.operators.features import FEATURES, LABEL
 from tiercast.operators.joins import attach

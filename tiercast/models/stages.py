@@ -13,7 +13,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.operators.cells import signed_log
+from tiercast.functions.sql_text import signed_log, sql_array
 
 VECTOR = "_features"
 
@@ -84,14 +84,8 @@ def scaled_features(features: Sequence[str]) -> list:
     Without the logarithm, one huge account would set the standard deviation and squeeze everybody else
     onto a single point. The last stage is the scaler, and ``_logs`` is left for the caller to drop.
     """
-    logs = ", ".join(map(signed_log, features))
     return [
-        project({"_logs": f"array({logs})"}),
+        project({"_logs": sql_array(map(signed_log, features))}),
         ArraysToVectors(["_logs"]),
         StandardScaler(inputCol="_logs", outputCol=VECTOR, withMean=True),
     ]
-
-
-def largest(scores: str) -> str:
-    """Return SQL for the position, from 0, of the first largest element of an array."""
-    return f"int(array_position({scores}, array_max({scores})) - 1)"

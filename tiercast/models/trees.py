@@ -10,13 +10,19 @@ from math import inf
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.functions.sql_text import largest, sql_array
 from tiercast.models.examples import Examples, lay_out
-from tiercast.models.stages import VECTOR, VectorsToArrays, assemble, largest, project
+from tiercast.models.stages import VECTOR, VectorsToArrays, assemble, project
 from tiercast.operators.cells import count_values
 from tiercast.operators.quantiles import weighted_quantiles
 from tiercast.runtime import concurrently, materialise, spread
@@ -41,8 +47,8 @@ def boosted_trees(
     """
     binned = _bin(examples, bins)
 
-    def fit(tier: int):
-        step = GBTClassifier(maxDepth=max_depth, maxIter=trees, stepSize=learning_rate, maxBins=bins, seed=0)
+    def fit(tier: int) -> GBTClassificationModel:
+        step = GBTClassifier(maxDepth=max_depth, maxIter=trees, stepSize=learning_rate, maxBins=bins + 1, seed=0)
         step.setParams(featuresCol=VECTOR, weightCol="weight", predictionCol="")
         reached = binned.rows.where(f"label >= {tier}").withColumn("label", F.expr(f"double(label > {tier})"))
         return step.setRawPredictionCol("").setProbabilityCol(f"_step_{tier}").fit(reached)
@@ -53,7 +59,7 @@ def boosted_trees(
     for position, tier in enumerate(examples.tiers):
         passed, stopped = steps[:position], steps[position : position + 1]
         chances[tier] = " * ".join([*(f"{step}[1]" for step in passed), *(f"{step}[0]" for step in stopped)])
-    answer = {"probabilities": f"array({', '.join(chances)})", "prediction": largest("probabilities")}
+    answer = {"probabilities": sql_array(chances), "prediction": largest("probabilities")}
     finish = [VectorsToArrays(steps), project(answer, [*binned.working_columns, *steps])]
     return PipelineModel([*binned.stages, *ensembles, *finish])
 
@@ -61,7 +67,7 @@ def boosted_trees(
 def decision_tree(examples: Examples, max_depth: int = 30, bins: int = 32) -> PipelineModel:
     """One unpruned tree that splits by Gini impurity, as deep as MLlib allows."""
     binned = _bin(examples, bins)
-    tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=bins, weightCol="weight", seed=0, **_TIER_ONLY)
+    tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=bins + 1, weightCol="weight", seed=0, **_TIER_ONLY)
     finish = project({"prediction": "int(_tier)"}, [*binned.working_columns, "_tier"])
     return PipelineModel([*binned.stages, tree.fit(binned.rows), finish])
 
@@ -84,12 +90,13 @@ def _bin(examples: Examples, bins: int) -> _Binned:
         outputCols=columns,
         splitsArray=[[-inf, *edges[name], inf] for name in examples.features],
     )
-    # Bucketizer tags its output as categories, which trees would treat as unordered. Casting drops the tag.
-    untag = project({name: f"int(`{name}`)" for name in columns}, drop=columns)
-    in_bins = untag.transform(bucketizer.transform(examples.rows))
+    # Bucketizer tags its output as categories, which trees would treat as unordered, and MLlib only estimates
+    # whether a feature is ever 0. Counting the bins from 1 avoids both.
+    renumber = project({name: f"int(`{name}`) + 1" for name in columns}, drop=columns)
+    in_bins = renumber.transform(bucketizer.transform(examples.rows))
     counts = lay_out(in_bins.groupBy(*columns, "label").agg(F.expr("count(*) AS weight")), _ROWS_PER_TASK)
     rows = assemble(columns).transform(counts).select(VECTOR, "label", "weight")
-    return _Binned(rows, [bucketizer, untag, assemble(columns)], [*columns, VECTOR])
+    return _Binned(rows, [bucketizer, renumber, assemble(columns)], [*columns, VECTOR])
 
 
 def _bin_edges(examples: Examples, bins: int) -> dict[str, list[float]]:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.functions.sql_text import signed_log
 from tiercast.operators.cleaning import drop_missing
 from tiercast.operators.joins import attach
 
@@ -77,11 +78,6 @@ def split_cells(values: DataFrame, cells: DataFrame, series: Sequence[str], carr
     return _summarise(inside, [*series, *carry, "start"], part, _EXACT_TOTAL).drop("start")
 
 
-def signed_log(column: str) -> str:
-    """Return SQL for a logarithm that keeps the order of all numbers, zero and the negative ones included."""
-    return f"signum(`{column}`) * log1p(abs(`{column}`))"
-
-
 def _grid_step(column: str) -> str:
     return f"floor({signed_log(column)} * {_GRID_STEPS})"
 

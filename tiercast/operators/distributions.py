@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.functions.sql_text import sql_array
 from tiercast.operators.cells import WEIGHTED_MEAN, WEIGHTED_SCATTER, count_values, stack_values
 from tiercast.operators.cleaning import drop_missing
 from tiercast.operators.joins import attach
@@ -55,7 +56,7 @@ def describe_approximately(
             f"{sketched_quantiles(value, QUARTILES, sketch_size)} AS quantiles)"
         )
 
-    wide = drop_missing(df, *by).groupBy(*by).agg(F.expr(f"array({', '.join(map(figures, columns))}) AS figures"))
+    wide = drop_missing(df, *by).groupBy(*by).agg(F.expr(f"{sql_array(map(figures, columns))} AS figures"))
     summary = _name_quartiles(wide.select(*by, F.inline("figures")).where("n_values > 0"))
     return summary.select(*by, "measure", "n_values", *STATISTICS)
 

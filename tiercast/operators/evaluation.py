@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.functions.sql_text import sql_array
 from tiercast.operators.cleaning import drop_missing
 
 _SCORES = ("precision_score", "recall_score", "f1_score")
@@ -85,7 +86,7 @@ def classification_report(df: DataFrame, label: str, prediction: str, by: Sequen
         summary("macro", "avg({})"),
         summary("weighted", "sum({} * support) / sum(support)"),
     )
-    entries = per_class.groupBy(*by).agg(F.expr(f"concat({classes}, array({', '.join(summaries)})) AS entries"))
+    entries = per_class.groupBy(*by).agg(F.expr(f"concat({classes}, {sql_array(summaries)}) AS entries"))
     return entries.select(*by, F.inline("entries")).where("support IS NOT NULL")
 
 

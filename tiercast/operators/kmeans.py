@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tiercast.functions.sql_text import sql_array
 from tiercast.operators import lloyd
 from tiercast.operators.cells import (
     cell_budget,
@@ -159,5 +160,5 @@ def _nearest(measure: str, clusters: Sequence[tuple[str, str]]) -> Column:
     """Choose among clusters given as SQL for centre and id, by ascending centre; the last may be null."""
     cuts = (f"({lower} + {upper}) / 2" for (lower, _), (upper, _) in pairwise(clusters))
     passed = "".join(f" + if(double(`{measure}`) > {cut}, 1, 0)" for cut in cuts)
-    ids = ", ".join(cluster_id for _, cluster_id in clusters)
-    return F.expr(f"int(get(array({ids}), if(`{measure}` IS NULL, NULL, 0){passed}))")
+    ids = sql_array(cluster_id for _, cluster_id in clusters)
+    return F.expr(f"int(get({ids}, if(`{measure}` IS NULL, NULL, 0){passed}))")

@@ -48,10 +48,9 @@ def ltv_training_set(
     to describe the past, and a period before ``label_period`` to train a model that forecasts.
     The centres cover the three measures and ``ltv_revenue``.
     """
-    sales = keep_sales(lines, key, *by)
-    in_features, in_label = feature_period and feature_period.contains(), label_period.contains()
-    if feature_period:
-        sales = sales.where(in_features | in_label)
+    in_features = feature_period.contains() if feature_period else F.lit(True)
+    in_label = label_period.contains()
+    sales = keep_sales(lines, key, *by).where(in_features | in_label)
     # Features and label share one aggregation, which spares a second scan and a join of two entity tables.
     label_revenue = F.when(F.bool_or(in_label), total(F.when(in_label, line_revenue()))).alias("label_revenue")
     labelled = _add_recency_and_ltv(sales.groupBy(*by, key).agg(*purchase_totals(in_features), label_revenue), by)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.dates import year_month
+from tiercast.functions.sql_text import sql_array
 from tiercast.operators.cleaning import drop_missing
 from tiercast.operators.joins import constant
 from tiercast.operators.ranking import number_rows, top_rows
@@ -17,8 +18,8 @@ _SKETCH_LOG_SIZE = 14
 
 def null_counts(df: DataFrame) -> DataFrame:
     """Count each column's nulls, all in one pass. Blank text and zero are not null."""
-    per_column = ", ".join(f"struct('{name}', count(*) - count(`{name}`), count(*))" for name in df.columns)
-    counted = df.selectExpr(f"array({per_column}) AS counts")
+    per_column = sql_array(f"struct('{name}', count(*) - count(`{name}`), count(*))" for name in df.columns)
+    counted = df.selectExpr(f"{per_column} AS counts")
     return counted.selectExpr("inline(counts) AS (column_name, null_rows, total_rows)")
 
 

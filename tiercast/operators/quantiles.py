@@ -7,9 +7,10 @@ them, which takes two or three aggregations and no sort.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiercast.functions.sql_text import sql_array
 from tiercast.operators.cells import cell_budget, count_values, grid_cells, split_cells, stack_values
 from tiercast.runtime import materialise
 
@@ -37,7 +38,8 @@ def quantiles(
 def sketched_quantiles(value: str, fractions: Sequence[float], sketch_size: int) -> str:
     """Return the SQL aggregate for approximate quantiles of a double; it is null without values."""
     sketch = f"kll_sketch_agg_double({value}, {sketch_size})"
-    return f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, {_array(fractions)}), NULL)"
+    ranks = sql_array(f"double({fraction})" for fraction in fractions)
+    return f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, {ranks}), NULL)"
 
 
 def weighted_quantiles(values: DataFrame, series: Sequence[str], fractions: Sequence[float]) -> DataFrame:
@@ -45,33 +47,38 @@ def weighted_quantiles(values: DataFrame, series: Sequence[str], fractions: Sequ
     budget = cell_budget(values)
     if values.count() <= budget:
         return values.groupBy(*series).agg(F.percentile("value", list(fractions), F.col("weight")).alias("quantiles"))
-    positions = f"transform({_array(fractions)}, p -> p * (n - 1))"
-    found = _cells_at(values, series, positions, parts=max(2, budget // len(fractions)))
-    value_at = "array_max(filter(cells, cell -> cell.before <= {})).low".format
-    below, above = value_at("floor(at)"), value_at("ceil(at)")
-    between = f"if({below} = {above}, {below}, (ceil(at) - at) * {below} + (at - floor(at)) * {above})"
+    positions = F.transform(F.lit(list(map(float, fractions))), lambda fraction: fraction * (F.col("n") - 1))
     return (
-        found.groupBy(*series, "n")
-        .agg(F.expr("collect_list(struct(before, low)) AS cells"))
-        .select(*series, F.expr(f"transform({positions}, at -> {between}) AS quantiles"))
+        _cells_at(values, series, positions, parts=max(2, budget // len(fractions)))
+        .groupBy(*series, "n")
+        .agg(F.collect_list(F.struct("before", "low")).alias("cells"))
+        .select(*series, F.transform(positions, _interpolated).alias("quantiles"))
     )
 
 
-def _array(fractions: Sequence[float]) -> str:
-    return f"array({', '.join(f'{float(fraction)!r}D' for fraction in fractions)})"
-
-
-def _cells_at(values: DataFrame, series: Sequence[str], positions: str, parts: int) -> DataFrame:
+def _cells_at(values: DataFrame, series: Sequence[str], positions: Column, parts: int) -> DataFrame:
     """Return the at most two single-value cells around each position, and how many rows are ``before`` them."""
+    before, weight = F.col("before"), F.col("weight")
 
     def locate(cells: DataFrame) -> DataFrame:
-        running = F.sum("weight").over(Window.partitionBy(*series, "before").orderBy("low"))
-        placed = cells.drop("total", "scatter").withColumn("before", running + F.expr("before - weight"))
-        return placed.where(f"exists({positions}, at -> ceil(at) >= before AND floor(at) < before + weight)")
+        """Place cells that so far know only what lies before their parent, and keep those at a position."""
+        within_parent = F.sum(weight).over(Window.partitionBy(*series, before).orderBy("low")) - weight
+        placed = cells.drop("total", "scatter").withColumn("before", before + within_parent)
+        return placed.where(F.exists(positions, lambda at: (F.ceil(at) >= before) & (F.floor(at) < before + weight)))
 
-    size = F.sum("weight").over(Window.partitionBy(*series))
-    found = materialise(locate(grid_cells(values, series).withColumns({"n": size, "before": F.expr("0L")})))
+    whole_series = {"n": F.sum(weight).over(Window.partitionBy(*series)), "before": F.lit(0)}
+    found = materialise(locate(grid_cells(values, series).withColumns(whole_series)))
     while not (coarse := found.where("low < high")).isEmpty():
-        finer = split_cells(values, coarse.withColumn("parts", F.lit(parts)), series, carry=("n", "before"))
+        finer = split_cells(values, coarse.withColumn("parts", F.lit(parts)), series, carry=list(whole_series))
         found = materialise(found.where("low = high").unionByName(locate(finer)))
     return found
+
+
+def _interpolated(position: Column) -> Column:
+    lower, upper = F.floor(position), F.ceil(position)
+    below, above = _value_at(lower), _value_at(upper)
+    return F.when(below == above, below).otherwise((upper - position) * below + (position - lower) * above)
+
+
+def _value_at(rank: Column) -> Column:
+    return F.array_max(F.filter("cells", lambda cell: cell["before"] <= rank))["low"]

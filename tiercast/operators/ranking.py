@@ -1,11 +1,11 @@
 """Numbering of rows by a total order, without sorting a whole table in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiercast.functions.sql_text import sql_array
 from tiercast.operators.joins import attach
 from tiercast.runtime import materialise
 
@@ -20,11 +20,12 @@ def number_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     ordered = materialise(
         df.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    parts = sorted(ordered.groupBy("_part").agg(F.min("_serial"), F.count("*")).collect()) or [(0, 0, 0)]
-    starts = accumulate((size for _, _, size in parts), initial=1)
-    shifts = {part: start - first for (part, first, _), start in zip(parts, starts, strict=False)}
-    shift = F.expr(f"array({', '.join(f'{shifts.get(part, 0)}L' for part in range(max(shifts) + 1))})[_part]")
-    return ordered.withColumn("place", F.col("_serial") + shift).drop("_part", "_serial")
+    shifts, next_place = {}, 1
+    for part, first_serial, size in sorted(ordered.groupBy("_part").agg(F.min("_serial"), F.count("*")).collect()):
+        shifts[part] = next_place - first_serial
+        next_place += size
+    shift_by_part = sql_array(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
+    return ordered.withColumn("place", F.expr(f"_serial + {shift_by_part}[_part]")).drop("_part", "_serial")
 
 
 def order_clusters(df: DataFrame, cluster: str, value: str, ascending: bool = True) -> DataFrame:

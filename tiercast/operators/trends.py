@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.dates import Period, elapsed_days, moment
 from tiercast.functions.money import total
+from tiercast.functions.sql_text import sql_array
 from tiercast.operators.cleaning import clean_lines, keep_sales, label_periods
 from tiercast.operators.rfm import (
     add_recency,
@@ -77,7 +78,7 @@ def rfm_snapshots(lines: DataFrame, key: str, dates: Sequence[date]) -> DataFram
                 "replaced": F.lead("first_seen", 1, len(days) + 1).over(in_order),
             }
         )
-        .withColumn("as_of", F.expr(f"explode(slice(array({', '.join(days)}), first_seen, replaced - first_seen))"))
+        .withColumn("as_of", F.expr(f"explode(slice({sql_array(days)}, first_seen, replaced - first_seen))"))
     )
     recency = elapsed_days(F.col("last_purchase"), F.expr("cast(as_of AS timestamp_ntz)"))
     return standing.select("as_of", key, recency.alias("recency"), "frequency", "revenue")
