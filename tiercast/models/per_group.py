@@ -19,7 +19,7 @@ from tiercast.models.examples import condense
 from tiercast.operators.cleaning import drop_missing
 from tiercast.operators.features import FEATURES, LABEL
 from tiercast.operators.joins import attach
-from tiercast.runtime import ship_with_tasks
+from tiercast.runtime import ship_with_tasks, spread_groups
 
 ship_with_tasks(__name__)
 
@@ -47,7 +47,8 @@ def fit_group_models(
             .append_column("train_rows", pa.array([weights.sum()]))
         )
 
-    return points.groupBy(*by).applyInArrow(fit, StructType([*train.select(*by).schema, *StructType.fromDDL(_MODEL)]))
+    schema = StructType([*train.select(*by).schema, *StructType.fromDDL(_MODEL)])
+    return spread_groups(points, by).groupBy(*by).applyInArrow(fit, schema)
 
 
 def predict_by_group(

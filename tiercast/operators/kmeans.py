@@ -31,7 +31,7 @@ from tiercast.operators.cells import (
     stack_values,
 )
 from tiercast.operators.joins import attach
-from tiercast.runtime import materialise, ship_with_tasks
+from tiercast.runtime import materialise, ship_with_tasks, spread_groups
 
 ship_with_tasks(lloyd.__name__)
 
@@ -60,7 +60,7 @@ def fit_kmeans(
     is_small = values.count() <= cell_budget(values)
     cells = single_value_cells(values, series) if is_small else grid_cells(values, series)
     ks = {column: [k] for column, k in k_by_column.items()}
-    return _fit(values, cells, series, ks, descending, partial(lloyd.from_quantiles, max_iter=max_iter))
+    return _fit(values, cells, by, ks, descending, partial(lloyd.from_quantiles, max_iter=max_iter))
 
 
 def search_kmeans(
@@ -83,13 +83,13 @@ def search_kmeans(
     values = stack_values(df, columns, by).withColumn("weight", F.expr("1L"))
     solver = partial(lloyd.best_of_restarts, max_iter=max_iter, restarts=restarts, seed=seed)
     cells = grid_cells(values, series, exact=False)
-    return _fit(values, cells, series, dict.fromkeys(columns, list(ks)), descending, solver)
+    return _fit(values, cells, by, dict.fromkeys(columns, list(ks)), descending, solver)
 
 
 def _fit(
     values: DataFrame,
     cells: DataFrame,
-    series: list[str],
+    by: Sequence[str],
     ks: Mapping[str, Sequence[int]],
     descending: Collection[str],
     solver: Solver,
@@ -97,6 +97,7 @@ def _fit(
     """Solve every series on its cells; split the cells that were too coarse and solve those series again."""
     if min(map(min, ks.values())) < 1:
         raise ValueError("The number of clusters must be at least 1.")
+    series = [*by, "measure"]
     cluster_fields = StructType.fromDDL(_CLUSTER_SCHEMA)
     schema = StructType([*cells.schema, StructField("parts", LongType()), *cluster_fields]).toNullable()
     no_rows, budget = to_arrow_schema(schema).empty_table(), cell_budget(values)
@@ -118,7 +119,7 @@ def _fit(
 
     clusters = []
     while True:
-        outcomes = materialise(cells.groupBy(*series).applyInArrow(solve, schema))
+        outcomes = materialise(spread_groups(cells, by).groupBy(*series).applyInArrow(solve, schema))
         clusters.append(outcomes.where("parts IS NULL").select(*series, *cluster_fields.names))
         coarse = outcomes.where("parts > 1")
         if coarse.isEmpty():

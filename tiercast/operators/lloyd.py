@@ -3,7 +3,7 @@
 from bisect import bisect_right
 from decimal import Context, Decimal, localcontext
 from itertools import accumulate, pairwise
-from math import ceil, floor, log
+from math import ceil, floor, isclose, log
 from typing import NamedTuple
 
 import numpy as np
@@ -122,7 +122,8 @@ class _Series:
             if start >= end:
                 continue
             members = self.weight_before[end] - self.weight_before[start]
-            if self.low[start] == self.high[end - 1] and (at_means or np.isclose(centre, self.low[start], 1e-12)):
+            if self.low[start] == self.high[end - 1] and (at_means or isclose(centre, self.low[start])):
+                # The mean of equal values is that value, whatever the division rounded it to.
                 centre = self.low[start]
             elif at_means:
                 centre = float(_EXACT_SUMS.subtract(self.total_before[end], self.total_before[start])) / members

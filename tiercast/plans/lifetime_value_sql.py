@@ -42,7 +42,8 @@ LTV_HISTOGRAM = f"""{_WITH_STAGES},
     ranges AS (SELECT stage, min(v) AS low, max(v) AS high, if(low < high, 20, 1) AS bins FROM stages GROUP BY stage),
     bounds AS (
         SELECT stage, bin_no::INT AS bin_no, bin_no = bins - 1 AS is_last,
-               low + bin_no * (high - low) / 20 AS lower_bound, low + (bin_no + 1) * (high - low) / 20 AS upper_bound
+               low + bin_no * (high - low) / 20 AS lower_bound,
+               if(is_last, high, low + (bin_no + 1) * (high - low) / 20) AS upper_bound
         FROM (SELECT *, unnest(range(bins)) AS bin_no FROM ranges))
 SELECT stage, bin_no, lower_bound, upper_bound,
        count(*) FILTER (v >= lower_bound AND (v < upper_bound OR is_last)) AS customers

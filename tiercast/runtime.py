@@ -6,7 +6,7 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -76,6 +76,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
+def spread_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give every core a share of the groups. Left alone, Spark packs small but costly groups into one task."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *by) if by else df
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of a few independent actions side by side; results keep the items' order."""
     items = list(items)
