@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, line, rows_of, run_sql, write_rows
 from tiercast.operators.rfm import CLUSTERS, MEASURES
 from tiercast.plans import lifetime_value, profiling, segments
 from tiercast.plans.shared_sql import IN_LABEL_PERIOD, SALES, measures
@@ -46,6 +46,14 @@ def test_distinct_counts(spark, medium_tables):
         assert estimate[3:] == pytest.approx(exact[3:], rel=0.03)
 
 
+def test_sketches_of_a_market_without_ids_or_prices(spark, tmp_path):
+    write_rows(tmp_path / "order_lines.parquet", [line(None, None, "2018-04-01", quantity=2, price=None)])
+    counts = profiling.approx_count_entities(spark, str(tmp_path))
+    assert rows_of(counts) == [("north", 0, 1, 0, 0), ("north", 201804, 1, 0, 0)]
+    profile = profiling.approx_describe_numeric(spark, str(tmp_path))
+    assert rows_of(profile) == [("north", "quantity", 1, 2, None, 2, 2, 2, 2, 2)]
+
+
 def test_capping_of_orders(spark, medium_tables):
     capped = lifetime_value.approx_winsorize_ltv(spark, medium_tables)
     exact = run_sql(medium_tables, f"SELECT entity, revenue FROM {measures('order_id', IN_LABEL_PERIOD)}")

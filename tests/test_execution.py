@@ -6,11 +6,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
+from tests.support import assert_same_rows, physical_plan, random_lines, rows_of, run_sql, write_rows
 from tiercast.cli import JOBS, build_parser, main
 from tiercast.operators.joins import BROADCAST_SETTING, attach
 from tiercast.operators.ranking import number_rows
-from tiercast.plans import incremental_sql, ingestion, lifetime_value, profiling, profiling_sql, segments_sql
+from tiercast.plans import (
+    incremental_sql,
+    ingestion,
+    lifetime_value,
+    lifetime_value_sql,
+    profiling,
+    profiling_sql,
+    segments_sql,
+)
 from tiercast.plans.inputs import stream_path, table_path
 from tiercast.runtime import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tiercast.streaming.order_lines import order_totals
@@ -27,6 +35,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_intermediate_tables_live_in_the_shared_folder_and_not_on_executors(spark, tmp_path):
+    source = tmp_path / "order_lines.parquet"
+    write_rows(source, random_lines(500))
+    expected = run_sql(str(tmp_path), lifetime_value_sql.LTV_TRAINING_SET_PER_MARKET)
+    training = lifetime_value.ltv_training_set_per_market(spark, str(tmp_path))
+    source.unlink()
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(training, expected)
+
+
 def test_figures_too_large_to_broadcast_are_joined_with_the_hot_group_spread_out(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(6000).selectExpr("if(id % 3 = 0, 0, id % 100) AS market", "id")

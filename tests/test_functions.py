@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tiercast.functions.dates import Period, elapsed_days, moment, year_month
+from tiercast.functions.dates import Period, add_months, elapsed_days, moment, year_month
 from tiercast.functions.parsing import parse_timestamp
 from tiercast.functions.segments import encode_segment, format_prediction, value_segment
 
@@ -35,6 +35,11 @@ def test_year_month_at_a_boundary(evaluate):
     assert evaluate(year_month(at("2017-12-31 23:59:59.999999")), year_month(at("2018-01-01"))) == [201712, 201801]
 
 
+def test_adding_months_crosses_years_and_stops_at_the_end_of_a_month():
+    assert add_months(date(2018, 3, 1), -3) == date(2017, 12, 1)
+    assert add_months(date(2018, 8, 31), 6) == date(2019, 2, 28)
+
+
 def test_period_is_parsed_and_checked():
     assert Period.parse("2018-03-01/2018-06-01") == Period(date(2018, 3, 1), date(2018, 6, 1))
     with pytest.raises(ValueError, match="start before"):

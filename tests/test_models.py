@@ -5,14 +5,16 @@ from functools import partial
 import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.linalg import Vectors
 
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 from tiercast.models.bundle import ModelBundle, load_model, save_model
 from tiercast.models.catalogue import MODELS, fit_model
 from tiercast.models.comparison import compare_models, cross_validate
-from tiercast.models.examples import prepare_examples
+from tiercast.models.examples import condense, prepare_examples
 from tiercast.models.per_group import fit_group_models, predict_by_group
+from tiercast.models.stages import VECTOR, FourierFeatures
 from tiercast.operators.features import FEATURES, split_bucket, split_train_test, train_rows
 from tiercast.plans.inputs import customer_training
 from tiercast.runtime import concurrently, materialise
@@ -125,6 +127,23 @@ def test_logistic_regression_reaches_the_minimum_of_its_loss(sample):
     assert -np.log(chances[np.arange(len(labels)), labels]).mean() == pytest.approx(least, abs=0.005)
 
 
+def test_condensing_keeps_every_row_and_does_not_grow_with_copies(sample):
+    _, examples = sample
+    tenfold = examples.rows.selectExpr("*", "explode(sequence(1, 10))")
+    once, many = (condense(rows, FEATURES, ["label"]) for rows in (examples.rows, tenfold))
+    assert once.count() == many.count()
+    totals = many.selectExpr("sum(weight)", "sum(weight * revenue)")
+    assert_same_rows(totals, tenfold.selectExpr("count(*)", "double(sum(revenue))"))
+
+
+def test_fourier_features_approximate_the_gaussian_kernel(spark):
+    points = np.random.default_rng(1).normal(size=(20, 3))
+    table = spark.createDataFrame([(Vectors.dense(point),) for point in points], [VECTOR])
+    mapped = np.array([row[VECTOR] for row in FourierFeatures(0.3, frequencies=5000).transform(table).collect()])
+    kernel = np.exp(-0.3 * ((points[:, None] - points) ** 2).sum(axis=2))
+    assert mapped @ mapped.T == pytest.approx(kernel, abs=0.05)
+
+
 def test_boosting_beats_the_score_rule_and_is_repeatable(sample):
     train, examples = sample
     predicted = fit_model("gradient_boosting", examples, trees=10).transform(train).toPandas()

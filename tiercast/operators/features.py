@@ -11,6 +11,8 @@ FEATURES = (*SCORE_COLUMNS, "segment_code")
 LABEL = "ltv_cluster"
 
 TRAIN, TEST = "train", "test"
+
+# The hold-out: the seed that is hashed with each key, and the share of keys kept for testing.
 SPLIT_SEED = 56
 TEST_SHARE = 0.05
 _BUCKETS = 10_000
