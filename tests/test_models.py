@@ -13,7 +13,7 @@ from tiercast.models.bundle import ModelBundle, load_model, save_model
 from tiercast.models.catalogue import MODELS, fit_model
 from tiercast.models.comparison import compare_models, cross_validate
 from tiercast.models.examples import condense, prepare_examples
-from tiercast.models.per_group import fit_group_models, predict_by_group
+from tiercast.models.logistic import fit_group_models, predict_by_group
 from tiercast.models.stages import VECTOR, FourierFeatures
 from tiercast.operators.features import FEATURES, split_bucket, split_train_test, train_rows
 from tiercast.plans.inputs import customer_training
@@ -124,7 +124,7 @@ def test_logistic_regression_reaches_the_minimum_of_its_loss(sample):
     predicted = fit_model("logistic_regression", examples).transform(train).toPandas()
     chances, labels = np.stack(predicted["probabilities"]), predicted["ltv_cluster"].to_numpy()
     least = brute_force.softmax_log_loss(predicted[list(FEATURES)].to_numpy(float), labels)
-    assert -np.log(chances[np.arange(len(labels)), labels]).mean() == pytest.approx(least, abs=0.005)
+    assert -np.log(chances[np.arange(len(labels)), labels]).mean() == pytest.approx(least, abs=1e-6)
 
 
 def test_condensing_keeps_every_row_and_does_not_grow_with_copies(sample):

@@ -8,7 +8,7 @@ from tiercast.models.bundle import ModelBundle, load_model, save_model
 from tiercast.models.catalogue import MAIN_MODEL, SAVED_MODEL, fit_model, model_kind
 from tiercast.models.comparison import Comparison, compare_models, held_out_report, split_scores
 from tiercast.models.examples import prepare_examples
-from tiercast.models.per_group import fit_group_models, predict_by_group
+from tiercast.models.logistic import fit_group_models, predict_by_group
 from tiercast.operators.cleaning import filter_market
 from tiercast.operators.features import FEATURES, split_train_test, train_rows
 from tiercast.operators.lifetime_value import ltv_training_set

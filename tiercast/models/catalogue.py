@@ -9,7 +9,8 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.regression import Regressor
 
 from tiercast.models.examples import Examples
-from tiercast.models.linear import linear_regression, linear_svm, logistic_regression, rbf_svm
+from tiercast.models.linear import linear_regression, linear_svm, rbf_svm
+from tiercast.models.logistic import logistic_regression
 from tiercast.models.neighbours import knn_classifier
 from tiercast.models.network import neural_network
 from tiercast.models.stages import VECTOR, assemble, project

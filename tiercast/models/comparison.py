@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tiercast.models.catalogue import MODELS, ModelKind, fit_model, model_kind
 from tiercast.models.examples import prepare_examples
-from tiercast.models.per_group import fit_group_models, predict_by_group
+from tiercast.models.logistic import fit_group_models, predict_by_group
 from tiercast.operators.evaluation import accuracy, classification_report, r_squared
 from tiercast.operators.features import LABEL, TEST, split_bucket, train_rows
 from tiercast.operators.joins import attach

@@ -1,45 +1,31 @@
-"""Regressions and support vector machines on MLlib."""
+"""Linear regression and support vector machines on MLlib."""
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
+from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
 
 from tiercast.functions.sql_text import largest, sql_array
 from tiercast.models.examples import Examples, condense, lay_out
 from tiercast.models.stages import VECTOR, FourierFeatures, VectorsToArrays, assemble, project, scaled_features
+from tiercast.operators.rfm import CLUSTERS
 from tiercast.runtime import concurrently, materialise
 
 _POINTS_PER_TASK = 4_000
 
 
-def logistic_regression(examples: Examples, c: float = 1.0, max_iter: int = 500) -> PipelineModel:
-    """Multinomial logistic regression: ``c`` times the summed log loss plus half the squared unscaled weights."""
-    estimator = LogisticRegression(
-        family="multinomial",
-        regParam=1 / (c * examples.size),
-        standardization=False,
-        maxIter=max_iter,
-        featuresCol=VECTOR,
-        weightCol="weight",
-        probabilityCol="probabilities",
-        rawPredictionCol="_margins",
-        predictionCol="_tier",
-    )
-    finish = [VectorsToArrays(["probabilities"]), project({"prediction": "int(_tier)"}, [VECTOR, "_margins", "_tier"])]
-    return Pipeline(stages=[assemble(examples.features), estimator, *finish]).fit(_points(examples))
-
-
 def linear_regression(examples: Examples) -> PipelineModel:
     """Ordinary least squares on the tier number, in one pass over the rows.
 
-    The overall score is the sum of three other features, so the normal equations are singular. MLlib
-    then iterates on them without touching the data again, which makes a tight tolerance free.
+    The overall score is the sum of the three clusters, so leaving it out changes no fitted value and
+    keeps the normal equations regular. Should they be singular all the same, MLlib iterates on them
+    without touching the data again, which makes a tight tolerance free.
     """
+    redundant = {"overall_score"} if set(CLUSTERS) <= set(examples.features) else set()
+    independent = assemble([name for name in examples.features if name not in redundant])
     estimator = LinearRegression(solver="normal", maxIter=10_000, tol=1e-15, featuresCol=VECTOR, predictionCol="_value")
     finish = project({"prediction": "_value"}, [VECTOR, "_value"])
-    return Pipeline(stages=[assemble(examples.features), estimator, finish]).fit(examples.rows)
+    return Pipeline(stages=[independent, estimator, finish]).fit(examples.rows)
 
 
 def linear_svm(examples: Examples, c: float = 1.0, max_iter: int = 50) -> PipelineModel:
@@ -65,7 +51,8 @@ def rbf_svm(
 
 def _one_against_rest(examples: Examples, preparation: list, c: float, max_iter: int) -> PipelineModel:
     """Fit the machines side by side and let the largest margin win; MLlib's wrapper would score in Python."""
-    prepared = materialise(PipelineModel(preparation).transform(_points(examples)).select(VECTOR, "label", "weight"))
+    points = lay_out(condense(examples.rows, examples.features, ["label"]), _POINTS_PER_TASK)
+    prepared = materialise(PipelineModel(preparation).transform(points).select(VECTOR, "label", "weight"))
 
     def fit(tier: int) -> LinearSVCModel:
         machine = LinearSVC(regParam=1 / (c * examples.size), standardization=False, maxIter=max_iter, tol=1e-4)
@@ -78,7 +65,3 @@ def _one_against_rest(examples: Examples, preparation: list, c: float, max_iter:
     prediction = f"{sql_array(examples.tiers)}[{winner}]"
     finish = [VectorsToArrays(margins), project({"prediction": prediction}, ["_logs", VECTOR, *margins])]
     return PipelineModel([*preparation, *machines, *finish])
-
-
-def _points(examples: Examples) -> DataFrame:
-    return lay_out(condense(examples.rows, examples.features, ["label"]), _POINTS_PER_TASK)

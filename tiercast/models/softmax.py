@@ -1,0 +1,50 @@
+"""Newton's method for multinomial logistic regression, on sums that any number of tasks can contribute to.
+
+Coefficients have one row per tier: the intercept, then a weight per feature.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+_MAX_EVALUATIONS = 200
+
+
+def loss_terms(
+    rows: pa.Table | pa.RecordBatch, features: Sequence[str], tiers: Sequence[int], coefficients: np.ndarray
+) -> np.ndarray:
+    """Return the log loss of rows with a ``label`` and a ``weight``, its gradient and its Hessian, in one vector."""
+    design = np.column_stack([np.ones(len(rows)), *(rows[name].to_numpy() for name in features)])
+    weights, targets = rows["weight"].to_numpy(), rows["label"].to_numpy()[:, None] == tiers
+    scores = design @ coefficients.T
+    log_chances = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+    chances, each_tier = np.exp(log_chances), range(len(tiers))
+    gradient = (chances - targets).T * weights @ design
+    curvature = weights[:, None, None] * chances[:, :, None] * (np.eye(len(tiers)) - chances[:, None, :])
+    hessian = np.block([[design.T * curvature[:, a, b] @ design for b in each_tier] for a in each_tier])
+    return np.concatenate([[-weights @ log_chances[targets]], gradient.ravel(), hessian.ravel()])
+
+
+def minimise(summed_terms: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance: float) -> np.ndarray:
+    """Minimise the log loss plus half the squared weights, until a step promises to gain less than ``tolerance``."""
+    penalty = np.tile(np.arange(start.shape[1]) > 0, len(start))
+    best, least_loss = start.ravel(), np.inf
+    step = slope = np.zeros(start.size)
+    for _ in range(_MAX_EVALUATIONS):
+        trial = best - step
+        (log_loss,), gradient, hessian = np.split(summed_terms(trial.reshape(start.shape)), [1, 1 + start.size])
+        if (loss := log_loss + penalty @ trial**2 / 2) <= least_loss:
+            best, least_loss, slope = trial, loss, gradient + penalty * trial
+            step = _solve_balanced(hessian.reshape(start.size, -1) + np.diag(penalty), slope)
+        else:
+            step = step / 2
+        if slope @ step <= tolerance:
+            break
+    return best.reshape(start.shape)
+
+
+def _solve_balanced(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Solve a singular system whose unknowns differ vastly in scale, as revenue and a score do."""
+    scale = np.sqrt(np.maximum(np.diag(matrix), 1))
+    return np.linalg.lstsq(matrix / np.outer(scale, scale), vector / scale, rcond=1e-13)[0] / scale
