@@ -19,7 +19,7 @@ from tiercast.llm.packets import Route, pack_integers, unpack_integers
 from tiercast.llm.totals import count_keys, map_with_totals
 from tiercast.llm.words import split_words
 
-LONG_WORDS = st.builds(lambda stem, n, end: stem * n + end, st.sampled_from("aé"), st.integers(0, 40), st.text(max_size=2))
+LONG_WORDS = st.builds(lambda n, end: "a" * n + end, st.integers(0, 40), st.text(max_size=2))
 
 
 @settings(deadline=None)

@@ -15,7 +15,9 @@ def texts(spark, small_tables):
     return {row.doc_id: row.text for row in queries.corpus_table(spark, small_tables).collect()}
 
 
-@pytest.mark.parametrize("name", ["embedding_duplicates", "url_verdicts", "document_duplicates", "benchmark_contamination"])
+@pytest.mark.parametrize(
+    "name", ["embedding_duplicates", "url_verdicts", "document_duplicates", "benchmark_contamination"]
+)
 def test_query_equals_its_sql(spark, medium_tables, name):
     found = getattr(queries, name)(spark, medium_tables)
     expected = corpus_sql(medium_tables, getattr(queries_sql, name.upper()))
