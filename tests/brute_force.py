@@ -73,6 +73,15 @@ def softmax_log_loss(features: np.ndarray, labels: np.ndarray) -> float:
     return -np.mean(np.sum(y * log_p, axis=1))
 
 
+def squared_hinge_weights(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Return the intercept and weights of a support vector machine with C = 1, by plain gradient descent."""
+    x = np.column_stack([np.ones(len(features)), features])
+    weights, rate = np.zeros(x.shape[1]), 1 / (1 + 2 * np.linalg.norm(x, 2) ** 2)
+    for _ in range(20_000):
+        weights -= rate * (np.r_[0, weights[1:]] - 2 * (signs * np.maximum(1 - signs * (x @ weights), 0)) @ x)
+    return weights
+
+
 def typed_line(fields: Sequence[str | None]) -> tuple | None:
     """Type seven text fields, or return None if one of them cannot be typed."""
     converters = (_identifier, _identifier, _time, _identifier, _amount(12, 3), _amount(14, 4))

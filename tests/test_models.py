@@ -13,6 +13,7 @@ from tiercast.models.bundle import ModelBundle, load_model, save_model
 from tiercast.models.catalogue import MODELS, fit_model
 from tiercast.models.comparison import compare_models, cross_validate
 from tiercast.models.examples import condense, prepare_examples
+from tiercast.models.linear import fit_machines
 from tiercast.models.logistic import fit_group_models, predict_by_group
 from tiercast.models.stages import VECTOR, FourierFeatures
 from tiercast.operators.features import FEATURES, split_bucket, split_train_test, train_rows
@@ -127,6 +128,26 @@ def test_logistic_regression_reaches_the_minimum_of_its_loss(sample):
     assert -np.log(chances[np.arange(len(labels)), labels]).mean() == pytest.approx(least, abs=1e-6)
 
 
+def test_every_groups_model_reaches_the_minimum_of_its_loss_on_the_rows(sample):
+    rows = sample[0].withColumn("part", split_bucket("customer_id") % 3)
+    table = rows.toPandas()
+    for model in fit_group_models(rows.repartition(4), ["part"]).collect():
+        own = table[table["part"] == model.part]
+        features, labels = own[model.features].to_numpy(float), own["ltv_cluster"].to_numpy()
+        scores = np.column_stack([np.ones(len(own)), features]) @ np.reshape(model.coefficients, (3, -1)).T
+        loss = np.mean(np.logaddexp.reduce(scores, axis=1) - scores[np.arange(len(own)), labels])
+        assert loss == pytest.approx(brute_force.softmax_log_loss(features, labels), abs=1e-5)
+
+
+def test_support_vector_machines_reach_the_minimum_of_their_loss_on_the_rows(spark):
+    random = np.random.default_rng(4)
+    labels = random.integers(0, 3, 600)
+    points = random.normal(size=(600, 3)) + 1.5 * np.eye(3)[labels]
+    rows = spark.createDataFrame(list(zip(points.tolist(), labels.tolist(), strict=True)), "x array<double>, label int")
+    expected = [brute_force.squared_hinge_weights(points, np.where(labels == tier, 1, -1)) for tier in range(3)]
+    assert fit_machines(rows, [0, 1, 2], c=1.0, tolerance=1e-9) == pytest.approx(np.array(expected), abs=1e-6)
+
+
 def test_condensing_keeps_every_row_and_does_not_grow_with_copies(sample):
     _, examples = sample
     tenfold = examples.rows.selectExpr("*", "explode(sequence(1, 10))")
@@ -159,7 +180,7 @@ def test_boosting_beats_the_score_rule_and_is_repeatable(sample):
 def test_the_full_tree_fits_its_training_rows_at_least_as_well_as_the_score_rule(sample):
     train, examples = sample
     predicted = fit_model("decision_tree", examples).transform(train).toPandas()
-    assert hit_rate(predicted) >= max(0.9, hit_rate(predicted, brute_force.score_rule(predicted, predicted)))
+    assert hit_rate(predicted) >= max(0.99, hit_rate(predicted, brute_force.score_rule(predicted, predicted)))
 
 
 def test_cross_validation_never_lets_a_row_see_its_own_label(separable):

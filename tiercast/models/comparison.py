@@ -56,7 +56,7 @@ def cross_validate(
 ) -> DataFrame:
     """Add each row's ``fold``, the ``prediction`` of a classifier fitted on the other folds, and ``fold_accuracy``.
 
-    Without a ``model`` it is a logistic regression, for which a single pass serves all folds.
+    Without a ``model`` it is a logistic regression, for which all folds share each pass over the rows.
     """
     folded = labelled.withColumn("fold", split_bucket(key) % folds)
 

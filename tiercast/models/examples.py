@@ -36,17 +36,16 @@ def prepare_examples(train: DataFrame, key: str, features: Sequence[str] = FEATU
 def condense(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Merge the rows that agree in ``by`` and share a cell of a logarithmic grid into one point at their mean.
 
-    Every row counts, through the point's ``weight``. A smooth loss hardly notices the difference, but
-    the number of points is bounded by the features' ranges, so an optimiser's hundreds of iterations
-    no longer each cost a pass over all customers.
+    The number of points is bounded by the features' ranges, and a smooth loss on them, with their ``weight``,
+    is close to that of the rows. So they give an optimiser a cheap start; the fit itself must use the rows.
     """
     cell = (F.expr(f"floor({signed_log(name)} * {_GRID_STEPS}) AS `_{name}_cell`") for name in features)
     means = (F.expr(f"double(sum(`{name}`)) / count(*) AS `{name}`") for name in features)
     return rows.groupBy(*by, *cell).agg(F.expr("count(*) AS weight"), *means).select(*by, "weight", *features)
 
 
-def lay_out(summary: DataFrame, rows_per_task: int) -> DataFrame:
-    """Materialise a weighted summary for many short passes: in even tasks, in an order that makes fits repeat."""
-    summary = materialise(summary)
-    tasks = max(1, ceil(summary.count() / rows_per_task))
-    return materialise(summary.repartition(tasks, *summary.columns).sortWithinPartitions(summary.columns))
+def lay_out(rows: DataFrame, rows_per_task: int, min_tasks: int = 1) -> DataFrame:
+    """Materialise rows for many passes: in even tasks, in an order that makes fits repeat on any machine."""
+    rows = materialise(rows)
+    tasks = max(min_tasks, ceil(rows.count() / rows_per_task))
+    return materialise(rows.repartition(tasks, *rows.columns).sortWithinPartitions(rows.columns))

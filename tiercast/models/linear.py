@@ -1,17 +1,20 @@
-"""Linear regression and support vector machines on MLlib."""
+"""Linear regression on MLlib, and support vector machines by distributed Newton steps."""
+
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 
 from tiercast.functions.sql_text import largest, sql_array
-from tiercast.models.examples import Examples, condense, lay_out
+from tiercast.models.examples import Examples
+from tiercast.models.losses import squared_hinge_loss
+from tiercast.models.newton import ROW_TOLERANCE, minimise, sum_over_rows
 from tiercast.models.stages import VECTOR, FourierFeatures, VectorsToArrays, assemble, project, scaled_features
 from tiercast.operators.rfm import CLUSTERS
-from tiercast.runtime import concurrently, materialise
-
-_POINTS_PER_TASK = 4_000
+from tiercast.runtime import materialise
 
 
 def linear_regression(examples: Examples) -> PipelineModel:
@@ -28,15 +31,13 @@ def linear_regression(examples: Examples) -> PipelineModel:
     return Pipeline(stages=[independent, estimator, finish]).fit(examples.rows)
 
 
-def linear_svm(examples: Examples, c: float = 1.0, max_iter: int = 50) -> PipelineModel:
-    """One linear support vector machine per tier against the rest, on scaled features."""
+def linear_svm(examples: Examples, c: float = 1.0) -> PipelineModel:
+    """One linear support vector machine per tier against the rest, with squared hinge loss on scaled features."""
     scaling = Pipeline(stages=scaled_features(examples.features)).fit(examples.rows)
-    return _one_against_rest(examples, scaling.stages, c, max_iter)
+    return _one_against_rest(examples, scaling.stages, c)
 
 
-def rbf_svm(
-    examples: Examples, c: float = 1.0, frequencies: int = 64, max_iter: int = 50, seed: int = 0
-) -> PipelineModel:
+def rbf_svm(examples: Examples, c: float = 1.0, frequencies: int = 64, seed: int = 0) -> PipelineModel:
     """Support vector machines with a Gaussian kernel, approximated by random Fourier features.
 
     An exact kernel machine needs all pairs of rows. The cosines and sines of ``frequencies`` random
@@ -46,22 +47,27 @@ def rbf_svm(
     scaling = Pipeline(stages=scaled_features(examples.features)).fit(examples.rows)
     summed_variance = np.count_nonzero(scaling.stages[-1].std.toArray()) * (1 - 1 / examples.size)
     gamma = 1 / summed_variance if summed_variance else 1.0
-    return _one_against_rest(examples, [*scaling.stages, FourierFeatures(gamma, frequencies, seed)], c, max_iter)
+    return _one_against_rest(examples, [*scaling.stages, FourierFeatures(gamma, frequencies, seed)], c)
+
+
+def _one_against_rest(examples: Examples, preparation: list, c: float) -> PipelineModel:
+    """Fit all machines on all rows, in shared passes until they converge, and let the largest margin win."""
+    preparation = [*preparation, VectorsToArrays([VECTOR])]
+    rows = materialise(PipelineModel(preparation).transform(examples.rows).select(VECTOR, "label"))
+    coefficients = fit_machines(rows, examples.tiers, c, ROW_TOLERANCE * c * examples.size)
+    machines = sql_array(sql_array(f"{value!r}D" for value in own) for own in coefficients.tolist())
+    products = f"zip_with(_own, array(1D) || {VECTOR}, (_weight, _value) -> _weight * _value)"
+    margins = f"transform({machines}, _own -> aggregate({products}, 0D, (_sum, _term) -> _sum + _term))"
+    prediction = f"{sql_array(examples.tiers)}[{largest('_margins')}]"
+    finish = [project({"_margins": margins}), project({"prediction": prediction}, ["_logs", VECTOR, "_margins"])]
+    return PipelineModel([*preparation, *finish])
 
 
-def _one_against_rest(examples: Examples, preparation: list, c: float, max_iter: int) -> PipelineModel:
-    """Fit the machines side by side and let the largest margin win; MLlib's wrapper would score in Python."""
-    points = lay_out(condense(examples.rows, examples.features, ["label"]), _POINTS_PER_TASK)
-    prepared = materialise(PipelineModel(preparation).transform(points).select(VECTOR, "label", "weight"))
+def fit_machines(rows: DataFrame, tiers: list[int], c: float, tolerance: float) -> np.ndarray:
+    """Return each tier's intercept and weights, for rows of an array of features and a label."""
 
-    def fit(tier: int) -> LinearSVCModel:
-        machine = LinearSVC(regParam=1 / (c * examples.size), standardization=False, maxIter=max_iter, tol=1e-4)
-        machine.setParams(featuresCol=VECTOR, weightCol="weight", rawPredictionCol=f"_margin_{tier}", predictionCol="")
-        return machine.fit(prepared.selectExpr(VECTOR, "weight", f"double(label = {tier}) AS label"))
+    def terms(batch: pa.RecordBatch, coefficients: np.ndarray) -> np.ndarray:
+        points, labels = batch[0].flatten().to_numpy().reshape(len(batch), -1), batch[1].to_numpy()
+        return c * squared_hinge_loss(points, labels[:, None] == tiers, coefficients)
 
-    machines = concurrently(prepared.sparkSession, fit, examples.tiers)
-    margins = [machine.getRawPredictionCol() for machine in machines]
-    winner = largest(sql_array(f"{margin}[1]" for margin in margins))
-    prediction = f"{sql_array(examples.tiers)}[{winner}]"
-    finish = [VectorsToArrays(margins), project({"prediction": prediction}, ["_logs", VECTOR, *margins])]
-    return PipelineModel([*preparation, *machines, *finish])
+    return minimise(partial(sum_over_rows, rows, terms), np.zeros((len(tiers), 1 + len(rows.first()[0]))), tolerance)

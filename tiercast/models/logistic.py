@@ -2,12 +2,13 @@
 
 MLlib scales each feature by its standard deviation. One huge account inflates that of revenue, after
 which its optimiser crawls along a plateau for hundreds of passes; and it fits one group at a time.
-Newton's method is blind to scale. Spark condenses each group to a bounded number of weighted points,
-on which it gets very close to the optimum, and a few distributed steps over all rows close the gap.
+So these models take Newton steps over all rows (see ``newton``), and all groups share each pass. A fit
+on a bounded summary only supplies the start, from which two or three passes reach the optimum.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,27 +18,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiercast.functions.sql_text import largest, sql_array
-from tiercast.models import softmax
 from tiercast.models.examples import Examples, condense
+from tiercast.models.losses import log_loss
+from tiercast.models.newton import ROW_TOLERANCE, Search, elementwise_sum, minimise, sum_over_rows
 from tiercast.models.stages import project
 from tiercast.operators.cleaning import drop_missing
 from tiercast.operators.features import FEATURES, LABEL
 from tiercast.operators.joins import attach
-from tiercast.runtime import ship_with_tasks, spread_groups
+from tiercast.runtime import materialise, ship_with_tasks, spread_groups
 
-ship_with_tasks(softmax.__name__)
+ship_with_tasks(__name__)
 
-# The gain in mean loss that is still worth a step on the condensed points, and one over all rows.
-_POINT_TOLERANCE, _ROW_TOLERANCE = 1e-13, 1e-8
-_MODEL = "tiers array<int>, coefficients array<double>, train_rows bigint"
+# The gain in mean loss that is still worth a step on the summary.
+_START_TOLERANCE = 1e-13
+_SEARCH = "struct<best: array<double>, loss: double, step: array<double>, gain: double>"
 
 
 def logistic_regression(examples: Examples) -> PipelineModel:
     """Minimise the summed log loss plus half the squared weights of the unscaled features."""
     features, tiers = examples.features, examples.tiers
-    rough = fit_group_models(examples.rows.withColumn("_all", F.lit(True)), ["_all"], features, "label").first()
-    start = np.reshape(rough.coefficients, (len(tiers), -1))
-    coefficients = softmax.minimise(partial(_terms_of_all_rows, examples), start, _ROW_TOLERANCE * examples.size)
+    rows = _as_points(examples.rows, [], features, "label")
+    start = _starts(rows.withColumn("_all", F.lit(True)), ["_all"], features).first().search.best
+    terms = partial(sum_over_rows, rows, partial(_terms, features, tiers))
+    coefficients = minimise(terms, np.reshape(start, (len(tiers), -1)), ROW_TOLERANCE * examples.size)
     literals = ([f"{coefficient!r}D" for coefficient in own] for own in coefficients.tolist())
     scores = {tier: _score(features, own) for tier, own in zip(tiers, literals, strict=True)}
     stages = [
@@ -52,55 +55,101 @@ def logistic_regression(examples: Examples) -> PipelineModel:
 def fit_group_models(
     train: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> DataFrame:
-    """Fit every group on its condensed points, from one pass over the rows.
+    """Fit every group on all of its rows, wherever they lie. A group leaves the passes once it has converged.
 
-    A model is a row with the group's ``tiers`` and, tier after tier, the intercept and feature ``coefficients``.
+    A model is a row with the group's ``features``, its ``tiers`` and, tier after tier, the intercept and
+    feature ``coefficients``. ``train`` is read once per pass and should be materialised.
     """
-    complete = drop_missing(train, *by, *features, label).withColumn("label", train[label])
+    features, rows = list(features), _as_points(train, by, features, label)
+    searches, finished = _starts(rows, by, features).withColumn("_group", F.monotonically_increasing_id()), []
+    is_open = F.col("search.gain") > ROW_TOLERANCE * F.col("train_rows")
+    while True:
+        searches = materialise(searches)
+        finished.append(searches.where(~is_open))
+        searches = searches.where(is_open)
+        if searches.isEmpty():
+            break
+        trial = F.zip_with("search.best", "search.step", lambda best, step: best - step).alias("trial")
+        tried = attach(rows, searches.select(*by, "_group", "tiers", trial), by, "inner").drop(*by)
+        terms = tried.mapInArrow(partial(_terms_by_group, features), "_group bigint, terms array<double>")
+        summed = searches.join(terms.groupBy("_group").agg(elementwise_sum("terms").alias("terms")), "_group")
+        searches = summed.withColumn("search", F.arrow_udf(_advance, _SEARCH)("search", "tiers", "terms")).drop("terms")
+    return reduce(DataFrame.unionByName, finished).select(
+        *by, F.lit(features).alias("features"), "tiers", F.col("search.best").alias("coefficients"), "train_rows"
+    )
+
+
+def predict_by_group(df: DataFrame, models: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the ``prediction`` of each row's own group's model, or null if the group has none."""
+    (features,) = models.select("features").first() or [[]]
+    width = 1 + len(features)
+    score = _score(features, [f"_coefficients[_i * {width} + {n}]" for n in range(width)])
+    lookup = models.select(*by, F.expr("tiers AS _tiers"), F.expr("coefficients AS _coefficients"))
+    return (
+        attach(df, lookup, by)
+        .withColumn("_scores", F.expr(f"transform(_tiers, (_tier, _i) -> {score})"))
+        .withColumn("prediction", F.expr(f"get(_tiers, {largest('_scores')})"))
+        .drop("_tiers", "_coefficients", "_scores")
+    )
+
+
+def _as_points(train: DataFrame, by: Sequence[str], features: Sequence[str], label: str) -> DataFrame:
+    numbers = (F.expr(f"double(`{name}`) AS `{name}`") for name in features)
+    complete = drop_missing(train, *by, *features, label)
+    return complete.select(*by, *numbers, F.expr(f"int(`{label}`) AS label"), F.expr("1 AS weight"))
+
+
+def _terms(
+    features: Sequence[str], tiers: Sequence[int], rows: pa.Table | pa.RecordBatch, coefficients: np.ndarray
+) -> np.ndarray:
+    points = np.column_stack([rows[name].to_numpy() for name in features])
+    return log_loss(points, rows["label"].to_numpy()[:, None] == tiers, rows["weight"].to_numpy(), coefficients)
+
+
+def _starts(rows: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Return each group's ``tiers``, ``train_rows`` and a ``search`` that starts at the optimum of its summary."""
 
     def fit(points: pa.Table) -> pa.Table:
         points = points.sort_by([(name, "ascending") for name in ("label", *features)])
         tiers, size = np.unique(points["label"]).tolist(), points["weight"].to_numpy().sum()
-        terms = partial(softmax.loss_terms, points, features, tiers)
-        coefficients = softmax.minimise(terms, np.zeros((len(tiers), 1 + len(features))), _POINT_TOLERANCE * size)
+        zeros = np.zeros((len(tiers), 1 + len(features)))
+        start = minimise(partial(_terms, features, tiers, points), zeros, _START_TOLERANCE * size)
         return (
             points.select(list(by))
             .slice(0, 1)
             .append_column("tiers", pa.array([tiers], pa.list_(pa.int32())))
-            .append_column("coefficients", pa.array([coefficients.ravel()]))
             .append_column("train_rows", pa.array([size]))
+            .append_column("search", _as_column([Search.starting_at(start)]))
         )
 
-    schema = StructType([*train.select(*by).schema, *StructType.fromDDL(_MODEL)])
-    return spread_groups(condense(complete, features, [*by, "label"]), by).groupBy(*by).applyInArrow(fit, schema)
+    added = StructType.fromDDL(f"tiers array<int>, train_rows bigint, search {_SEARCH}")
+    summary = spread_groups(condense(rows, features, [*by, "label"]), by)
+    return summary.groupBy(*by).applyInArrow(fit, StructType([*rows.select(*by).schema, *added]))
 
 
-def predict_by_group(
-    df: DataFrame, models: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """Add the ``prediction`` of each row's own group's model, or null if the group has none."""
-    width = 1 + len(features)
-    score = _score(features, [f"_coefficients[_i * {width} + {n}]" for n in range(width)])
-    lookup = models.select(*by, F.expr("tiers AS _tiers"), F.expr("coefficients AS _coefficients"))
-    return (
-        attach(df, lookup, by)
-        .withColumn("_scores", F.expr(f"transform(_tiers, (_tier, _i) -> {score})"))
-        .withColumn("prediction", F.expr(f"get(_tiers, {largest('_scores')})"))
-        .drop("_tiers", "_coefficients", "_scores")
-    )
+def _terms_by_group(features: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the terms of each group's rows in this task, at the ``trial`` that the rows carry."""
+    sums = defaultdict(float)
+    for batch in batches:
+        batch = batch.sort_by("_group")
+        for group, first, size in zip(*np.unique(batch["_group"], return_index=True, return_counts=True), strict=True):
+            tiers, trial = batch["tiers"][first].as_py(), batch["trial"][first].as_py()
+            sums[group] += _terms(features, tiers, batch.slice(first, size), np.reshape(trial, (len(tiers), -1)))
+    if sums:
+        yield pa.record_batch({"_group": list(sums), "terms": list(sums.values())})
 
 
-def _terms_of_all_rows(examples: Examples, coefficients: np.ndarray) -> np.ndarray:
-    """Sum the loss and its derivatives within each task, then across tasks: a few hundred numbers in all."""
-    features, tiers = examples.features, examples.tiers
+def _advance(searches: pa.Array, tiers: pa.Array, terms: pa.Array) -> pa.Array:
+    advanced = []
+    for fields, own_tiers, own_terms in zip(searches.to_pylist(), tiers, terms, strict=True):
+        fields |= {name: np.reshape(fields[name], (len(own_tiers), -1)) for name in ("best", "step")}
+        advanced.append(Search(**fields).advance(own_terms.values.to_numpy()))
+    return _as_column(advanced)
 
-    def task_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = sum((softmax.loss_terms(batch, features, tiers, coefficients) for batch in batches), np.zeros(1))
-        yield pa.record_batch({"position": np.arange(len(terms)), "term": terms})
 
-    rows = examples.rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in features), "label", "1 AS weight")
-    summed = rows.mapInArrow(task_terms, "position bigint, term double").groupBy("position").sum("term")
-    return np.array([term for _, term in sorted(summed.collect())])
+def _as_column(searches: Sequence[Search]) -> pa.Array:
+    flat = [own._replace(best=own.best.ravel(), step=own.step.ravel())._asdict() for own in searches]
+    return pa.RecordBatch.from_pylist(flat).to_struct_array()
 
 
 def _score(features: Sequence[str], coefficients: Sequence[str]) -> str:

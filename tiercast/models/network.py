@@ -9,10 +9,10 @@ from tiercast.models.stages import VECTOR, project, scaled_features
 from tiercast.runtime import spread
 
 
-def neural_network(examples: Examples, hidden_units: int = 100, max_iter: int = 50, seed: int = 0) -> PipelineModel:
+def neural_network(examples: Examples, hidden_units: int = 100, max_iter: int = 200, seed: int = 0) -> PipelineModel:
     """A feed-forward network with one hidden layer of sigmoid units, on scaled features.
 
-    Each L-BFGS iteration is a pass over all rows, and held-out accuracy levels off after about thirty.
+    Each L-BFGS iteration is a pass over all rows. They end early once the loss has stopped falling.
     """
     estimator = MultilayerPerceptronClassifier(
         layers=[len(examples.features), hidden_units, len(examples.tiers)],

@@ -25,9 +25,11 @@ from tiercast.models.examples import Examples, lay_out
 from tiercast.models.stages import VECTOR, VectorsToArrays, assemble, project
 from tiercast.operators.cells import count_values
 from tiercast.operators.quantiles import weighted_quantiles
-from tiercast.runtime import concurrently, materialise, spread
+from tiercast.runtime import concurrently, materialise
 
 _ROWS_PER_TASK = 50_000
+# The bootstrap draws by task, so their number must not follow the machine's cores.
+_MIN_FOREST_TASKS = 8
 _TIER_ONLY = {"featuresCol": VECTOR, "rawPredictionCol": "", "probabilityCol": "", "predictionCol": "_tier"}
 
 
@@ -64,8 +66,8 @@ def boosted_trees(
     return PipelineModel([*binned.stages, *ensembles, *finish])
 
 
-def decision_tree(examples: Examples, max_depth: int = 30, bins: int = 32) -> PipelineModel:
-    """One unpruned tree that splits by Gini impurity, as deep as MLlib allows."""
+def decision_tree(examples: Examples, max_depth: int = 30, bins: int = 1024) -> PipelineModel:
+    """One unpruned tree that splits by Gini impurity, as deep as MLlib allows, at ``bins`` quantiles a feature."""
     binned = _bin(examples, bins)
     tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=bins + 1, weightCol="weight", seed=0, **_TIER_ONLY)
     finish = project({"prediction": "int(_tier)"}, [*binned.working_columns, "_tier"])
@@ -78,7 +80,8 @@ def random_forest(examples: Examples, trees: int = 100, max_depth: int = 10, see
         numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed, **_TIER_ONLY
     )
     finish = project({"prediction": "int(_tier)"}, [VECTOR, "_tier"])
-    return Pipeline(stages=[assemble(examples.features), forest, finish]).fit(spread(examples.rows))
+    rows = lay_out(examples.rows, _ROWS_PER_TASK, _MIN_FOREST_TASKS)
+    return Pipeline(stages=[assemble(examples.features), forest, finish]).fit(rows)
 
 
 def _bin(examples: Examples, bins: int) -> _Binned:
