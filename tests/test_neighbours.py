@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 from tiercast.models import neighbours, tiling
 from tiercast.models.examples import prepare_examples
+from tiercast.operators.joins import BROADCAST_SETTING
 
 SCHEMA = "id bigint, days int, money decimal(38,7), tier int"
 
@@ -51,6 +52,29 @@ def test_approximate_search_is_never_nearer_and_mostly_the_same(spark, customers
     assert np.mean(found[:, 3] <= 1.1 * exact[:, 3]) >= 0.9
 
 
+def test_a_tiny_sample_still_gives_even_tiles_that_do_not_depend_on_partitioning(spark, customers):
+    table = spark.createDataFrame(customers, SCHEMA)
+
+    def fit(partitions, exact):
+        examples = prepare_examples(table.repartition(partitions), "id", ["days", "money"], "tier")
+        return neighbours.knn_classifier(examples, exact=exact, tile_rows=40, sample_rows=64)
+
+    def classified(model):
+        return model.transform(table).select("id", "prediction", "voters", "farthest")
+
+    exact = fit(3, exact=True)
+    sizes = [size for _, size in rows_of(exact.stages[0].points.groupBy("tile").count())]
+    assert 5 <= min(sizes) <= max(sizes) < 80
+    assert_same_rows(classified(exact), by_brute_force(customers, customers))
+    assert_same_rows(classified(fit(2, exact=False)), classified(fit(7, exact=False)))
+
+
+def test_borders_too_large_to_broadcast_are_refused(spark, customers, configure):
+    configure(BROADCAST_SETTING, 1000)
+    with pytest.raises(ValueError, match="raise tile_rows"):
+        classify(spark, customers, customers, tile_rows=40)
+
+
 def test_fewer_training_rows_than_neighbours(spark, customers):
     assert_same_rows(classify(spark, customers[:2], customers[:9]), by_brute_force(customers[:2], customers[:9]))
     assert classify(spark, [], customers[:1]) == [(0, None, 0, None)]

@@ -1,9 +1,9 @@
 """Nearest-neighbour classification as a spatial join, without comparing all pairs.
 
-Feature space is cut into tiles that hold about equally many training rows. Each row to classify (a
-*probe*) is first searched in its own tile. That bounds how far its neighbours can be, and only probes
+Fitting cuts feature space into tiles that hold about equally many training rows. Each row to classify
+(a *probe*) is first searched in its own tile. That bounds how far its neighbours can be, and only probes
 whose bound crosses a border visit the tiles beyond it. The approximate search skips that second step.
-Crowded tiles share out their probes among several tasks.
+Only the tiles that probes visit are shuffled, and crowded ones share out their probes among several tasks.
 """
 
 from collections.abc import Sequence
@@ -21,47 +21,58 @@ from pyspark.sql import functions as F
 from tiercast.functions.sql_text import sql_array
 from tiercast.models import tiling
 from tiercast.models.examples import Examples
+from tiercast.operators.joins import broadcast_if_small, broadcast_limit
 from tiercast.runtime import materialise, ship_with_tasks
 
 ship_with_tasks(__name__, tiling.__name__)
 
 # Features are counted in units of 1e-7, the finest that money has, so that equal distances compare equal.
 _UNITS = 10_000_000
-# Tile borders come from a sample, as a range partitioner's do. Its size limits the number of tiles.
+# Tile borders come from samples, as a range partitioner's do.
 _SAMPLES_PER_TILE = 32
-_MAX_SAMPLE = 2_000_000
+# A split leaves tiles at least about half full, and each takes two nodes of three numbers.
+_BORDER_BYTES_PER_FULL_TILE = 96
+_BORDERS = "axis array<bigint>, cut array<double>, child array<bigint>"
 _PROBES_PER_TASK = 50_000
 
 
-def knn_classifier(examples: Examples, k: int = 5, exact: bool = True, tile_rows: int = 8192) -> PipelineModel:
+def knn_classifier(
+    examples: Examples, k: int = 5, exact: bool = True, tile_rows: int = 8192, sample_rows: int = 100_000
+) -> PipelineModel:
     """Let the ``k`` nearest training rows vote, by Euclidean distance on the unscaled features.
 
     Equal distances go to the smaller key and tied votes to the lower tier. Besides ``prediction`` the
     model adds the number of ``voters`` and the distance to the ``farthest`` of them.
+
+    Tiles are split, from at most about ``sample_rows`` points each, until none has twice ``tile_rows``.
+    Their borders are broadcast, which at the defaults allows five billion rows; more need larger tiles.
     """
+    if examples.size / tile_rows * _BORDER_BYTES_PER_FULL_TILE > broadcast_limit(examples.rows.sparkSession):
+        raise ValueError(f"The borders of tiles of {tile_rows} rows would be too large to broadcast; raise tile_rows.")
     # Of rows with equal features, only the k smallest keys can ever be anybody's neighbour.
     seniority = F.row_number().over(Window.partitionBy(*examples.features).orderBy("key"))
     eligible = examples.rows.withColumn("_seniority", seniority).where(f"_seniority <= {k}")
-    model = NeighbourVote(materialise(eligible.select(_point(examples.features), "key", "label")))
-    return PipelineModel([model._set(inputCols=examples.features, k=k, exact=exact, tileRows=tile_rows)])
+    points = materialise(eligible.select(_point(examples.features), "key", "label", F.expr("0L AS tile")))
+    model = NeighbourVote(*_tiled(points, k, tile_rows, sample_rows))
+    return PipelineModel([model._set(inputCols=examples.features, k=k, exact=exact)])
 
 
 class NeighbourVote(Transformer, HasInputCols, MLReadable, MLWritable):
-    """The fitted classifier: its settings and the table of training points."""
+    """The fitted classifier: its settings, the training points with their tiles, and the tiles' borders."""
 
     k = Param(Params._dummy(), "k", "how many neighbours vote", TypeConverters.toInt)
     exact = Param(Params._dummy(), "exact", "whether to search beyond a row's own tile", TypeConverters.toBoolean)
-    tileRows = Param(Params._dummy(), "tileRows", "about how many training rows a tile may hold", TypeConverters.toInt)
 
-    def __init__(self, points: DataFrame | None = None):
+    def __init__(self, points: DataFrame | None = None, borders: Broadcast | None = None):
         super().__init__()
         self.points = points
+        self.borders = borders
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         k = self.getOrDefault(self.k)
         rows = materialise(dataset.withColumn("_probe", F.monotonically_increasing_id()))
         probes = rows.select("_probe", _point(self.getInputCols()))
-        found = _candidates(probes, self.points, k, self.getOrDefault(self.exact), self.getOrDefault(self.tileRows))
+        found = _candidates(probes, self.points, self.borders, k, self.getOrDefault(self.exact))
         votes = (
             found.withColumn("place", F.row_number().over(Window.partitionBy("_probe").orderBy("squared", "key")))
             .where(f"place <= {k}")
@@ -85,13 +96,17 @@ class NeighbourVote(Transformer, HasInputCols, MLReadable, MLWritable):
 class _Writer(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        self.instance.points.write.parquet(f"{path}/points")
+        self.instance.points.orderBy("tile").write.parquet(f"{path}/points")
+        borders = pa.table([[part] for part in self.instance.borders.value], names=tiling.Tiling._fields)
+        self.sparkSession.createDataFrame(borders).write.parquet(f"{path}/borders")
 
 
 class _Reader(DefaultParamsReader):
     def load(self, path: str) -> NeighbourVote:
         model = super().load(path)
         model.points = self.sparkSession.read.parquet(f"{path}/points")
+        borders = self.sparkSession.read.parquet(f"{path}/borders").first()
+        model.borders = self.sparkSession.sparkContext.broadcast(tuple(map(np.array, borders)))
         return model
 
 
@@ -100,12 +115,9 @@ def _point(features: Sequence[str]) -> Column:
     return F.expr(f"{units} AS point")
 
 
-def _candidates(probes: DataFrame, points: DataFrame, k: int, exact: bool, tile_rows: int) -> DataFrame:
+def _candidates(probes: DataFrame, points: DataFrame, borders: Broadcast, k: int, exact: bool) -> DataFrame:
     """Return ``_probe``, ``squared`` distance, ``key`` and ``label`` of the k nearest in each tile visited."""
-    borders = _tile_borders(points, k, tile_rows)
-    tile_of = F.arrow_udf(lambda column: pa.array(tiling.Tiling(*borders.value).home(_matrix(column))), "bigint")
-    points = materialise(points.withColumn("tile", tile_of("point")))
-    found = _search(materialise(probes.withColumn("tile", tile_of("point"))), points, k, borders if exact else None)
+    found = _search(_with_tiles(probes, borders), points, k, borders if exact else None)
     if exact:
         found = materialise(found)
         visitors = found.select("_probe", "point", F.explode("other_tiles").alias("tile"))
@@ -113,18 +125,43 @@ def _candidates(probes: DataFrame, points: DataFrame, k: int, exact: bool, tile_
     return found.select("_probe", F.inline("neighbours"))
 
 
-def _tile_borders(points: DataFrame, k: int, tile_rows: int) -> Broadcast:
-    """Split a bounded sample so that every tile holds at least k points."""
-    per_tile = min(tile_rows, max(_SAMPLES_PER_TILE, 4 * k))
-    fraction = min(per_tile / tile_rows, _MAX_SAMPLE / max(points.count(), 1))
-    sample = points.select("point").sample(fraction, seed=0).toArrow()["point"]
-    return points.sparkSession.sparkContext.broadcast(tuple(tiling.Tiling.of(_matrix(sample), per_tile, k)))
+def _with_tiles(rows: DataFrame, borders: Broadcast) -> DataFrame:
+    tile_of = F.arrow_udf(lambda column: pa.array(tiling.Tiling(*borders.value).home(_matrix(column))), "bigint")
+    return materialise(rows.withColumn("tile", tile_of("point")))
+
+
+def _tiled(points: DataFrame, k: int, tile_rows: int, sample_rows: int) -> tuple[DataFrame, Broadcast]:
+    """Split oversized tiles on the executors, again and again, so that every tile keeps at least k points.
+
+    A hash of the key picks the samples, so the tiles do not depend on how the rows are partitioned.
+    """
+    per_tile, context = min(tile_rows, max(_SAMPLES_PER_TILE, 4 * k)), points.sparkSession.sparkContext
+    rate = F.least(F.lit(per_tile / tile_rows), max(sample_rows, 2 * per_tile) / F.col("count"))
+    is_sampled = F.shiftrightunsigned(F.xxhash64("key", "tile"), 11) < rate * 2.0**53
+
+    def split(sample: pa.Table) -> pa.Table:
+        subtree = tiling.Tiling.of(_matrix(sample["point"]), per_tile, k)
+        return pa.table([sample["tile"][:1], *([part] for part in subtree)], names=["tile", *subtree._fields])
+
+    tree = tiling.Tiling.of(np.empty((0, 0)), per_tile, k)
+    while True:
+        borders = context.broadcast(tuple(tree))
+        if len(tree.child) > 1:
+            points = _with_tiles(points, borders)
+        oversized = materialise(points.groupBy("tile").count().where(F.col("count") >= 2 * tile_rows))
+        if oversized.isEmpty():
+            return points, borders
+        samples = points.join(broadcast_if_small(oversized), "tile").where(is_sampled).select("tile", "point")
+        subtrees = samples.groupBy("tile").applyInArrow(split, f"tile bigint, {_BORDERS}").where("size(child) > 1")
+        if not (found := subtrees.collect()):
+            return points, borders
+        tree = tree.grafted({tile: tiling.Tiling(*map(np.array, parts)) for tile, *parts in found})
 
 
 def _search(probes: DataFrame, points: DataFrame, k: int, borders: Broadcast | None = None) -> DataFrame:
     """Search every probe in its ``tile``; given ``borders``, also list the ``other_tiles`` it must visit."""
-    # One row per tile, and the bounded sample bounds the tiles.
-    shares = F.broadcast(probes.groupBy("tile").agg(F.expr(f"ceil(count(*) / {_PROBES_PER_TASK}) AS shares")))
+    shares = probes.groupBy("tile").agg(F.expr(f"ceil(count(*) / {_PROBES_PER_TASK}) AS shares"))
+    shares = broadcast_if_small(materialise(shares))
     own_share, every_share = "pmod(xxhash64(_probe), shares) AS share", "explode(sequence(0L, shares - 1)) AS share"
     shared_probes = probes.join(shares, "tile").selectExpr(*probes.columns, own_share)
     copied_points = points.join(shares, "tile").selectExpr(*points.columns, every_share)

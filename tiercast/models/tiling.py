@@ -1,6 +1,6 @@
 """Median splits of feature space (Friedman et al., 1977), used to route points and to search one tile."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,17 @@ class Tiling(NamedTuple):
                 nodes += [own[~above], own[above]]
         return cls(*map(np.array, zip(*splits, strict=True)))
 
+    def grafted(self, subtrees: Mapping[int, "Tiling"]) -> "Tiling":
+        """Replace tiles by their own tilings. All other tiles keep their numbers."""
+        tree, added, size = Tiling(*map(np.copy, self)), [], len(self.child)
+        for tile, subtree in sorted(subtrees.items()):
+            subtree = subtree._replace(child=np.where(subtree.child > 0, subtree.child + size - 1, 0))
+            for own, new in zip(tree, subtree, strict=True):
+                own[tile] = new[0]
+            added.append([new[1:] for new in subtree])
+            size += len(subtree.child) - 1
+        return Tiling(*map(np.concatenate, zip(tree, *added, strict=True)))
+
     def home(self, points: np.ndarray) -> np.ndarray:
         """Return the tile of each point."""
         node = np.zeros(len(points), dtype=np.int64)

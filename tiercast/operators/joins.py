@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
@@ -14,11 +14,15 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 64
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return how many bytes may be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure ``df`` and tell whether it is within ``spark.tiercast.broadcastBytes``."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = " + ".join(map(_bytes_of, df.schema))
-    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= broadcast_limit(df.sparkSession)
 
 
 def _bytes_of(field: StructField) -> str:
