@@ -6,6 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.functions.sql_text import sql_array
 from tiercast.operators.ranking import top_rows
 
 
@@ -23,19 +24,17 @@ def label_correlations(df: DataFrame, columns: Sequence[str], label: str) -> Dat
 
 
 def _correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Correlate all pairs of columns in one pass that shuffles a few numbers per pair and task."""
+    """Correlate all pairs of columns in one wide aggregation, which shuffles a single row per task."""
     names = dict.fromkeys(name for pair in pairs for name in pair)
-    rows = ", ".join(f"{number}, `{a}`, `{b}`" for number, (a, b) in enumerate(pairs))
-    labels = ", ".join(f"({number}, '{a}', '{b}')" for number, (a, b) in enumerate(pairs))
+    numbers = df.selectExpr(*(f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in names))
+    found = sql_array(f"struct('{a}' AS column_a, '{b}' AS column_b, {_pearson(a, b)} AS r)" for a, b in pairs)
+    rows = numbers.selectExpr(f"{found} AS found").selectExpr("inline(found)")
+    return rows.selectExpr("column_a", "column_b", "if(abs(r) > 1, sign(r), r) AS r")
+
+
+def _pearson(a: str, b: str) -> str:
     # The built-in corr fails on a constant column, and a variance that is merely tiny cannot tell one.
-    varies = "min(a) < max(a) AND min(b) < max(b)"
-    r = "try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b)))"
-    found = (
-        df.selectExpr(*(f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in names))
-        .selectExpr(f"stack({len(pairs)}, {rows}) AS (pair, a, b)")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("pair")
-        .agg(F.expr(f"if({varies}, {r}, NULL) AS r"))
-    )
-    every_pair = df.sparkSession.sql(f"VALUES {labels} AS pairs(pair, column_a, column_b)")
-    return every_pair.join(found, "pair", "left").selectExpr("column_a", "column_b", "if(abs(r) > 1, sign(r), r) AS r")
+    own, other = f"nvl2(`{b}`, `{a}`, NULL)", f"nvl2(`{a}`, `{b}`, NULL)"
+    varies = f"min({own}) < max({own}) AND min({other}) < max({other})"
+    r = "1D" if a == b else f"sign(covar_pop(`{a}`, `{b}`)) * sqrt(regr_r2(`{a}`, `{b}`))"
+    return f"if({varies}, {r}, NULL)"
