@@ -6,7 +6,17 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, data_files, feed, line, random_lines, rows_of, run_sql, write_rows
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    feed,
+    line,
+    physical_plan,
+    random_lines,
+    rows_of,
+    run_sql,
+    write_rows,
+)
 from tests.workbook_builder import HEADER, workbook
 from tiercast.jobs.incremental import merge_loads
 from tiercast.jobs.segmentation import store_centres
@@ -82,6 +92,8 @@ def test_workbook_versions_in_any_order_of_arrival(spark, tmp_path, seed):
     Random(seed).shuffle(files)
     output = feed(spark, start_workbook_upserts, tmp_path, [files[:3], files[3:6], files[6:]], ORDER_WORKBOOKS)
     assert [row[:3] for row in rows_of(workbook_lines(spark, output))] == [("a", 3, 2), ("tied", 2, 5)]
+    above_the_lines = physical_plan(workbook_lines(spark, output)).partition("Scan parquet")[0]
+    assert not any(node in above_the_lines for node in ("Window", "Sort", "Exchange"))
     set_aside = [(2, "a", 2, "untypable_order_id"), (3, "a", None, "unreadable")]
     assert rows_of(workbook_quarantine(spark, output)) == set_aside
 

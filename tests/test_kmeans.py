@@ -10,7 +10,8 @@ from tiercast.operators.cells import CELL_BUDGET_SETTING
 from tiercast.operators.elbow import choose_cluster_count, elbow_curve
 from tiercast.operators.joins import BROADCAST_SETTING
 from tiercast.operators.kmeans import assign_clusters, fit_kmeans, search_kmeans
-from tiercast.operators.mllib_clusters import mllib_segments
+from tiercast.operators.mllib_clusters import mllib_segments, segment_stability
+from tiercast.operators.rfm import Settings
 from tiercast.operators.ranking import order_clusters
 
 FIGURES = ("centre", "members", "min_value", "max_value", "sse")
@@ -129,3 +130,12 @@ def test_mllib_finds_and_ranks_clusters_that_are_beyond_doubt(spark):
     expected = [(n, 3 - n, n, n, "High-Value" if n > 1 else "Mid-Value") for n in range(4)]
     assert rows_of(scores.distinct()) == expected
     assert mllib_segments(measures.limit(0)).isEmpty()
+
+
+def test_agreement_across_starts_exposes_the_customers_between_two_local_optima(spark):
+    customers = spark.range(0, 90, numPartitions=1)
+    measures = customers.selectExpr("id", "0 AS recency", "1 AS frequency", "id % 3 * 1000 + id / 9 AS revenue")
+    stability = segment_stability(measures, "id", range(6), Settings(clusters=(1, 1, 2), mid=0, high=1))
+    low, *middle, high = rows_of(stability.selectExpr("id % 3", "agreement").distinct())
+    assert (low, high) == ((0, 1), (2, 1))
+    assert all(0 < agreement < 1 for _, agreement in middle)

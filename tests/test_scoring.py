@@ -4,11 +4,14 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.support import assert_same_rows, data_files, feed, rows_of, write_rows
 from tiercast.cli import main
 from tiercast.functions.dates import Period
 from tiercast.jobs.scoring import forecast_tiers, score_requests
+from tiercast.models.bundle import load_model, save_model
+from tiercast.models.stages import project
 from tiercast.plans.inputs import FEATURE_PERIOD, table_path
 from tiercast.sources.schemas import SCORE_REQUESTS
 from tiercast.streaming.requests import start_scoring, streamed_answers
@@ -20,7 +23,7 @@ POSTED = datetime(2018, 12, 1)
 def model_folder(spark, small_tables, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("model"))
     periods = ["--feature-period", "2018-03-01/2018-06-01", "--label-period", "2018-06-01/2018-12-01"]
-    model = ["--model-name", "decision_tree", "--model-folder", folder]
+    model = ["--model-name", "decision_tree", "--model-folder", folder, "--settings", "3,4,3/1,3/3"]
     main(["train", "--source", table_path(small_tables), "--key", "customer_id", *periods, *model], spark)
     return folder
 
@@ -58,7 +61,21 @@ def test_the_stream_gives_the_same_answers_and_stores_each_once(spark, tmp_path,
     output = feed(spark, start_scoring, tmp_path, deliveries, SCORE_REQUESTS, model_folder=model_folder)
     in_one_go = score_requests(spark, str(tmp_path / "arrivals"), model_folder, str(tmp_path))
     assert_same_rows(streamed_answers(spark, output), in_one_go)
-    assert spark.read.parquet(*map(str, data_files(Path(output)))).count() == len(posts)
+    assert spark.read.parquet(*map(str, data_files(Path(output, "streamed_answers")))).count() == len(posts)
+
+
+def test_a_stream_keeps_its_model_when_a_newer_one_is_saved(spark, tmp_path, model_folder):
+    source, models, output, checkpoint = (str(tmp_path / name) for name in ("posts", "model", "output", "checkpoint"))
+    bundle = load_model(spark, model_folder)
+    for tier in (0, 2):
+        save_model(bundle._replace(model=PipelineModel([project({"prediction": str(tier)})])), models, f"always {tier}")
+        write_rows(tmp_path / "posts" / f"{tier}.parquet", [(tier, POSTED, "1", "1", "1", "1")], SCORE_REQUESTS)
+        start_scoring(spark, source, models, output, checkpoint).awaitTermination()
+    assert rows_of(streamed_answers(spark, output).select("request_id", "prediction")) == [(0, 0), (2, 0)]
+    assert score_requests(spark, source, models, output).first().prediction == 2
+    assert score_requests(spark, source, models, output, "always 0").first().prediction == 0
+    with pytest.raises(ValueError, match="no model version 'always 1'"):
+        load_model(spark, models, "always 1")
 
 
 def test_forecasts_are_upserted_and_a_rerun_writes_nothing(spark, tmp_path, small_tables, model_folder, predictions):

@@ -1,19 +1,36 @@
 """Reading, writing and upserting tables."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-
-from tests.support import assert_same_rows, data_files, line, lines_frame, random_lines, rows_of, write_rows
+from pyspark.sql import functions as F
+
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    line,
+    lines_frame,
+    physical_plan,
+    random_lines,
+    rows_of,
+    run_sql,
+    write_rows,
+)
+from tiercast.cli import main
 from tiercast.functions.dates import Period
-from tiercast.jobs.ingestion import import_order_lines, store_clean_lines, store_market_slices
-from tiercast.jobs.segmentation import store_monthly_report, store_snapshots
-from tiercast.sources.keyed_table import KeyedTable
-from tiercast.sources.schemas import EXPORT_NAMES
-from tiercast.sources.tables import load_order_lines, write_result
+from tiercast.jobs.incremental import merge_loads
+from tiercast.jobs.ingestion import EXPORT_PARSERS, import_order_lines, store_clean_lines, store_market_slices
+from tiercast.jobs.segmentation import store_monthly_report, store_segments, store_snapshots
+from tiercast.plans import incremental_sql, segments_sql
+from tiercast.plans.inputs import LABEL_PERIOD, table_path
+from tiercast.sources.keyed_table import AppendedTable, KeyedTable
+from tiercast.sources.schemas import EXPORT_NAMES, LINE_COLUMNS
+from tiercast.sources.tables import load_order_lines, read_order_lines, write_result
+from tiercast.sources.workbooks import parse_workbooks
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "orc", "csv", "json"])
@@ -68,12 +85,60 @@ def test_rewriting_one_month_or_snapshot_leaves_the_others(spark, tmp_path):
         store_monthly_report(spark, after, output, Period(date(2018, 2, 1), date(2018, 2, 15)))
 
 
+@pytest.mark.parametrize(
+    ("store", "everything", "emptied"),
+    [
+        (store_market_slices, [["north", "south"]], [["north"]]),
+        (store_monthly_report, [], [Period(date(2018, 1, 1), date(2018, 2, 1))]),
+        (store_snapshots, ["order_id", [date(2018, 2, 1), date(2018, 3, 1)]], ["order_id", [date(2018, 2, 1)]]),
+    ],
+)
+def test_a_partition_that_lost_all_rows_is_emptied(spark, tmp_path, store, everything, emptied):
+    other, output = line(created="2018-02-05", market="south"), tmp_path / "output"
+    before = write_rows(tmp_path / "a.parquet", [line(created="2018-01-05"), other])
+    corrected = write_rows(tmp_path / "b.parquet", [line(created="2018-01-05", quantity=0), other])
+    assert store(spark, before, str(output), *everything).count() == 2
+    written = data_files(output)
+    assert store(spark, corrected, str(output), *emptied).count() == 1
+    assert len(written & data_files(output)) == 1
+    store(spark, before, str(output), *everything)
+    assert store(spark, corrected, str(output), *everything).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "stem"),
+    [
+        (["ingest-workbooks"], "order_workbooks", "workbook"),
+        (["load-exports", "--export-format", "csv"], "export_records", "csv"),
+        (["load-exports", "--export-format", "jsonl"], "export_records", "jsonl"),
+    ],
+)
+def test_loaded_lines_hold_no_bad_rows_and_feed_the_next_jobs(spark, small_tables, tmp_path, command, table, stem):
+    source, output, stored = table_path(small_tables, table), str(tmp_path), str(tmp_path / f"{stem}_lines")
+    main([*command, "--source", source, "--output", output, "--loaded-at", "2019-01-01"], spark)
+    parsed = EXPORT_PARSERS.get(stem, parse_workbooks)(spark.read.parquet(source)).toArrow().to_pylist()
+    good = [row for row in parsed if not row["reason"] and row.get("row_no", True)]
+    lines = [(*map(row.get, LINE_COLUMNS), datetime(2019, 1, 1)) for row in good]
+    assert_same_rows(read_order_lines(spark, stored), lines)
+    assert len(pq.read_table(tmp_path / f"{stem}_quarantine")) == sum(bool(row["reason"]) for row in parsed) > 0
+    write_rows(tmp_path / "order_lines.parquet", lines)
+    assert_same_rows(store_segments(spark, stored, output, "customer_id"), run_sql(output, segments_sql.RFM_SEGMENTS))
+    totals = merge_loads(spark, stored, output, [datetime(2019, 1, 1)], LABEL_PERIOD)
+    assert_same_rows(totals, run_sql(output, incremental_sql.UPSERT_CUSTOMER_TOTALS))
+
+
+def test_lines_of_no_load_are_refused_and_not_skipped(spark, tmp_path):
+    source = write_rows(tmp_path / "a.parquet", [line(), (*line()[:-1], None)])
+    with pytest.raises(ValueError, match="without loaded_at"):
+        merge_loads(spark, source, str(tmp_path), [datetime(2019, 1, 1)], LABEL_PERIOD)
+
+
 class TestKeyedTable:
     SCHEMA = "name string, n bigint"
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return KeyedTable(spark, str(tmp_path), self.SCHEMA, ["name"], snapshot_every=3)
+        return KeyedTable(spark, str(tmp_path), self.SCHEMA, ["name"], buckets=4)
 
     def rows(self, spark, *rows):
         return spark.createDataFrame(list(rows), self.SCHEMA)
@@ -96,9 +161,37 @@ class TestKeyedTable:
         table.upsert(self.rows(spark, ("a", 2)), 1)
         assert rows_of(table.read()) == [("a", 2)]
 
-    def test_snapshots_bound_what_readers_merge(self, spark, table):
-        for version in range(5):
-            table.upsert(self.rows(spark, ("always", version), (f"once {version}", 0)), version)
-        assert rows_of(table.read()) == [("always", 4), *((f"once {version}", 0) for version in range(5))]
-        assert len(table.superseded()) == 3
-        assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    def test_a_batch_of_one_key_reads_and_writes_one_bucket(self, spark, table, tmp_path):
+        table.upsert(self.rows(spark, *((f"key {n}", n) for n in range(100))), 0)
+        one, before = self.rows(spark, ("key 7", 10)), data_files(tmp_path)
+        assert (len(before), len(table.lookup(one).inputFiles())) == (4, 1)
+        assert "Exchange" not in physical_plan(table.read())
+        table.accumulate(one, [F.sum("n").alias("n")], 1)
+        assert [pq.read_metadata(path).num_rows for path in data_files(tmp_path) - before] == [1]
+        assert rows_of(table.read().selectExpr("count(*)", "sum(n)")) == [(100, 4960)]
+
+    def test_parts_merge_by_size_and_another_reader_finds_the_newest_commit(self, spark, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["name"], buckets=1)
+        table.upsert(self.rows(spark, *((f"key {n}", 0) for n in range(100))), 0)
+        (largest,) = table.live_folders()
+        for version in range(1, 7):
+            table.upsert(self.rows(spark, ("key 0", version), (f"new {version}", 1)), version, note=f"note {version}")
+        reader = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["name"])
+        assert (reader.version(), reader.note(), reader.live_folders()[0]) == (6, "note 6", largest)
+        assert len(reader.live_folders()) <= 3
+        assert rows_of(reader.read().selectExpr("count(*)", "sum(n)")) == [(106, 12)]
+
+    def test_removed_keys_vanish_unless_they_are_written_again(self, spark, table):
+        table.upsert(self.rows(spark, *((f"key {n}", n) for n in range(40))), 0)
+        removed = self.rows(spark, ("key 1", 0), ("key 2", 0), ("never there", 0))
+        table.upsert(self.rows(spark, ("key 2", 7)), 1, removed)
+        assert (rows_of(table.lookup(removed)), table.read().count()) == ([("key 2", 7)], 39)
+
+    def test_appended_rows_count_only_once_their_batch_is_committed(self, spark, table, tmp_path):
+        appended = AppendedTable(table, str(tmp_path / "appended"), self.SCHEMA)
+        for attempt in range(2):
+            appended.append(self.rows(spark, ("a", attempt)), 0)
+        assert rows_of(appended.read()) == []
+        table.upsert(self.rows(spark), 0)
+        appended.append(self.rows(spark, ("b", 0)), 1)
+        assert rows_of(appended.read()) == [("a", 1)]

@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_same_rows, random_lines, rows_of, run_sql, write_rows
 from tests.workbook_builder import HEADER, workbook
 from tiercast.jobs.training import analyse_workbooks, train_market_models
+from tiercast.models.bundle import GroupModels
 from tiercast.models.catalogue import MAIN_MODEL, MODELS, SAVED_MODEL
 from tiercast.plans import lifetime_value_sql
 from tiercast.plans.inputs import FEATURE_PERIOD, HOME_MARKET, LABEL_PERIOD, table_path
@@ -45,10 +46,10 @@ def test_from_workbooks_to_a_saved_model(spark, tmp_path):
 def test_every_market_keeps_its_model_and_centres(spark, small_tables, tmp_path):
     source = table_path(small_tables)
     predicted = train_market_models(spark, source, str(tmp_path), "customer_id", LABEL_PERIOD, FEATURE_PERIOD)
-    models, centres = (spark.read.parquet(str(tmp_path / name)) for name in ("market_models", "market_centres"))
+    _, models, centres, _ = GroupModels.load(spark, str(tmp_path))
     train = predicted.where("data_split = 'train'")
     assert_same_rows(models.select("market", "train_rows"), train.groupBy("market").count())
-    assert_same_rows(centres.select("market").distinct(), predicted.select("market").distinct())
+    assert_same_rows(centres.select("market").distinct(), train.select("market").distinct())
     for _, market in predicted.toPandas().groupby("market"):
         seen = market["ltv_cluster"][market["data_split"] == "train"]
         assert (market["prediction"].isin(seen) if len(seen) else market["prediction"].isna()).all()

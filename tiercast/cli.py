@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tiercast.functions.dates import Period
-from tiercast.jobs import incremental, ingestion, scoring, segmentation, training
+from tiercast.jobs import backtest, diagnostics, incremental, ingestion, scoring, segmentation, training
 from tiercast.models.catalogue import MODELS
+from tiercast.operators.rfm import Settings
 from tiercast.plans.catalogue import QUERIES, store_query
 from tiercast.runtime import session_builder
 from tiercast.streaming import order_lines, requests, segments, workbooks
@@ -20,29 +21,42 @@ JOBS: dict[str, Callable] = {
     "query": store_query,
     "import-lines": ingestion.import_order_lines,
     "load-exports": ingestion.load_exports,
+    "load-export-files": ingestion.load_export_files,
     "ingest-workbooks": ingestion.ingest_workbooks,
     "clean": ingestion.store_clean_lines,
     "slice-markets": ingestion.store_market_slices,
     "segments": segmentation.store_segments,
+    "segment-export-files": segmentation.segment_export_files,
     "centres": segmentation.store_centres,
     "training-set": segmentation.store_training_set,
+    "diagnostics": diagnostics.store_diagnostics,
+    "compare-settings": segmentation.compare_settings,
     "monthly-report": segmentation.store_monthly_report,
     "snapshots": segmentation.store_snapshots,
     "compare-models": training.store_comparison,
     "train": training.train_model,
     "train-per-market": training.train_market_models,
+    "backtest": backtest.backtest_versions,
     "analyse-workbooks": training.analyse_workbooks,
     "score": scoring.score_requests,
     "forecast": scoring.forecast_tiers,
+    "forecast-per-market": scoring.forecast_market_tiers,
     "merge-loads": incremental.merge_loads,
     "stream-clean": order_lines.start_cleaning,
     "stream-order-totals": order_lines.start_order_totals,
     "stream-monthly-revenue": order_lines.start_monthly_revenue,
     "stream-segments": segments.start_customer_segments,
     "stream-workbooks": workbooks.start_workbook_upserts,
+    "watch-workbooks": workbooks.start_watching_workbooks,
     "stream-score": requests.start_scoring,
 }
 
+
+def _named_settings(text: str) -> tuple[str, Settings]:
+    name, _, settings = text.rpartition("=")
+    return name or settings, Settings.parse(settings)
+
+
 _PERIOD = {"type": Period.parse, "metavar": "START/END"}
 _OPTIONS = {
     "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -60,7 +74,16 @@ _OPTIONS = {
     "label_period": {**_PERIOD, "help": "the period whose revenue is the lifetime value, END excluded"},
     "period": {**_PERIOD, "help": "the period of the orders to use, END excluded"},
     "months": {**_PERIOD, "help": "rewrite only these whole months, END excluded"},
-    "dates": {"type": date.fromisoformat, "nargs": "+", "help": "the dates of the snapshots"},
+    "dates": {"type": date.fromisoformat, "nargs": "+", "help": "the dates as of which to report"},
+    "cutoffs": {"type": date.fromisoformat, "nargs": "+", "help": "the dates that part features from labels"},
+    "settings": {
+        "type": Settings.parse,
+        "metavar": "R,F,M/MID,HIGH/TIERS",
+        "help": "clusters per measure, segment thresholds and number of tiers (default: %(default)s)",
+    },
+    "named_settings": {"type": _named_settings, "nargs": "+", "metavar": "NAME=R,F,M/MID,HIGH/TIERS"},
+    "loaded_at": {"type": datetime.fromisoformat, "help": "the time of this load, to be repeated on a rerun; else now"},
+    "model_version": {"help": "the name of the model's version; else the newest"},
     "loaded_before": {"type": date.fromisoformat, "help": "use only the lines loaded before this date"},
     "loaded_until": {"type": datetime.fromisoformat, "nargs": "+", "help": "the last load time of each batch"},
     "model_name": {"choices": list(MODELS), "help": "the kind of model (default: %(default)s)"},

@@ -2,7 +2,7 @@
 
 from calendar import monthrange
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ class Period:
         start, _, end = text.partition("/")
         return cls(date.fromisoformat(start), date.fromisoformat(end))
 
+    def year_months(self) -> list[int]:
+        """List the months that the period touches, as integers such as 201806."""
+        days = (self.start + timedelta(days) for days in range((self.end - self.start).days))
+        return sorted({day.year * 100 + day.month for day in days})
+
     def contains(self, column: str = "created") -> Column:
         """Test the raw time column, a comparison that Spark can push into a Parquet scan."""
         time = F.col(column)

@@ -30,3 +30,8 @@ def parse_timestamp(text: Column, strict: bool = False) -> Column:
         return parsed
     failure = F.raise_error(F.concat(F.lit("Unreadable time: "), text))
     return F.coalesce(parsed, F.when(holds_value(text), failure))
+
+
+def plain_path(uri: Column) -> Column:
+    """Undo the escapes in a file's URI, and spell ``file:///a`` as ``file:/a`` so that equal paths compare equal."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")

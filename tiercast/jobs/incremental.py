@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.functions.dates import Period, moment
@@ -15,15 +15,25 @@ from tiercast.sources.tables import read_order_lines
 
 _EPOCH = datetime(1970, 1, 1)
 _TICK = timedelta(microseconds=1)
-_TOTALS = (
+TOTALS_SCHEMA = (
     "market string, customer_id bigint, last_purchase timestamp_ntz, frequency bigint, "
     f"revenue {MONEY}, label_revenue {MONEY}"
 )
 
 
 def customer_totals(spark: SparkSession, output: str) -> KeyedTable:
-    """Open the stored totals. Their version is the ``loaded_at`` they are complete up to, in microseconds."""
-    return KeyedTable(spark, f"{output}/customer_totals", _TOTALS, ["market", "customer_id"])
+    """Open the stored totals per market and customer."""
+    return KeyedTable(spark, f"{output}/customer_totals", TOTALS_SCHEMA, ["customer_id", "market"])
+
+
+def customer_figures(label_period: Period) -> list[Column]:
+    """Aggregate lines to the columns of the totals."""
+    return [*purchase_totals(), total(F.when(label_period.contains(), line_revenue())).alias("label_revenue")]
+
+
+def combined_customer_totals() -> list[Column]:
+    """Aggregate several rows of ``customer_figures`` into one."""
+    return [*combined_totals(), total("label_revenue").alias("label_revenue")]
 
 
 def merge_loads(
@@ -33,16 +43,18 @@ def merge_loads(
 
     Each batch starts where the stored table ends. So a batch that was applied before is skipped, a
     stopped run resumes at the first one missing, and the choice of cuts does not affect the result.
-    All loads up to a cut must be complete when it is applied.
+    All loads up to a cut must be complete when it is applied. A line without ``loaded_at`` would belong
+    to no batch, so it fails the job. The table's version is its last cut, in microseconds.
     """
     table = customer_totals(spark, output)
     lines = keep_sales(read_order_lines(spark, source), *table.keys)
-    figures = [*purchase_totals(), total(F.when(label_period.contains(), line_revenue())).alias("label_revenue")]
-    combine = [*combined_totals(), total("label_revenue").alias("label_revenue")]
+    if not lines.where("loaded_at IS NULL").isEmpty():
+        raise ValueError(f"{source} has lines without loaded_at.")
     for cut in sorted(loaded_until):
         applied, version = table.version(), (cut - _EPOCH) // _TICK
         batch = lines.where(F.col("loaded_at") <= moment(cut))
         if applied is not None:
             batch = batch.where(F.col("loaded_at") > moment(_EPOCH + applied * _TICK))
-        table.accumulate(batch.groupBy(*table.keys).agg(*figures), combine, version)
+        additions = batch.groupBy(*table.keys).agg(*customer_figures(label_period))
+        table.accumulate(additions, combined_customer_totals(), version)
     return table.read()

@@ -3,13 +3,16 @@
 import hashlib
 import re
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiercast.functions.dates import moment
 from tiercast.operators.cleaning import clean_lines, keep_sales
+from tiercast.runtime import materialise
 from tiercast.sources import workbooks
-from tiercast.sources.exports import RECORD_COLUMNS, parse_csv_records, parse_json_records
+from tiercast.sources.exports import RECORD_COLUMNS, parse_csv_records, parse_json_records, read_export_files
 from tiercast.sources.schemas import EXPORT_NAMES, EXPORT_RECORDS, LINE_COLUMNS, ORDER_WORKBOOKS
 from tiercast.sources.tables import load_order_lines, read_order_lines, read_table, replace_partitions, write_result
 from tiercast.sources.text_lines import Loaded
@@ -34,7 +37,8 @@ def store_market_slices(spark: SparkSession, source: str, output: str, markets:
     lines = keep_sales(read_order_lines(spark, source)).where(F.col("market").isin(*markets))
     folders = F.create_map(*(F.lit(text) for market in set(markets) for text in (market, _folder_name(market))))
     sliced = lines.select(*LINE_COLUMNS, folders[lines["market"]].alias("market_folder"))
-    return replace_partitions(sliced, f"{output}/market_slices", ["market_folder"]).drop("market_folder")
+    stored = replace_partitions(sliced, f"{output}/market_slices", "market_folder", map(_folder_name, markets))
+    return stored.drop("market_folder")
 
 
 def _folder_name(market: str) -> str:
@@ -42,12 +46,19 @@ def _folder_name(market: str) -> str:
     return f"{re.sub('[^A-Za-z0-9-]', '_', market)[:40]}-{hashlib.sha256(market.encode()).hexdigest()[:16]}"
 
 
-def load_exports(spark: SparkSession, source: str, output: str, export_format: str) -> Loaded:
-    """Type the CSV or JSON-lines records of an export table, and store them as ``<format>_lines``."""
+def load_exports(
+    spark: SparkSession, source: str, output: str, export_format: str, loaded_at: datetime | None = None
+) -> Loaded:
+    """Type the CSV or JSON-lines records of an export table; store ``<format>_lines`` and ``<format>_quarantine``."""
     parsed = EXPORT_PARSERS[export_format](read_table(spark, source, EXPORT_RECORDS))
-    compact = parsed.withColumn("body", F.expr("nvl2(reason, body, NULL)"))
-    path = f"{output}/{export_format}_lines"
-    return _store_with_quarantine(compact, path, ["record_id", *LINE_COLUMNS], [*RECORD_COLUMNS, "reason"])
+    return _store_records(parsed, f"{output}/{export_format}", ["record_id"], RECORD_COLUMNS, loaded_at)
+
+
+def load_export_files(spark: SparkSession, source: str, output: str, loaded_at: datetime | None = None) -> Loaded:
+    """Type the lines of a folder's ``.csv`` and ``.jsonl`` files; store ``export_lines`` and ``export_quarantine``."""
+    records, place = read_export_files(spark, source), ["file_name", "line_no"]
+    parsed = parse_csv_records(records).unionByName(parse_json_records(records))
+    return _store_records(parsed, f"{output}/export", place, [*place, "body"], loaded_at)
 
 
 def read_workbooks(spark: SparkSession, source: str, xlsx_files: bool = False) -> DataFrame:
@@ -56,22 +67,36 @@ def read_workbooks(spark: SparkSession, source: str, xlsx_files: bool = False) -
 
 
 def ingest_workbooks(
-    spark: SparkSession, source: str, output: str, strict: bool = False, xlsx_files: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    strict: bool = False,
+    xlsx_files: bool = False,
+    loaded_at: datetime | None = None,
 ) -> Loaded:
-    """Type the rows of all workbooks and store them as ``workbook_lines``; ``strict`` fails on an unreadable time."""
+    """Type the rows of all workbooks; store ``workbook_lines`` and ``workbook_quarantine``.
+
+    With ``strict``, an unreadable time fails the job.
+    """
     parsed = workbooks.parse_workbooks(read_workbooks(spark, source, xlsx_files), strict)
-    rows = parsed.where("row_no IS NOT NULL OR reason IS NOT NULL").drop("status")
-    path = f"{output}/workbook_lines"
-    return _store_with_quarantine(rows, path, ["file_id", "row_no", *LINE_COLUMNS], workbooks.QUARANTINE_COLUMNS)
+    rows = parsed.where("row_no IS NOT NULL OR reason IS NOT NULL").drop("status", "modified_at")
+    return _store_apart(rows, f"{output}/workbook", ["file_id", "row_no"], workbooks.QUARANTINE_COLUMNS, loaded_at)
+
+
+def _store_records(
+    parsed: DataFrame, stem: str, origin: Sequence[str], evidence: Sequence[str], loaded_at: datetime | None
+) -> Loaded:
+    compact = parsed.withColumn("body", F.expr("nvl2(reason, body, NULL)"))
+    return _store_apart(compact, stem, origin, [*evidence, "reason"], loaded_at)
 
 
-def _store_with_quarantine(
-    parsed: DataFrame, path: str, line_columns: Sequence[str], quarantine_columns: Sequence[str]
+def _store_apart(
+    parsed: DataFrame, stem: str, origin: Sequence[str], quarantine_columns: Sequence[str], loaded_at: datetime | None
 ) -> Loaded:
-    """Write the folders ``outcome=loaded`` and ``outcome=quarantined`` in one go, so the input is parsed once."""
-    outcome = F.expr("nvl2(reason, 'quarantined', 'loaded')")
-    stored = write_result(parsed.withColumn("outcome", outcome), path, partition_by=["outcome"])
+    """Parse once, and store the good rows as order lines of one load and the bad ones as a table of their own."""
+    parsed, columns = materialise(parsed), [*origin, *LINE_COLUMNS]
+    stamp = (moment(loaded_at) if loaded_at else F.localtimestamp()).alias("loaded_at")
     return Loaded(
-        stored.where("outcome = 'loaded'").select(*line_columns),
-        stored.where("outcome = 'quarantined'").select(*quarantine_columns),
+        write_result(parsed.where("reason IS NULL").select(*columns, stamp), f"{stem}_lines").select(columns),
+        write_result(parsed.where("reason IS NOT NULL").select(*quarantine_columns), f"{stem}_quarantine"),
     )

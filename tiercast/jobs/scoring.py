@@ -1,42 +1,73 @@
 """Jobs that apply a saved model. They fit nothing."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tiercast.functions.dates import Period
-from tiercast.functions.segments import encode_segment
-from tiercast.models.bundle import load_model
+from tiercast.models.bundle import GroupModels, load_model
 from tiercast.operators.cleaning import filter_period
 from tiercast.operators.requests import complete_features, parse_requests
-from tiercast.operators.rfm import SEGMENT_COLUMNS, rfm_measures, score_measures
+from tiercast.operators.rfm import SEGMENT_COLUMNS, rfm_measures
+from tiercast.operators.trends import trailing_measures
 from tiercast.runtime import materialise
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.sources.schemas import SCORE_REQUESTS
-from tiercast.sources.tables import read_order_lines, read_table, write_result
+from tiercast.sources.tables import read_order_lines, read_table, replace_partitions, write_result
 
 ANSWER_COLUMNS = ("request_id", "received_at", "error", "prediction", "message")
+_FORECAST_COLUMNS = (*SEGMENT_COLUMNS, "segment_code", "prediction")
 
 
-def score_requests(spark: SparkSession, source: str, model_folder: str, output: str) -> DataFrame:
+def score_requests(
+    spark: SparkSession, source: str, model_folder: str, output: str, model_version: str | None = None
+) -> DataFrame:
     """Answer a table of form posts and store the ``answers``; a bad post gets an error and no prediction."""
-    bundle = load_model(spark, model_folder)
+    bundle = load_model(spark, model_folder, model_version)
     requests = complete_features(parse_requests(read_table(spark, source, SCORE_REQUESTS)), bundle.centres)
     return write_result(bundle.predict(requests).select(*ANSWER_COLUMNS), f"{output}/answers")
 
 
 def forecast_tiers(
-    spark: SparkSession, source: str, model_folder: str, output: str, key: str, period: Period
+    spark: SparkSession,
+    source: str,
+    model_folder: str,
+    output: str,
+    key: str,
+    period: Period,
+    model_version: str | None = None,
 ) -> DataFrame:
     """Predict the tier of everybody active in ``period`` and upsert it into ``forecasts``.
 
     Others keep their earlier forecast. Only rows that differ are written, so a rerun changes nothing.
     """
-    bundle = load_model(spark, model_folder)
+    bundle = load_model(spark, model_folder, model_version)
     measures = rfm_measures(filter_period(read_order_lines(spark, source), period), key)
-    segments = score_measures(measures, bundle.centres).withColumn("segment_code", encode_segment(F.col("segment")))
-    forecasts = bundle.predict(segments).select(key, *SEGMENT_COLUMNS, "segment_code", "prediction")
+    predicted = bundle.predict(bundle.add_features(measures))
+    forecasts = materialise(predicted.select(key, *_FORECAST_COLUMNS))
     table = KeyedTable(spark, f"{output}/forecasts", forecasts.schema, [key])
-    changed = materialise(forecasts.subtract(table.read()))
+    changed = materialise(forecasts.subtract(table.lookup(forecasts)))
     if not changed.isEmpty():
         table.upsert(changed, version=(table.version() or 0) + 1)
     return table.read()
+
+
+def forecast_market_tiers(
+    spark: SparkSession,
+    source: str,
+    model_folder: str,
+    output: str,
+    key: str,
+    dates: Sequence[date],
+    model_version: str | None = None,
+) -> DataFrame:
+    """Predict by each market's saved model the tier of everybody active there in the three months before each date.
+
+    Each date has its own folder of ``market_forecasts``, which a rerun replaces. A market without a model keeps
+    its rows, with null clusters and predictions.
+    """
+    models = GroupModels.load(spark, model_folder, model_version)
+    measures = trailing_measures(read_order_lines(spark, source), key, dates, models.by)
+    forecasts = models.predict(models.add_features(measures)).select("as_of", *models.by, key, *_FORECAST_COLUMNS)
+    return replace_partitions(forecasts, f"{output}/market_forecasts", "as_of", dates)

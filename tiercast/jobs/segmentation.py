@@ -2,32 +2,60 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.functions.dates import Period, moment
+from tiercast.jobs.ingestion import load_export_files
 from tiercast.operators import trends
 from tiercast.operators.cleaning import filter_market, filter_period
-from tiercast.operators.lifetime_value import ltv_training_set
-from tiercast.operators.rfm import fit_centres, rfm_measures, rfm_segments
+from tiercast.operators.lifetime_value import add_tiers, labelled_measures, ltv_training_set
+from tiercast.operators.rfm import DEFAULT_SETTINGS, Settings, fit_centres, rfm_measures, rfm_segments
+from tiercast.runtime import concurrently
 from tiercast.sources.tables import read_order_lines, replace_partitions, write_result
 
 
-def store_segments(spark: SparkSession, source: str, output: str, key: str, market: str | None = None) -> DataFrame:
+def store_segments(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    key: str,
+    market: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Segment the customers or orders of one market, or of all together, and store them as ``segments``."""
-    segmented = rfm_segments(filter_market(read_order_lines(spark, source), market), key)
+    segmented = rfm_segments(filter_market(read_order_lines(spark, source), market), key, settings=settings)
     return write_result(segmented.table, f"{output}/segments")
 
 
+def segment_export_files(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    key: str,
+    market: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Load a folder of CSV and JSON-lines files, and store ``export_lines``, ``export_quarantine`` and ``segments``."""
+    load_export_files(spark, source, output)
+    return store_segments(spark, f"{output}/export_lines", output, key, market, settings)
+
+
 def store_centres(
-    spark: SparkSession, source: str, output: str, key: str, loaded_before: date | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    key: str,
+    loaded_before: date | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit the centres of the three measures, optionally on earlier loads only, and store them as ``centres``."""
     lines = read_order_lines(spark, source)
     if loaded_before:
         lines = lines.where(F.col("loaded_at") < moment(loaded_before))
-    return write_result(fit_centres(rfm_measures(lines, key)), f"{output}/centres")
+    return write_result(fit_centres(rfm_measures(lines, key), settings=settings), f"{output}/centres")
 
 
 def store_training_set(
@@ -38,10 +66,44 @@ def store_training_set(
     label_period: Period,
     feature_period: Period | None = None,
     market: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Label the segmented entities with their lifetime value and tier, and store them as ``training_set``."""
     lines = filter_market(read_order_lines(spark, source), market)
-    return write_result(ltv_training_set(lines, key, feature_period, label_period).table, f"{output}/training_set")
+    training = ltv_training_set(lines, key, feature_period, label_period, settings=settings)
+    return write_result(training.table, f"{output}/training_set")
+
+
+def compare_settings(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    key: str,
+    label_period: Period,
+    named_settings: Sequence[tuple[str, Settings]],
+    feature_period: Period | None = None,
+    market: str | None = None,
+) -> DataFrame:
+    """Build the training set under each of several settings, from one pass over the lines.
+
+    Stores ``setting_tables``, ``setting_centres`` and ``setting_thresholds``, each with the ``setting``'s name.
+    """
+    if not 0 < len(named_settings) == len(dict(named_settings)):
+        raise ValueError("Give one or more settings, each with a name of its own.")
+    lines = filter_market(read_order_lines(spark, source), market)
+    labelled = labelled_measures(lines, key, feature_period, label_period)
+
+    def apply(named: tuple[str, Settings]) -> list[DataFrame]:
+        name, settings = named
+        table, centres, _ = add_tiers(labelled, key, settings=settings)
+        thresholds = spark.sql(f"SELECT {settings.mid} AS mid, {settings.high} AS high")
+        return [part.select(F.lit(name).alias("setting"), "*") for part in (table, centres, thresholds)]
+
+    parts = zip(*concurrently(spark, apply, named_settings), strict=True)
+    tables, centres, thresholds = (reduce(DataFrame.unionByName, own) for own in parts)
+    write_result(centres, f"{output}/setting_centres")
+    write_result(thresholds, f"{output}/setting_thresholds")
+    return write_result(tables, f"{output}/setting_tables")
 
 
 def store_monthly_report(spark: SparkSession, source: str, output: str, months: Period | None = None) -> DataFrame:
@@ -52,10 +114,12 @@ def store_monthly_report(spark: SparkSession, source: str, output: str, months:
             raise ValueError("The period must consist of whole months, or their stored figures would be cut short.")
         lines = filter_period(lines, months)
     report = trends.monthly_market_revenue(lines).hint("rebalance", "year_month")
-    return replace_partitions(report, f"{output}/monthly_revenue", ["year_month"])
+    if months:
+        return replace_partitions(report, f"{output}/monthly_revenue", "year_month", months.year_months())
+    return write_result(report, f"{output}/monthly_revenue", partition_by=["year_month"])
 
 
 def store_snapshots(spark: SparkSession, source: str, output: str, key: str, dates: Sequence[date]) -> DataFrame:
     """Store the measures as of each date in its own folder of ``snapshots``, leaving other dates' alone."""
     snapshots = trends.rfm_snapshots(read_order_lines(spark, source), key, dates)
-    return replace_partitions(snapshots, f"{output}/snapshots", ["as_of"])
+    return replace_partitions(snapshots, f"{output}/snapshots", "as_of", dates)

@@ -4,25 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiercast.functions.dates import Period
 from tiercast.jobs.ingestion import read_workbooks
-from tiercast.models.bundle import ModelBundle, load_model, save_model
+from tiercast.models.bundle import GroupModels, ModelBundle, load_model, save_model
 from tiercast.models.catalogue import MAIN_MODEL, SAVED_MODEL, fit_model, model_kind
 from tiercast.models.comparison import Comparison, compare_models, held_out_report, split_scores
 from tiercast.models.examples import prepare_examples
-from tiercast.models.logistic import fit_group_models, predict_by_group
+from tiercast.models.logistic import fit_group_models
 from tiercast.operators.cleaning import filter_market
 from tiercast.operators.features import FEATURES, split_train_test, train_rows
 from tiercast.operators.lifetime_value import ltv_training_set
-from tiercast.operators.rfm import Clustered
+from tiercast.operators.rfm import DEFAULT_SETTINGS, Clustered, Settings
 from tiercast.runtime import materialise
 from tiercast.sources import workbooks
 from tiercast.sources.tables import read_order_lines, write_result
 
 
-def fit_and_save(training: Clustered, key: str, model_name: str, model_folder: str) -> None:
-    """Fit the named model on the train rows of a training set, and save it with the set's centres."""
+def fit_and_save(
+    training: Clustered, key: str, model_name: str, model_folder: str, version_name: str | None = None
+) -> None:
+    """Fit the named model on the train rows of a training set, and save it with the set's centres and settings."""
     examples = prepare_examples(train_rows(split_train_test(training.table, key)), key)
     model = fit_model(model_name, examples)
-    save_model(ModelBundle(model_name, model, examples.features, training.centres), model_folder)
+    bundle = ModelBundle(model_name, model, examples.features, training.centres, training.settings)
+    save_model(bundle, model_folder, version_name)
 
 
 def train_model(
@@ -34,13 +37,15 @@ def train_model(
     feature_period: Period | None = None,
     market: str | None = None,
     model_name: str = SAVED_MODEL,
+    settings: Settings = DEFAULT_SETTINGS,
+    model_version: str | None = None,
 ) -> DataFrame:
     """Train and save a model, then store the reloaded copy's ``predictions``, ``scores`` and ``test_report``."""
     is_regression = model_kind(model_name).is_regression
     lines = filter_market(read_order_lines(spark, source), market)
-    training = ltv_training_set(lines, key, feature_period, label_period)
-    fit_and_save(training, key, model_name, model_folder)
-    predicted = load_model(spark, model_folder).predict(split_train_test(training.table, key))
+    training = ltv_training_set(lines, key, feature_period, label_period, settings=settings)
+    fit_and_save(training, key, model_name, model_folder, model_version)
+    predicted = load_model(spark, model_folder, model_version).predict(split_train_test(training.table, key))
     stored = write_result(predicted, f"{model_folder}/predictions")
     write_result(split_scores(stored, is_regression), f"{model_folder}/scores")
     if not is_regression:
@@ -56,10 +61,11 @@ def store_comparison(
     label_period: Period,
     feature_period: Period | None = None,
     market: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit all ten models on one split and store their ``scores`` and the main classifier's ``test_report``."""
     lines = filter_market(read_order_lines(spark, source), market)
-    split = split_train_test(ltv_training_set(lines, key, feature_period, label_period).table, key)
+    split = split_train_test(ltv_training_set(lines, key, feature_period, label_period, settings=settings).table, key)
     return _compare_and_store(materialise(split), key, output).scores
 
 
@@ -70,6 +76,7 @@ def analyse_workbooks(
     label_period: Period,
     market: str | None = None,
     xlsx_files: bool = False,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Run the whole analysis on the orders in each path's newest usable workbook.
 
@@ -79,23 +86,32 @@ def analyse_workbooks(
     key = "order_id"
     parsed = materialise(workbooks.parse_workbooks(read_workbooks(spark, source, xlsx_files)))
     write_result(workbooks.quarantined(parsed), f"{output}/quarantine")
-    training = ltv_training_set(filter_market(workbooks.current_lines(parsed), market), key, None, label_period)
+    lines = filter_market(workbooks.current_lines(parsed), market)
+    training = ltv_training_set(lines, key, None, label_period, settings=settings)
     split = write_result(split_train_test(training.table, key), f"{output}/training_set")
     model = _compare_and_store(split, key, output).models[SAVED_MODEL]
-    save_model(ModelBundle(SAVED_MODEL, model, list(FEATURES), training.centres), f"{output}/model")
+    save_model(ModelBundle(SAVED_MODEL, model, list(FEATURES), training.centres, settings), f"{output}/model")
     return write_result(load_model(spark, f"{output}/model").predict(split), f"{output}/predictions")
 
 
 def train_market_models(
-    spark: SparkSession, source: str, output: str, key: str, label_period: Period, feature_period: Period | None = None
+    spark: SparkSession,
+    source: str,
+    model_folder: str,
+    key: str,
+    label_period: Period,
+    feature_period: Period | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    model_version: str | None = None,
 ) -> DataFrame:
-    """Train a classifier per market; store ``market_models``, ``market_centres`` and their ``predictions``."""
+    """Train a classifier per market and save each with its centres; store the reloaded models' ``predictions``."""
     by = ["market"]
-    training = ltv_training_set(read_order_lines(spark, source), key, feature_period, label_period, by)
+    training = ltv_training_set(read_order_lines(spark, source), key, feature_period, label_period, by, settings)
     split = materialise(split_train_test(training.table, key))
-    write_result(training.centres, f"{output}/market_centres")
-    models = write_result(fit_group_models(train_rows(split), by), f"{output}/market_models")
-    return write_result(predict_by_group(split, models, by), f"{output}/predictions")
+    models = fit_group_models(train_rows(split), by)
+    GroupModels(by, models, training.centres.join(models, by, "left_semi"), settings).save(model_folder, model_version)
+    predicted = GroupModels.load(spark, model_folder, model_version).predict(split)
+    return write_result(predicted, f"{model_folder}/predictions")
 
 
 def _compare_and_store(split: DataFrame, key: str, output: str) -> Comparison:

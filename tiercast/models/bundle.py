@@ -1,17 +1,23 @@
-"""A model together with all that later jobs need to use it: its features and its cluster centres."""
+"""A model together with all that later jobs need to use it: its features, centres and settings."""
 
 import time
 import uuid
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.functions.segments import format_prediction
+from tiercast.models.logistic import predict_by_group
+from tiercast.operators.rfm import DEFAULT_SETTINGS, Settings, score_measures
+from tiercast.sources.notes import write_note
 
 _CENTRES = "measure string, cluster_id int, centre double"
-_MANIFEST = "model_name string, features array<string>, version string, saved_ns bigint"
+_MANIFEST = (
+    "version string, version_name string, saved_ns bigint, settings string, "
+    "model_name string, features array<string>, groups array<string>"
+)
 
 
 class ModelBundle(NamedTuple):
@@ -21,6 +27,11 @@ class ModelBundle(NamedTuple):
     model: PipelineModel
     features: list[str]
     centres: DataFrame
+    settings: Settings = DEFAULT_SETTINGS
+
+    def add_features(self, measures: DataFrame) -> DataFrame:
+        """Add to the three measures the clusters, score and segment that they would have had in training."""
+        return score_measures(measures, self.centres, settings=self.settings)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``prediction`` and its ``message``. Both are null for a row that lacks a feature."""
@@ -32,26 +43,74 @@ class ModelBundle(NamedTuple):
         return answered.withColumn("message", format_prediction(F.col("prediction")))
 
 
-def save_model(bundle: ModelBundle, folder: str) -> None:
+class GroupModels(NamedTuple):
+    """A table of ``models`` and one of ``centres``, each with rows for every group of the columns ``by``."""
+
+    by: list[str]
+    models: DataFrame
+    centres: DataFrame
+    settings: Settings
+
+    def add_features(self, measures: DataFrame) -> DataFrame:
+        """Add clusters, score and segment by each row's own group's centres; null if the group has none."""
+        return score_measures(measures, self.centres, self.by, self.settings)
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add the ``prediction`` of each row's own group's model, or null if the group has none."""
+        return predict_by_group(df, self.models, self.by)
+
+    def save(self, folder: str, version_name: str | None = None) -> None:
+        """Store the tables as a new version, as ``save_model`` does."""
+        version = _new_version()
+        self.models.write.parquet(f"{folder}/{version}/models")
+        self.centres.write.parquet(f"{folder}/{version}/centres")
+        _publish(self.models.sparkSession, folder, version, version_name, self.settings, groups=self.by)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, version: str | None = None) -> "GroupModels":
+        """Restore a version, by default the one saved last, from its folder alone."""
+        entry = find_version(spark, folder, version)
+        models, centres = (spark.read.parquet(f"{folder}/{entry.version}/{table}") for table in ("models", "centres"))
+        return cls(entry.groups, models, centres, Settings.parse(entry.settings))
+
+
+def save_model(bundle: ModelBundle, folder: str, version_name: str | None = None) -> None:
     """Store the bundle as a new version under ``folder`` and only then enter it in the ``manifest``.
 
     So a save that is stopped, or one made while a job is scoring, never mixes the parts of two models.
+    Earlier versions stay.
     """
-    version = f"versions/{uuid.uuid4().hex}"
+    version, spark = _new_version(), bundle.centres.sparkSession
     bundle.model.save(f"{folder}/{version}/model")
     bundle.centres.select("measure", "cluster_id", "centre").write.parquet(f"{folder}/{version}/centres")
-    entry = {"model_name": bundle.name, "features": bundle.features, "version": version, "saved_ns": time.time_ns()}
-    one_row = bundle.centres.sparkSession.range(1, numPartitions=1)
-    manifest = one_row.select(*(F.lit(value).alias(name) for name, value in entry.items()))
-    manifest.write.mode("append").json(f"{folder}/manifest")
+    _publish(spark, folder, version, version_name, bundle.settings, model_name=bundle.name, features=bundle.features)
 
 
-def load_model(spark: SparkSession, folder: str) -> ModelBundle:
-    """Restore the bundle that was saved last, from its folder alone."""
-    entry = spark.read.schema(_MANIFEST).json(f"{folder}/manifest").orderBy(F.desc("saved_ns")).first()
+def load_model(spark: SparkSession, folder: str, version: str | None = None) -> ModelBundle:
+    """Restore a version, by default the one saved last, from its folder alone."""
+    entry = find_version(spark, folder, version)
     model = PipelineModel.load(f"{folder}/{entry.version}/model")
     centres = load_centres(spark, f"{folder}/{entry.version}/centres")
-    return ModelBundle(entry.model_name, model, entry.features, centres)
+    return ModelBundle(entry.model_name, model, entry.features, centres, Settings.parse(entry.settings))
+
+
+def find_version(spark: SparkSession, folder: str, version: str | None = None) -> Row:
+    """Return the manifest's newest entry with this name or this unique ``version``, or else the newest of all."""
+    entries = spark.read.schema(_MANIFEST).json(f"{folder}/manifest", pathGlobFilter="*.json")
+    if version is not None:
+        entries = entries.where((F.col("version") == version) | (F.col("version_name") == version))
+    if entry := entries.fillna({"settings": str(DEFAULT_SETTINGS)}).orderBy(F.desc("saved_ns")).first():
+        return entry
+    raise ValueError(f"{folder} has no model version {version!r}.")
+
+
+def _new_version() -> str:
+    return f"versions/{uuid.uuid4().hex}"
+
+
+def _publish(spark: SparkSession, folder: str, version: str, name: str | None, settings: Settings, **details) -> None:
+    entry = {"version": version, "version_name": name, "saved_ns": time.time_ns(), "settings": str(settings)}
+    write_note(spark, f"{folder}/manifest/{uuid.uuid4().hex}.json", entry | details)
 
 
 def load_centres(spark: SparkSession, path: str) -> DataFrame:

@@ -8,24 +8,28 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.dates import Period, add_months, moment
 from tiercast.functions.money import line_revenue, total
-from tiercast.functions.segments import encode_segment
 from tiercast.operators.cleaning import filter_period, keep_sales
 from tiercast.operators.kmeans import assign_clusters, fit_kmeans
 from tiercast.operators.outliers import winsorize
 from tiercast.operators.rfm import (
-    CLUSTERS_PER_MEASURE,
+    DEFAULT_SETTINGS,
     LOWER_IS_BETTER,
     MEASURES,
+    SCORE_COLUMNS,
     SEGMENT_COLUMNS,
     Clustered,
+    Settings,
     add_recency,
     add_segments,
     purchase_totals,
 )
 from tiercast.runtime import materialise
 
-TIERS = 3
 TRAINING_COLUMNS = (*SEGMENT_COLUMNS, "segment_code", "ltv_revenue", "ltv_cluster")
+NUMERIC_COLUMNS = (*SCORE_COLUMNS, "ltv_revenue", "ltv_cluster")
+
+# The value axis of the score-against-value chart: where it ends, and the width of its bands.
+SCATTER_LIMIT, SCATTER_BAND = 3446, 100
 
 
 def period_revenue(lines: DataFrame, key: str, period: Period) -> DataFrame:
@@ -40,7 +44,7 @@ def ltv_training_set(
     feature_period: Period | None,
     label_period: Period,
     by: Sequence[str] = (),
-    tiers: int = TIERS,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> Clustered:
     """Segment the entities of ``feature_period`` and label them with their LTV and its tier.
 
@@ -48,20 +52,33 @@ def ltv_training_set(
     to describe the past, and a period before ``label_period`` to train a model that forecasts.
     The centres cover the three measures and ``ltv_revenue``.
     """
+    return add_tiers(labelled_measures(lines, key, feature_period, label_period, by), key, by, settings)
+
+
+def labelled_measures(
+    lines: DataFrame, key: str, feature_period: Period | None, label_period: Period, by: Sequence[str] = ()
+) -> DataFrame:
+    """Return the three measures and ``ltv_revenue`` of the entities of ``feature_period``, before any clustering.
+
+    ``label_revenue`` is the uncapped revenue, null for an entity that is inactive in the label period.
+    """
     in_features = feature_period.contains() if feature_period else F.lit(True)
     in_label = label_period.contains()
     sales = keep_sales(lines, key, *by).where(in_features | in_label)
     # Features and label share one aggregation, which spares a second scan and a join of two entity tables.
     label_revenue = F.when(F.bool_or(in_label), total(F.when(in_label, line_revenue()))).alias("label_revenue")
-    labelled = _add_recency_and_ltv(sales.groupBy(*by, key).agg(*purchase_totals(in_features), label_revenue), by)
-    k_by_column = {**dict.fromkeys(MEASURES, CLUSTERS_PER_MEASURE), "ltv_revenue": tiers}
+    return _add_recency_and_ltv(sales.groupBy(*by, key).agg(*purchase_totals(in_features), label_revenue), by)
+
+
+def add_tiers(
+    labelled: DataFrame, key: str, by: Sequence[str] = (), settings: Settings = DEFAULT_SETTINGS
+) -> Clustered:
+    """Cluster the result of ``labelled_measures`` into a training set, with segments and tiers."""
+    k_by_column = {**dict(zip(MEASURES, settings.clusters, strict=True)), "ltv_revenue": settings.tiers}
     centres = fit_kmeans(labelled, k_by_column, by, LOWER_IS_BETTER)
-    table = (
-        add_segments(assign_clusters(labelled, centres, list(k_by_column), by))
-        .withColumn("segment_code", encode_segment(F.col("segment")))
-        .withColumnRenamed("ltv_revenue_cluster", "ltv_cluster")
-    )
-    return Clustered(table.select(*by, key, *TRAINING_COLUMNS), centres)
+    clustered = assign_clusters(labelled, centres, list(k_by_column), by)
+    table = add_segments(clustered, settings).withColumnRenamed("ltv_revenue_cluster", "ltv_cluster")
+    return Clustered(table.select(*by, key, *TRAINING_COLUMNS), centres, settings)
 
 
 def rolling_ltv_windows(
@@ -102,7 +119,7 @@ def _add_recency_and_ltv(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     return add_recency(capped.where("last_purchase IS NOT NULL").fillna({"ltv_revenue": 0.0}), by)
 
 
-def segment_scatter(training: DataFrame, limit: float, bin_width: float) -> DataFrame:
+def segment_scatter(training: DataFrame, limit: float = SCATTER_LIMIT, bin_width: float = SCATTER_BAND) -> DataFrame:
     """Count the ``members`` below ``limit`` by segment, overall score and LTV band: a chart of any size."""
     band = F.floor(F.col("ltv_revenue") / bin_width).alias("ltv_bin")
     shown = training.where(F.col("ltv_revenue") < limit)

@@ -1,34 +1,68 @@
-"""Value segments from MLlib's k-means.
+"""How much value segments owe to where k-means starts.
 
-Its random starts depend on the partitioning, so these segments are not repeatable. Set beside those
-of ``rfm.rfm_segments``, they show which customers owe their segment to where the clustering started.
+MLlib's k-means starts at random, and skewed measures have many local optima. Setting its segments from
+several seeds beside the repeatable ones of ``rfm`` shows whose segment is firm and whose is chance.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.operators.ranking import order_clusters
-from tiercast.operators.rfm import CLUSTERS, CLUSTERS_PER_MEASURE, LOWER_IS_BETTER, MEASURES, add_segments
+from tiercast.operators.rfm import (
+    CLUSTERS,
+    DEFAULT_SETTINGS,
+    LOWER_IS_BETTER,
+    MEASURES,
+    Settings,
+    add_segments,
+    fit_centres,
+    score_measures,
+)
 from tiercast.runtime import concurrently, materialise
 
 
-def mllib_segments(measures: DataFrame, k: int = CLUSTERS_PER_MEASURE, max_iter: int = 300, seed: int = 0) -> DataFrame:
-    """Add ranked clusters, the overall score and the segment to the result of ``rfm.rfm_measures``."""
-    if k == 1 or measures.isEmpty():
-        return add_segments(measures.withColumns(dict.fromkeys(CLUSTERS, F.lit(0))))
-    vectors = {f"_{name}": array_to_vector(F.expr(f"array(double({name}))")) for name in MEASURES}
+def segment_stability(
+    measures: DataFrame, key: str, seeds: Sequence[int] = (0, 1, 2), settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Score the result of ``rfm.rfm_measures`` repeatably, and compare each ``segment`` with those of random starts.
+
+    ``seeded_segments`` has the segment from each seed, and ``agreement`` is the share of them that equal ``segment``.
+    """
+
+    def from_seed(seed: int) -> DataFrame:
+        return mllib_segments(measures, settings, seed=seed).select(key, F.lit(seed).alias("seed"), "segment")
+
+    runs = reduce(DataFrame.unionByName, concurrently(measures.sparkSession, from_seed, seeds))
+    by_seed = F.sort_array(F.collect_list(F.struct("seed", "segment")))["segment"]
+    seeded = runs.groupBy(key).agg(by_seed.alias("seeded_segments"))
+    centres = fit_centres(measures, settings=settings)
+    agreeing = F.size(F.filter("seeded_segments", lambda segment: segment == F.col("segment")))
+    compared = score_measures(measures, centres, settings=settings).join(seeded, key)
+    return compared.withColumn("agreement", agreeing / len(seeds))
+
+
+def mllib_segments(
+    measures: DataFrame, settings: Settings = DEFAULT_SETTINGS, max_iter: int = 300, seed: int = 0
+) -> DataFrame:
+    """Add ranked clusters, the overall score and the segment from one random start, which depends on partitioning."""
+    ks = {} if measures.isEmpty() else {name: k for name, k in zip(MEASURES, settings.clusters, strict=True) if k > 1}
+    vectors = {f"_{name}": array_to_vector(F.expr(f"array(double({name}))")) for name in ks}
     points = measures.withColumns(vectors)
 
     def fit(name: str) -> KMeansModel:
-        kmeans = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol=f"_{name}", predictionCol=f"{name}_cluster")
-        return kmeans.fit(points)
+        columns = {"featuresCol": f"_{name}", "predictionCol": f"{name}_cluster"}
+        return KMeans(k=ks[name], maxIter=max_iter, seed=seed, **columns).fit(points)
 
     clustered = points
-    for model in concurrently(measures.sparkSession, fit, MEASURES):
+    for model in concurrently(measures.sparkSession, fit, ks):
         clustered = model.transform(clustered)
     clustered = materialise(clustered.drop(*vectors))
-    for name, cluster in zip(MEASURES, CLUSTERS, strict=True):
-        clustered = order_clusters(clustered, cluster, name, ascending=name not in LOWER_IS_BETTER)
-    return add_segments(clustered)
+    for name in ks:
+        clustered = order_clusters(clustered, f"{name}_cluster", name, ascending=name not in LOWER_IS_BETTER)
+    undivided = {cluster: F.lit(0) for cluster in CLUSTERS if cluster not in clustered.columns}
+    return add_segments(clustered.withColumns(undivided), settings)

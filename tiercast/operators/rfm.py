@@ -4,7 +4,9 @@ An *entity* is one value of ``key``: a customer, or an order. With ``by``, every
 is analysed on its own, with its own recency origin and centres, in the same Spark jobs.
 """
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.dates import elapsed_days, moment
 from tiercast.functions.money import line_revenue, total
-from tiercast.functions.segments import overall_score, value_segment
+from tiercast.functions.segments import encode_segment, overall_score, value_segment
 from tiercast.operators.cleaning import keep_sales
 from tiercast.operators.joins import attach
 from tiercast.operators.kmeans import assign_clusters, fit_kmeans, search_kmeans
@@ -31,17 +33,49 @@ SCORE_COLUMNS = (
     "overall_score",
 )
 SEGMENT_COLUMNS = (*SCORE_COLUMNS, "segment")
-CLUSTERS_PER_MEASURE = 4
 
 # The one measure for which less is better, so that its clusters count down as it grows.
 LOWER_IS_BETTER = ("recency",)
 
 
+@dataclass(frozen=True)
+class Settings:
+    """What an analyst chooses after reading the elbow curves.
+
+    ``clusters`` is k for recency, frequency and revenue. An overall score above ``mid`` is of mid value,
+    and one above ``high`` of high value. Lifetime value is clustered into ``tiers``.
+    """
+
+    clusters: tuple[int, int, int] = (4, 4, 4)
+    mid: int = 2
+    high: int = 4
+    tiers: int = 3
+
+    def __post_init__(self) -> None:
+        if len(self.clusters) != len(MEASURES) or min(*self.clusters, self.tiers) < 1 or self.mid > self.high:
+            raise ValueError(f"Each measure needs a cluster, a tier is needed, and mid must not exceed high: {self}.")
+
+    def __str__(self) -> str:
+        return f"{','.join(map(str, self.clusters))}/{self.mid},{self.high}/{self.tiers}"
+
+    @classmethod
+    def parse(cls, text: str) -> "Settings":
+        """Read clusters, thresholds and tiers as they are printed, such as ``4,4,4/2,4/3``."""
+        if not (match := re.fullmatch(r"(\d+),(\d+),(\d+)/(-?\d+),(-?\d+)/(\d+)", text)):
+            raise ValueError(f"Settings must look like {cls()}, got {text!r}.")
+        *clusters, mid, high, tiers = map(int, match.groups())
+        return cls(tuple(clusters), mid, high, tiers)
+
+
+DEFAULT_SETTINGS = Settings()
+
+
 class Clustered(NamedTuple):
-    """A table of scored entities, and the centres with which new ones can be scored the same way."""
+    """A table of scored entities, and the centres and settings with which new ones can be scored the same way."""
 
     table: DataFrame
     centres: DataFrame
+    settings: Settings
 
 
 def purchase_totals(where: Column | None = None) -> list[Column]:
@@ -87,15 +121,17 @@ def rfm_measures(lines: DataFrame, key: str, by: Sequence[str] = (), count_order
 
 
 def fit_centres(
-    measures: DataFrame, by: Sequence[str] = (), k: int = CLUSTERS_PER_MEASURE, exact: bool = True
+    measures: DataFrame, by: Sequence[str] = (), settings: Settings = DEFAULT_SETTINGS, exact: bool = True
 ) -> DataFrame:
     """Cluster each measure and number the clusters from worst to best.
 
     Without ``exact`` the best of ten runs on a grid is taken, which spares shuffling the distinct values.
     """
+    ks = dict(zip(MEASURES, settings.clusters, strict=True))
     if exact:
-        return fit_kmeans(measures, dict.fromkeys(MEASURES, k), by, LOWER_IS_BETTER)
-    return search_kmeans(measures, MEASURES, [k], by, LOWER_IS_BETTER)
+        return fit_kmeans(measures, ks, by, LOWER_IS_BETTER)
+    every_k = search_kmeans(measures, MEASURES, sorted(set(settings.clusters)), by, LOWER_IS_BETTER)
+    return every_k.where(" OR ".join(f"(measure = '{measure}' AND k = {k})" for measure, k in ks.items()))
 
 
 def add_overall_score(clustered: DataFrame) -> DataFrame:
@@ -103,20 +139,25 @@ def add_overall_score(clustered: DataFrame) -> DataFrame:
     return clustered.withColumn("overall_score", overall_score(*(clustered[name] for name in CLUSTERS)))
 
 
-def add_segments(clustered: DataFrame) -> DataFrame:
-    """Add ``overall_score`` and ``segment`` to rows that have the three cluster columns."""
-    return add_overall_score(clustered).withColumn("segment", value_segment(F.col("overall_score")))
+def add_segments(clustered: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add ``overall_score``, ``segment`` and ``segment_code`` to rows that have the three cluster columns."""
+    segment = value_segment(F.col("overall_score"), settings.mid, settings.high)
+    segmented = add_overall_score(clustered).withColumn("segment", segment)
+    return segmented.withColumn("segment_code", encode_segment(F.col("segment")))
 
 
-def score_measures(measures: DataFrame, centres: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def score_measures(
+    measures: DataFrame, centres: DataFrame, by: Sequence[str] = (), settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Add the clusters, overall score and segment that given centres imply; nothing is fitted."""
-    return add_segments(assign_clusters(measures, centres, MEASURES, by))
+    return add_segments(assign_clusters(measures, centres, MEASURES, by), settings)
 
 
 def rfm_segments(
-    lines: DataFrame, key: str, by: Sequence[str] = (), k: int = CLUSTERS_PER_MEASURE, exact: bool = True
+    lines: DataFrame, key: str, by: Sequence[str] = (), settings: Settings = DEFAULT_SETTINGS, exact: bool = True
 ) -> Clustered:
     """Turn order lines into one row per entity with its measures, clusters, overall score and segment."""
     measures = rfm_measures(lines, key, by)
-    centres = fit_centres(measures, by, k, exact)
-    return Clustered(score_measures(measures, centres, by).select(*by, key, *SEGMENT_COLUMNS), centres)
+    centres = fit_centres(measures, by, settings, exact)
+    table = score_measures(measures, centres, by, settings).select(*by, key, *SEGMENT_COLUMNS)
+    return Clustered(table, centres, settings)

@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiercast.functions.dates import Period, elapsed_days, moment
+from tiercast.functions.dates import Period, add_months, elapsed_days, moment
 from tiercast.functions.money import total
 from tiercast.functions.sql_text import sql_array
-from tiercast.operators.cleaning import clean_lines, keep_sales, label_periods
+from tiercast.operators.cleaning import clean_lines, filter_period, keep_sales, label_periods
 from tiercast.operators.rfm import (
     add_recency,
     combined_totals,
@@ -84,6 +84,16 @@ def rfm_snapshots(lines: DataFrame, key: str, dates: Sequence[date]) -> DataFram
     return standing.select("as_of", key, recency.alias("recency"), "frequency", "revenue")
 
 
+def trailing_measures(
+    lines: DataFrame, key: str, dates: Sequence[date], by: Sequence[str] = (), months: int = 3
+) -> DataFrame:
+    """Return the measures of the ``months`` calendar months before each date, named ``as_of``, from one scan."""
+    periods = {day: Period(add_months(day, -months), day) for day in dates}
+    as_of = F.array_compact(F.array(*(F.when(period.contains(), F.lit(day)) for day, period in periods.items())))
+    recent = filter_period(lines, Period(periods[min(dates)].start, max(dates)))
+    return rfm_measures(recent.withColumn("as_of", F.explode(as_of)), key, ["as_of", *by])
+
+
 def segment_migration(lines: DataFrame, key: str, earlier: Period, later: Period) -> DataFrame:
     """Count the ``members`` moving ``from_segment`` in one period ``to_segment`` in a later one.
 

@@ -1,16 +1,17 @@
 """Six-month lifetime value: its distribution, its tiers, and the training tables that carry them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercast.functions.segments import HIGH_VALUE, LOW_VALUE, MID_VALUE
-from tiercast.jobs.segmentation import store_training_set
+from tiercast.jobs.diagnostics import all_figures, store_diagnostics
+from tiercast.jobs.segmentation import compare_settings, store_training_set
 from tiercast.operators import correlation, distributions, features, lifetime_value
 from tiercast.operators.cleaning import filter_period, keep_sales
+from tiercast.operators.lifetime_value import NUMERIC_COLUMNS
 from tiercast.operators.outliers import winsorize
-from tiercast.operators.rfm import SCORE_COLUMNS
+from tiercast.operators.rfm import Settings
 from tiercast.plans.inputs import (
+    BACKTEST_CUTOFFS,
     CUSTOMER,
     FEATURE_PERIOD,
     HOME_MARKET,
@@ -22,12 +23,12 @@ from tiercast.plans.inputs import (
 )
 from tiercast.runtime import materialise, scratch_folder
 
-NUMERIC_COLUMNS = (*SCORE_COLUMNS, "ltv_revenue", "ltv_cluster")
 SEGMENT_INDICATORS = {"segment_low": LOW_VALUE, "segment_mid": MID_VALUE, "segment_high": HIGH_VALUE}
-BACKTEST_CUTOFFS = (date(2018, 4, 1), date(2018, 5, 1), date(2018, 6, 1))
-
-# The value axis of the score-against-value chart: where it ends, and the width of its bands.
-SCATTER_LIMIT, SCATTER_BAND = 3446, 100
+COMPARED_SETTINGS = (
+    ("elbow", Settings(clusters=(3, 4, 3), mid=1, high=3, tiers=3)),
+    ("coarse", Settings(clusters=(2, 2, 2), mid=0, high=1, tiers=2)),
+    ("fine", Settings(clusters=(6, 5, 5), mid=4, high=6, tiers=5)),
+)
 
 
 def period_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def ltv_tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count customers by segment, overall score and value band: the data for a chart of score against value."""
-    points = lifetime_value.segment_scatter(customer_training(spark, data_dir).table, SCATTER_LIMIT, SCATTER_BAND)
+    points = lifetime_value.segment_scatter(customer_training(spark, data_dir).table)
     return points.withColumnRenamed("members", "customers")
 
 
@@ -126,6 +127,21 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.split_train_test(customers, CUSTOMER)
 
 
+def compare_segment_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the customers' segments and tiers under three choices of clusters, thresholds and tiers, side by side."""
+    source, output = table_path(data_dir), scratch_folder(spark, "settings")
+    return compare_settings(spark, source, output, CUSTOMER, LABEL_PERIOD, COMPARED_SETTINGS, FEATURE_PERIOD)
+
+
+def market_diagnostics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all diagnostics of the home market's orders and list their figures; the elbow's errors are estimates."""
+    source, output = table_path(data_dir), scratch_folder(spark, "diagnostics")
+    figures = all_figures(store_diagnostics(spark, source, output, ORDER, LABEL_PERIOD, market=HOME_MARKET))
+    return figures.replace("members", "customers", "figure").selectExpr(
+        "* EXCEPT (value)", "if(figure = 'sse', NULL, value) AS value", "if(figure = 'sse', value, NULL) AS estimate"
+    )
+
+
 def _capped_revenue(spark: SparkSession, data_dir: str, key: str, exact: bool) -> DataFrame:
     revenue = lifetime_value.period_revenue(order_lines(spark, data_dir), key, LABEL_PERIOD)
     return winsorize(materialise(revenue.select(key, "revenue")), "revenue", "ltv_revenue", exact=exact)

@@ -5,6 +5,7 @@ from tiercast.plans.shared_sql import (
     IN_LABEL_PERIOD,
     SEGMENT_COLUMNS,
     measures,
+    reclustered,
     statistics,
     upper_fence,
     with_training,
@@ -108,3 +109,8 @@ FROM {measures(where=IN_FEATURE_PERIOD)}"""
 FEATURE_TABLE = f"""{with_training()}
 SELECT customer_id, data_split, {_SCORES}, segment_code, ltv_cluster
 FROM training JOIN ({SPLIT_TRAIN_TEST}) ON entity = customer_id"""
+
+COMPARE_SEGMENT_SETTINGS = with_training() + " UNION ALL ".join(
+    f"SELECT '{name}' AS setting, entity AS customer_id, {_TRAINING_COLUMNS} FROM {reclustered(*choices)}"
+    for name, *choices in [("elbow", (3, 4, 3), 1, 3, 3), ("coarse", (2, 2, 2), 0, 1, 2), ("fine", (6, 5, 5), 4, 6, 5)]
+)

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercast.jobs import training
+from tiercast.jobs.backtest import backtest_versions
 from tiercast.models import comparison
 from tiercast.models.catalogue import fit_model
 from tiercast.models.examples import prepare_examples
 from tiercast.operators.features import LABEL, split_train_test, train_rows
-from tiercast.operators.lifetime_value import TIERS, TRAINING_COLUMNS
+from tiercast.operators.lifetime_value import TRAINING_COLUMNS
+from tiercast.operators.rfm import CLUSTERS, DEFAULT_SETTINGS
 from tiercast.plans.inputs import (
+    BACKTEST_CUTOFFS,
     CUSTOMER,
     FEATURE_PERIOD,
     HOME_MARKET,
@@ -20,9 +23,10 @@ from tiercast.plans.inputs import (
 from tiercast.runtime import scratch_folder
 
 _CUSTOMER_COLUMNS = (CUSTOMER, "data_split", LABEL)
+_TIERS = range(DEFAULT_SETTINGS.tiers)
 _WITH_PROBABILITIES = (
     "prediction",
-    *(f"nvl2(prediction, coalesce(get(probabilities, {tier}), 0D), NULL) AS p{tier}" for tier in range(TIERS)),
+    *(f"nvl2(prediction, coalesce(get(probabilities, {tier}), 0D), NULL) AS p{tier}" for tier in _TIERS),
 )
 
 
@@ -108,6 +112,14 @@ def tier_models_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("market", *_CUSTOMER_COLUMNS, "prediction")
 
 
+def backtest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a logistic regression at each of three cut-off dates, and let each version score the later windows too."""
+    source, folder = table_path(data_dir), scratch_folder(spark, "backtest")
+    predicted = backtest_versions(spark, source, f"{folder}/model", folder, CUSTOMER, BACKTEST_CUTOFFS)
+    scores = (*CLUSTERS, "overall_score", "segment_code")
+    return predicted.select("model_cutoff", "cutoff", CUSTOMER, "data_split", *scores, LABEL, "prediction")
+
+
 def workbooks_to_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis: from uploaded workbooks through segments, tiers and ten models to a saved one."""
     source, output = table_path(data_dir, "order_workbooks"), scratch_folder(spark, "analysis")

@@ -9,21 +9,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercast.functions.dates import Period
-from tiercast.jobs.scoring import forecast_tiers, score_requests
-from tiercast.jobs.training import fit_and_save
+from tiercast.jobs.scoring import forecast_market_tiers, forecast_tiers, score_requests
+from tiercast.jobs.training import fit_and_save, train_market_models
 from tiercast.models.bundle import load_centres
 from tiercast.models.catalogue import SAVED_MODEL
 from tiercast.operators import requests
 from tiercast.operators.cleaning import filter_period
 from tiercast.operators.features import FEATURES
 from tiercast.operators.rfm import fit_centres, rfm_measures
-from tiercast.plans.inputs import CUSTOMER, FEATURE_PERIOD, customer_training, order_lines, stream_path, table_path
+from tiercast.plans.inputs import (
+    CUSTOMER,
+    FEATURE_PERIOD,
+    LABEL_PERIOD,
+    customer_training,
+    order_lines,
+    stream_path,
+    table_path,
+)
 from tiercast.runtime import scratch_folder
 from tiercast.sources.schemas import SCORE_REQUESTS
 from tiercast.sources.tables import read_table, write_result
 from tiercast.streaming.requests import start_scoring, streamed_answers
 
 LATEST_QUARTER = Period(date(2018, 9, 1), date(2018, 12, 1))
+FORECAST_DATES = (date(2018, 6, 1), date(2018, 9, 1), date(2018, 12, 1))
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +69,13 @@ def forecast_customer_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_tiers(spark, table_path(data_dir), model, output, CUSTOMER, LATEST_QUARTER)
 
 
+def forecast_tiers_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every market's saved model to that market's customers of three successive quarters."""
+    source, models, output = table_path(data_dir), scratch_folder(spark, "models"), scratch_folder(spark, "forecast")
+    train_market_models(spark, source, models, CUSTOMER, LABEL_PERIOD, FEATURE_PERIOD)
+    return forecast_market_tiers(spark, source, models, output, CUSTOMER, FORECAST_DATES).drop("segment")
+
+
 def _saved_model(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "model")
     fit_and_save(customer_training(spark, data_dir), CUSTOMER, SAVED_MODEL, folder)

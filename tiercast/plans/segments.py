@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiercast.jobs.segmentation import store_centres, store_segments
 from tiercast.operators import distributions, elbow, repeat_purchase, rfm
-from tiercast.operators.mllib_clusters import mllib_segments
+from tiercast.operators.mllib_clusters import segment_stability
 from tiercast.plans.inputs import CUSTOMER, HOME_MARKET, OBSERVATION_END, ORDER, order_lines, table_path
 from tiercast.runtime import scratch_folder
 
@@ -50,9 +50,9 @@ def approx_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mllib_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment the customers by MLlib's k-means from random starts, to see how much the start matters."""
+    """Set each customer's repeatable segment beside those from three random starts, with their agreement."""
     measures = rfm.rfm_measures(order_lines(spark, data_dir), CUSTOMER)
-    return mllib_segments(measures).select(CUSTOMER, *rfm.SEGMENT_COLUMNS)
+    return segment_stability(measures, CUSTOMER).select(CUSTOMER, *rfm.SEGMENT_COLUMNS, "seeded_segments", "agreement")
 
 
 def rfm_cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,11 +76,11 @@ def cluster_of(measure: str, centres_name: str = "centres") -> str:
         AND t.{measure}::DOUBLE > above AND t.{measure}::DOUBLE <= up_to)"""
 
 
-def scored(table: str) -> str:
+def scored(table: str, mid: int = 2, high: int = 4) -> str:
     """Add the clusters, the overall score and the segment that ``centres`` imply."""
     return f"""(
         SELECT *, recency_cluster + frequency_cluster + revenue_cluster AS overall_score,
-               CASE WHEN overall_score > 4 THEN 'High-Value' WHEN overall_score > 2 THEN 'Mid-Value'
+               CASE WHEN overall_score > {high} THEN 'High-Value' WHEN overall_score > {mid} THEN 'Mid-Value'
                     ELSE 'Low-Value' END AS segment
         FROM (SELECT *, {cluster_of("recency")} AS recency_cluster, {cluster_of("frequency")} AS frequency_cluster,
                      {cluster_of("revenue")} AS revenue_cluster FROM {table} t))"""
@@ -106,3 +106,15 @@ def with_training(
         FROM segments s LEFT JOIN earned e USING (grp, entity) LEFT JOIN caps USING (grp)),
     {centres("tiers", "labelled", ("ltv_revenue",), 3)},
     training AS MATERIALIZED (SELECT *, {cluster_of("ltv_revenue", "tiers")} AS ltv_cluster FROM labelled t)"""
+
+
+
+def reclustered(clusters: tuple[int, int, int], mid: int, high: int, tiers: int) -> str:
+    """Score the rows of ``training`` again, with other numbers of clusters, thresholds and number of tiers."""
+    ks = dict(zip(("recency", "frequency", "revenue", "ltv_revenue"), (*clusters, tiers), strict=True))
+    fits = ",".join(centres(f"{measure}_fit", "training", (measure,), k) for measure, k in ks.items())
+    return f"""(WITH RECURSIVE {fits},
+    centres AS ({" UNION ALL ".join(f"FROM {measure}_fit" for measure in ks)})
+    SELECT *, (overall_score > {mid})::INT + (overall_score > {high})::INT AS segment_code,
+           {cluster_of("ltv_revenue")} AS ltv_cluster
+    FROM {scored(f"(SELECT grp, entity, {', '.join(ks)} FROM training)", mid, high)} t)"""

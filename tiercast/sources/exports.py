@@ -4,9 +4,12 @@ The input has one row per text line (``schemas.EXPORT_RECORDS``). Spark's own re
 truncate damaged records silently, so each record's form is checked here before it is typed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tiercast.functions.parsing import plain_path
+from tiercast.operators.joins import broadcast_if_small
+from tiercast.runtime import materialise
 from tiercast.sources.schemas import EXPORT_NAMES, LINE_COLUMNS
 from tiercast.sources.text_lines import type_lines
 
@@ -25,6 +28,23 @@ _CLOSING_ID = "end"
 _STRICT_JSON = {"allowSingleQuotes": False, "allowNonNumericNumbers": False, "columnNameOfCorruptRecord": "_corrupt"}
 
 
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the ``.csv`` and ``.jsonl`` files under a folder as records, one per line, numbered within their files.
+
+    A line ends at LF, CR or both, and a byte-order mark is dropped. A large file is read by many tasks; the
+    sizes of its blocks give each block its first line number.
+    """
+    text = spark.read.text(folder, pathGlobFilter="*.{csv,jsonl}", recursiveFileLookup=True)
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")
+    lines = materialise(text.select(block, F.monotonically_increasing_id().alias("record_id"), "value"))
+    sizes = lines.groupBy("block").agg(F.max("record_id").alias("last_id"), F.count("*").alias("size"))
+    last_line = F.sum("size").over(Window.partitionBy("block.file_path").orderBy("block.file_block_start"))
+    file_name = plain_path(F.col("block.file_path")).alias("file_name")
+    blocks = materialise(sizes.select("block", file_name, (last_line - F.col("last_id")).alias("shift")))
+    numbered = lines.join(broadcast_if_small(blocks), "block")
+    return numbered.selectExpr("record_id", "file_name", "record_id + shift AS line_no", "value AS body")
+
+
 def parse_csv_records(records: DataFrame) -> DataFrame:
     """Parse the records of ``.csv`` files after their header: seven fields in line-column order."""
     body = F.col("body")

@@ -1,127 +1,189 @@
-"""Upserts on plain Parquet, for jobs that must survive a stop at any point."""
+"""Upserts and appends on plain Parquet, for jobs that must survive a stop at any point."""
 
-import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tiercast.operators.joins import broadcast_if_small, constant
-from tiercast.runtime import hadoop_path, materialise
+from tiercast.runtime import materialise
+from tiercast.sources.notes import exists, read_note, write_note
 
-_MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(r"(changes|snapshot)_(-?[0-9]+)_[0-9a-f]+")
+_BUCKET = "key_bucket"
+_BOOKKEEPING = "_version bigint, _removed boolean"
 
 
 class _Commit(NamedTuple):
-    version: int
-    is_snapshot: bool
-    folder: str
+    """The state of a table. Each bucket lists its parts, oldest first, as a folder and the rows that went into it."""
+
+    version: int | None
+    note: str | None
+    buckets: list[list[tuple[str, int]]]
 
 
 class KeyedTable:
     """A stored table in which newly written rows replace all earlier rows of their key.
 
-    An upsert writes only the changed rows, to a folder of its own, and marks the folder complete
-    last. A stopped write is therefore invisible, and a version that is there is not applied again.
-    Readers take each key's rows from its newest version. Every ``snapshot_every`` versions the whole
-    table is written instead, which bounds what they merge. Nothing is deleted; see ``superseded``.
-    There must be one writer at a time, and keys must not be null.
+    Rows are hashed to buckets by the first key column, and a batch reads and writes only the buckets of
+    its own keys. Its rows become a new part of each, which absorbs the latest parts as long as these are
+    at most twice its size. So the number of parts, and of times that a row is written, grows only with
+    the logarithm of the history. The number of buckets is fixed by the first write, by default at
+    ``spark.sql.shuffle.partitions``. Files are sorted by ``sort_by``, or else by the keys.
+
+    A version counts once its numbered note in ``_commits`` is there. A stopped write is therefore
+    invisible, and no version is applied twice. Nothing is deleted; a retention policy may expire what
+    ``live_folders`` does not list. There must be one writer at a time, and keys must not be null.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], snapshot_every: int = 24
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keys: Sequence[str],
+        buckets: int | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-        self._snapshot_every = snapshot_every
+        self._sort_by = list(sort_by or keys)
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._number, self._commit = 0, _Commit(None, None, [[] for _ in range(buckets)])
 
     def version(self) -> int | None:
         """Return the newest committed version, or None if nothing was written yet."""
-        commits = self._commits()
-        return commits[-1].version if commits else None
+        return self._latest().version
 
-    def read(self) -> DataFrame:
-        """Return the current rows."""
-        live = self._live_commits()
-        return self._newest(self._scan(live)) if len(live) > 1 else self._scan(live).drop("_version")
+    def note(self) -> str | None:
+        """Return the note that was committed with the newest version."""
+        return self._latest().note
 
-    def lookup(self, wanted: DataFrame, where: str = "true") -> DataFrame:
-        """Return the current rows of the keys in ``wanted``, filtering the table before it is shuffled.
+    def live_folders(self) -> list[str]:
+        """List the folders that hold the current rows."""
+        return [f"{self.path}/{folder}" for parts in self._latest().buckets for folder, _ in parts]
 
-        The range of the wanted keys is pushed into the scan, so where keys rise with time, as order
-        numbers do, old files are skipped. ``where`` narrows the scan further; it must hold for some row
-        of a key in each of its versions. ``wanted`` is read several times and should be materialised.
+    def read(self) -> DataFrame:
+        """Return the current rows. Each bucket's oldest part, its largest, is only filtered by the later keys."""
+        buckets = self._latest().buckets
+        rows = self._scan(part for parts in buckets for part in parts[:1])
+        if later_parts := [part for parts in buckets for part in parts[1:]]:
+            later = self._scan(later_parts)
+            unchanged = rows.join(broadcast_if_small(later.select(self.keys)), self.keys, "left_anti")
+            rows = unchanged.unionByName(self._newest(later, self.keys))
+        return self._present(rows)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """Return the current rows that match ``wanted`` in those key columns that it has, the first at least.
+
+        Only their buckets are read. The range of the wanted keys is pushed into the scan, so where keys
+        rise with time, as order numbers do, old files are skipped too. ``wanted`` should be materialised.
         """
-        live = self._live_commits()
-        if not live:
+        buckets, keys = self._latest().buckets, [key for key in self.keys if key in wanted.columns]
+        if not any(buckets):
             return self.read()
-        rows, keys = self._scan(live).where(where), wanted.select(self.keys)
-        ranges = keys.select(*(F.array(F.min(key), F.max(key)) for key in self.keys)).first()
-        for key, bounds in zip(self.keys, ranges, strict=True):
+        spans = (F.array(F.min(key), F.max(key)) for key in keys)
+        touched, *ranges = wanted.agg(F.collect_set(self._bucket()), *spans).first()
+        rows = self._scan(part for bucket in touched for part in buckets[bucket])
+        for key, bounds in zip(keys, ranges, strict=True):
             rows = rows.where(rows[key].between(*(constant(bound, self._schema[key]) for bound in bounds)))
-        return self._newest(rows.join(broadcast_if_small(keys), self.keys, "left_semi"))
+        found = rows.join(broadcast_if_small(wanted.select(keys)), keys, "left_semi")
+        return self._present(self._newest(found, self.keys))
+
+    def keys_where(self, condition: Column) -> DataFrame:
+        """Return by a plain filtered scan the keys whose rows meet ``condition``, and some whose earlier rows did."""
+        rows = self._scan(part for parts in self._latest().buckets for part in parts)
+        return rows.where(condition).select(self.keys)
 
-    def unmerged(self) -> DataFrame:
-        """Return the current rows along with some replaced ones: a plain scan, without a shuffle."""
-        return self._scan(self._live_commits()).drop("_version")
+    def upsert(
+        self, changes: DataFrame, version: int, removed: DataFrame | None = None, note: str | None = None
+    ) -> None:
+        """Commit ``changes`` as ``version``, unless the table has already reached that version.
 
-    def upsert(self, changes: DataFrame, version: int) -> None:
-        """Commit ``changes`` as ``version``, unless the table has already reached that version."""
-        live = self._live_commits()
-        if live and version <= live[-1].version:
+        The keys in ``removed`` lose their earlier rows even if ``changes`` brings no new ones.
+        """
+        if self._has_reached(version):
             return
-        rows = changes.to(self._schema)
-        stamp = F.lit(version).cast("bigint")
-        kind = "snapshot" if len(live) >= self._snapshot_every else "changes"
-        if kind == "snapshot":
-            rows = self._newest(self._scan(live).unionByName(rows.withColumn("_version", stamp)))
-        folder = f"{self.path}/{kind}_{version}_{uuid.uuid4().hex}"
-        rows.withColumn("_version", stamp).write.parquet(folder)
-        file_system, marker = hadoop_path(self.spark, f"{folder}/{_MARKER}")
-        file_system.create(marker).close()
+        rows = changes.to(self._schema).withColumn("_removed", F.lit(False))
+        if removed is not None:
+            rows = rows.unionByName(removed.selectExpr(*self.keys, "true AS _removed"), allowMissingColumns=True)
+        rows = materialise(rows.withColumn("_version", F.lit(version).cast("bigint")))
+        folder, buckets, absorbed = uuid.uuid4().hex, [list(parts) for parts in self._commit.buckets], []
+        for bucket, n_rows in rows.groupBy(self._bucket()).count().collect():
+            while buckets[bucket] and buckets[bucket][-1][1] <= 2 * n_rows:
+                absorbed.append(buckets[bucket].pop())
+                n_rows += absorbed[-1][1]
+            buckets[bucket].append((f"{folder}/{_BUCKET}={bucket}", n_rows))
+        rows = rows.unionByName(self._scan(absorbed)).withColumn(_BUCKET, self._bucket()).repartition(_BUCKET)
+        merged = self._newest(rows, [_BUCKET, *self.keys]).sortWithinPartitions(_BUCKET, *self._sort_by)
+        merged.write.partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
+        write_note(self.spark, self._commit_path(self._number + 1), _Commit(version, note, buckets)._asdict())
 
     def accumulate(self, additions: DataFrame, combine: Sequence[Column], version: int) -> None:
         """Upsert ``additions``, one row per key, each merged with its stored row by the aggregates ``combine``."""
-        reached = self.version()
-        if reached is not None and version > reached:
+        if not self._has_reached(version) and any(self._commit.buckets):
             additions = materialise(additions)
             additions = self.lookup(additions).unionByName(additions).groupBy(*self.keys).agg(*combine)
         self.upsert(additions, version)
 
-    def superseded(self) -> list[str]:
-        """List the folders that a snapshot has replaced, for a retention policy to expire."""
-        commits = self._commits()
-        return [commit.folder for commit in commits[: _last_snapshot(commits)]]
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = StructType([*self._schema, StructField("_version", LongType())])
-        if not commits:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[_last_snapshot(commits) :]
-
-    def _commits(self) -> list[_Commit]:
-        file_system, markers = hadoop_path(self.spark, f"{self.path}/*/{_MARKER}")
-        commits = []
-        for marker in file_system.globStatus(markers) or ():
-            folder = marker.getPath().getParent()
-            if match := _FOLDER_NAME.fullmatch(folder.getName()):
-                commits.append(_Commit(int(match[2]), match[1] == "snapshot", folder.toString()))
-        return sorted(commits)
-
-
-def _last_snapshot(commits: Sequence[_Commit]) -> int:
-    return max((position for position, commit in enumerate(commits) if commit.is_snapshot), default=0)
+    def _has_reached(self, version: int) -> bool:
+        reached = self.version()
+        return reached is not None and version <= reached
+
+    def _bucket(self) -> Column:
+        key = self._schema[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(len(self._commit.buckets)))
+
+    def _newest(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*by).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT _removed").select(self._schema.names)
+
+    def _scan(self, parts: Iterable[tuple[str, int]]) -> DataFrame:
+        schema = StructType([*self._schema, *StructType.fromDDL(_BOOKKEEPING)])
+        if folders := [f"{self.path}/{folder}" for folder, _ in parts]:
+            return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def _latest(self) -> _Commit:
+        """Find the newest commit by galloping on from the last one seen, without listing the history."""
+        number, step = self._number, 1
+        while step:
+            is_there = exists(self.spark, self._commit_path(number + step))
+            number, step = (number + step, 2 * step) if is_there else (number, step // 2)
+        if number != self._number:
+            self._number, self._commit = number, _Commit(**read_note(self.spark, self._commit_path(number)))
+        return self._commit
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number}.json"
+
+
+class AppendedTable:
+    """A stored table to which each batch adds rows that are never written again.
+
+    A batch counts once the keyed table ``ledger`` has reached its version, so append before committing that.
+    """
+
+    def __init__(self, ledger: KeyedTable, path: str, schema: str):
+        self._ledger = ledger
+        self._path = path
+        self._schema = schema
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Store a batch's rows in a folder of their own; a retry replaces its unfinished attempt."""
+        rows.to(StructType.fromDDL(self._schema)).write.mode("overwrite").parquet(f"{self._path}/batch={version}")
+
+    def read(self) -> DataFrame:
+        """Return the rows of all committed batches, by a plain scan."""
+        spark, version = self._ledger.spark, self._ledger.version()
+        if version is None:
+            return spark.createDataFrame([], self._schema)
+        rows = spark.read.schema(f"{self._schema}, batch bigint").parquet(self._path)
+        return rows.where(F.col("batch") <= version).drop("batch")

@@ -1,11 +1,12 @@
 """Reading and writing typed tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tiercast.runtime import hadoop_path
 from tiercast.sources.schemas import LINE_TYPES, ORDER_LINES
 from tiercast.sources.text_lines import is_untypable, typed_field
 
@@ -58,9 +59,24 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet", partition_by: S
     return _write(df, path, fmt, partition_by, overwrite="static")
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Rewrite only the partitions that ``df`` has rows for and return the whole stored table."""
-    return _write(df, path, "parquet", partition_by, overwrite="dynamic")
+def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[object]) -> DataFrame:
+    """Rewrite the partitions of these ``values`` of ``column``, and no others; return the whole stored table.
+
+    A partition that ``df`` has no rows for becomes empty. The values must print as their folder names.
+    """
+    spark = df.sparkSession
+    before = {folder: _file_names(spark, folder) for folder in (f"{path}/{column}={value}" for value in values)}
+    _write(df, path, "parquet", [column], overwrite="dynamic")
+    for folder, names in before.items():
+        if names and names == _file_names(spark, folder):
+            write_result(df.drop(column).limit(0), folder)
+    return read_table(spark, path, df.schema).select(*df.columns)
+
+
+def _file_names(spark: SparkSession, folder: str) -> set[str]:
+    """List a folder's data files. Every write gives its files new names."""
+    file_system, pattern = hadoop_path(spark, f"{folder}/part-*")
+    return {status.getPath().getName() for status in file_system.globStatus(pattern) or ()}
 
 
 # Text formats by default trim spaces and cut times to milliseconds.

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiercast.functions.parsing import plain_path
 from tiercast.operators.cleaning import is_sale
 from tiercast.runtime import ship_with_tasks, spread
 from tiercast.sources import xlsx
@@ -30,6 +31,7 @@ _REQUIRED_HEADERS = frozenset(EXPORT_NAMES.values()) - {"customer_id"}
 _DAY_ZERO = datetime(1899, 12, 30)
 _PLAIN_NUMBER = re.compile(r"-?[0-9]+(?:\.[0-9]*[1-9])?")
 _CELL_NUMBERS = Context(prec=60, Emin=-400, Emax=400)
+_VERSION_PATH = r"^(.*)/([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?)_(-?[0-9]+)\.xlsx$"
 _ROWS_PER_BATCH = 20_000
 _UNPACKED = (
     "file_id bigint, file_path string, modified_at timestamp_ntz, status string, row_no int, fields array<string>"
@@ -39,12 +41,26 @@ SheetRow = tuple[int, list[str | None]]
 
 
 def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
-    """List the ``.xlsx`` files under a folder or glob as a workbook table; the id hashes path and time."""
+    """List the ``.xlsx`` files under a folder or glob as a workbook table; see ``as_workbooks``."""
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup=True).load(path)
+    return as_workbooks(files.withColumn("uri", F.col("_metadata.file_path")))
+
+
+def as_workbooks(files: DataFrame) -> DataFrame:
+    """Turn files with a ``uri``, a ``modificationTime`` and a ``content`` into a workbook table.
+
+    A file named like ``20181231T235959_17.xlsx`` is upload 17 of the export that its folder stands for, saved
+    at that time, which may have a fraction. Any other is an export of its own, whose id hashes path and time.
+    """
+    path = plain_path(F.col("uri"))
+    folder, saved, number = (F.regexp_extract(path, _VERSION_PATH, group) for group in (1, 2, 3))
+    saved = F.regexp_replace(saved, r"^(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:").try_cast("timestamp_ntz")
+    number = number.try_cast("bigint")
+    is_version = saved.isNotNull() & number.isNotNull()
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.when(is_version, number).otherwise(F.xxhash64(path, "modificationTime")).alias("file_id"),
+        F.when(is_version, folder).otherwise(path).alias("file_path"),
+        F.when(is_version, saved).otherwise(F.col("modificationTime").cast("timestamp_ntz")).alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
 

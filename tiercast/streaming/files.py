@@ -1,13 +1,16 @@
-"""Streams of arriving Parquet files, and the micro-batch loop that the streaming jobs share."""
+"""Streams of arriving files, and the micro-batch loop that the streaming jobs share."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from tiercast.runtime import hadoop_path
 from tiercast.sources.keyed_table import KeyedTable
+from tiercast.sources.notes import exists
+
+_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -28,9 +31,27 @@ UNTIL_DONE = Pace()
 
 def read_stream(spark: SparkSession, source: str, schema: str, pace: Pace) -> DataFrame:
     """Watch a folder or glob for Parquet files with a declared schema."""
+    return _paced_reader(spark, pace).schema(schema).parquet(source)
+
+
+def read_file_stream(spark: SparkSession, source: str, pattern: str, pace: Pace) -> DataFrame:
+    """Watch a folder and its subfolders for files whose names match ``pattern``, and read each as one row."""
+    reader = _paced_reader(spark, pace).options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = reader.format("binaryFile").schema(_WHOLE_FILES).load(source)
+    return files.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
+
+
+def files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """List, like ``read_file_stream`` but without content, the files that the checkpoint records for a batch."""
+    entries = spark.read.schema("path string, timestamp bigint, batchId bigint")
+    own = entries.json(f"{checkpoint}/sources/0/{{{batch_id},{batch_id}.compact}}").where(f"batchId = {batch_id}")
+    return own.selectExpr("path AS uri", "timestamp_millis(timestamp) AS modificationTime", "binary(NULL) AS content")
+
+
+def _paced_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}
     # By default a file is ignored if it was last modified a week before the newest, as a moved one may be.
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(source)
+    return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
 def paced_writer(stream: DataFrame, checkpoint: str, pace: Pace) -> DataStreamWriter:
@@ -47,8 +68,7 @@ def start_upserts(
     Spark repeats the last batch after a stop; if the table already has it, it is skipped. The stored
     table is the only state, so nothing grows in executor memory and no row is too late.
     """
-    file_system, location = hadoop_path(stream.sparkSession, checkpoint)
-    if table.version() is not None and not file_system.exists(location):
+    if table.version() is not None and not exists(stream.sparkSession, f"{checkpoint}/offsets"):
         raise ValueError(f"{table.path} already has data, so the stream needs the checkpoint that produced it.")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:

@@ -3,36 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tiercast.models.bundle import load_model
+from tiercast.models.bundle import find_version, load_model
 from tiercast.models.catalogue import model_kind
 from tiercast.operators.requests import complete_features, parse_requests
 from tiercast.runtime import materialise
-from tiercast.sources.keyed_table import KeyedTable
+from tiercast.sources.keyed_table import AppendedTable, KeyedTable
+from tiercast.sources.notes import exists, read_note, write_note
 from tiercast.sources.schemas import SCORE_REQUESTS
 from tiercast.streaming.files import UNTIL_DONE, Pace, read_stream, start_upserts
 
 
 def start_scoring(
-    spark: SparkSession, source: str, model_folder: str, output: str, checkpoint: str, pace: Pace = UNTIL_DONE
+    spark: SparkSession,
+    source: str,
+    model_folder: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = UNTIL_DONE,
+    model_version: str | None = None,
 ) -> StreamingQuery:
-    """Answer each post once in ``streamed_answers``, however late or often it is logged again."""
-    bundle = load_model(spark, model_folder)
-    table = _table(spark, output, model_kind(bundle.name).is_regression)
+    """Answer each post once in ``streamed_answers``, however late or often it is logged again.
+
+    The model is chosen when the checkpoint is new, and stays the same however often the stream restarts.
+    """
+    pinned = f"{checkpoint}/model_version.json"
+    if not exists(spark, pinned):
+        write_note(spark, pinned, find_version(spark, model_folder, model_version).version)
+    bundle, answered = load_model(spark, model_folder, read_note(spark, pinned)), _answered(spark, output)
+    answers = _answers(answered, output, model_kind(bundle.name).is_regression)
 
     def apply_batch(requests: DataFrame, version: int) -> None:
         parsed = materialise(parse_requests(requests))
-        unanswered = parsed.join(table.lookup(parsed), table.keys, "left_anti")
-        table.upsert(bundle.predict(complete_features(unanswered, bundle.centres)), version)
+        unanswered = materialise(parsed.join(answered.lookup(parsed), answered.keys, "left_anti"))
+        answers.append(bundle.predict(complete_features(unanswered, bundle.centres)), version)
+        answered.upsert(unanswered, version)
 
-    return start_upserts(read_stream(spark, source, SCORE_REQUESTS, pace), table, apply_batch, checkpoint, pace)
+    return start_upserts(read_stream(spark, source, SCORE_REQUESTS, pace), answered, apply_batch, checkpoint, pace)
 
 
 def streamed_answers(spark: SparkSession, output: str, is_regression: bool = False) -> DataFrame:
     """Read what ``start_scoring`` has stored; a regression's predictions are fractional."""
-    return _table(spark, output, is_regression).read()
+    return _answers(_answered(spark, output), output, is_regression).read()
+
+
+def _answered(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/answered_requests", "request_id bigint", ["request_id"])
 
 
-def _table(spark: SparkSession, output: str, is_regression: bool) -> KeyedTable:
+def _answers(answered: KeyedTable, output: str, is_regression: bool) -> AppendedTable:
     prediction_type = "double" if is_regression else "int"
     schema = f"request_id bigint, received_at timestamp_ntz, error string, prediction {prediction_type}, message string"
-    return KeyedTable(spark, f"{output}/streamed_answers", schema, ["request_id"])
+    return AppendedTable(answered, f"{output}/streamed_answers", schema)

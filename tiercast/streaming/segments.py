@@ -2,22 +2,29 @@
 
 Recency grows for everybody whenever a later purchase arrives. Storing it would rewrite the whole
 table on every batch, so the table keeps ``last_purchase`` and readers derive the days. A customer is
-rewritten only on a new line, or on ageing into another recency cluster.
+rewritten only on a new line, or on ageing into another recency cluster. Those who age made their last
+purchase on a few known days, and files are sorted by that day, so finding them skips most of the table.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiercast.functions.dates import moment
 from tiercast.functions.money import MONEY
 from tiercast.models.bundle import load_centres
 from tiercast.operators.cleaning import keep_sales
 from tiercast.operators.kmeans import cluster_columns
 from tiercast.operators.rfm import (
+    DEFAULT_SETTINGS,
     MEASURES,
     SEGMENT_COLUMNS,
+    Settings,
     add_recency,
     add_segments,
     combined_totals,
@@ -30,31 +37,42 @@ from tiercast.streaming.files import UNTIL_DONE, Pace, read_stream, start_upsert
 
 _KEY = "customer_id"
 _SCHEMA = (
-    f"{_KEY} bigint, last_purchase timestamp_ntz, recency_cluster int, frequency bigint, frequency_cluster int, "
-    f"revenue {MONEY}, revenue_cluster int, overall_score int, segment string"
+    f"{_KEY} bigint, last_purchase timestamp_ntz, last_day date, recency_cluster int, frequency bigint, "
+    f"frequency_cluster int, revenue {MONEY}, revenue_cluster int, overall_score int, segment string"
 )
 
 
 def start_customer_segments(
-    spark: SparkSession, source: str, centres: str, output: str, checkpoint: str, pace: Pace = UNTIL_DONE
+    spark: SparkSession,
+    source: str,
+    centres: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = UNTIL_DONE,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
-    """Keep ``customer_segments`` current, scoring by the stored table of ``centres``."""
-    table = _table(spark, output)
-    clusters = cluster_columns(load_centres(spark, centres), MEASURES)
+    """Keep ``customer_segments`` current, scoring by the stored table of ``centres`` and the settings' thresholds."""
+    table, saved = _table(spark, output), load_centres(spark, centres)
+    clusters = cluster_columns(saved, MEASURES)
+    recency_centres = sorted(row.centre for row in saved.where("measure = 'recency'").collect())
+    first_ages = [timedelta(days=(lower + upper) // 2 + 1) for lower, upper in pairwise(recency_centres)]
 
     def apply_batch(lines: DataFrame, version: int) -> None:
-        arrived, stored = materialise(lines.groupBy(_KEY).agg(*purchase_totals())), table.unmerged()
-        origin = _latest_purchase(stored.select(arrived.columns).unionByName(arrived))
-        if version > 0:
-            aged = add_recency(stored, as_of=origin).where(clusters["recency_cluster"] != F.col("recency_cluster"))
-            stored = table.lookup(materialise(aged.select(_KEY).unionByName(arrived.select(_KEY))))
+        arrived, before = materialise(lines.groupBy(_KEY).agg(*purchase_totals())), _latest_purchase(table)
+        origin = max(filter(None, [before, arrived.agg(F.max("last_purchase")).first()[0]]), default=None)
+        wanted = arrived.select(_KEY)
+        if before and before < origin:
+            wanted = materialise(wanted.unionByName(table.keys_where(_reaches(first_ages, before, origin))))
         totals = (
-            stored.unionByName(arrived.withColumn("has_news", F.lit(True)), allowMissingColumns=True)
+            table.lookup(wanted)
+            .unionByName(arrived.withColumn("has_news", F.lit(True)), allowMissingColumns=True)
             .groupBy(_KEY)
             .agg(*combined_totals(), F.expr("any(has_news) AS has_news"), F.expr("max(recency_cluster) AS earlier"))
         )
-        scored = add_segments(add_recency(totals, as_of=origin).withColumns(clusters))
-        table.upsert(scored.where("has_news OR recency_cluster != earlier"), version)
+        scored = add_segments(add_recency(totals, as_of=origin).withColumns(clusters), settings)
+        changed = scored.where("has_news OR recency_cluster != earlier")
+        changed = changed.withColumn("last_day", F.to_date("last_purchase"))
+        table.upsert(changed, version, note=origin and origin.isoformat())
 
     stream = keep_sales(read_stream(spark, source, ORDER_LINES, pace), _KEY)
     return start_upserts(stream.select(_KEY, "created", "quantity", "unit_price"), table, apply_batch, checkpoint, pace)
@@ -63,13 +81,25 @@ def start_customer_segments(
 def customer_segments(spark: SparkSession, output: str) -> DataFrame:
     """Read the current segments of the customers that have a dated line, with their recency."""
     table = _table(spark, output)
-    origin = _latest_purchase(table.unmerged())
-    return add_recency(table.read().where("last_purchase IS NOT NULL"), as_of=origin).select(_KEY, *SEGMENT_COLUMNS)
+    dated = table.read().where("last_purchase IS NOT NULL")
+    return add_recency(dated, as_of=_latest_purchase(table)).select(_KEY, *SEGMENT_COLUMNS)
+
+
+def _reaches(ages: list[timedelta], before: datetime, now: datetime) -> Column:
+    """Select the customers whose last purchase reaches one of these ages between two origins of recency."""
+    conditions = (
+        F.col("last_day").between((before - age).date(), (now - age).date())
+        & F.col("last_purchase").between(moment(before - age), moment(now - age))
+        for age in ages
+    )
+    return reduce(or_, conditions, F.lit(False))
 
 
-def _latest_purchase(totals: DataFrame) -> datetime | None:
-    return totals.agg(F.max("last_purchase")).first()[0]
+def _latest_purchase(table: KeyedTable) -> datetime | None:
+    """Read the origin of recency, which each version is committed with."""
+    note = table.note()
+    return datetime.fromisoformat(note) if note else None
 
 
 def _table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/customer_segments", _SCHEMA, [_KEY])
+    return KeyedTable(spark, f"{output}/customer_segments", _SCHEMA, [_KEY], sort_by=["last_day"])

@@ -1,49 +1,115 @@
-"""Order lines kept current from arriving workbooks, a corrected export replacing its earlier version."""
+"""Order lines and totals kept current from arriving workbooks, a corrected export replacing its earlier version."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiercast.functions.dates import Period
+from tiercast.jobs.incremental import TOTALS_SCHEMA, combined_customer_totals, customer_figures, customer_totals
+from tiercast.operators.cleaning import keep_sales
+from tiercast.operators.joins import broadcast_if_small
 from tiercast.runtime import materialise
-from tiercast.sources.keyed_table import KeyedTable
-from tiercast.sources.schemas import LINE_COLUMNS, LINE_SCHEMA, ORDER_WORKBOOKS
-from tiercast.sources.workbooks import FILE_COLUMNS, newest_versions, parse_workbooks, quarantined, usable_files
-from tiercast.streaming.files import UNTIL_DONE, Pace, read_stream, start_upserts
+from tiercast.sources.keyed_table import AppendedTable, KeyedTable
+from tiercast.sources.schemas import LINE_SCHEMA, ORDER_WORKBOOKS
+from tiercast.sources.workbooks import (
+    FILE_COLUMNS,
+    as_workbooks,
+    is_good_row,
+    newest_versions,
+    parse_workbooks,
+    quarantined,
+    usable_files,
+)
+from tiercast.streaming.files import UNTIL_DONE, Pace, files_of_batch, read_file_stream, read_stream, start_upserts
+
+_WINNERS = "file_path string, file_id bigint, modified_at timestamp_ntz"
 
 
 def start_workbook_upserts(
     spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_DONE
 ) -> StreamingQuery:
-    """Keep in ``current_lines`` the rows of each path's newest usable workbook, whatever the order of arrival."""
-    table, set_aside = _lines_table(spark, output), _quarantine_table(spark, output)
+    """Keep the rows of each path's newest usable workbook current, whatever the order of arrival.
+
+    A file's rows are appended to ``received_lines`` once. The small table ``current_files`` says which count.
+    """
+    winners = _winners(spark, output)
 
     def apply_batch(workbooks: DataFrame, version: int) -> None:
-        parsed = materialise(parse_workbooks(workbooks))
-        set_aside.upsert(quarantined(parsed), version)
-        arrived = usable_files(parsed)
-        standing = table.lookup(arrived, where="row_no IS NULL").select(*FILE_COLUMNS)
-        winners = newest_versions(standing.unionByName(arrived))
-        table.upsert(parsed.where("reason IS NULL").join(winners, "file_id", "left_semi"), version)
+        lines, newer, _ = _receive(workbooks, winners, output, version)
+        _lines(winners, output).append(lines, version)
+        winners.upsert(newer, version)
 
-    return start_upserts(read_stream(spark, source, ORDER_WORKBOOKS, pace), table, apply_batch, checkpoint, pace)
+    return start_upserts(read_stream(spark, source, ORDER_WORKBOOKS, pace), winners, apply_batch, checkpoint, pace)
+
+
+def start_watching_workbooks(
+    spark: SparkSession, source: str, output: str, checkpoint: str, label_period: Period, pace: Pace = UNTIL_DONE
+) -> StreamingQuery:
+    """Watch a folder for ``.xlsx`` files and keep ``customer_totals`` current, per market and customer.
+
+    The versions of one export are files named like ``20181231T235959_17.xlsx``, by time and upload number,
+    in a subfolder of their own. A newer usable version withdraws the lines of the one before, so totals can
+    fall or vanish. For that, ``file_shares`` keeps what each export adds to each customer. Files must appear
+    whole, as by a move.
+    """
+    winners, totals = _winners(spark, output), customer_totals(spark, output)
+    keys = totals.keys
+    shares = KeyedTable(spark, f"{output}/file_shares", f"{TOTALS_SCHEMA}, file_path string", [*keys, "file_path"])
+
+    def apply_batch(workbooks: DataFrame, version: int) -> None:
+        # Spark reads no row from an empty file, but it belongs in the quarantine all the same.
+        workbooks = materialise(workbooks)
+        listed = as_workbooks(files_of_batch(spark, checkpoint, version))
+        empty = listed.join(workbooks, ["file_path", "file_id"], "left_anti")
+        lines, newer, replaced = _receive(workbooks.unionByName(empty), winners, output, version)
+        added = materialise(keep_sales(lines, *keys).groupBy(*shares.keys).agg(*customer_figures(label_period)))
+        withdrawn = replaced.select("file_path", F.inline("customers"))
+        shares.upsert(added, version, removed=withdrawn)
+        affected = materialise(added.select(keys).unionByName(withdrawn.select(keys)).distinct())
+        totals.upsert(shares.lookup(affected).groupBy(keys).agg(*combined_customer_totals()), version, affected)
+        customers = added.groupBy("file_path").agg(F.collect_list(F.struct(*keys)).alias("customers"))
+        winners.upsert(newer.join(customers, "file_path", "left"), version)
+
+    stream = as_workbooks(read_file_stream(spark, source, "*.xlsx", pace))
+    return start_upserts(stream, winners, apply_batch, checkpoint, pace)
 
 
 def workbook_lines(spark: SparkSession, output: str) -> DataFrame:
     """Read the current order lines, with the path, row and file that each came from."""
-    stored = _lines_table(spark, output).read()
-    return stored.where("row_no IS NOT NULL").select("file_path", "row_no", "file_id", *LINE_COLUMNS)
+    winners = _winners(spark, output)
+    lines, current = _lines(winners, output).read(), winners.read().select("file_id")
+    return lines.join(broadcast_if_small(current), "file_id", "left_semi").select(lines.columns)
 
 
 def workbook_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """Read the unusable files and the bad rows, each with its reason."""
-    return _quarantine_table(spark, output).read()
+    return _quarantine(_winners(spark, output), output).read()
+
+
+def _receive(
+    workbooks: DataFrame, winners: KeyedTable, output: str, version: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Set a batch's bad files and rows aside; return the new winners' lines, those files and the ones they replace."""
+    parsed = materialise(parse_workbooks(workbooks))
+    _quarantine(winners, output).append(quarantined(parsed), version)
+    arrived, file = usable_files(parsed), ["file_path", "file_id"]
+    standing = materialise(winners.lookup(arrived))
+    newest = newest_versions(standing.select(*FILE_COLUMNS).unionByName(arrived))
+    newer = materialise(arrived.join(newest, file, "left_semi"))
+    lines = parsed.where(is_good_row()).join(broadcast_if_small(newer), file, "left_semi")
+    return lines, newer, standing.join(newer, "file_path", "left_semi")
+
+
+def _winners(spark: SparkSession, output: str) -> KeyedTable:
+    schema = f"{_WINNERS}, customers array<struct<customer_id: bigint, market: string>>"
+    return KeyedTable(spark, f"{output}/current_files", schema, ["file_path"])
 
 
-def _quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
+def _quarantine(winners: KeyedTable, output: str) -> AppendedTable:
     schema = "file_id bigint, file_path string, row_no int, reason string"
-    return KeyedTable(spark, f"{output}/workbook_quarantine", schema, ["file_id"])
+    return AppendedTable(winners, f"{output}/workbook_quarantine", schema)
 
 
-def _lines_table(spark: SparkSession, output: str) -> KeyedTable:
-    # A file also has a row with a null row_no, so that a winner without lines still replaces the earlier ones.
-    schema = f"file_path string, file_id bigint, modified_at timestamp_ntz, row_no int, {LINE_SCHEMA}"
-    return KeyedTable(spark, f"{output}/current_lines", schema, ["file_path"])
+def _lines(winners: KeyedTable, output: str) -> AppendedTable:
+    schema = f"file_path string, row_no int, file_id bigint, {LINE_SCHEMA}"
+    return AppendedTable(winners, f"{output}/received_lines", schema)
