@@ -1,9 +1,11 @@
 """The corpus pipeline: from raw documents to deduplicated, decontaminated training tokens."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercast.llm import stages
-from tiercast.runtime import scratch_folder
+from tiercast.runtime import scratch_folder, session_builder
 
 STAGES = [
     ("quality", stages.drop_low_quality),
@@ -17,3 +19,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pass the documents in ``sf_dir`` through all stages, storing each result in the session's shared folder."""
     return stages.run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "corpus"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, keeping every stage's table in the output folder."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder with the documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the tables of the stages")
+    arguments = parser.parse_args()
+    stages.run_stages(session_builder("corpus pipeline").getOrCreate(), STAGES, arguments.data_dir, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
