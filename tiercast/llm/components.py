@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     which also joins all parents of a node, and then lets every link skip a generation. Paths halve in each round.
     A hub is never gathered: links are grouped by their larger end only after a task has reduced them to one each.
     """
-    links = map_batches(links.toDF("node", "parent"), _contract, _LINKS)
+    # Which stars arise depends on the order of the links, so they are stored before any shuffle reads them.
+    links = materialise(map_batches(links.toDF("node", "parent"), _contract, _LINKS))
     while True:
         links = materialise(map_groups(links, "node", lambda batch, _: _contract(batch), _LINKS))
         unsettled = materialise(_unsettled(links))

@@ -85,9 +85,8 @@ def _members(vectors: DataFrame, id_col: str, vector: Column, label: Column) ->
 
 def _shared_filters(points: DataFrame, codes: ProductCodes, n_points: int) -> DataFrame:
     """Return ``(id, filter, size)`` for the filters of two or more points, but only one of those with equal points."""
-    decoded = map_batches(
-        spread(points.select("id", "label", "vector")), partial(_decode, codes), "id long, filters array<long>"
-    )
+    points = spread(points.select("id", "label", "vector"))
+    decoded = materialise(map_batches(points, partial(_decode, codes), "id long, filters array<long>"))
     route = route_for(points.sparkSession, n_points * _FILTERS_PER_POINT)
     postings = materialise(map_with_totals(decoded, _tally, _keep_shared, "id long, filter long, size long", route))
     contents = postings.groupBy("filter", "size").agg(F.bit_xor(F.xxhash64("id")).alias("content"), F.min("id"))

@@ -123,7 +123,9 @@ def _repeated_spans(texts: DataFrame, length: int, range_bytes: int, fan_out: in
     route = Route.first(len(borders) + 1, fan_out)
     context = texts.sparkSession.sparkContext
     borders, crowded = context.broadcast(borders), context.broadcast(crowded)
-    packets = spread(texts).mapInArrow(partial(_sort_locally, length, crowded, borders, route), _PACKETS)
+    # In a fixed order, a task that runs again after the loss of an executor sends the same packets.
+    texts = spread(texts).sortWithinPartitions("owner", "base")
+    packets = texts.mapInArrow(partial(_sort_locally, length, crowded, borders, route), _PACKETS)
     while not route.is_last():
         packets, route = _merge_and_cut_finer(packets, borders, route), route.next()
     nodes = route.deliver(packets).groupBy("node")
