@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, components_of, documents, edited, prose, windows_of, words_of
 from tests.support import assert_same_rows
+from tiercast.llm import near_dedup
 from tiercast.llm.batches import bounds_of
 from tiercast.llm.minhash import InvertedLists, collisions_needed, shingle_sets, signatures
 from tiercast.llm.near_dedup import keep_originals, near_duplicate_documents
@@ -59,6 +60,18 @@ def test_components_equal_brute_force(spark, tile_rows):
     assert_same_rows(found, [(doc, len(sets[doc]), root, doc == root, 1) for doc, root in smallest.items()])
 
 
+def test_work_stays_linear_for_a_crowd_of_near_copies_and_for_a_common_template(spark, monkeypatch):
+    random, links, n_seats = Random(4), near_dedup._links, []
+    original, template = prose(random, 200), prose(random, 160)
+    texts = [edited(random, original, random.choice([1, 1, 9])) for _ in range(1000)]
+    texts += [f"{template} {prose(random, 40)}" for _ in range(1000)]
+    monkeypatch.setattr(near_dedup, "_links", lambda seats, *rest: n_seats.append(seats.count()) or links(seats, *rest))
+    found = near_duplicate_documents(documents(spark, enumerate(texts)), tile_rows=16).toPandas()
+    assert found["component_id"].value_counts().max() > 600
+    assert found.query("doc_id >= 1000")["kept"].all()
+    assert sum(n_seats) < 3 * len(texts)
+
+
 def test_rows_that_share_an_id_are_one_document_and_rows_without_id_stay(spark):
     rows = [(1, "same text"), (1, "same text"), (2, "Same  text"), (3, "this"), (3, "that"), (None, "same text")]
     docs = documents(spark, rows, ["id", "row", "kept"])

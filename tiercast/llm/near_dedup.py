@@ -5,14 +5,16 @@
    documents with enough collisions must meet in the lists of their rarest tokens, their *prefixes*.
 3. Each document is first paired only with the most central one on its prefix lists. This joins groups of near copies
    of any size with linear work.
-4. Then all remaining pairs of a list are tried, but only across components, in tiles of bounded size.
+4. Then all remaining pairs of a list are tried, but only across components, in tiles of bounded size. Before that,
+   an exact count of the shingles that each document shares with other components rules out those that merely have
+   a template or a common source.
 
 In both steps a pair's collisions are counted by skip merging, and a pair with enough is confirmed on the full sets.
 """
 
 from fractions import Fraction
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +22,22 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.llm.batches import bounds_of, from_lists, map_batches, map_groups, owners, ranges, to_lists, to_numpy
+from tiercast.llm.batches import (
+    bounds_of,
+    from_lists,
+    list_sums,
+    map_batches,
+    map_groups,
+    owners,
+    ranges,
+    to_lists,
+    to_numpy,
+)
 from tiercast.llm.components import connected_components, relabel
 from tiercast.llm.frames import join_skewed
 from tiercast.llm.minhash import InvertedLists, collisions_needed, shingle_sets, signatures
 from tiercast.llm.totals import Totals, map_with_totals, route_for
+from tiercast.llm.words import mix
 from tiercast.operators.joins import broadcast_if_small
 from tiercast.runtime import materialise, spread
 
@@ -33,8 +46,11 @@ _SHINGLES_PER_ROW = 2000
 _PROBES_AT_ONCE = 1024
 _SKETCHES = "doc long, text_hash long, size long, digest binary, signature array<long>"
 _ENTRIES = "doc long, text_hash long, size long, centrality long, tokens array<long>"
+_SHAREABLE = "doc long, component long, shareable long"
 _CANDIDATES = "tile long, doc long, component long, partners array<long>"
 
+_Count = TypeVar("_Count", int, np.ndarray, Column)
+
 
 class _Likeness(NamedTuple):
     """What makes two documents candidates, and what makes them near duplicates."""
@@ -44,8 +60,9 @@ class _Likeness(NamedTuple):
     min_collisions: int
     similarity: Fraction
 
-    def holds(self, shared: np.ndarray | int, united: np.ndarray | int) -> np.ndarray | bool:
-        return shared * self.similarity.denominator >= united * self.similarity.numerator
+    def holds(self, shared: _Count, summed_sizes: _Count) -> _Count:
+        """Tell whether two sets with so many ``shared`` shingles are similar enough."""
+        return shared * self.similarity.denominator >= (summed_sizes - shared) * self.similarity.numerator
 
 
 def near_duplicate_documents(
@@ -80,13 +97,13 @@ def near_duplicate_documents(
     route = route_for(docs.sparkSession, members.count() * n_coordinates)
     entries = materialise(map_with_totals(originals, _tally, partial(_rarest_first, likeness), _ENTRIES, route))
     listed = texts.join(broadcast_if_small(entries.select("doc", "text_hash")), ["doc", "text_hash"], "left_semi")
-    join = partial(_links, entries, materialise(listed.dropDuplicates(["doc"])), likeness)
+    listed = materialise(listed.select("doc", "text").dropDuplicates(["doc"]))
 
-    prefix = F.posexplode(F.slice("tokens", 1, F.size("tokens") - needed + 1)).alias("rank", "token")
-    groups = connected_components(join(_beside_leaders(entries.select("doc", "centrality", prefix))))
-    grouped = relabel(entries.withColumn("component", F.col("doc")), "component", groups)
-    seats = _across_components(grouped.select("doc", "size", "component", prefix), tile_rows)
-    joined_groups = connected_components(join(seats))
+    seats = _beside_leaders(_postings(entries, needed))
+    groups = connected_components(_links(seats, entries.withColumn("shareable", F.col("size")), listed, likeness))
+    unsettled = _with_shareable(entries, listed, groups, likeness)
+    seats = _across_components(_postings(unsettled, needed), likeness, tile_rows)
+    joined_groups = connected_components(_links(seats, unsettled, listed, likeness))
 
     classes = members.where(F.col("size") > 0).groupBy("digest").agg(F.min("doc").alias("component"))
     classes = relabel(relabel(classes, "component", groups), "component", joined_groups)
@@ -149,6 +166,33 @@ def _rarest_first(likeness: _Likeness, block: pa.RecordBatch, totals: Totals) ->
     return entries.append_column("tokens", to_lists(tokens[lengths > 1], bounds_of((lengths > 1).sum(axis=1))))
 
 
+def _postings(entries: DataFrame, min_collisions: int) -> DataFrame:
+    """Post each document under its prefix. Its unshared tokens, the rarest of all, have used up part of that."""
+    prefix = F.slice("tokens", 1, F.size("tokens") - min_collisions + 1)
+    return entries.select("*", F.posexplode(prefix).alias("rank", "token")).drop("tokens")
+
+
+def _with_shareable(entries: DataFrame, texts: DataFrame, groups: DataFrame, likeness: _Likeness) -> DataFrame:
+    """Add each document's ``component`` and how many of its shingles occur in others; drop it if these are too few."""
+
+    def keys_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        shingles, bounds = shingle_sets(block["text"], likeness.shingle_words)
+        in_component = mix(shingles + to_numpy(block["component"]).view(np.uint64)[owners(bounds)])
+        return np.concatenate([shingles, in_component]), np.ones(2 * len(shingles), np.int32), bounds
+
+    def count(block: pa.RecordBatch, totals: Totals) -> pa.RecordBatch:
+        keys, ones, bounds = keys_of(block)
+        anywhere, in_component = totals(keys, ones).reshape(2, -1)
+        elsewhere = pa.array(list_sums(anywhere > in_component, bounds))
+        return block.drop_columns(["text"]).append_column("shareable", elsewhere)
+
+    rows = relabel(texts.select("doc", F.col("doc").alias("component"), "text"), "component", groups)
+    route = route_for(texts.sparkSession, 2 * (entries.agg(F.sum("size")).first()[0] or 0))
+    counts = map_with_totals(rows, lambda block: keys_of(block)[:2], count, _SHAREABLE, route)
+    shareable = F.col("shareable")
+    return materialise(entries.join(counts, "doc").where(likeness.holds(shareable, F.col("size") + shareable)))
+
+
 def _seat(tile: Column, doc: str, component: str, met_at: Column | None, in_main: Column) -> Column:
     """Describe a document's place in a tile: as a probe, with the rank of the tile's list among its own, or not."""
     return F.struct(
@@ -169,8 +213,14 @@ def _beside_leaders(postings: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(follower, _seat(F.col("doc"), "leader", "leader", None, F.lit(True)))))
 
 
-def _across_components(postings: DataFrame, tile_rows: int) -> DataFrame:
-    """Seat the documents outside the main component of a list opposite all of the list, block by block."""
+def _across_components(postings: DataFrame, likeness: _Likeness, tile_rows: int) -> DataFrame:
+    """Seat the documents outside the main component of a list opposite all of the list, block by block.
+
+    A document that shares too little even for the smallest on a list is taken off it first.
+    """
+    postings = join_skewed(postings, postings.groupBy("token").agg(F.min("size").alias("smallest")), "token")
+    postings = postings.where(likeness.holds(F.col("shareable"), F.col("size") + F.col("smallest")))
+    postings = materialise(postings.select("token", "rank", "doc", "size", "component"))
     load = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_ROW))
     shares = postings.groupBy("token", "component").agg(load.alias("load"))
     lists = shares.groupBy("token").agg(F.sum("load").alias("load"), F.max(F.struct("load", "component")).alias("main"))
@@ -194,18 +244,17 @@ def _across_components(postings: DataFrame, tile_rows: int) -> DataFrame:
     return join_skewed(postings, mixed, "token").select(F.inline(seats))
 
 
-def _links(entries: DataFrame, texts: DataFrame, likeness: _Likeness, seats: DataFrame) -> DataFrame:
+def _links(seats: DataFrame, entries: DataFrame, texts: DataFrame, likeness: _Likeness) -> DataFrame:
     """Return confirmed links between the components seated in each tile. Only candidates' texts are fetched."""
-    seated = seats.join(entries.select("doc", "size", "tokens"), "doc")
+    seated = seats.join(entries.select("doc", "size", "shareable", "tokens"), "doc")
     candidates = map_groups(seated, "tile", partial(_count_collisions, likeness), _CANDIDATES)
-    with_texts = candidates.join(texts.select("doc", "text"), "doc")
-    return map_groups(with_texts, "tile", partial(_confirm, likeness), "node long, parent long")
+    return map_groups(candidates.join(texts, "doc"), "tile", partial(_confirm, likeness), "node long, parent long")
 
 
 def _count_collisions(likeness: _Likeness, rows: pa.RecordBatch, tiles: np.ndarray) -> pa.RecordBatch:
     """Return the rows of the pairs that collide often enough, each probe with its partners."""
-    docs, components, sizes, met_at, in_main = (
-        to_numpy(rows[name]) for name in ("doc", "component", "size", "met_at", "in_main")
+    docs, components, sizes, shareable, met_at, in_main = (
+        to_numpy(rows[name]) for name in ("doc", "component", "size", "shareable", "met_at", "in_main")
     )
     lists, tile_of = InvertedLists(*from_lists(rows["tokens"])), owners(tiles)
     all_probes, opposite = np.flatnonzero(met_at >= 0), np.flatnonzero(met_at < 0)
@@ -214,7 +263,7 @@ def _count_collisions(likeness: _Likeness, rows: pa.RecordBatch, tiles: np.ndarr
         starts, ends = opposite_bounds[tile_of[probes]], opposite_bounds[tile_of[probes] + 1]
         pairs = np.stack([np.repeat(probes, ends - starts), opposite[ranges(starts, ends - starts)]])
         is_due = in_main[pairs[1]] | (components[pairs[0]] < components[pairs[1]])
-        pairs = pairs[:, is_due & likeness.holds(sizes[pairs].min(axis=0), sizes[pairs].max(axis=0))]
+        pairs = pairs[:, is_due & likeness.holds(shareable[pairs].min(axis=0), sizes[pairs].sum(axis=0))]
         found.append(pairs[:, lists.colliding(*pairs, met_at[pairs[0]], likeness.min_collisions)])
     pairs = np.concatenate(found, axis=1)
     partners = to_lists(docs[pairs[1]], bounds_of(np.bincount(pairs[0], minlength=len(rows))))
@@ -240,7 +289,7 @@ def _confirm(likeness: _Likeness, rows: pa.RecordBatch, _tiles: np.ndarray) -> p
             if root(doc) != root(partner):
                 own, other = sets[doc], sets[partner]
                 shared = np.count_nonzero(own.take(own.searchsorted(other), mode="clip") == other)
-                if likeness.holds(shared, len(own) + len(other) - shared):
+                if likeness.holds(shared, len(own) + len(other)):
                     smaller, larger = sorted((root(doc), root(partner)))
                     parents[larger] = smaller
     nodes, their_parents = (pa.array(column, pa.int64()) for column in (parents.keys(), parents.values()))
