@@ -3,7 +3,8 @@
 1. Equal vectors become one point with a number of copies.
 2. Each point is list-decoded to all filters that hold it (``cap_filters``), and keeps those that hold another too.
 3. The points of a filter meet in tiles of bounded size, where their cosines are computed exactly. A pair counts only
-   in the first filter that it shares.
+   in the fullest filter that it shares. A point's fullest filter is its *home*, and points with one home are not
+   brought together again elsewhere, so a crowd of near copies is compared once and not in each of its filters.
 4. Tiles report link counts and spanning links, never pairs, and the latter are joined into components.
 """
 
@@ -23,6 +24,7 @@ from tiercast.llm.words import mix
 from tiercast.runtime import materialise, spread
 
 _FILTERS_PER_POINT = 128
+_POSTINGS = "id long, filter long, size long, home long"
 # In a tile that pairs two blocks of a filter, a point is on the first or second side. Otherwise it is on both.
 _FIRST, _SECOND, _BOTH = 1, 2, 3
 
@@ -84,14 +86,26 @@ def _members(vectors: DataFrame, id_col: str, vector: Column, label: Column) ->
 
 
 def _shared_filters(points: DataFrame, codes: ProductCodes, n_points: int) -> DataFrame:
-    """Return ``(id, filter, size)`` for the filters of two or more points, but only one of those with equal points."""
+    """Return ``id``, ``filter`` and its ``size`` for the filters in which some pair may meet for the first time.
+
+    ``in_main`` marks the largest party of a filter's points that have another home in common, ``n_main`` of them.
+    """
     points = spread(points.select("id", "label", "vector"))
     decoded = materialise(map_batches(points, partial(_decode, codes), "id long, filters array<long>"))
     route = route_for(points.sparkSession, n_points * _FILTERS_PER_POINT)
-    postings = materialise(map_with_totals(decoded, _tally, _keep_shared, "id long, filter long, size long", route))
-    contents = postings.groupBy("filter", "size").agg(F.bit_xor(F.xxhash64("id")).alias("content"), F.min("id"))
-    distinct = contents.groupBy("size", "content", "min(id)").agg(F.min("filter").alias("filter"))
-    return join_skewed(postings, distinct.select("filter"), "filter")
+    postings = materialise(map_with_totals(decoded, _tally, _keep_shared, _POSTINGS, route))
+    parties = postings.groupBy("filter", "size", "home").agg(
+        F.count("*").alias("n_points"), F.bit_xor(F.xxhash64("id")).alias("content"), F.min("id").alias("id")
+    )
+    main = F.max(F.when(F.col("home") != F.col("filter"), F.struct("n_points", "home")))
+    filters = parties.groupBy("filter", "size").agg(
+        F.coalesce(main["n_points"], F.lit(0)).alias("n_main"),
+        main["home"].alias("main"),
+        F.struct(F.bit_xor("content"), F.min("id")).alias("points"),
+    )
+    with_equal_points = filters.where(F.col("n_main") < F.col("size")).groupBy("size", "points")
+    first = with_equal_points.agg(F.min(F.struct("filter", "n_main", "main")).alias("first")).select("first.*")
+    return join_skewed(postings, first, "filter").withColumn("in_main", F.col("home").eqNullSafe(F.col("main")))
 
 
 def _unit_rows(components: np.ndarray, n_rows: int) -> np.ndarray:
@@ -121,18 +135,22 @@ def _tally(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _keep_shared(block: pa.RecordBatch, totals: Totals) -> pa.RecordBatch:
     (filters, bounds), sizes = from_lists(block["filters"]), totals(*_tally(block))
-    postings = pa.record_batch({"id": block["id"].take(owners(bounds)), "filter": filters, "size": sizes})
-    return postings.filter(sizes > 1)
+    rows, filters, sizes = (column[sizes > 1] for column in (owners(bounds), filters, sizes))
+    homes = filters[np.lexsort((filters, sizes, rows))][np.searchsorted(rows, rows, "right") - 1]
+    return pa.record_batch({"id": block["id"].take(rows), "filter": filters, "size": sizes, "home": homes})
 
 
 def _tiles(points: DataFrame, postings: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut each filter into blocks, and send a point to the tile of its block with every block of the filter."""
-    filters = postings.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("filter", "size"))).alias("filters"))
-    placed = points.join(filters, "id").select("*", F.posexplode("filters").alias("rank", "posting"))
-    n_blocks = F.ceil(F.col("posting.size") / tile_rows)
-    own, other = F.pmod(F.xxhash64("id"), n_blocks), F.col("other")
-    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1))).select(
-        F.xxhash64("posting.filter", F.least(own, other), F.greatest(own, other)).alias("tile"),
+    """Cut each filter into blocks, and make a tile of every two blocks unless both are of its main party."""
+    fullest_first = F.sort_array(F.collect_list(F.struct("size", "filter", "n_main", "in_main")), asc=False)
+    placed = points.join(postings.groupBy("id").agg(fullest_first.alias("filters")), "id")
+    placed = placed.select("*", F.posexplode("filters").alias("rank", "posting")).select("*", "posting.*")
+    n_loose, n_main = F.ceil((F.col("size") - F.col("n_main")) / tile_rows), F.ceil(F.col("n_main") / tile_rows)
+    in_main, draw, other = F.col("in_main"), F.xxhash64("id"), F.col("other")
+    own = F.when(in_main, n_loose + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_loose))
+    n_others = F.when(in_main, n_loose).otherwise(n_loose + n_main)
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1))).select(
+        F.xxhash64("filter", F.least(own, other), F.greatest(own, other)).alias("tile"),
         F.when(own < other, _FIRST).when(own > other, _SECOND).otherwise(_BOTH).alias("side"),
         "id",
         "copies",
