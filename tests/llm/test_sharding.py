@@ -45,6 +45,14 @@ def test_null_repeated_and_hot_keys_keep_their_rows_together(spark):
     assert assign_shards(documents(spark, []), [1]).collect() == []
 
 
+def test_a_key_with_a_third_of_all_rows_is_numbered_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    records = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id) AS source")
+    assigned = assign_shards(records, [1, 1], "source").withColumn("task", F.spark_partition_id()).toPandas()
+    assert assigned["task"].value_counts().max() < 2000
+    assert_gapless(assigned)
+
+
 def test_files_hold_consecutive_slots(spark, tmp_path):
     write_shards(assign_shards(spark.range(1000), [1, 3], "id"), str(tmp_path / "shards"), rows_per_file=100)
     slots = [pq.ParquetFile(path).read()["slot"].to_pylist() for path in data_files(tmp_path)]

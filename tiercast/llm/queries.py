@@ -18,6 +18,7 @@ from tiercast.llm.sharding import assign_shards, rendezvous_shard
 from tiercast.llm.suffix_dedup import cut_repeats
 from tiercast.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rule_table
 from tiercast.plans.inputs import table_path
+from tiercast.runtime import materialise
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -58,7 +59,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
     )
     grown = rendezvous_shard(F.col("doc_id"), (*SHARD_WEIGHTS, 1.0))
-    return assign_shards(records, SHARD_WEIGHTS).select(
+    return assign_shards(materialise(records), SHARD_WEIGHTS).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard")
     )
 

@@ -35,19 +35,21 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
 
 
 def assign_shards(
-    records: DataFrame, weights: Sequence[float], key_col: str = "doc_id", tell_apart_by: Sequence[str] = ()
+    records: DataFrame, weights: Sequence[float], key_col: str = "doc_id", tell_apart_by: Sequence[str] | None = None
 ) -> DataFrame:
     """Add to every row its ``shard`` and its ``slot`` there, replacing any columns of these names.
 
-    Slots count from 0 without gaps, in the order of a hash of the key, which shuffles a shard repeatably. Rows with
-    one key share a shard. If a key has many rows, as a source has, ``tell_apart_by`` names the columns that spread
-    them over the slots and over tasks. Rows equal in all these columns take neighbouring slots in any order.
+    Rows with one key, null included, share a shard, and repeated rows stay. Slots count from 0 without gaps, in the
+    order of a hash of the key and of ``tell_apart_by``, by default all other columns. That shuffles a shard repeatably
+    and spreads a key with many rows over all tasks. Rows equal in all these columns take neighbouring slots. These
+    columns are read twice, so with unique keys pass none.
 
     No shard passes through one task: the hash range is cut into cells, whose sizes give each its first slot.
     """
     n_partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cell_bits = max(n_partitions * _CELLS_PER_PARTITION // len(weights), 1).bit_length()
-    identity = [F.col(name).cast("string") for name in (key_col, *tell_apart_by)]
+    others = [f"`{name}`" for name in records.columns if name != key_col] if tell_apart_by is None else tell_apart_by
+    identity = [F.col(name).cast("string") for name in (key_col, *others)]
     shard, order = rendezvous_shard(F.col(key_col), weights), F.xxhash64(*identity)
     cell, first_slot = unused_name(records, "cell"), unused_name(records, "first_slot")
     placed = records.withColumn(cell, F.struct(shard.alias("shard"), F.shiftright(order, 64 - cell_bits).alias("part")))
