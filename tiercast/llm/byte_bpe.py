@@ -78,8 +78,8 @@ def encode_documents(
     """Add the ``token_ids`` of every whole text, without special tokens, replacing any columns of the new names.
 
     With ``offsets`` there are also ``token_starts`` and ``token_ends``, in characters with the end excluded. Tokens
-    that share a character each cover all of it. A null text has no tokens. Each row is encoded by itself, so repeated
-    rows stay and get equal ids.
+    that share a character each cover all of it. A null or empty text has no tokens, and none is cut short. Each row
+    is encoded by itself, so repeated rows stay and get equal ids, and an empty table stays empty.
     """
     names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
 

@@ -40,7 +40,7 @@ def format_conversations(
 
     A repeated row counts once. Different turns of one number are ordered by role and text hash, and turns without a
     number come last in part 0. A null role is ``unknown``, a null text is empty, and a row without ``conv_id`` belongs
-    to no conversation and is left out.
+    to no conversation and is left out. Texts of any length are rendered whole, and no turns give no rows.
     """
     text = F.coalesce("text", F.lit(""))
     order = F.struct(

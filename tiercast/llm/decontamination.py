@@ -50,7 +50,8 @@ def find_contamination(
     Returns the integer ``id_col``, ``n_words``, ``n_hit``, ``hit_words`` (their positions from 0), ``item_ids`` (as
     sorted strings), ``contaminated`` and ``text_hash`` (``xxhash64``); other columns are not read. A null text has no
     words, and an item without words no window. Ids may be null or repeated, as each row is judged by itself. Items
-    that share an id count as one, and an item without id makes hits but is not listed.
+    that share an id count as one, and an item without id makes hits but is not listed. Texts of any length are
+    searched whole. Without documents the result is empty, and without items nothing is contaminated.
     """
     if window_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("window_words must be at least 1 and min_containment lie in (0, 1].")

@@ -47,7 +47,8 @@ def near_duplicate_vectors(
     Returns for each value of the integer ``id_col`` its ``n_links`` (other vectors linked directly), ``component_id``
     (the smallest id it can reach) and ``kept``; other columns are not read. A vector links with nothing if it or its
     label is null, or if it is empty, zero, or has a null or non-finite component. Vectors of different lengths never
-    link. Rows that share an id are one vector, the least of them, and rows without an id are left out.
+    link. Rows that share an id are one vector, the least of them, and rows without an id are left out. An empty
+    table gives an empty result.
     """
     if not 0 < min_cosine <= 1 or not 0 < miss_rate < 1:
         raise ValueError("min_cosine must lie in (0, 1] and miss_rate in (0, 1).")

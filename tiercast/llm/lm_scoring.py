@@ -46,7 +46,8 @@ def score_documents(
     Returns for each input row the integer ``id_col``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens`` (N), ``base_score`` (by single tokens), ``score`` and ``perplexity``; other columns
     are not read. A null text is empty and so has one token. A null condition holds nothing out. Ids may be null or
-    repeated, and a repeated row is learnt twice. Without any training text all scores are 0.
+    repeated, and a repeated row is learnt twice. Without any training text all scores are 0. Texts of any length are
+    scored whole, and an empty table gives an empty result.
     """
     if order < 1 or novelty <= 0:
         raise ValueError("order must be at least 1 and novelty above 0.")

@@ -84,6 +84,7 @@ def near_duplicate_documents(
     Returns for each value of the integer ``id_col`` its ``n_shingles``, ``component_id`` (the smallest id that it can
     reach), ``kept`` and ``n_rows``; other columns are not read. A null text or one without words links with nothing.
     The ``n_rows`` rows that share an id are one document, with the text of least hash. Rows without id are left out.
+    Texts of any length are compared whole, and an empty table gives an empty result.
     """
     needed = collisions_needed(similarity, n_coordinates, miss_rate) if 0 < similarity <= 1 else 0
     if not needed:

@@ -48,7 +48,8 @@ def score_quality(docs: DataFrame, model: Forest, min_score: float = 0.3, text_c
     """Add ``score``, the chance of label 1, and ``predicted``, which is 1 from ``min_score`` up and else 0.
 
     They replace any columns of the same names. Every row is scored by its whole text and nothing else, without a
-    shuffle, so repeated rows stay and get equal scores. A null text scores as the empty one.
+    shuffle, so repeated rows stay and get equal scores. A null text scores as the empty one, whose statistics are all
+    0. An empty table stays empty.
     """
     scored = spread(in_small_batches(docs)).withColumn("score", _score(F.col(text_col), model))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))

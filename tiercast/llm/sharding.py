@@ -42,7 +42,7 @@ def assign_shards(
     Rows with one key, null included, share a shard, and repeated rows stay. Slots count from 0 without gaps, in the
     order of a hash of the key and of ``tell_apart_by``, by default all other columns. That shuffles a shard repeatably
     and spreads a key with many rows over all tasks. Rows equal in all these columns take neighbouring slots. These
-    columns are read twice, so with unique keys pass none.
+    columns are read twice, so with unique keys pass none. A row's size plays no part, and no rows give no rows.
 
     No shard passes through one task: the hash range is cut into cells, whose sizes give each its first slot.
     """

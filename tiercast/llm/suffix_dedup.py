@@ -71,7 +71,7 @@ def cut_repeats(
     A null text has no spans, empty ``kept_bytes`` and a null ``kept_text``. A text shorter than ``length`` stays
     whole. A repeated row is a second occurrence of its text. The integer ``id_col`` only spreads the work, so it may
     be null or repeated. A task merges the suffixes of about ``range_bytes`` of text, and sends to at most ``fan_out``
-    others; neither changes the result.
+    others; neither changes the result. Texts may be of any length, and an empty table stays empty.
     """
     text, cut = F.col(text_col), unused_name(docs, "cut")
     results = {

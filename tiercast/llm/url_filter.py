@@ -54,7 +54,8 @@ def judge_urls(
     host or verdict is ignored. Of equally long rules the one with the longer host wins, and then ``block``.
 
     Returns for each input row ``id_col``, ``host``, ``path``, ``rule`` (its host and path, or null) and ``verdict``;
-    other columns are not read. Ids may be null, and a repeated row is returned as often.
+    other columns are not read. Ids may be null, and a repeated row is returned as often. A URL of any length is
+    judged whole. Without pages the result is empty, and without rules every verdict is ``default``.
     """
     rules = materialise(_digested(rules))
     parts = (F.coalesce(F.regexp_extract(url_col, _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
