@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import components_of, words_of
 from tests.support import assert_same_rows
-from tiercast.llm.batches import BATCH_BYTES, BATCH_SETTING, map_batches
+from tiercast.llm.batches import BATCH_BYTES, map_batches
 from tiercast.llm.bloom import broadcast_filter, may_contain
 from tiercast.llm.components import connected_components
 from tiercast.llm.packets import Route, pack_integers, unpack_integers
@@ -72,14 +72,12 @@ def test_every_row_learns_the_count_of_its_key(spark, route):
     assert count_keys(rows, tally, route) == (len(+expected), expected.total())
 
 
-def test_components_settle_when_no_task_sees_more_than_a_few_links(spark, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure(BATCH_SETTING, 400)
+def test_components_settle_when_no_task_sees_more_than_a_few_links(spark):
     nodes = Random(1).sample(range(-500, 500), 700)
     path, leaves, rest = nodes[:200], nodes[200:500], nodes[500:]
     links = [*zip(path, path[1:]), *((9000, leaf) for leaf in leaves), *zip(rest[::2], rest[1::2]), (7000, 7000)]
     expected = components_of([*nodes, 9000, 7000], links)
-    found = connected_components(spark.createDataFrame(links * 2, "a long, b long").repartition(8))
+    found = connected_components(spark.createDataFrame(links * 2, "a long, b long"), links_per_task=150)
     assert_same_rows(found, [(node, smallest) for node, smallest in expected.items() if node != smallest])
 
 

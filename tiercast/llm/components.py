@@ -1,34 +1,38 @@
 """Connected components of a graph whose links never leave the executors."""
 
+import math
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.llm.batches import map_batches, map_groups
 from tiercast.runtime import materialise
 
+LINKS_PER_TASK = 500_000
+
 _LINKS = "node long, parent long"
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Return ``(node, component)`` for every linked node that is not itself the smallest of its component.
 
-    ``links`` has two integer columns without nulls. Each round contracts the links that share a task into stars,
-    which also joins all parents of a node, and then lets every link skip a generation. Paths halve in each round.
-    A hub is never gathered: links are grouped by their larger end only after a task has reduced them to one each.
+    ``links`` has two integer columns without nulls. Each task contracts its share of the links into stars. Until the
+    stars of all tasks agree, every link then skips a generation, which halves all paths, and the parents of each node
+    are brought together to be contracted again. A hub is never gathered, as it has one parent from each task at most.
     """
-    # Which stars arise depends on the order of the links, so they are stored before any shuffle reads them.
-    links = materialise(map_batches(links.toDF("node", "parent"), _contract, _LINKS))
-    while True:
-        links = materialise(map_groups(links, "node", lambda batch, _: _contract(batch), _LINKS))
-        unsettled = materialise(_unsettled(links))
-        if unsettled.isEmpty():
-            return materialise(links.distinct().toDF("node", "component"))
-        grandparents = unsettled.toDF("parent", "grandparent")
-        links = links.join(grandparents, "parent", "left").select(
-            "node", F.coalesce("grandparent", "parent").alias("parent")
-        )
+    links = materialise(links.toDF("node", "parent"))
+    n_tasks = max(math.ceil(links.count() / links_per_task), 1)
+    stars = materialise(links.repartition(n_tasks).mapInArrow(_contract, _LINKS))
+    while n_tasks > 1:
+        grandparents = materialise(_unsettled(stars)).toDF("parent", "grandparent")
+        if grandparents.isEmpty():
+            stars = materialise(stars.distinct())
+            break
+        links = stars.join(grandparents, "parent", "left").select("node", F.coalesce("grandparent", "parent"))
+        stars = materialise(links.repartition(n_tasks, "node").mapInArrow(_contract, _LINKS))
+    return stars.toDF("node", "component")
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -50,9 +54,10 @@ def smallest_reachable(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarra
     return nodes, nodes[roots]
 
 
-def _contract(links: pa.RecordBatch) -> pa.RecordBatch:
-    nodes, roots = smallest_reachable(links["node"].to_numpy(), links["parent"].to_numpy())
-    return pa.record_batch({"node": nodes[nodes != roots], "parent": roots[nodes != roots]})
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        nodes, roots = smallest_reachable(*(ends.to_numpy() for ends in pa.Table.from_batches(batches)))
+        yield pa.record_batch({"node": nodes[nodes != roots], "parent": roots[nodes != roots]})
 
 
 def _unsettled(links: DataFrame) -> DataFrame:
