@@ -41,7 +41,7 @@ def test_packed_integers_come_back(rows):
 
 @pytest.mark.parametrize("n_ranges", [1, 2, 1024, 1025, 10**6, 2**21 + 5])
 def test_no_hop_cuts_more_packets_than_the_fan_out(n_ranges):
-    route, span = Route.first(n_ranges), n_ranges
+    route, span = Route.first(n_ranges, fan_out=1024), n_ranges
     while not route.is_last():
         assert span / route.stride <= 1024
         route, span = route.next(), route.stride

@@ -6,9 +6,12 @@ from typing import NamedTuple
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-FAN_OUT = 1024
+# With this many packets from a sender, their framing adds about a quarter; a further hop would add all of them again.
+FAN_OUT = 8192
+
+_FEW_RANGES = 1024
 
 
 class Route(NamedTuple):
@@ -48,6 +51,14 @@ class Route(NamedTuple):
         return packets.repartitionById(self.n_ranges, "node")
 
 
+def count_ranges(spark: SparkSession, loads: float) -> int:
+    """Return how many ranges should share so many tasks' loads: one for each core at least.
+
+    Where there are many, each takes up to two loads, because fewer and larger packets compress better.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(min(loads, _FEW_RANGES)), math.ceil(loads / 2))
+
+
 def pack_integers(*columns: Sequence[int]) -> bytes:
     """Compress equally long columns of 64-bit integers, each byte position by itself."""
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=8 * sum(map(len, columns)))

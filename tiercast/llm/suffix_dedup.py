@@ -9,7 +9,6 @@
 Bytes are compared, never hashes of them. The sample decides only where work is done, not what is found.
 """
 
-import math
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tiercast.llm.batches import in_small_batches, map_batches
 from tiercast.llm.frames import total_bytes, unused_name
-from tiercast.llm.packets import FAN_OUT, Route, pack_integers, unpack_integers
+from tiercast.llm.packets import FAN_OUT, Route, count_ranges, pack_integers, unpack_integers
 from tiercast.llm.suffix_anchors import Suffix, anchored_suffixes, core_sizes, uncrowded
 from tiercast.llm.suffix_runs import Entry, Span, merge_runs, read_run, repeats_in, sorted_run, write_run
 from tiercast.llm.words import utf8
@@ -70,8 +69,8 @@ def cut_repeats(
 
     A null text has no spans, empty ``kept_bytes`` and a null ``kept_text``. A text shorter than ``length`` stays
     whole. A repeated row is a second occurrence of its text. The integer ``id_col`` only spreads the work, so it may
-    be null or repeated. A task merges the suffixes of about ``range_bytes`` of text, and sends to at most ``fan_out``
-    others; neither changes the result. Texts may be of any length, and an empty table stays empty.
+    be null or repeated. A task merges the suffixes of once to twice ``range_bytes`` of text, and sends to at most
+    ``fan_out`` others; neither changes the result. Texts may be of any length, and an empty table stays empty.
     """
     text, cut = F.col(text_col), unused_name(docs, "cut")
     results = {
@@ -138,7 +137,7 @@ def _repeated_spans(texts: DataFrame, length: int, range_bytes: int, fan_out: in
 def _plan_ranges(texts: DataFrame, length: int, range_bytes: int) -> tuple[list[bytes], frozenset[bytes]]:
     """Return the keys at which ranges start, and the cores whose distinct suffixes would overfill a range."""
     n_bytes, cores = total_bytes(texts, "text"), texts.sparkSession.sparkContext.defaultParallelism
-    n_ranges = min(max(math.ceil(n_bytes / range_bytes), cores), MAX_RANGES)
+    n_ranges = min(count_ranges(texts.sparkSession, n_bytes / range_bytes), MAX_RANGES)
     stride = max(n_bytes // (n_ranges * _SAMPLES_PER_RANGE), length)
     excerpts = materialise(texts.select(F.inline(_excerpts(stride, length))).repartition(cores))
     crowded = frozenset()

@@ -6,7 +6,6 @@ once, in sorted packets of about six bytes a key, to the node that owns the key'
 often the other blocks have each key. Nothing is broadcast, and no task holds more than one block or one range.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.llm.batches import bounds_of, in_small_batches, list_sums, run_bounds
-from tiercast.llm.packets import FAN_OUT, Route, pack_integers, unpack_integers
+from tiercast.llm.packets import FAN_OUT, Route, count_ranges, pack_integers, unpack_integers
 
 BLOCK_BYTES = 7 * 1024 * 1024
 KEYS_PER_RANGE = 2_000_000
@@ -35,7 +34,7 @@ _BLOCKS_PER_TASK = 2**31 - 1
 
 def route_for(spark: SparkSession, n_keys: float, fan_out: int = FAN_OUT) -> Route:
     """Plan the exchange of about ``n_keys`` keys, summed over all blocks."""
-    return Route.first(max(spark.sparkContext.defaultParallelism, math.ceil(n_keys / KEYS_PER_RANGE)), fan_out)
+    return Route.first(count_ranges(spark, n_keys / KEYS_PER_RANGE), fan_out)
 
 
 def map_with_totals(
