@@ -13,6 +13,7 @@ from tiercast.llm import near_dedup
 from tiercast.llm.batches import bounds_of
 from tiercast.llm.minhash import InvertedLists, collisions_needed, shingle_sets, signatures
 from tiercast.llm.near_dedup import keep_originals, near_duplicate_documents
+from tiercast.operators.joins import BROADCAST_SETTING
 
 
 def test_signatures_collide_as_often_as_the_sets_overlap():
@@ -72,7 +73,9 @@ def test_work_stays_linear_for_a_crowd_of_near_copies_and_for_a_common_template(
     assert sum(n_seats) < 3 * len(texts)
 
 
-def test_rows_that_share_an_id_are_one_document_and_rows_without_id_stay(spark):
+def test_rows_that_share_an_id_are_one_document_and_rows_without_id_stay(spark, configure):
+    configure(BROADCAST_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = [(1, "same text"), (1, "same text"), (2, "Same  text"), (3, "this"), (3, "that"), (None, "same text")]
     docs = documents(spark, rows, ["id", "row", "kept"])
     report = near_duplicate_documents(docs)
