@@ -25,6 +25,13 @@ def turned(random, rows, cosines):
     return cosines * rows + np.sqrt(1 - cosines**2) * across
 
 
+def by_brute_force(rows, labels):
+    """Return the expected report for unit rows whose ids are their positions."""
+    linked = (rows @ rows.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(rows), dtype=bool)
+    smallest = components_of(range(len(rows)), np.argwhere(linked).tolist())
+    return [(row, linked[row].sum(), root, row == root) for row, root in smallest.items()]
+
+
 def test_list_decoding_finds_all_directions_above_the_level():
     scores = np.random.default_rng(0).standard_normal((3, 20, 7))
     choices = list(enumerate(product(range(7), repeat=3)))
@@ -49,11 +56,17 @@ def test_links_and_components_equal_brute_force(spark, tile_rows):
     near = turned(random, lone[:100], np.repeat([0.93 + 1e-9, 0.93 - 1e-9], 50))
     rows = random.permutation(np.concatenate([lone, crowd, near, np.tile(crowd[:3], (8, 1))]))
     labels = random.choice(2, len(rows), p=[0.8, 0.2])
-    linked = (rows @ rows.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(rows), dtype=bool)
-    smallest = components_of(range(len(rows)), np.argwhere(linked).tolist())
     vectors = frame(spark, zip(range(len(rows)), (3 * rows).tolist(), labels.tolist()), VECTORS)
     found = near_duplicate_vectors(vectors, label_col="label", miss_rate=1e-8, tile_rows=tile_rows)
-    assert_same_rows(found, [(row, linked[row].sum(), root, row == root) for row, root in smallest.items()])
+    assert_same_rows(found, by_brute_force(rows, labels))
+
+
+def test_small_groups_that_fill_many_filters_alike_keep_all_their_links(spark):
+    random = np.random.default_rng(3)
+    centres = np.repeat(units(random.standard_normal((600, 64))), random.integers(2, 6, 600), axis=0)
+    rows = turned(random, centres, random.uniform(0.97, 1, len(centres)))
+    vectors = frame(spark, ((number, row, 0) for number, row in enumerate(rows.tolist())), VECTORS)
+    assert_same_rows(near_duplicate_vectors(vectors, miss_rate=1e-6), by_brute_force(rows, np.zeros(len(rows))))
 
 
 def test_odd_vectors_link_with_nothing(spark):

@@ -105,7 +105,8 @@ def _shared_filters(points: DataFrame, codes: ProductCodes, n_points: int) -> Da
         F.struct(F.bit_xor("content"), F.min("id")).alias("points"),
     )
     with_equal_points = filters.where(F.col("n_main") < F.col("size")).groupBy("size", "points")
-    first = with_equal_points.agg(F.min(F.struct("filter", "n_main", "main")).alias("first")).select("first.*")
+    # Ties go to the highest filter, as they do among homes. Any other choice could drop the home of a main party.
+    first = with_equal_points.agg(F.max(F.struct("filter", "n_main", "main")).alias("first")).select("first.*")
     return join_skewed(postings, first, "filter").withColumn("in_main", F.col("home").eqNullSafe(F.col("main")))
 
 
