@@ -53,3 +53,12 @@ def test_empty_tables(spark):
     assert judge_urls(frame(spark, [], PAGES), rule_table(spark, [Rule(BLOCK, "a", None)])).collect() == []
     unlisted = judge_urls(frame(spark, [(1, "h://a/x")], PAGES), rule_table(spark, []), default=BLOCK)
     assert_same_rows(unlisted, [(1, "a", "/x", None, BLOCK)])
+
+
+def test_copies_of_one_row_are_shared_by_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    pages = spark.range(0, 3200, numPartitions=32).selectExpr("bigint(NULL) AS page_id", "'http://a.net/x' AS url")
+    judged = judge_urls(pages, rule_table(spark, [Rule(BLOCK, "net", "/")])).where("verdict = 'block'")
+    loads = [load for _, load in judged.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(loads) == 3200
+    assert max(loads) < 1600

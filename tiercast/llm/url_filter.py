@@ -60,10 +60,12 @@ def judge_urls(
     rules = materialise(_digested(rules))
     parts = (F.coalesce(F.regexp_extract(url_col, _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     urls = pages.select(F.col(id_col).alias("id"), _lower(next(parts)).alias("host"), next(parts).alias("path"))
+    # Equal rows are counted and repeated again by input partition, so no task gets all copies of a frequent one.
+    urls = urls.withColumn("origin", F.spark_partition_id())
     expressions = urls.select("*", F.posexplode_outer(_expressions(_reach(rules))).alias("number", "expression"))
     hits = expressions.withColumn("prefix", _prefix(F.sha2("expression", 256))).join(_listed(rules), "prefix", "left")
     confirmed = F.filter("rules", lambda rule: rule.digest == F.sha2("expression", 256))
-    judged = hits.groupBy("id", "host", "path").agg(
+    judged = hits.groupBy("origin", "id", "host", "path").agg(
         F.max(F.array_max(confirmed).withField("expression", F.col("expression"))).alias("best"),
         F.count_if(F.coalesce("number", F.lit(0)) == 0).alias("copies"),
     )
