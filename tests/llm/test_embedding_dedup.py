@@ -9,6 +9,8 @@ from tests.llm.support import components_of, frame
 from tests.support import assert_same_rows
 from tiercast.llm.cap_filters import ProductCodes, list_decode
 from tiercast.llm.embedding_dedup import near_duplicate_vectors
+from tiercast.llm.sign_sketches import has_close_partner, sign_sketches, tolerated_flips
+from tiercast.operators.joins import BROADCAST_SETTING
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -48,8 +50,17 @@ def test_pairs_at_the_threshold_share_a_filter_and_strangers_seldom_do(n_vectors
     assert len({row for row, _ in own & far}) <= 40
 
 
-@pytest.mark.parametrize("tile_rows", [512, 16])
-def test_links_and_components_equal_brute_force(spark, tile_rows):
+@pytest.mark.parametrize(("cosine", "fewest", "most"), [(0.93, 2000, 2000), (0.3, 0, 20)])
+def test_sketches_keep_pairs_at_the_threshold_and_drop_strangers(cosine, fewest, most):
+    random = np.random.default_rng(4)
+    rows = units(random.standard_normal((1000, 64)))
+    sketches = sign_sketches(np.stack([rows, turned(random, rows, cosine)], axis=1).reshape(-1, 64), seed=0)
+    assert fewest <= has_close_partner(sketches, np.arange(0, 2001, 2), tolerated_flips(0.93, 1e-5)).sum() <= most
+
+
+@pytest.mark.parametrize(("tile_rows", "broadcast_bytes"), [(512, 1 << 20), (16, 0)])
+def test_links_and_components_equal_brute_force(spark, configure, tile_rows, broadcast_bytes):
+    configure(BROADCAST_SETTING, broadcast_bytes)
     random = np.random.default_rng(2)
     lone = units(random.standard_normal((150, 32)))
     crowd = turned(random, np.tile(lone[0], (150, 1)), random.uniform(0.94, 1, 150))

@@ -2,29 +2,48 @@
 
 1. Equal vectors become one point with a number of copies.
 2. Each point is list-decoded to all filters that hold it (``cap_filters``), and keeps those that hold another too.
-3. The points of a filter meet in tiles of bounded size, where their cosines are computed exactly. A pair counts only
+3. Most such meetings are by chance. Short sketches (``sign_sketches``) take these strangers off the small filters,
+   so that only vectors with a likely partner travel on.
+4. The points of a filter meet in tiles of bounded size, where their cosines are computed exactly. A pair counts only
    in the fullest filter that it shares. A point's fullest filter is its *home*, and points with one home are not
    brought together again elsewhere, so a crowd of near copies is compared once and not in each of its filters.
-4. Tiles report link counts and spanning links, never pairs, and the latter are joined into components.
+5. Tiles report link counts and spanning links, never pairs, and the latter are joined into components.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiercast.llm.batches import bounds_of, from_lists, map_batches, map_groups, owners, ranges, to_lists, to_numpy
+from tiercast.llm.batches import (
+    bounds_of,
+    from_lists,
+    list_sums,
+    map_batches,
+    map_groups,
+    owners,
+    ranges,
+    to_lists,
+    to_numpy,
+)
 from tiercast.llm.cap_filters import ProductCodes
 from tiercast.llm.components import connected_components, relabel, smallest_reachable
 from tiercast.llm.frames import digest, join_skewed
+from tiercast.llm.sign_sketches import SKETCH_WORDS, has_close_partner, sign_sketches, tolerated_flips
 from tiercast.llm.totals import Totals, map_with_totals, route_for
 from tiercast.llm.words import mix
+from tiercast.operators.joins import broadcast_if_small
 from tiercast.runtime import materialise, spread
 
 _FILTERS_PER_POINT = 128
-_POSTINGS = "id long, filter long, size long, home long"
+# A fuller filter is mostly a crowd of near copies, so all its points go on to the tiles without a look at sketches.
+_MAX_SCREENED_SIZE = 64
+# The sketches may add this share to the pairs that the filters miss.
+_SKETCH_MISS_SHARE = 0.01
+_DECODED = "id long, filters array<long>, sketch array<long>"
+_POSTINGS = "id long, filter long, size long"
 # In a tile that pairs two blocks of a filter, a point is on the first or second side. Otherwise it is on both.
 _FIRST, _SECOND, _BOTH = 1, 2, 3
 
@@ -47,20 +66,22 @@ def near_duplicate_vectors(
     Returns for each value of the integer ``id_col`` its ``n_links`` (other vectors linked directly), ``component_id``
     (the smallest id it can reach) and ``kept``; other columns are not read. A vector links with nothing if it or its
     label is null, or if it is empty, zero, or has a null or non-finite component. Vectors of different lengths never
-    link. Rows that share an id are one vector, the least of them, and rows without an id are left out. An empty
-    table gives an empty result.
+    link. Rows that share an id are one vector, that of least hash among those that can link. Rows without an id are
+    left out, and an empty table gives an empty result.
     """
     if not 0 < min_cosine <= 1 or not 0 < miss_rate < 1:
         raise ValueError("min_cosine must lie in (0, 1] and miss_rate in (0, 1).")
-    members = materialise(_members(vectors, id_col, F.col(vector_col), F.col(label_col) if label_col else F.lit(0)))
-    copies = members.where(F.col("digest").isNotNull()).groupBy("digest")
-    points = copies.agg(F.min(F.struct("id", "label", "vector")).alias("first"), F.count("*").alias("copies"))
-    points = materialise(points.select("digest", "first.*", "copies"))
+    rows = _digested(vectors, F.col(id_col), F.col(vector_col), F.col(label_col) if label_col else F.lit(0))
+    members = materialise(rows.groupBy("id").agg(F.min("digest").alias("digest")))
+    copies = members.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    points = materialise(copies.join(rows.drop("id").dropDuplicates(["digest"]), "digest"))
     largest, n_points = points.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
     codes = ProductCodes.design(largest or 0, min_cosine, miss_rate, seed)
 
-    postings = _shared_filters(points, codes, n_points or 0)
-    tiles = _tiles(points, postings, tile_rows)
+    max_flips = tolerated_flips(min_cosine, miss_rate * _SKETCH_MISS_SHARE)
+    postings = materialise(_postings(points, codes, n_points or 0, max_flips))
+    candidates = points.join(broadcast_if_small(postings.where("filter = home").select("id")), "id", "left_semi")
+    tiles = _tiles(candidates, _first_meetings(postings), tile_rows)
     found = materialise(map_groups(tiles, "tile", partial(_verify, min_cosine), "id long, root long, links long"))
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -76,25 +97,32 @@ def near_duplicate_vectors(
     )
 
 
-def _members(vectors: DataFrame, id_col: str, vector: Column, label: Column) -> DataFrame:
-    """Return one row per id. Its label covers the vector's length, and its digest is null if it cannot link."""
-    rows = vectors.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).cast("long").alias("id"))
-    rows = rows.agg(F.min(F.struct(label.alias("label"), vector.alias("vector"))).alias("row")).select("id", "row.*")
+def _digested(vectors: DataFrame, row_id: Column, vector: Column, label: Column) -> DataFrame:
+    """Return the rows with an id. A label covers the vector's length, and a digest is null if the row cannot link."""
+    rows = vectors.where(row_id.isNotNull()).select(row_id.cast("long"), label, vector).toDF("id", "label", "vector")
     is_finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
     can_link = F.col("label").isNotNull() & is_finite & F.exists("vector", lambda component: component != 0)
     label = F.xxhash64("label", F.array_size("vector")).alias("label")
     return rows.select("id", label, "vector", F.when(can_link, digest("label", "vector")).alias("digest"))
 
 
-def _shared_filters(points: DataFrame, codes: ProductCodes, n_points: int) -> DataFrame:
-    """Return ``id``, ``filter`` and its ``size`` for the filters in which some pair may meet for the first time.
+def _postings(points: DataFrame, codes: ProductCodes, n_points: int, max_flips: int) -> DataFrame:
+    """Return ``id``, ``filter``, its ``size`` and the point's ``home`` wherever a point may have a partner."""
+    points = spread(points.select("id", "label", "vector"))
+    # Stored, because a task that runs again on another machine may round differently at the edge of a cap.
+    decoded = materialise(map_batches(points, partial(_decode, codes), _DECODED))
+    route = route_for(points.sparkSession, n_points * _FILTERS_PER_POINT)
+    shared = map_with_totals(decoded, _tally, _keep_shared, f"{_POSTINGS}, sketch array<long>", route)
+    group = F.when(F.col("size") <= _MAX_SCREENED_SIZE, F.col("filter")).otherwise(F.xxhash64("filter", "id"))
+    screened = map_groups(shared.withColumn("group", group), "group", partial(_drop_strangers, max_flips), _POSTINGS)
+    return screened.withColumn("home", F.max(F.struct("size", "filter")).over(Window.partitionBy("id"))["filter"])
+
+
+def _first_meetings(postings: DataFrame) -> DataFrame:
+    """Keep the postings of the filters in which some pair may meet for the first time.
 
     ``in_main`` marks the largest party of a filter's points that have another home in common, ``n_main`` of them.
     """
-    points = spread(points.select("id", "label", "vector"))
-    decoded = materialise(map_batches(points, partial(_decode, codes), "id long, filters array<long>"))
-    route = route_for(points.sparkSession, n_points * _FILTERS_PER_POINT)
-    postings = materialise(map_with_totals(decoded, _tally, _keep_shared, _POSTINGS, route))
     parties = postings.groupBy("filter", "size", "home").agg(
         F.count("*").alias("n_points"), F.bit_xor(F.xxhash64("id")).alias("content"), F.min("id").alias("id")
     )
@@ -119,15 +147,24 @@ def _unit_rows(components: np.ndarray, n_rows: int) -> np.ndarray:
 def _decode(codes: ProductCodes, points: pa.RecordBatch) -> pa.RecordBatch:
     components, bounds = from_lists(points["vector"])
     dimensions, holders, filters = np.diff(bounds), [], []
+    sketches = np.empty((len(points), SKETCH_WORDS), np.int64)
     for dimension in np.unique(dimensions):
         rows = np.flatnonzero(dimensions == dimension)
-        held, numbers = codes.decode(_unit_rows(components[ranges(bounds[rows], dimensions[rows])], len(rows)))
+        units = _unit_rows(components[ranges(bounds[rows], dimensions[rows])], len(rows))
+        sketches[rows] = sign_sketches(units, codes.seed)
+        held, numbers = codes.decode(units)
         holders.append(rows[held])
         filters.append(numbers)
     holders = np.concatenate(holders)
     keys = mix((np.concatenate(filters) + points["label"].to_numpy()[holders]).view(np.uint64)).view(np.int64)
     counts = np.bincount(holders, minlength=len(points))
-    return pa.record_batch({"id": points["id"], "filters": to_lists(keys[np.argsort(holders)], bounds_of(counts))})
+    return pa.record_batch(
+        {
+            "id": points["id"],
+            "filters": to_lists(keys[np.argsort(holders)], bounds_of(counts)),
+            "sketch": to_lists(sketches.ravel(), SKETCH_WORDS * np.arange(len(points) + 1)),
+        }
+    )
 
 
 def _tally(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -138,8 +175,16 @@ def _tally(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _keep_shared(block: pa.RecordBatch, totals: Totals) -> pa.RecordBatch:
     (filters, bounds), sizes = from_lists(block["filters"]), totals(*_tally(block))
     rows, filters, sizes = (column[sizes > 1] for column in (owners(bounds), filters, sizes))
-    homes = filters[np.lexsort((filters, sizes, rows))][np.searchsorted(rows, rows, "right") - 1]
-    return pa.record_batch({"id": block["id"].take(rows), "filter": filters, "size": sizes, "home": homes})
+    ids, sketches = block["id"].take(rows), block["sketch"].take(rows)
+    return pa.record_batch({"id": ids, "filter": filters, "size": sizes, "sketch": sketches})
+
+
+def _drop_strangers(max_flips: int, postings: pa.RecordBatch, groups: np.ndarray) -> pa.RecordBatch:
+    """Take off each small filter the points whose sketch is far from all its others, and count what is left."""
+    sketches, sizes = from_lists(postings["sketch"])[0].reshape(-1, SKETCH_WORDS), to_numpy(postings["size"])
+    is_crowded, is_close = sizes > _MAX_SCREENED_SIZE, has_close_partner(sketches, groups, max_flips)
+    sizes = np.where(is_crowded, sizes, list_sums(is_close, groups)[owners(groups)])
+    return postings.select(["id", "filter"]).append_column("size", pa.array(sizes)).filter(is_crowded | is_close)
 
 
 def _tiles(points: DataFrame, postings: DataFrame, tile_rows: int) -> DataFrame:
