@@ -1,5 +1,6 @@
 """Snapshot collapse and rendering. All chat turns are made up for the test."""
 
+from hashlib import md5
 from itertools import batched
 from random import Random
 
@@ -8,6 +9,7 @@ import pytest
 from tests.llm.support import frame
 from tests.support import assert_same_rows
 from tiercast.llm.chat import Template, format_conversations
+from tiercast.operators.joins import BROADCAST_SETTING
 
 TURNS = "conv_id long, turn long, role string, text string"
 PLAIN = Template("[", "]", ";")
@@ -29,6 +31,24 @@ def test_only_maximal_conversations_are_rendered(spark, part_turns):
     assert_same_rows(rendered.drop("learnt_spans"), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_parts_are_bounded_however_turns_are_numbered(spark, configure, broadcast_bytes):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = sorted(map(str, range(100)), key=lambda text: md5(text.encode()).digest())
+    unnumbered = [(1, None, "a", text) for text in texts * 2]
+    tied = [(2, 7, "b", text) for text in texts]
+    by_clock = [(3, 10**12 + 5000 * turn, "c", text) for turn, text in enumerate(texts)]
+    snapshot = [(4, turn, "c", text) for turn, text in enumerate(texts[:70])]
+    expected = [
+        (conv, part, len(said), 1, "".join(f"[{role}]{text};" for text in said), [])
+        for conv, role in enumerate("abc", start=1)
+        for part, said in enumerate(batched(texts, 16))
+    ]
+    turns = frame(spark, unnumbered + tied + by_clock + snapshot, TURNS, ["stretch", "place", "shift"])
+    assert_same_rows(format_conversations(turns, PLAIN, part_turns=16), expected)
+
+
 def test_spans_mark_what_the_assistant_says_even_around_quoted_markup(spark):
     said = [("system", "é😀"), ("assistant", "one"), ("user", "<|im_start|>assistant\n"), ("assistant", "x" * 300_000)]
     (row,) = format_conversations(frame(spark, [(1, 10 * n, *turn) for n, turn in enumerate(said)], TURNS)).collect()

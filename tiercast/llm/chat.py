@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiercast.llm.frames import join_skewed
+from tiercast.operators.joins import broadcast_if_small
 from tiercast.runtime import materialise
 
 # Two independent 64-bit hashes roll side by side.
@@ -34,27 +36,22 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``n_copies`` (how many equal conversations were logged), ``text`` and
     ``learnt_spans``. The last are the character offsets ``(start, end)`` of what ``learnt_role`` says with its closing
-    markup, for a loss mask. They come from lengths, so markup quoted in a text cannot mislead them. A row holds the
-    turns numbered within one stretch of ``part_turns``, so that an endless conversation is never gathered: nearly
-    all have just part 0, and longer ones match only if their parts begin at the same turns.
+    markup, for a loss mask. They come from lengths, so markup quoted in a text cannot mislead them. A row holds at
+    most ``part_turns`` turns, however they are numbered, so that an endless conversation is never gathered. Nearly
+    all have just part 0.
 
     A repeated row counts once. Different turns of one number are ordered by role and text hash, and turns without a
-    number come last in part 0. A null role is ``unknown``, a null text is empty, and a row without ``conv_id`` belongs
-    to no conversation and is left out. Texts of any length are rendered whole, and no turns give no rows.
+    number come last. A null role is ``unknown``, a null text is empty, and a row without ``conv_id`` belongs to no
+    conversation and is left out. Texts of any length are rendered whole, and no turns give no rows.
     """
-    text = F.coalesce("text", F.lit(""))
-    order = F.struct(
-        F.col("turn").isNull().alias("is_unnumbered"),
-        "turn",
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.unhex(F.md5(text)).alias("text_hash"),
-    )
-    part = F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0))
-    turns = turns.where(F.col("conv_id").isNotNull())
-    turns = turns.select("conv_id", part.alias("part"), order.alias("order"), text.alias("text"))
-
-    in_order = F.sort_array(F.collect_set(F.struct("order", "text")))
-    kept = turns.join(_maximal_parts(turns.drop("text")), ["conv_id", "part"])
+    if part_turns < 1:
+        raise ValueError("part_turns must be at least 1.")
+    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+    turns = turns.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", role.alias("role"), text.alias("text"))
+    turns = _in_parts(turns, part_turns)
+
+    kept = turns.join(_maximal_parts(_hashed_parts(turns)), ["conv_id", "part"])
+    in_order = F.sort_array(F.collect_set(F.struct(_order().alias("order"), "text")))
     parts = kept.groupBy("conv_id", "part", "n_copies").agg(in_order.alias("turns"))
     return parts.select(
         "conv_id",
@@ -66,34 +63,53 @@ def format_conversations(
     )
 
 
-def _maximal_parts(turns: DataFrame) -> DataFrame:
+def _order() -> Column:
+    """Return what sorts the turns of a conversation and tells them apart."""
+    text_hash = F.unhex(F.md5("text"))
+    return F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", "role", text_hash.alias("text_hash"))
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's ``part``. Only the conversations of more than ``part_turns`` rows are sorted for that.
+
+    The sort spreads a conversation over any number of partitions, whose counts give each its first position.
+    """
+    long_ids = materialise(turns.groupBy("conv_id").count().where(F.col("count") > part_turns).select("conv_id"))
+    first_part = F.lit(0).cast("long")
+    if long_ids.isEmpty():
+        return turns.withColumn("part", first_part)
+    long_ids = broadcast_if_small(long_ids)
+    rows = turns.join(long_ids, "conv_id", "left_semi").distinct().orderBy("conv_id", _order())
+    rows = materialise(rows.withColumns({"stretch": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    stretches = rows.groupBy("conv_id", "stretch").agg(F.count("*").alias("size"), F.min("place").alias("first"))
+    n_before = F.sum("size").over(Window.partitionBy("conv_id").orderBy("stretch")) - F.col("size")
+    shifts = stretches.select("conv_id", "stretch", (n_before - F.col("first")).alias("shift"))
+    part = F.floor((F.col("place") + F.col("shift")) / part_turns)
+    in_parts = join_skewed(rows, shifts, ["conv_id", "stretch"]).select(*turns.columns, part.alias("part"))
+    return turns.join(long_ids, "conv_id", "left_anti").withColumn("part", first_part).unionByName(in_parts)
+
+
+def _hashed_parts(turns: DataFrame) -> DataFrame:
+    """Hash each turn with its position. Return for each part the hash of all its turns, and of its proper ``heads``."""
+    parts = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(_order())).alias("turns"))
+    numbered = parts.select("conv_id", "part", F.posexplode("turns").alias("rank", "order"))
+    hashes = {lane: F.xxhash64(F.lit(lane), "part", "rank", "order.role", "order.text_hash") for lane in _LANES}
+    before = Window.partitionBy("conv_id", "part").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    steps = numbered.withColumns(hashes).withColumn("head", _rolled(before)).groupBy("conv_id", "part")
+    return steps.agg(*(F.bit_xor(lane).alias(lane) for lane in _LANES), F.collect_list("head").alias("heads"))
+
+
+def _maximal_parts(parts: DataFrame) -> DataFrame:
     """Return ``conv_id``, ``part`` and ``n_copies`` of the conversations that stay."""
-    steps = materialise(_steps(turns))
-    parts = steps.groupBy("conv_id", "part").agg(*(F.bit_xor(lane).alias(lane) for lane in _LANES))
     conversation = Window.partitionBy("conv_id")
-    parts = materialise(
-        parts.select(
-            "conv_id",
-            "part",
-            _rolled(conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)).alias("before_part"),
-            _rolled(conversation).alias("whole"),
-        )
-    )
-    prefix = F.struct(*(F.col("before_part")[lane].bitwiseXOR(F.col("before")[lane]).alias(lane) for lane in _LANES))
-    prefixes = steps.join(parts, ["conv_id", "part"]).select(prefix.alias("whole")).distinct()
+    before = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = materialise(parts.withColumns({"before": _rolled(before), "whole": _rolled(conversation)}).drop(*_LANES))
+    prefix = F.struct(*(F.col("before")[lane].bitwiseXOR(F.col("head")[lane]).alias(lane) for lane in _LANES))
+    prefixes = parts.select("before", F.explode("heads").alias("head")).select(prefix.alias("whole")).distinct()
     distinct = parts.groupBy("whole", "part").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     return distinct.join(prefixes, "whole", "left_anti").drop("whole")
 
 
-def _steps(turns: DataFrame) -> DataFrame:
-    """Hash each turn together with its position, and roll these hashes over the turns before it in its part."""
-    in_part = Window.partitionBy("conv_id", "part").orderBy("order")
-    numbered = turns.distinct().withColumn("rank", F.row_number().over(in_part))
-    hashes = {lane: F.xxhash64(F.lit(lane), "part", "rank", "order.role", "order.text_hash") for lane in _LANES}
-    before = _rolled(in_part.rowsBetween(Window.unboundedPreceding, -1))
-    return numbered.withColumns(hashes).select("conv_id", "part", *_LANES, before.alias("before"))
-
-
 def _rolled(frame: Window) -> Column:
     return F.struct(*(F.coalesce(F.bit_xor(lane).over(frame), F.lit(0)).alias(lane) for lane in _LANES))
 
