@@ -109,7 +109,7 @@ def near_duplicate_documents(
     classes = members.where(F.col("size") > 0).groupBy("digest").agg(F.min("doc").alias("component"))
     classes = relabel(relabel(classes, "component", groups), "component", joined_groups)
     component = F.coalesce("component", "doc")
-    return members.join(classes, "digest", "left").select(
+    return join_skewed(members, classes, "digest", "left").select(
         F.col("doc").alias(id_col),
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
