@@ -79,7 +79,7 @@ def test_box_stats_count_a_value_on_the_fence_as_inside(with_outlier):
 def test_correlations_use_the_rows_complete_for_each_pair(spark):
     random = np.random.default_rng(5)
     frame = pd.DataFrame(random.normal(size=(200, 3)).cumsum(axis=1), columns=["a", "b", "c"])
-    frame = frame.mask(random.random(frame.shape) < 0.2).assign(constant=0.1, empty=np.nan)
+    frame = frame.mask(random.random(frame.shape) < 0.2).assign(constant=0.1, empty=np.nan, whole=frame["c"] ** 3)
     r = frame.corr()
     expected = [(a, b, None if np.isnan(r[a][b]) else r[a][b]) for a in frame for b in frame]
     assert_same_rows(correlation_matrix(spark.createDataFrame(frame).repartition(7), list(frame)), expected)

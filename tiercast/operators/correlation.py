@@ -1,7 +1,7 @@
 """Pearson correlations. Each pair uses the rows where both values are present."""
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Collection, Sequence
+from itertools import combinations_with_replacement, compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +24,22 @@ def label_correlations(df: DataFrame, columns: Sequence[str], label: str) -> Dat
 
 
 def _correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Correlate all pairs of columns in one wide aggregation, which shuffles a single row per task."""
+    """Correlate all pairs of columns in one wide aggregation, which shuffles a single row per task.
+
+    A count first finds the columns with gaps. Only against these does a column need its spread measured again.
+    """
     names = dict.fromkeys(name for pair in pairs for name in pair)
     numbers = df.selectExpr(*(f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in names))
-    found = sql_array(f"struct('{a}' AS column_a, '{b}' AS column_b, {_pearson(a, b)} AS r)" for a, b in pairs)
-    rows = numbers.selectExpr(f"{found} AS found").selectExpr("inline(found)")
+    missing = numbers.selectExpr(*(f"count_if(`{name}` IS NULL)" for name in names)).first()
+    with_gaps = set(compress(names, missing))
+    cells = (f"struct('{a}' AS column_a, '{b}' AS column_b, {_pearson(a, b, with_gaps)} AS r)" for a, b in pairs)
+    rows = numbers.selectExpr(f"{sql_array(cells)} AS found").selectExpr("inline(found)")
     return rows.selectExpr("column_a", "column_b", "if(abs(r) > 1, sign(r), r) AS r")
 
 
-def _pearson(a: str, b: str) -> str:
+def _pearson(a: str, b: str, with_gaps: Collection[str]) -> str:
     # The built-in corr fails on a constant column, and a variance that is merely tiny cannot tell one.
-    own, other = f"nvl2(`{b}`, `{a}`, NULL)", f"nvl2(`{a}`, `{b}`, NULL)"
+    own, other = (f"nvl2(`{y}`, `{x}`, NULL)" if y in with_gaps else f"`{x}`" for x, y in ((a, b), (b, a)))
     varies = f"min({own}) < max({own}) AND min({other}) < max({other})"
-    r = "1D" if a == b else f"sign(covar_pop(`{a}`, `{b}`)) * sqrt(regr_r2(`{a}`, `{b}`))"
+    r = "1D" if a == b else f"try_divide(covar_pop(`{a}`, `{b}`), stddev_pop({own}) * stddev_pop({other}))"
     return f"if({varies}, {r}, NULL)"
