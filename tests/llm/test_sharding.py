@@ -53,6 +53,16 @@ def test_a_key_with_a_third_of_all_rows_is_numbered_by_many_tasks(spark, configu
     assert_gapless(assigned)
 
 
+def test_copies_of_a_row_are_numbered_by_many_tasks_as_by_one(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    records = spark.range(0, 9000, numPartitions=40).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "1 AS count")
+    assigned = assign_shards(records, [1, 1]).withColumn("task", F.spark_partition_id()).toArrow()
+    assert assigned.to_pandas()["task"].value_counts().max() < 2000
+    assert_gapless(assigned.to_pandas())
+    configure("spark.sql.shuffle.partitions", 1)
+    assert_same_rows(assign_shards(records, [1, 1]), assigned.drop_columns("task"))
+
+
 def test_files_hold_consecutive_slots(spark, tmp_path):
     write_shards(assign_shards(spark.range(1000), [1, 3], "id"), str(tmp_path / "shards"), rows_per_file=100)
     slots = [pq.ParquetFile(path).read()["slot"].to_pylist() for path in data_files(tmp_path)]

@@ -15,6 +15,8 @@ from tiercast.operators.joins import broadcast_if_small
 from tiercast.runtime import materialise
 
 _CELLS_PER_PARTITION = 16
+# A cell of no more rows is not worth splitting, however small the table.
+_SMALL_CELL = 1000
 
 
 def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
@@ -44,7 +46,8 @@ def assign_shards(
     and spreads a key with many rows over all tasks. Rows equal in all these columns take neighbouring slots. These
     columns are read twice, so with unique keys pass none. A row's size plays no part, and no rows give no rows.
 
-    No shard passes through one task: the hash range is cut into cells, whose sizes give each its first slot.
+    No shard passes through one task: the hash range is cut into cells, whose sizes give each its first slot. Nor do
+    the copies of a row: a cell that they fill beyond one task's share is cut again, by hash and input partition.
     """
     n_partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cell_bits = max(n_partitions * _CELLS_PER_PARTITION // len(weights), 1).bit_length()
@@ -54,12 +57,28 @@ def assign_shards(
     cell, first_slot = unused_name(records, "cell"), unused_name(records, "first_slot")
     placed = records.withColumn(cell, F.struct(shard.alias("shard"), F.shiftright(order, 64 - cell_bits).alias("part")))
 
-    cells_so_far = Window.partitionBy(F.col(cell).shard).orderBy(cell)
-    sizes = placed.groupBy(cell).count()
-    starts = materialise(sizes.select(cell, (F.sum("count").over(cells_so_far) - F.col("count")).alias(first_slot)))
-    rank = F.row_number().over(Window.partitionBy(cell).orderBy(order, *identity)) - 1
-    numbered = placed.join(broadcast_if_small(starts), cell)
-    return numbered.withColumns({"shard": F.col(cell).shard, "slot": F.col(first_slot) + rank}).drop(cell, first_slot)
+    def rows_before(*within: str) -> Column:
+        cells_so_far = Window.partitionBy(*(F.col(cell)[name] for name in within)).orderBy(cell)
+        return F.sum("count").over(cells_so_far) - F.col("count")
+
+    def number(rows: DataFrame, starts: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(cell).orderBy(order, *identity)) - 1
+        rows = rows.join(broadcast_if_small(starts.select(cell, first_slot)), cell)
+        return rows.withColumns({"shard": F.col(cell).shard, "slot": F.col(first_slot) + rank}).drop(cell, first_slot)
+
+    cells = materialise(placed.groupBy(cell).count().withColumn(first_slot, rows_before("shard")))
+    n_rows, fullest = (figure or 0 for figure in cells.agg(F.sum("count"), F.max("count")).first())
+    share = max(n_rows / n_partitions, _SMALL_CELL)
+    if fullest <= share:
+        return number(placed, cells)
+
+    # Fewer cells than there are partitions can exceed a partition's share, which bounds this broadcast.
+    crowded = F.broadcast(cells.where(F.col("count") > share).drop("count"))
+    piece = F.col(cell).withField("hash", order).withField("origin", F.spark_partition_id())
+    crowds = materialise(placed.join(crowded, cell).withColumn(cell, piece))
+    pieces = crowds.groupBy(cell, first_slot).count()
+    pieces = materialise(pieces.withColumn(first_slot, F.col(first_slot) + rows_before("shard", "part")))
+    return number(placed, cells.where(F.col("count") <= share)).unionByName(number(crowds.drop(first_slot), pieces))
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
