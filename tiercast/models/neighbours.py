@@ -126,7 +126,7 @@ def _candidates(probes: DataFrame, points: DataFrame, borders: Broadcast, k: int
 
 
 def _with_tiles(rows: DataFrame, borders: Broadcast) -> DataFrame:
-    tile_of = F.arrow_udf(lambda column: pa.array(tiling.Tiling(*borders.value).home(_matrix(column))), "bigint")
+    tile_of = F.arrow_udf(lambda column: pa.array(tiling.Tiling(*borders.value).home(tiling.matrix(column))), "bigint")
     return materialise(rows.withColumn("tile", tile_of("point")))
 
 
@@ -140,7 +140,7 @@ def _tiled(points: DataFrame, k: int, tile_rows: int, sample_rows: int) -> tuple
     is_sampled = F.shiftrightunsigned(F.xxhash64("key", "tile"), 11) < rate * 2.0**53
 
     def split(sample: pa.Table) -> pa.Table:
-        subtree = tiling.Tiling.of(_matrix(sample["point"]), per_tile, k)
+        subtree = tiling.Tiling.of(tiling.matrix(sample["point"]), per_tile, k)
         return pa.table([sample["tile"][:1], *([part] for part in subtree)], names=["tile", *subtree._fields])
 
     tree = tiling.Tiling.of(np.empty((0, 0)), per_tile, k)
@@ -172,11 +172,11 @@ def _search(probes: DataFrame, points: DataFrame, k: int, borders: Broadcast | N
 
 
 def _search_tile(probes: pa.Table, points: pa.Table, k: int, borders: Broadcast | None) -> pa.Table:
-    points, places = points.sort_by("key"), _matrix(probes["point"])
+    points, places = points.sort_by("key"), tiling.matrix(probes["point"])
     squared, positions = np.empty((len(places), 0)), np.empty(0, dtype=np.int64)
     visitors = tiles = np.empty(0, dtype=np.int64)
     if len(points):
-        squared, positions = tiling.nearest(_matrix(points["point"]), places, k)
+        squared, positions = tiling.nearest(tiling.matrix(points["point"]), places, k)
         if borders:
             visitors, tiles = tiling.Tiling(*borders.value).others_within(places, squared[:, -1])
     voters = points.select(["key", "label"]).take(positions.ravel()).append_column("squared", [squared.ravel()])
@@ -187,10 +187,3 @@ def _search_tile(probes: pa.Table, points: pa.Table, k: int, borders: Broadcast
         .append_column("neighbours", pa.ListArray.from_arrays(row_starts * squared.shape[1], voters))
         .append_column("other_tiles", pa.ListArray.from_arrays(visitors.searchsorted(row_starts), tiles))
     )
-
-
-def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    if len(points) == 0:
-        return np.empty((0, 0))
-    whole = points.combine_chunks() if isinstance(points, pa.ChunkedArray) else points
-    return whole.flatten().to_numpy().reshape(len(points), -1)

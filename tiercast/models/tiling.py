@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 _LEAF_SIZE = 96
 
@@ -65,6 +66,14 @@ class Tiling(NamedTuple):
         return rows[away], tiles[away]
 
 
+def matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Turn a column of equally long lists into a matrix with a row for each."""
+    if len(points) == 0:
+        return np.empty((0, 0))
+    whole = points.combine_chunks() if isinstance(points, pa.ChunkedArray) else points
+    return whole.flatten().to_numpy().reshape(len(points), -1)
+
+
 def nearest(points: np.ndarray, probes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the squared distances and positions of each probe's k nearest points, ties to the earlier."""
     k = min(k, len(points))

@@ -1,4 +1,4 @@
-"""Tree models on MLlib.
+"""Tree models: ensembles on MLlib, and one fully grown tree.
 
 A tree only ever compares a feature with a few thresholds, so rows that fall in the same bins are
 interchangeable. Boosting makes a pass per tree level, hundreds in all. It therefore trains on the
@@ -10,18 +10,14 @@ from math import inf
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.sql_text import largest, sql_array
 from tiercast.models.examples import Examples, lay_out
+from tiercast.models.full_tree import grow_tree
 from tiercast.models.stages import VECTOR, VectorsToArrays, assemble, project
 from tiercast.operators.cells import count_values
 from tiercast.operators.quantiles import weighted_quantiles
@@ -36,7 +32,7 @@ _TIER_ONLY = {"featuresCol": VECTOR, "rawPredictionCol": "", "probabilityCol": "
 class _Binned(NamedTuple):
     rows: DataFrame
     stages: list
-    working_columns: list[str]
+    columns: list[str]
 
 
 def boosted_trees(
@@ -48,30 +44,35 @@ def boosted_trees(
     whether those who reach a tier go beyond it, and the steps multiply to probabilities that add up to 1.
     """
     binned = _bin(examples, bins)
+    rows = assemble(binned.columns).transform(binned.rows).select(VECTOR, "label", "weight")
 
     def fit(tier: int) -> GBTClassificationModel:
         step = GBTClassifier(maxDepth=max_depth, maxIter=trees, stepSize=learning_rate, maxBins=bins + 1, seed=0)
         step.setParams(featuresCol=VECTOR, weightCol="weight", predictionCol="")
-        reached = binned.rows.where(f"label >= {tier}").withColumn("label", F.expr(f"double(label > {tier})"))
+        reached = rows.where(f"label >= {tier}").withColumn("label", F.expr(f"double(label > {tier})"))
         return step.setRawPredictionCol("").setProbabilityCol(f"_step_{tier}").fit(reached)
 
-    ensembles = concurrently(binned.rows.sparkSession, fit, examples.tiers[:-1])
+    ensembles = concurrently(rows.sparkSession, fit, examples.tiers[:-1])
     steps = [ensemble.getProbabilityCol() for ensemble in ensembles]
     chances = ["0D"] * (examples.tiers[-1] + 1)
     for position, tier in enumerate(examples.tiers):
         passed, stopped = steps[:position], steps[position : position + 1]
         chances[tier] = " * ".join([*(f"{step}[1]" for step in passed), *(f"{step}[0]" for step in stopped)])
     answer = {"probabilities": sql_array(chances), "prediction": largest("probabilities")}
-    finish = [VectorsToArrays(steps), project(answer, [*binned.working_columns, *steps])]
-    return PipelineModel([*binned.stages, *ensembles, *finish])
+    finish = [VectorsToArrays(steps), project(answer, [*binned.columns, VECTOR, *steps])]
+    return PipelineModel([*binned.stages, assemble(binned.columns), *ensembles, *finish])
 
 
-def decision_tree(examples: Examples, max_depth: int = 30, bins: int = 1024) -> PipelineModel:
-    """One unpruned tree that splits by Gini impurity, as deep as MLlib allows, at ``bins`` quantiles a feature."""
+def decision_tree(
+    examples: Examples, max_depth: int = 30, bins: int = 1024, branch_rows: int = _ROWS_PER_TASK
+) -> PipelineModel:
+    """One unpruned tree that splits by Gini impurity, at ``bins`` quantiles a feature.
+
+    A node with at most ``branch_rows`` distinct binned rows is finished in one task; no prediction depends on that.
+    """
     binned = _bin(examples, bins)
-    tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=bins + 1, weightCol="weight", seed=0, **_TIER_ONLY)
-    finish = project({"prediction": "int(_tier)"}, [*binned.working_columns, "_tier"])
-    return PipelineModel([*binned.stages, tree.fit(binned.rows), finish])
+    tree = grow_tree(binned.rows, binned.columns, examples.tiers, max_depth, branch_rows)
+    return PipelineModel([*binned.stages, tree, project({"prediction": "_tier"}, [*binned.columns, "_tier"])])
 
 
 def random_forest(examples: Examples, trees: int = 100, max_depth: int = 10, seed: int = 0) -> PipelineModel:
@@ -98,8 +99,7 @@ def _bin(examples: Examples, bins: int) -> _Binned:
     renumber = project({name: f"int(`{name}`) + 1" for name in columns}, drop=columns)
     in_bins = renumber.transform(bucketizer.transform(examples.rows))
     counts = lay_out(in_bins.groupBy(*columns, "label").agg(F.expr("count(*) AS weight")), _ROWS_PER_TASK)
-    rows = assemble(columns).transform(counts).select(VECTOR, "label", "weight")
-    return _Binned(rows, [bucketizer, renumber, assemble(columns)], [*columns, VECTOR])
+    return _Binned(counts, [bucketizer, renumber], columns)
 
 
 def _bin_edges(examples: Examples, bins: int) -> dict[str, list[float]]:
