@@ -3,14 +3,18 @@
 import json
 from datetime import datetime
 
+import pytest
+
 from tests.support import assert_same_rows, random_lines, rows_of, run_sql, write_rows
 from tests.workbook_builder import HEADER, workbook
 from tiercast.cli import main
 from tiercast.jobs.incremental import customer_totals
 from tiercast.plans import segments_sql
+from tiercast.plans.inputs import LABEL_PERIOD
 from tiercast.sources.schemas import EXPORT_NAMES
 from tiercast.sources.tables import read_order_lines
-from tiercast.streaming.workbooks import workbook_quarantine
+from tiercast.streaming.files import Pace
+from tiercast.streaming.workbooks import start_watching_workbooks, workbook_quarantine
 
 
 def test_export_files_become_lines_quarantine_and_segments(spark, tmp_path, configure):
@@ -69,3 +73,40 @@ def test_a_corrected_workbook_withdraws_its_earlier_version_from_the_totals(spar
     assert deliver(late) == corrected
     set_aside = workbook_quarantine(spark, str(tmp_path / "out")).select("row_no", "reason")
     assert rows_of(set_aside) == [(4, "untypable_created"), (None, "unreadable")]
+
+
+def write_sales(folder, names):
+    for name in names:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(workbook([HEADER, [1, 1, "2018-07-01", 7, 1, 10, "north"]]))
+
+
+def watch(spark, source, output, **pace):
+    stream = start_watching_workbooks(spark, source, output, f"{output}/checkpoint", LABEL_PERIOD, Pace(**pace))
+    stream.awaitTermination()
+    return stream, customer_totals(spark, output)
+
+
+def test_a_mounted_folder_gives_the_files_of_sparks_source_without_a_task_for_each(spark, tmp_path):
+    folder, odd = tmp_path / "in", "week 2+3/100% \u00e9"
+    passed_over = [".hidden.xlsx", "_draft.xlsx", "_temporary/a.xlsx", "notes.txt"]
+    write_sales(folder, [*(f"{n}/20180801T000000_{n}.xlsx" for n in range(300)), f"{odd}/a.xlsx", *passed_over])
+    (folder / odd / "empty.xlsx").touch()
+    stream, totals = watch(spark, str(folder), str(tmp_path / "mounted"))
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(stream.runId)))
+    stages = (tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < 300
+    assert rows_of(totals.read().select("frequency", "revenue")) == [(301, 3010)]
+
+    assert_same_rows(totals.read(), watch(spark, f"{tmp_path}/{{in}}", str(tmp_path / "glob"))[1].read())
+    mounted, glob = (workbook_quarantine(spark, str(tmp_path / name)) for name in ("mounted", "glob"))
+    assert mounted.count() == 1
+    assert_same_rows(mounted, glob)
+
+
+@pytest.mark.parametrize("pace", [{"max_files": 1}, {"max_bytes": 1}])
+def test_a_backlog_in_a_mounted_folder_is_worked_off_at_the_pace(spark, tmp_path, pace):
+    write_sales(tmp_path / "in", ["a.xlsx", "b.xlsx"])
+    _, totals = watch(spark, str(tmp_path / "in"), str(tmp_path / "out"), **pace)
+    assert (totals.version(), rows_of(totals.read().select("frequency"))) == (1, [(2,)])

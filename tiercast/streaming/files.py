@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tiercast.functions.parsing import plain_path
+from tiercast.runtime import materialise
 from tiercast.sources.keyed_table import KeyedTable
-from tiercast.sources.notes import exists
+from tiercast.sources.mounted import list_files, mounted_folder, read_files
+from tiercast.sources.notes import exists, write_note
 
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTED_FILES = "uri string, modificationTime timestamp, length bigint"
 
 
 @dataclass(frozen=True)
@@ -68,8 +72,7 @@ def start_upserts(
     Spark repeats the last batch after a stop; if the table already has it, it is skipped. The stored
     table is the only state, so nothing grows in executor memory and no row is too late.
     """
-    if table.version() is not None and not exists(stream.sparkSession, f"{checkpoint}/offsets"):
-        raise ValueError(f"{table.path} already has data, so the stream needs the checkpoint that produced it.")
+    _require_checkpoint(table, checkpoint)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         version = table.version()
@@ -80,3 +83,73 @@ def start_upserts(
         apply_batch(batch, batch_id)
 
     return paced_writer(stream, checkpoint, pace).foreachBatch(apply_once).start()
+
+
+def start_file_upserts(
+    source: str,
+    pattern: str,
+    table: KeyedTable,
+    apply_batch: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    pace: Pace,
+) -> StreamingQuery:
+    """Like ``start_upserts``, for the rows of ``read_file_stream``. Empty files have a row too.
+
+    Spark's file source sends the driver the status of all files, old and new, at every look. A mounted folder
+    is instead listed by tasks at each trigger and joined with the files of earlier batches, a table in the
+    checkpoint. Spark's source serves globs, other stores and the checkpoints that it has begun.
+    """
+    spark, arrivals = table.spark, f"{checkpoint}/arrivals"
+    folder = mounted_folder(spark, source)
+
+    def apply_with_empty_files(files: DataFrame, version: int) -> None:
+        # Spark reads no row from an empty file.
+        files, listed = materialise(files), files_of_batch(spark, checkpoint, version)
+        empty = listed.join(files, plain_path(listed["uri"]) == plain_path(files["uri"]), "left_anti")
+        apply_batch(files.unionByName(empty), version)
+
+    if folder is None or exists(spark, f"{checkpoint}/sources/0"):
+        stream = read_file_stream(spark, source, pattern, pace)
+        return start_upserts(stream, table, apply_with_empty_files, checkpoint, pace)
+
+    def recorded(path: str) -> DataFrame:
+        return spark.read.schema(_LISTED_FILES).parquet(path)
+
+    def work_off(_tick: DataFrame, _tick_id: int) -> None:
+        # A batch's files are recorded before it is applied, so that a stopped batch is repeated with the same files.
+        version = 0 if table.version() is None else table.version() + 1
+        if exists(spark, f"{arrivals}/batch={version}/_complete.json"):
+            apply_batch(read_files(recorded(f"{arrivals}/batch={version}")), version)
+            version += 1
+        waiting = list_files(spark, folder, pattern)
+        if version:
+            waiting = waiting.join(recorded(arrivals).where(f"batch < {version}").hint("merge"), "uri", "left_anti")
+        while not (waiting := materialise(waiting)).isEmpty():
+            _next_batch(waiting, pace).write.mode("overwrite").parquet(f"{arrivals}/batch={version}")
+            write_note(spark, f"{arrivals}/batch={version}/_complete.json", {"folder": folder})
+            batch = recorded(f"{arrivals}/batch={version}")
+            apply_batch(read_files(batch), version)
+            waiting, version = waiting.join(batch.hint("merge"), "uri", "left_anti"), version + 1
+
+    _require_checkpoint(table, checkpoint)
+    if exists(spark, f"{arrivals}/batch={1 if table.version() is None else table.version() + 2}"):
+        raise RuntimeError(f"The batches of {checkpoint} do not follow version {table.version()} of {table.path}.")
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return paced_writer(ticks, checkpoint, pace).foreachBatch(work_off).start()
+
+
+def _next_batch(waiting: DataFrame, pace: Pace) -> DataFrame:
+    """Pick as many of the oldest files as the pace allows, and one at least."""
+    oldest = waiting.orderBy("modificationTime", "uri")
+    if pace.max_files:
+        return oldest.limit(pace.max_files)
+    while True:
+        n_files, size = waiting.selectExpr("count(*)", "sum(length)").first()
+        if n_files == 1 or size <= pace.max_bytes:
+            return waiting
+        waiting = oldest.limit(max(1, n_files * pace.max_bytes // size))
+
+
+def _require_checkpoint(table: KeyedTable, checkpoint: str) -> None:
+    if table.version() is not None and not exists(table.spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{table.path} already has data, so the stream needs the checkpoint that produced it.")

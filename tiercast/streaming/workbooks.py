@@ -20,7 +20,7 @@ from tiercast.sources.workbooks import (
     quarantined,
     usable_files,
 )
-from tiercast.streaming.files import UNTIL_DONE, Pace, files_of_batch, read_file_stream, read_stream, start_upserts
+from tiercast.streaming.files import UNTIL_DONE, Pace, read_stream, start_file_upserts, start_upserts
 
 _WINNERS = "file_path string, file_id bigint, modified_at timestamp_ntz"
 
@@ -56,12 +56,8 @@ def start_watching_workbooks(
     keys = totals.keys
     shares = KeyedTable(spark, f"{output}/file_shares", f"{TOTALS_SCHEMA}, file_path string", [*keys, "file_path"])
 
-    def apply_batch(workbooks: DataFrame, version: int) -> None:
-        # Spark reads no row from an empty file, but it belongs in the quarantine all the same.
-        workbooks = materialise(workbooks)
-        listed = as_workbooks(files_of_batch(spark, checkpoint, version))
-        empty = listed.join(workbooks, ["file_path", "file_id"], "left_anti")
-        lines, newer, replaced = _receive(workbooks.unionByName(empty), winners, output, version)
+    def apply_batch(files: DataFrame, version: int) -> None:
+        lines, newer, replaced = _receive(as_workbooks(files), winners, output, version)
         added = materialise(keep_sales(lines, *keys).groupBy(*shares.keys).agg(*customer_figures(label_period)))
         withdrawn = replaced.select("file_path", F.inline("customers"))
         shares.upsert(added, version, removed=withdrawn)
@@ -70,8 +66,7 @@ def start_watching_workbooks(
         customers = added.groupBy("file_path").agg(F.collect_list(F.struct(*keys)).alias("customers"))
         winners.upsert(newer.join(customers, "file_path", "left"), version)
 
-    stream = as_workbooks(read_file_stream(spark, source, "*.xlsx", pace))
-    return start_upserts(stream, winners, apply_batch, checkpoint, pace)
+    return start_file_upserts(source, "*.xlsx", winners, apply_batch, checkpoint, pace)
 
 
 def workbook_lines(spark: SparkSession, output: str) -> DataFrame:
