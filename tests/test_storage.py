@@ -29,7 +29,7 @@ from tiercast.plans import incremental_sql, segments_sql
 from tiercast.plans.inputs import LABEL_PERIOD, table_path
 from tiercast.sources.keyed_table import AppendedTable, KeyedTable
 from tiercast.sources.schemas import EXPORT_NAMES, LINE_COLUMNS
-from tiercast.sources.tables import load_order_lines, read_order_lines, write_result
+from tiercast.sources.tables import OPEN_FILES_SETTING, load_order_lines, read_order_lines, write_result
 from tiercast.sources.workbooks import parse_workbooks
 
 
@@ -195,3 +195,16 @@ class TestKeyedTable:
         table.upsert(self.rows(spark), 0)
         appended.append(self.rows(spark, ("b", 0)), 1)
         assert rows_of(appended.read()) == [("a", 1)]
+
+
+@pytest.mark.parametrize("months", [12, 70])
+def test_lines_are_stored_by_month_without_sorting_them_first(spark, tmp_path, months):
+    days = (datetime(2010 + n % months // 12, 1 + n % months % 12, 1) for n in range(3 * months))
+    rows = [(n, 1, day, 7, Decimal(1), Decimal(2), "north", day) for n, day in enumerate(days)]
+    stored = store_clean_lines(spark, write_rows(tmp_path / "lines.parquet", rows), str(tmp_path))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan
+    assert "Sort" not in plan
+    assert_same_rows(stored.select(*LINE_COLUMNS), [row[:7] for row in rows])
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None

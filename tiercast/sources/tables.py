@@ -1,6 +1,8 @@
 """Reading and writing typed tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,12 @@ from tiercast.runtime import hadoop_path
 from tiercast.sources.schemas import LINE_TYPES, ORDER_LINES
 from tiercast.sources.text_lines import is_untypable, typed_field
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Four years of months. A task that meets more partitions sorts the rest of its rows, spilling as needed.
+_OPEN_FILES = 50
+
+_open_files_lock = threading.Lock()
+
 
 def read_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a Parquet file or folder with a declared schema."""
@@ -98,5 +106,22 @@ def _write(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str], over
     # Rows are not shuffled by partition value: each task writes its own share of a large partition.
     options = _LOSSLESS_OPTIONS.get(fmt, {})
     writer = df.write.format(fmt).options(partitionOverwriteMode=overwrite, **options)
-    writer.partitionBy(*partition_by).mode("overwrite").save(path)
+    with _file_per_partition(df.sparkSession) if partition_by else nullcontext():
+        writer.partitionBy(*partition_by).mode("overwrite").save(path)
     return df.sparkSession.read.format(fmt).schema(df.schema).options(**options).load(path).select(*df.columns)
+
+
+@contextmanager
+def _file_per_partition(spark: SparkSession) -> Iterator[None]:
+    """Let tasks stream rows into an open file per partition; by default each would first sort all its rows.
+
+    Spark has only a session setting for this, which must not change during a write. The caller's own value holds.
+    """
+    with _open_files_lock:
+        if is_unset := spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(OPEN_FILES_SETTING, _OPEN_FILES)
+        try:
+            yield
+        finally:
+            if is_unset:
+                spark.conf.unset(OPEN_FILES_SETTING)
