@@ -1,16 +1,18 @@
 """The tier models: held-out accuracy, exactness where there is a unique answer, and saving."""
 
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 from tiercast.models.bundle import ModelBundle, load_model, save_model
-from tiercast.models.catalogue import MODELS, fit_model
+from tiercast.models.catalogue import MODELS, ModelKind, fit_model
 from tiercast.models.comparison import compare_models, cross_validate
 from tiercast.models.examples import condense, prepare_examples
 from tiercast.models.linear import fit_machines
@@ -63,6 +65,20 @@ def test_every_model_learns_a_separable_table(comparison):
     assert [row for row in scores if row.score < 0.95] == []
 
 
+def test_a_comparison_asks_a_model_about_each_row_once(spark, separable):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def answer(tier):
+        calls.add(1)
+        return tier
+
+    model = SimpleNamespace(transform=lambda rows: rows.withColumn("prediction", answer("ltv_cluster")))
+    scores = compare_models(separable, "id", {"counted": ModelKind(lambda _: model)}).scores
+    assert rows_of(scores.select("data_split", "n_rows", "score")) == [("test", 57, 1), ("train", 943, 1)]
+    assert calls.value == 1000
+
+
 def test_models_leave_no_working_columns(comparison, separable):
     for name in MODELS:
         added = set(comparison.models[name].transform(separable).columns) - set(separable.columns)

@@ -44,7 +44,9 @@ def compare_models(split: DataFrame, key: str, models: Mapping[str, ModelKind |
     def fit_and_score(name: str) -> tuple[PipelineModel, DataFrame]:
         kind = model_kind(models[name])
         model = fit_model(kind, examples)
-        scores = split_scores(model.transform(split), kind.is_regression)
+        # Left lazy, the model would be copied into the scores' null filter, and run there once per use of its output.
+        predicted = materialise(model.transform(split).select("data_split", LABEL, "prediction"))
+        scores = split_scores(predicted, kind.is_regression)
         return model, materialise(scores.select(F.lit(name).alias("model_name"), "*"))
 
     fitted, scores = zip(*concurrently(split.sparkSession, fit_and_score, models), strict=True)

@@ -6,6 +6,8 @@ them, which takes two or three aggregations and no sort.
 """
 
 from collections.abc import Sequence
+from itertools import batched
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,16 +49,16 @@ def weighted_quantiles(values: DataFrame, series: Sequence[str], fractions: Sequ
     budget = cell_budget(values)
     if values.count() <= budget:
         return values.groupBy(*series).agg(F.percentile("value", list(fractions), F.col("weight")).alias("quantiles"))
-    positions = F.transform(F.lit(list(map(float, fractions))), lambda fraction: fraction * (F.col("n") - 1))
+    positions = F.transform(F.expr(_as_doubles(fractions)), _position)
     return (
-        _cells_at(values, series, positions, parts=max(2, budget // len(fractions)))
+        _cells_at(values, series, fractions, parts=max(2, budget // len(fractions)))
         .groupBy(*series, "n")
         .agg(F.collect_list(F.struct("before", "low")).alias("cells"))
         .select(*series, F.transform(positions, _interpolated).alias("quantiles"))
     )
 
 
-def _cells_at(values: DataFrame, series: Sequence[str], positions: Column, parts: int) -> DataFrame:
+def _cells_at(values: DataFrame, series: Sequence[str], fractions: Sequence[float], parts: int) -> DataFrame:
     """Return the at most two single-value cells around each position, and how many rows are ``before`` them."""
     before, weight = F.col("before"), F.col("weight")
 
@@ -64,7 +66,7 @@ def _cells_at(values: DataFrame, series: Sequence[str], positions: Column, parts
         """Place cells that so far know only what lies before their parent, and keep those at a position."""
         within_parent = F.sum(weight).over(Window.partitionBy(*series, before).orderBy("low")) - weight
         placed = cells.drop("total", "scatter").withColumn("before", before + within_parent)
-        return placed.where(F.exists(positions, lambda at: (F.ceil(at) >= before) & (F.floor(at) < before + weight)))
+        return placed.where(_holds_any(fractions))
 
     whole_series = {"n": F.sum(weight).over(Window.partitionBy(*series)), "before": F.lit(0)}
     found = materialise(locate(grid_cells(values, series).withColumns(whole_series)))
@@ -74,6 +76,25 @@ def _cells_at(values: DataFrame, series: Sequence[str], positions: Column, parts
     return found
 
 
+def _holds_any(fractions: Sequence[float]) -> Column:
+    """Tell whether a cell is at a wanted position. Of many fractions, whole runs are ruled out by their two ends."""
+    before, weight = F.col("before"), F.col("weight")
+
+    def meets(first: Column, last: Column) -> Column:
+        return (F.ceil(_position(last)) >= before) & (F.floor(_position(first)) < before + weight)
+
+    runs = F.expr(sql_array(map(_as_doubles, batched(sorted(fractions), isqrt(len(fractions))))))
+    return F.exists(runs, lambda run: meets(run[0], F.element_at(run, -1)) & F.exists(run, lambda at: meets(at, at)))
+
+
+def _as_doubles(fractions: Sequence[float]) -> str:
+    return sql_array(f"{float(fraction)!r}D" for fraction in fractions)
+
+
+def _position(fraction: Column) -> Column:
+    return fraction * (F.col("n") - 1)
+
+
 def _interpolated(position: Column) -> Column:
     lower, upper = F.floor(position), F.ceil(position)
     below, above = _value_at(lower), _value_at(upper)
